@@ -1,0 +1,49 @@
+"""Small file operations on any file system that Spark can reach."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder named by a path or URI. Meant for metadata; rows always go through Spark."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        given = self._new_path(str(path))
+        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = self._fs.makeQualified(given).toString()
+
+    def _child(self, name: str):
+        return self._new_path(f"{self.path}/{name}")
+
+    def names(self, subfolder: str) -> list[str]:
+        """The sorted names of the entries in a subfolder; none if it does not exist."""
+        path = self._child(subfolder)
+        if not self._fs.exists(path):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(path))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. It never replaces another."""
+        target, draft = self._child(name), self._child(f"{name}.{uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise FileExistsError(f"{self.path}/{name} was written by someone else")
+
+    def discard_on_exit(self, name: str) -> None:
+        """Have a subfolder that this application created removed when the application ends."""
+        self._fs.deleteOnExit(self._child(name))

@@ -1,0 +1,38 @@
+"""Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallybook.sources.files import Folder
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallybook-"))
+    return context.getCheckpointDir()
+
+
+def fresh_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the checkpoint folder that nothing has used yet."""
+    return f"{scratch_root(spark)}/tallybook-{purpose}-{uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` now and return it as read back from shared storage.
+
+    The result has no lineage, outlives any executor, and tells the optimizer its true size. Its
+    files are removed when the application ends.
+    """
+    spark = df.sparkSession
+    folder, name = Folder(spark, scratch_root(spark)), f"tallybook-step-{uuid4().hex}"
+    df.write.parquet(f"{folder.path}/{name}")
+    folder.discard_on_exit(name)
+    return spark.read.schema(df.schema).parquet(f"{folder.path}/{name}")
