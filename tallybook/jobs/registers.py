@@ -82,12 +82,13 @@ def apply_scope_edits(store: Store, calls: DataFrame, batch: str) -> DataFrame:
     Edits that change nothing are quarantined with the reason. Returns all users as read back, each
     with the `edits_applied` by this call.
     """
-    table = store.register(USERS)
-    if table.has_batch(batch):
+    # The same batch may also hold calls for `apply_calls`, which commits under the plain name.
+    table, label = store.register(USERS), f"{batch}/scopes"
+    if table.has_batch(label):
         return table.read().withColumn("edits_applied", F.lit(0).cast("bigint"))
     edits = edit_scopes(table.read(), calls)
     store.quarantine(IGNORED_SCOPE_EDITS, edits.ignored, batch)
-    table.upsert(edits.edited, batch)
+    table.upsert(edits.edited, label)
     return (
         table.read()
         .join(edits.edited.select(USERS.key, "edits_applied"), USERS.key, "left")

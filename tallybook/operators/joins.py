@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.session import shuffle_partitions
+
 ROWS_PER_SALT = 1_000
 SALTS_PER_PARTITION = 4
 
@@ -43,7 +45,7 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
 
     A key outside this list holds fewer rows than an average partition and needs no salt.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(partitions * SALTS_PER_PARTITION))
     return (
         rows.groupBy(*keys)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.text import or_empty
 from tallybook.jobs import registers as jobs
 from tallybook.operators import changes, folios, history, views
+from tallybook.operators.documents import DELETE
 from tallybook.plans.settings import SNAPSHOT
 from tallybook.registers import EDITABLE, INCIDENTS, REQUESTS, RULES, USERS, Register
 from tallybook.run import Run
@@ -40,6 +41,14 @@ def register_call_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.screen_calls(Store.temporary(spark), calls, SNAPSHOT.id)
 
 
+def records_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid submitted incident as a typed record, with its defaults filled."""
+    calls = Dataset(spark, data_dir).read("register_calls")
+    submitted = changes.changes_from_calls(calls, INCIDENTS)
+    carries_record = F.isnull("reason") & (F.col("verb") != DELETE)
+    return views.flat_incidents(submitted.where(carries_record).select("call_id", "record.*")).distinct()
+
+
 def incident_register_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident register after the pending creates, full updates and soft deletes."""
     return views.flat_incidents(_apply(Dataset(spark, data_dir), INCIDENTS))

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybook.operators.ledger import with_difference
 from tallybook.operators.rules import RuleSet
 from tallybook.operators.views import flat_incidents
-from tallybook.plans.closing import landing_of, store_with_ledger
+from tallybook.plans.closing import store_with_ledger
 from tallybook.plans.manifests import restored_inbox
 from tallybook.plans.settings import SNAPSHOT
 from tallybook.registers import INCIDENTS
 from tallybook.run import Run
 from tallybook.sources.dataset import Dataset
+from tallybook.sources.landing import StackedLanding
 from tallybook.sources.store import Store
 from tallybook.streaming import landing, manifests, registers
 
@@ -18,8 +19,8 @@ from tallybook.streaming import landing, manifests, registers
 def reconcile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each manifest file as it arrives, and return the resulting ledger."""
     data = Dataset(spark, data_dir)
-    store = store_with_ledger(data)
-    manifests.reconcile_on_arrival(store, restored_inbox(data), landing_of(data)).awaitTermination()
+    store, inbox = store_with_ledger(data), restored_inbox(data)
+    manifests.reconcile_on_arrival(store, inbox, StackedLanding.of(data)).awaitTermination()
     return with_difference(store.ledger.read())
 
 

@@ -1,5 +1,6 @@
 """Spark session defaults. The library also works in any other classic session."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -7,7 +8,9 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording the Python call site of each expression triples the time to build a plan.
+    # Jobs and streams repeat more than the 100 generated classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of each expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -18,12 +21,25 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def local_session(cores: int, conf: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int, conf: Mapping[str, str] | None = None, memory: str = "4g"
+) -> SparkSession:
     """A session sized for one machine."""
+    jvm_options = ["-XX:+UseParallelGC", "-XX:ReservedCodeCacheSize=512m"]
+    if sys.platform == "linux":
+        # Without its native library, Hadoop starts a process for every local file that it creates.
+        jvm_options += ["-Djdk.lang.Process.launchMechanism=vfork", "-XX:+UseTransparentHugePages"]
     sized = {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": " ".join(jvm_options),
         "spark.sql.shuffle.partitions": str(cores),
         # Local folders list faster in a loop than in a job of their own.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session(f"local[{cores}]", {**sized, **(conf or {})})
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which the session splits a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
