@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.jobs import closing, exports, insights, quality, registers
 from tallybook.operators.ledger import LEDGER_KEY, period_totals
+from tallybook.operators.reports import Addresses
 from tallybook.registers import EDITABLE, INCIDENTS, REQUESTS, RULES, USERS
 from tallybook.run import Run
 from tallybook.schemas import STORED_DOC
@@ -23,7 +24,10 @@ OPTIONS = {
     "store": {"required": True, "help": "folder in which the jobs keep their tables"},
     "data": {"required": True, "help": "folder of input tables, each as <name>.parquet"},
     "manifests": {"required": True, "help": "a manifest file, or a folder of them"},
-    "landing": {"required": True, "help": "folder with landed_tables.parquet and landed_rows.parquet"},
+    "landing": {
+        "required": True,
+        "help": "folder with landed_tables.parquet and landed_rows.parquet",
+    },
     "layout": {"help": "read --landing as one folder per table, as in insumos_{period}/{tabla}"},
     "period": {"help": "only this month, as YYYYMM"},
     "sender": {"required": True, "help": "address that alerts come from"},
@@ -33,9 +37,15 @@ OPTIONS = {
     "documents": {"required": True, "help": "JSON Lines files of doc_key, entity and body"},
     "batch": {"required": True, "help": "name of this batch; a name is applied only once"},
     "to": {"required": True, "help": "new folder for the output"},
-    "name": {"required": True, "help": "a function of tallybook.plans, as in ledger.ledger_summary"},
+    "name": {
+        "required": True,
+        "help": "a function of tallybook.plans, as in ledger.ledger_summary",
+    },
     "run-id": {"help": "defaults to one made from the run time"},
-    "run-time": {"type": datetime.fromisoformat, "help": "office time in ISO form; defaults to now"},
+    "run-time": {
+        "type": datetime.fromisoformat,
+        "help": "office time in ISO form; defaults to now",
+    },
 }
 
 
@@ -65,9 +75,9 @@ class Invocation:
         return StackedLanding.of(Dataset(self.spark, self.options.landing))
 
     @property
-    def addresses(self) -> closing.Addresses:
+    def addresses(self) -> Addresses:
         """Who alerts are from and to."""
-        return closing.Addresses(self.options.sender, self.options.recipient, self.options.cc)
+        return Addresses(self.options.sender, self.options.recipient, self.options.cc)
 
 
 def import_tables(call: Invocation) -> None:
@@ -92,20 +102,24 @@ def check(call: Invocation) -> DataFrame:
 def reconcile(call: Invocation) -> DataFrame:
     """Compare manifests with what landed and upsert the ledger."""
     options = call.options
-    done = closing.reconcile_manifests(call.store, options.manifests, call.landing, options.period, call.run)
+    done = closing.reconcile_manifests(
+        call.store, options.manifests, call.landing, options.period, call.run
+    )
     return period_totals(done.written)
 
 
 def watch(call: Invocation) -> None:
     """Reconcile the manifests that have arrived since the last call."""
     options = call.options
-    reconcile_on_arrival(call.store, options.manifests, call.landing, options.every).awaitTermination()
+    reconcile_on_arrival(
+        call.store, options.manifests, call.landing, options.every
+    ).awaitTermination()
 
 
 def alert(call: Invocation) -> DataFrame:
     """Draft an alert for each month with discrepancies."""
     outbox = closing.draft_alerts(call.store, call.addresses, call.options.period, call.run)
-    return outbox.select("period", "recipient", "subject")
+    return outbox.select("period", "recipient", "subject").distinct()
 
 
 def close(call: Invocation) -> DataFrame:
@@ -132,17 +146,21 @@ def apply_calls(call: Invocation) -> None:
 
 
 def validate(call: Invocation) -> DataFrame:
-    """Run the rules over a dataset's landed rows, open and close incidents, and publish the rows."""
+    """Run the rules over a dataset's landed rows, update the incidents, and publish the rows."""
     store, rows = call.store, call.data.read("landed_rows")
     catalog = store.register(RULES).read()
     quality.close_reprocessed(store, rows, call.run)
     quality.open_incidents(store, quality.validate_rows(store, rows, catalog, call.run), call.run)
-    return quality.run_quality_cycle(store, rows, catalog, store.register(INCIDENTS).read(), call.run)
+    return quality.run_quality_cycle(
+        store, rows, catalog, store.register(INCIDENTS).read(), call.run
+    )
 
 
 def dashboard(call: Invocation) -> DataFrame:
     """Refresh the dashboard's headline tiles."""
-    requests, incidents = (call.store.register(register).read() for register in (REQUESTS, INCIDENTS))
+    requests, incidents = (
+        call.store.register(register).read() for register in (REQUESTS, INCIDENTS)
+    )
     return insights.refresh_headline(call.store, requests, incidents, call.run)
 
 

@@ -1,7 +1,8 @@
 """Strictly typed access to JSON documents.
 
 `from_json` converts numbers to text and cannot tell an absent field from a null one. Both matter
-here, so documents are parsed into variants: SQL null is an absent field, variant null a JSON null.
+here, so a document is a map from names to variants: looking up an absent field gives SQL null, and
+a JSON null is a variant null.
 """
 
 import json
@@ -24,20 +25,13 @@ from pyspark.sql.types import (
 from tallybook.functions.logic import any_of
 from tallybook.functions.times import parse_date, parse_day, parse_time
 
-
-def parse_object(body: Column) -> Column:
-    """The text as a variant if it is exactly one complete JSON object, else null."""
-    # The parser stops after the first value. Inside an array that has to end with the text's own
-    # hash, anything that trails the object is an error too.
-    seal = F.xxhash64(body)
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_whole = body.rlike(r"\A\s*\{") & (F.try_variant_get(sealed, "$[1]", "bigint") == seal)
-    return F.when(is_whole, F.try_variant_get(sealed, "$[0]", "variant"))
+DOCUMENT = "map<string,variant>"
 
 
 def member(document: Column, path: str) -> Column:
     """The value at a dotted path. Names are case-sensitive."""
-    return F.try_variant_get(document, f"$.{path}", "variant")
+    name, _, inner = path.partition(".")
+    return member(as_document(document[name]), inner) if inner else document[name]
 
 
 def is_missing(value: Column) -> Column:
@@ -55,6 +49,16 @@ def as_integer(value: Column) -> Column:
     return _if_kind(value, "BIGINT")
 
 
+def as_document(value: Column) -> Column:
+    """The value if it is a JSON object, else null."""
+    return F.try_variant_get(value, "$", DOCUMENT)
+
+
+def as_list(value: Column) -> Column:
+    """The value's elements if it is a JSON array, else null."""
+    return F.try_variant_get(value, "$", "array<variant>")
+
+
 def has_mistyped_member(
     document: Column, fields: Collection[StructField], never_null: Collection[str] = ()
 ) -> Column:
@@ -63,15 +67,14 @@ def has_mistyped_member(
     Dates and times only have to be strings. Null suits everything but booleans, lists, list
     elements and the fields in `never_null`.
     """
-    return any_of(
-        _is_mistyped(
-            member(document, column.name),
-            column.dataType,
-            nullable=column.name not in never_null
-            and not isinstance(column.dataType, BooleanType | ArrayType),
-        )
-        for column in fields
-    )
+
+    def is_mistyped(column: StructField) -> Column:
+        value = document[column.name]
+        if column.name in never_null or isinstance(column.dataType, BooleanType | ArrayType):
+            return _differs_from(column.dataType, value)
+        return _differs_from(column.dataType, value) & ~F.is_variant_null(value)
+
+    return any_of(map(is_mistyped, fields))
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,7 @@ class Layout:
     Attributes:
         defaults: values for absent fields.
         default_text: the value for absent text fields that have no entry in `defaults`.
-        former_names: where else to look for an absent field, within the object that should hold it.
+        former_names: where else in its object to look for an absent field.
         joined_lists: text fields that may come as a list, whose strings are then joined by ', '.
         dates_may_have_times: whether a date may be written as a date-time.
     """
@@ -95,30 +98,40 @@ class Layout:
     joined_lists: tuple[str, ...] = ()
     dates_may_have_times: bool = False
 
+    def default_for(self, column: StructField, prefix: str = "") -> object:
+        """The value that the field gets when it is absent."""
+        is_text = isinstance(column.dataType, StringType)
+        return self.defaults.get(prefix + column.name, self.default_text if is_text else None)
+
     def read(self, document: Column, schema: StructType, prefix: str = "") -> Column:
-        """The JSON object as a struct of the given schema."""
+        """The document as a struct of the given schema."""
         return F.struct(
             *[self._member(document, column, prefix).alias(column.name) for column in schema]
         )
 
     def _member(self, document: Column, column: StructField, prefix: str) -> Column:
         path = prefix + column.name
-        places = [member(document, column.name)]
+        places = [document[column.name]]
         if path in self.former_names:
             places.append(member(document, self.former_names[path]))
-        is_text = isinstance(column.dataType, StringType)
-        default = self.defaults.get(path, self.default_text if is_text else None)
-        if default is not None:
+        if (default := self.default_for(column, prefix)) is not None:
             places.append(F.parse_json(F.lit(json.dumps(default))))
         return self._typed(F.coalesce(*places), column.dataType, path)
 
+    def _nested(self, document: Column, schema: StructType, path: str) -> Column:
+        return F.when(document.isNotNull(), self.read(document, schema, f"{path}."))
+
     def _typed(self, value: Column, data_type: DataType, path: str) -> Column:
         match data_type:
             case StructType():
-                return F.when(_is_object(value), self.read(value, data_type, f"{path}."))
-            case ArrayType(elementType=element):
-                typed = F.transform(_elements(value), lambda item: self._typed(item, element, path))
-                return F.array_compact(typed)
+                return self._nested(as_document(value), data_type, path)
+            case ArrayType(elementType=StructType() as schema):
+                items = F.transform(as_list(value), as_document)
+                return F.array_compact(
+                    F.transform(items, lambda item: self._nested(item, schema, path))
+                )
+            case ArrayType():
+                return F.array_compact(F.transform(as_list(value), as_text))
             case BooleanType():
                 return _if_kind(value, "BOOLEAN")
             case TimestampNTZType():
@@ -126,7 +139,7 @@ class Layout:
             case DateType():
                 return (parse_day if self.dates_may_have_times else parse_date)(as_text(value))
             case _ if path in self.joined_lists:
-                joined = F.array_join(F.transform(_elements(value), as_text), ", ")
+                joined = F.array_join(F.transform(as_list(value), as_text), ", ")
                 return F.coalesce(as_text(value), joined)
             case _:
                 return as_text(value)
@@ -136,24 +149,18 @@ def _if_kind(value: Column, kind: str) -> Column:
     return F.when(F.schema_of_variant(value) == kind, F.try_variant_get(value, "$", kind))
 
 
-def _is_object(value: Column) -> Column:
-    return F.schema_of_variant(value).startswith("OBJECT")
-
-
-def _elements(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "array<variant>")
-
-
-def _is_mistyped(value: Column, data_type: DataType, nullable: bool) -> Column:
-    """Null, which conditions treat as false, for an absent value."""
+def _differs_from(data_type: DataType, value: Column) -> Column:
+    """True for a JSON value of another type, null too. SQL null, so not true, for an absent one."""
     match data_type:
         case StructType():
-            wrong = ~_is_object(value) | has_mistyped_member(value, data_type.fields)
+            document = as_document(value)
+            is_other = value.isNotNull() & document.isNull()
+            return is_other | has_mistyped_member(document, data_type.fields)
         case ArrayType(elementType=element):
-            bad_item = F.exists(_elements(value), lambda item: _is_mistyped(item, element, False))
-            wrong = (value.isNotNull() & _elements(value).isNull()) | bad_item
+            items = as_list(value)
+            is_other = value.isNotNull() & items.isNull()
+            return is_other | F.exists(items, lambda item: _differs_from(element, item))
         case BooleanType():
-            wrong = F.schema_of_variant(value) != "BOOLEAN"
+            return F.schema_of_variant(value) != "BOOLEAN"
         case _:
-            wrong = F.schema_of_variant(value) != "STRING"
-    return wrong & ~F.is_variant_null(value) if nullable else wrong
+            return F.schema_of_variant(value) != "STRING"

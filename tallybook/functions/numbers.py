@@ -26,6 +26,11 @@ def or_zero(count: Column | str) -> Column:
     return F.coalesce(count, F.lit(0))
 
 
+def page_number(position: str, page_size: int) -> Column:
+    """The page on which a position falls. Both count from 1."""
+    return F.ceil(F.col(position) / page_size)
+
+
 def with_thousands(count: Column | str) -> Column:
     """The count as text, with commas between thousands."""
     return F.format_number(count, 0)

@@ -1,5 +1,7 @@
 """Trimming, matching and formatting of text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,6 +53,12 @@ def join_list(texts: Column | str, separator: str) -> Column:
     return F.array_join(texts, separator, null_replacement="")
 
 
+def join_sorted(text: str, by: Sequence[str], separator: str) -> Column:
+    """Aggregate: the group's texts in order of the columns `by`. The group must fit in memory."""
+    pieces = F.sort_array(F.collect_list(F.struct(*dict.fromkeys([*by, text]))))
+    return F.array_join(pieces[text], separator)
+
+
 def split_tags(text: Column | str) -> Column:
     """The trimmed, non-empty pieces of comma-separated text. Order, case and repeats are kept."""
     return F.array_remove(F.transform(F.split(or_empty(text), ","), lambda tag: strip(tag)), "")

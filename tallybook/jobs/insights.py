@@ -32,7 +32,9 @@ def suggest_severities(store: Store, incidents: DataFrame, trained_until: dateti
     The model is saved and the saved one does the scoring. The table `severity_models` gains a row
     with its path and its accuracy on the judged incidents it has not seen. Returns the suggestions.
     """
-    seen = triage.valid_severity().isNotNull() & (F.col("fec_deteccion") < time_literal(trained_until))
+    seen = triage.valid_severity().isNotNull() & (
+        F.col("fec_deteccion") < time_literal(trained_until)
+    )
     model_path = store.path(f"models/severity-{uuid4().hex}")
     triage.train_severity_model(incidents.where(seen)).save(model_path)
 

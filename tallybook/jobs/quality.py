@@ -64,8 +64,8 @@ def run_quality_cycle(
 ) -> DataFrame:
     """Validate, correct, validate again, and replace both `published_rows` and `held_rows`.
 
-    The two are partitions of one table, so the landed rows are read and written once and both change
-    in the same commit. Returns the counts per table.
+    The two are partitions of one table, so the landed rows are read and written once, and both
+    change in the same commit. Returns the counts per table.
     """
     rules = RuleSet(catalog, (run or Run.start()).time, checks)
     table = _triaged_rows(store)
@@ -97,13 +97,13 @@ def open_incidents(store: Store, findings: DataFrame, run: Run | None = None) ->
     matched = materialize(quality.match_findings(findings, current, run.time))
     new = quality.incidents_for(matched)
     register.upsert(insert_if_absent(current, new, INCIDENTS, run.time).changed)
-    return matched
+    return matched.drop("checked_column", "filled_values")
 
 
 def close_reprocessed(
     store: Store, rows: DataFrame, run: Run | None = None, column: str = TAX_ID
 ) -> DataFrame:
-    """Close the open incidents about `column` whose wrong value has gone; return all those checked."""
+    """Close open incidents about `column` whose wrong value has gone. Returns all those checked."""
     run = run or Run.start()
     register = store.register(INCIDENTS)
     current = register.read()

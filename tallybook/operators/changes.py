@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.documents import as_text, member
+from tallybook.functions.documents import as_text
 from tallybook.functions.states import status_from_flag
 from tallybook.functions.text import is_filled
 from tallybook.functions.times import time_literal
@@ -33,10 +33,10 @@ NOT_FOUND = "not_found"
 
 
 def address_calls(calls: DataFrame, registers: Sequence[Register]) -> DataFrame:
-    """`check_calls` plus the `record_key` of valid calls: in the body of a create, else the target."""
+    """`check_calls` plus each valid call's `record_key`: a create's own, or else its target."""
     entity, document = F.col("entity"), F.col("document")
     in_body = F.coalesce(
-        *[F.when(entity == r.entity, as_text(member(document, r.key))) for r in registers]
+        *[F.when(entity == r.entity, as_text(document[r.key])) for r in registers]
     )
     key = F.when(F.col("verb") == CREATE, in_body).otherwise(F.col("target_id"))
     return check_calls(calls, registers, VERBS).withColumn(
@@ -49,7 +49,7 @@ def changes_from_calls(calls: DataFrame, register: Register) -> DataFrame:
     document, verb = F.col("document"), F.col("verb")
     record = register.submitted.read(document, register.schema)
     if register.opened_at:
-        left_blank = (verb == CREATE) & ~is_filled(as_text(member(document, register.opened_at)))
+        left_blank = (verb == CREATE) & ~is_filled(as_text(document[register.opened_at]))
         opened = F.when(left_blank, F.col("received_at")).otherwise(record[register.opened_at])
         record = record.withField(register.opened_at, opened)
     return (
@@ -85,7 +85,9 @@ def changed_records(current: DataFrame, digest: DataFrame, register: Register) -
 
     stored, updated, deleted = F.col("stored"), F.col("updated"), F.col("deleted")
     created = F.when(stored.isNull() | F.lit(register.create_overwrites), F.col("created"))
-    update_counts = F.coalesce(updated["turn"] > created["turn"], created.isNull() & stored.isNotNull())
+    update_counts = F.coalesce(
+        updated["turn"] > created["turn"], created.isNull() & stored.isNotNull()
+    )
     write = F.col("write")
     delete_counts = F.coalesce(deleted > write["turn"], deleted.isNotNull() & stored.isNotNull())
 
@@ -179,7 +181,9 @@ class Edit:
         return refused_changes(self.changes, self.current, self.register)
 
 
-def insert_if_absent(current: DataFrame, new: DataFrame, register: Register, as_of: datetime) -> Edit:
+def insert_if_absent(
+    current: DataFrame, new: DataFrame, register: Register, as_of: datetime
+) -> Edit:
     """Add typed records whose key is free. If keys repeat in `new`, the smallest `seq` wins."""
     register = replace(register, create_overwrites=False)
     return Edit(register, current, _typed_changes(new, CREATE, register, as_of))
@@ -213,12 +217,13 @@ def soft_delete(current: DataFrame, keys: DataFrame, register: Register, as_of:
 def _typed_changes(rows: DataFrame, verb: str, register: Register, as_of: datetime) -> DataFrame:
     """Rows with some of the register's columns as changes. The other columns get their defaults."""
     now, key = time_literal(as_of), F.col(register.key)
-    record = register.submitted.read(F.parse_json(F.lit("{}")), register.schema)
+    values = {}
     for column in register.schema:
-        if column.name in rows.columns:
-            record = record.withField(column.name, F.col(column.name).cast(column.dataType))
+        default = F.lit(register.submitted.default_for(column))
+        given = F.col(column.name) if column.name in rows.columns else default
+        values[column.name] = given.cast(column.dataType)
     if register.opened_at and verb == CREATE:
-        record = record.withField(register.opened_at, F.coalesce(record[register.opened_at], now))
+        values[register.opened_at] = F.coalesce(values[register.opened_at], now)
     return rows.select(
         (F.col("seq") if "seq" in rows.columns else F.lit(0)).cast("bigint").alias("call_id"),
         now.alias("received_at"),
@@ -226,10 +231,14 @@ def _typed_changes(rows: DataFrame, verb: str, register: Register, as_of: dateti
         F.lit(verb).alias("verb"),
         F.when(is_filled(key), key).alias("record_key"),
         F.when(~is_filled(key), MISSING_FIELD).alias("reason"),
-        record.alias("record"),
+        _struct(values).alias("record"),
     )
 
 
+def _struct(values: Mapping[str, Column]) -> Column:
+    return F.struct(*[value.alias(name) for name, value in values.items()])
+
+
 def _turn() -> Column:
     return F.struct("received_at", "call_id")
 
@@ -241,11 +250,13 @@ def _as_written(write: Column, stored: Column, register: Register) -> Column:
     if register.status_follows_flag:
         values["activo"] = ~F.col("is_update") | values["activo"]
         values["status"] = status_from_flag(values["activo"])
-    return F.struct(*[value.alias(name) for name, value in values.items()])
+    return _struct(values)
 
 
 def _as_deleted(record: Column, deleted: Column, register: Register) -> Column:
-    record = record.withField("activo", F.lit(False)).withField(register.stamp, deleted["received_at"])
+    record = record.withField("activo", F.lit(False)).withField(
+        register.stamp, deleted["received_at"]
+    )
     if register.deleted_status:
         record = record.withField("status", F.lit(register.deleted_status))
     return record

@@ -5,13 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.documents import (
-    as_text,
-    has_mistyped_member,
-    is_missing,
-    member,
-    parse_object,
-)
+from tallybook.functions.documents import DOCUMENT, as_text, has_mistyped_member, is_missing
 from tallybook.functions.logic import any_of
 from tallybook.operators.projection import compute_once
 from tallybook.registers import Register
@@ -24,10 +18,16 @@ WRONG_TYPE = "wrong_type"
 
 
 def with_document(df: DataFrame) -> DataFrame:
-    """Parse `body` into the variant `document`, which is null unless it is a whole JSON object."""
+    """Parse `body` into a `document`, which is null unless it is exactly one whole JSON object."""
     # Of repeated names the last counts. Spark offers that only as a session setting.
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return compute_once(df, document=parse_object(F.col("body")))
+    # The parser stops after the first value. Inside a list whose second element has to hold the
+    # body's own hash, anything that trails the object is an error too.
+    seal, pair = F.xxhash64("body").cast("string"), F.col("_pair")
+    sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',{"'), seal, F.lit('":0}]')))
+    parsed = df.withColumn("_pair", F.try_variant_get(sealed, "$", f"array<{DOCUMENT}>"))
+    is_whole = F.map_contains_key(F.get(pair, 1), seal)
+    return compute_once(parsed, document=F.when(is_whole, F.get(pair, 0))).drop("_pair")
 
 
 def ingest_documents(docs: DataFrame, register: Register) -> tuple[DataFrame, DataFrame]:
@@ -43,7 +43,9 @@ def ingest_documents(docs: DataFrame, register: Register) -> tuple[DataFrame, Da
         .select(record.withField(register.key, F.col("doc_key")).alias("record"))
         .select("record.*")
     )
-    unreadable = parsed.where(document.isNull()).select(*docs.columns, F.lit(MALFORMED).alias("reason"))
+    unreadable = parsed.where(document.isNull()).select(
+        *docs.columns, F.lit(MALFORMED).alias("reason")
+    )
     return records, unreadable
 
 
@@ -60,7 +62,7 @@ def check_calls(calls: DataFrame, registers: Sequence[Register], verbs: Sequence
 
 def _refusal(register: Register) -> Column:
     document = F.col("document")
-    required = [member(document, name) for name in register.required]
+    required = [document[name] for name in register.required]
     writable = [column for column in register.schema if column.name not in register.read_only]
     return (
         F.when(document.isNull(), MALFORMED)

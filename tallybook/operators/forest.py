@@ -41,8 +41,8 @@ class Forest:
 
     `nodes` has one row per node: `id`, `ending`, `anchor`, `depth` and the folded values. `anchor`
     is the root, the unknown id at which the chain breaks, or the smallest id on the cycle. `depth`
-    and the folded values mean nothing on or below a cycle. `jumps[k]` maps `id` to `up`, 2**k levels
-    above it, for all nodes that can reach something new that far up.
+    and the folded values mean nothing on or below a cycle. `jumps[k]` maps `id` to `up`, 2**k
+    levels above it, for all nodes that can reach something new that far up.
     """
 
     nodes: DataFrame

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.logic import all_of
 from tallybook.functions.numbers import or_zero
 from tallybook.functions.scopes import covering_patterns
 from tallybook.functions.states import incident_is_open, incident_priority
@@ -24,18 +25,20 @@ def age_in_days(as_of: datetime) -> Column:
 
 
 def work_queue(incidents: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Add `priority` and number the incidents by it as `pos`, separately for each value of `per`."""
+    """Add `priority` and number the incidents by it as `pos`, within each value of `per`."""
     prioritized = incidents.withColumn("priority", incident_priority())
     return with_position(prioritized, per, ["priority", "id_bitacora"])
 
 
 def find_repeats(incidents: DataFrame) -> DataFrame:
-    """The incidents that log a finding again, each with the first of its group and the group's size.
+    """The incidents that log a finding again, each with its group's first incident and size.
 
     A finding is a policy, a wrong value and a description, the last in any case and padding.
     """
     finding = F.struct(
-        "poliza_id_nk", "valores.valor_incorrecto", F.lower(F.trim("descripcion_error")).alias("text")
+        "poliza_id_nk", "valores.valor_incorrecto", F.lower(
+            F.trim("descripcion_error")
+        ).alias("text")
     )
     logged = incidents.where(is_filled("poliza_id_nk")).select(
         "id_bitacora", "fec_deteccion", finding.alias("finding")
@@ -66,11 +69,17 @@ def propose_owners(incidents: DataFrame, users: DataFrame) -> DataFrame:
         or_empty("sub_ramo").alias("subramo"),
         or_empty("cve_producto").alias("cve_producto"),
     )
-    probes = waiting.select(*scope).distinct().withColumn("pattern", F.explode(covering_patterns(DETAIL)))
+    probes = (
+        waiting.select(*scope)
+        .distinct()
+        .withColumn("pattern", F.explode(covering_patterns(DETAIL)))
+    )
     staffing = (
         lookup(probes, _staffing_by_pattern(users), [*BRANCH, "pattern"], "inner")
         .groupBy(*scope)
-        .agg(F.sum("users").alias("candidates"), F.min("best")["id_usuario"].alias("proposed_owner"))
+        .agg(
+            F.sum("users").alias("candidates"), F.min("best")["id_usuario"].alias("proposed_owner")
+        )
     )
     return lookup(waiting, staffing, scope).select(
         "id_bitacora", or_zero("candidates").alias("candidates"), "proposed_owner"
@@ -84,34 +93,38 @@ def _staffing_by_pattern(users: DataFrame) -> DataFrame:
     responsibility counts only if its user has no wider one, and where a user's whole sub-branch
     meets the same user's whole product, the double count is taken back.
     """
-    duty = F.col("duty")
-    owner = ["id_usuario", *BRANCH]
-    duties = (
+    any_sub, any_product = (F.col(name) == "" for name in DETAIL)
+    pattern = F.struct(*DETAIL)
+    # These lists hold part of one user's responsibilities, which were a single value before.
+    holdings = (
         users.where("activo")
-        .select("id_usuario", F.explode("responsabilidades").alias("duty"))
-        .where(is_filled(duty["linea_negocio"]) & is_filled(duty["ramo"]))
-        .groupBy("id_usuario", *[or_empty(duty[name]).alias(name) for name in (*BRANCH, *DETAIL)])
-        .agg(F.bool_or(duty["es_principal"].eqNullSafe(True)).alias("is_principal"))
+        .select("id_usuario", F.inline("responsabilidades"))
+        .where(all_of(map(is_filled, BRANCH)))
+        .fillna("", list(DETAIL))
+        .groupBy("id_usuario", *BRANCH)
+        .agg(
+            F.collect_set(pattern).alias("held"),
+            F.collect_set(F.when(F.col("es_principal"), pattern)).alias("principal"),
+            F.collect_set(F.when(any_product, F.col("subramo"))).alias("whole_subs"),
+            F.collect_set(F.when(any_sub, F.col("cve_producto"))).alias("whole_products"),
+        )
     )
-    any_sub, any_product = (F.col(name) == "" for name in DETAIL)
+    is_widest = F.size(F.array_intersect("held", covering_patterns(DETAIL))) == 1
     looseness = any_sub.cast("int") + any_product.cast("int")
-
-    # These windows span part of one user's list of responsibilities, which was a single value.
-    def loosest(*shared: str) -> Column:
-        return F.max(looseness).over(Window.partitionBy(*owner, *shared))
-
-    has_wider = (loosest() == 2) | (F.greatest(*map(loosest, DETAIL)) > looseness)
-    counted = duties.withColumn("users", ((looseness == 2) | ~has_wider).cast("int"))
-    whole_subs = counted.where((F.col("users") == 1) & any_product & ~any_sub)
-    whole_products = counted.where((F.col("users") == 1) & any_sub & ~any_product)
-    overlaps = (
-        whole_subs.select(*owner, "subramo")
-        .join(whole_products.select(*owner, "cve_producto"), owner)
-        .withColumn("users", F.lit(-1))
+    fits = holdings.select("*", F.inline("held")).select(
+        *BRANCH,
+        *DETAIL,
+        is_widest.cast("int").alias("users"),
+        F.struct(looseness, ~F.array_contains("principal", pattern), "id_usuario").alias("best"),
+    )
+    double_counts = (
+        holdings.where(~F.array_contains("whole_subs", ""))
+        .withColumn("subramo", F.explode("whole_subs"))
+        .withColumn("cve_producto", F.explode("whole_products"))
+        .select(*BRANCH, *DETAIL, F.lit(-1).alias("users"))
     )
-    fits = counted.withColumn("best", F.struct(looseness, ~F.col("is_principal"), "id_usuario"))
     return (
-        union_all([fits, overlaps])
-        .groupBy(*BRANCH, F.struct(*DETAIL).alias("pattern"))
+        union_all([fits, double_counts])
+        .groupBy(*BRANCH, pattern.alias("pattern"))
         .agg(F.sum("users").alias("users"), F.min("best").alias("best"))
     )

@@ -67,7 +67,9 @@ def attention_time(incidents: DataFrame) -> DataFrame:
         .groupBy(period_of("fec_actualizacion").alias("period"))
         .agg(F.count("*").alias("resolved"), in_days(F.avg("seconds")).alias("mean_days"))
     )
-    before = monthly.select(next_period("period").alias("period"), F.col("mean_days").alias("before"))
+    before = monthly.select(
+        next_period("period").alias("period"), F.col("mean_days").alias("before")
+    )
     return monthly.join(before, "period", "left").select(
         *monthly.columns, (F.col("mean_days") - F.col("before")).alias("change_days")
     )
@@ -102,7 +104,7 @@ def remediation_rate(incidents: DataFrame) -> DataFrame:
 
 
 def distribution(records: DataFrame, charts: Mapping[str, str]) -> DataFrame:
-    """Count and share of each value of a column, for several charts (name to column) in one scan."""
+    """Count and share of each value of a column, for several charts (name to column) at once."""
     points = [
         F.struct(F.lit(chart).alias("chart"), or_empty(column).alias("category"))
         for chart, column in charts.items()
@@ -117,7 +119,7 @@ def distribution(records: DataFrame, charts: Mapping[str, str]) -> DataFrame:
 
 
 def owner_workload(requests: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Per owner and business line: requests, blocking incidents, last activity and a traffic light."""
+    """Per owner and line: requests, blocking incidents, last activity and a traffic light."""
     work = union_all(
         [
             requests.select(
@@ -139,7 +141,9 @@ def owner_workload(requests: DataFrame, incidents: DataFrame) -> DataFrame:
         .when(F.bool_or("incident_is_blocking"), STATE_ALERT)
         .otherwise(STATE_CLEAR)
     )
-    return work.groupBy(*[or_empty(name).alias(name) for name in ("owner_id", "linea_negocio")]).agg(
+    return work.groupBy(
+        *[or_empty(name).alias(name) for name in ("owner_id", "linea_negocio")]
+    ).agg(
         F.count("request_is_blocked").alias("requests"),
         F.count_if("incident_is_blocking").alias("open_high"),
         F.max("touched_at").alias("last_activity"),
@@ -157,7 +161,9 @@ def scope_rollup(incidents: DataFrame) -> DataFrame:
     }
     # Counting per policy first keeps the rollup from multiplying the raw rows by five.
     by_policy = incidents.groupBy(
-        *[or_empty(name).alias(name) for name in SCOPE_LEVELS], or_null("poliza_id_nk").alias("policy")
+        *[
+            or_empty(name).alias(name) for name in SCOPE_LEVELS
+        ], or_null("poliza_id_nk").alias("policy")
     ).agg(*[F.count_if(test).alias(name) for name, test in measures.items()])
     return (
         by_policy.rollup(*SCOPE_LEVELS)
@@ -172,7 +178,7 @@ def scope_rollup(incidents: DataFrame) -> DataFrame:
 
 
 def daily_backlog(incidents: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Incidents opened, closed and still pending for every day and severity, quiet days included."""
+    """Incidents opened, closed and still pending per day and severity, quiet days included."""
     severity = F.when(F.col("severidad").isin(*codes.SEVERITIES), F.col("severidad"))
     opens = F.to_date("fec_deteccion")
     closes = F.when(states.incident_is_closed(), F.greatest(opens, F.to_date("fec_actualizacion")))

@@ -20,14 +20,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join each of `rows` to its match in `table`, which has at most one row per key.
 
-    A table that Spark finds small enough is broadcast, and `rows` are not shuffled at all. Any
-    other is joined through a shuffle in which the heaviest keys are salted: their rows are spread
-    over many tasks, and only their matches are copied. `how` is 'left' or 'inner'.
+    If Spark finds either side small enough to broadcast, the other is not shuffled. Otherwise the
+    heaviest keys are salted: their rows are spread over many tasks, and only their matches are
+    copied. `how` is 'left' or 'inner'.
     """
     keys = list(keys)
     if _spark_would_broadcast(table):
         return rows.join(table, keys, how)
+    if _spark_would_broadcast(rows):
+        return rows.join(table.join(rows.select(*keys), keys, "left_semi"), keys, how)
+    return _salted_join(rows, table, keys, how)
 
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     hot_keys = F.broadcast(_hot_keys(rows, keys))
 
     def with_salts(side: DataFrame) -> DataFrame:

@@ -31,7 +31,9 @@ TOTALS = (
 def with_difference(ledger: DataFrame) -> DataFrame:
     """The ledger's columns with the derived `diferencia` after the two counts."""
     at = ledger.columns.index("copied") + 1
-    return ledger.select(*ledger.columns[:at], difference().alias("diferencia"), *ledger.columns[at:])
+    return ledger.select(
+        *ledger.columns[:at], difference().alias("diferencia"), *ledger.columns[at:]
+    )
 
 
 def check_constraints(rows: DataFrame, as_of: datetime) -> DataFrame:

@@ -50,7 +50,9 @@ def dangling_links(
         "user": users.select("id_usuario"),
         "policy": landed_rows.select("poliza_id_nk").distinct(),
     }
-    existing = union_all(ids.toDF("id").withColumn("target", F.lit(kind)) for kind, ids in targets.items())
+    existing = union_all(
+        ids.toDF("id").withColumn("target", F.lit(kind)) for kind, ids in targets.items()
+    )
     return (
         links.where(is_filled("id"))
         .groupBy("link", "target", "id")

@@ -97,7 +97,7 @@ def estimate_distinct(rows: DataFrame) -> DataFrame:
     """Row counts and estimated distinct policies and tax ids, per period and overall.
 
     Theta sketches keep the smallest hashes seen, so an estimate depends on the set of values alone,
-    not on their order or repeats. The overall figures merge the monthly sketches: one scan does all.
+    not on their order or repeats. The overall figures come from merging the monthly sketches.
     """
     counted = {"policies": "poliza_id_nk", "tax_ids": "rfc"}
     monthly = rows.groupBy("period").agg(

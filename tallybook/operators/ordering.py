@@ -1,11 +1,11 @@
-"""Row numbers, neighbours and ordered text within groups of any size.
+"""Row numbers and neighbours within groups of any size.
 
 A plain window sorts each group in a single task. Here the rows are cut into slices by range of
 group and order, so a large group spans many slices. Windows run inside a slice, and what they need
 from the slices around it is one row per slice boundary.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,8 +30,9 @@ class OrderedGroups:
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Slice the rows. `order` must tell the rows of a group apart."""
-        # Slice boundaries come from a sample, so they are fixed by writing the rows once.
-        return cls(materialize(_slice(df, keys, order)), tuple(keys), tuple(order))
+        sliced = df.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
+        # Spark picks the boundaries anew for each evaluation, so the slices are written once.
+        return cls(materialize(sliced), tuple(keys), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
@@ -57,7 +58,9 @@ class OrderedGroups:
         """Add the given columns of the following row as a struct; null in a group's last row."""
         return self._with_neighbour(name, F.struct(*columns), F.lead, F.min_by)
 
-    def _with_neighbour(self, name, value, shift, at_edge) -> "OrderedGroups":
+    def _with_neighbour(
+        self, name: str, value: Column, shift: Callable, at_edge: Callable
+    ) -> "OrderedGroups":
         edge = at_edge(value, F.struct(*self.order))
         rows = self._with_carry(edge, shift(CARRIED).over(self._across_slices()))
         neighbour = F.coalesce(shift(value).over(self._within_slice()), CARRIED)
@@ -90,29 +93,3 @@ def with_position(
 ) -> DataFrame:
     """`row_number` per group of `keys` by `order`, without sorting any group in one task."""
     return OrderedGroups.of(df, keys, order).with_position(name).rows
-
-
-def join_in_order(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], separators: Mapping[str, str]
-) -> DataFrame:
-    """One row per group with its size as `pieces` and each named text column joined in order.
-
-    Slices are joined in parallel, and the last step only glues their texts together. A result is
-    still a single value, so it has to fit in 2 GB.
-    """
-
-    def glued(by: Sequence[str]) -> list[Column]:
-        pieces = F.sort_array(F.collect_list(F.struct(*dict.fromkeys([*by, *separators]))))
-        return [F.array_join(pieces[text], glue).alias(text) for text, glue in separators.items()]
-
-    return (
-        _slice(df, keys, order)
-        .groupBy(*keys, SLICE)
-        .agg(F.count("*").alias("pieces"), *glued(order))
-        .groupBy(*keys)
-        .agg(F.sum("pieces").alias("pieces"), *glued([SLICE]))
-    )
-
-
-def _slice(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return df.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())

@@ -20,7 +20,8 @@ POLICY = "poliza_id_nk"
 TAX_ID = "rfc"
 PUBLISHED, HELD = "published", "held"
 
-FINDING_DESCRIPTION = "La regla %s falla en %d fila(s), de %s a %s"
+# Naming the column lets `with_corrections` and `recheck_incidents` pick the incident up later.
+FINDING_DESCRIPTION = "El campo %s incumple la regla %s en %d fila(s), de %s a %s"
 
 
 def with_corrections(
@@ -34,7 +35,9 @@ def with_corrections(
     """
     suggestion = F.col("valores.valor_sugerido")
     offers = incidents.where(
-        F.col("activo") & contains("descripcion_error", column) & is_filled(suggestion) & F.isnotnull(POLICY)
+        F.col("activo") & contains(
+            "descripcion_error", column
+        ) & is_filled(suggestion) & F.isnotnull(POLICY)
     ).select(
         _case(F.col(POLICY), F.col("valores.valor_incorrecto")),
         suggestion.try_cast(rows.schema[column].dataType).alias("_suggestion"),
@@ -85,7 +88,7 @@ def correct_and_triage(rows: DataFrame, rules: RuleSet, incidents: DataFrame) ->
 
 
 def summarize_triage(triaged: DataFrame) -> DataFrame:
-    """Per table, how many rows of `correct_and_triage` failed, were corrected, held and published."""
+    """Per table, the rows of `correct_and_triage` that failed or were corrected, held or let by."""
     return triaged.groupBy(*TABLE_KEY).agg(
         F.count("*").alias("total_rows"),
         F.count_if("failed_before").alias("failing_before"),
@@ -99,17 +102,24 @@ def summarize_triage(triaged: DataFrame) -> DataFrame:
 def match_findings(findings: DataFrame, incidents: DataFrame, as_of: datetime) -> DataFrame:
     """Group findings by rule, policy and value, and look for an open incident that tracks each.
 
-    Groups without one get a key as `new_incident`. It depends on the run time too, so a finding that
-    returns after its incident was closed opens another.
+    Groups without one get a key as `new_incident`. It depends on the run time too, so a finding
+    that returns after its incident was closed opens another.
     """
     case = [POLICY, "valor_incorrecto"]
     groups = (
         findings.where(is_filled(POLICY))
-        .groupBy("id_incidencia", POLICY, or_empty("valor_incorrecto").alias("valor_incorrecto"), "severidad")
+        .groupBy(
+            "id_incidencia",
+            POLICY,
+            or_empty("valor_incorrecto").alias("valor_incorrecto"),
+            "severidad",
+        )
         .agg(
             F.count("*").alias("findings"),
             F.min("period").alias("first_period"),
             F.max("period").alias("last_period"),
+            F.max("checked_column").alias("checked_column"),
+            F.count("valor_incorrecto").alias("filled_values"),
         )
     )
     tracked = (
@@ -118,7 +128,9 @@ def match_findings(findings: DataFrame, incidents: DataFrame, as_of: datetime) -
         .agg(F.min("id_bitacora").alias("known_incident"))
     )
     is_new = F.isnull("known_incident")
-    key = F.concat(F.lit(f"INC-{as_of:%y%m%d}-"), fingerprint("id_incidencia", *case, time_literal(as_of)))
+    key = F.concat(
+        F.lit(f"INC-{as_of:%y%m%d}-"), fingerprint("id_incidencia", *case, time_literal(as_of))
+    )
     return groups.join(tracked, case, "left").select(
         *groups.columns,
         "known_incident",
@@ -130,15 +142,17 @@ def match_findings(findings: DataFrame, incidents: DataFrame, as_of: datetime) -
 def incidents_for(matched: DataFrame) -> DataFrame:
     """The records to insert for the new groups of `match_findings`."""
     severity = F.col("severidad")
-    description = F.format_string(
-        FINDING_DESCRIPTION, "id_incidencia", "findings", "first_period", "last_period"
-    )
+    facts = ("checked_column", "id_incidencia", "findings", "first_period", "last_period")
+    description = F.format_string(FINDING_DESCRIPTION, *facts)
+    wrong_value = F.when(F.col("filled_values") > 0, F.col("valor_incorrecto"))
     return matched.where("is_new").select(
         F.col("new_incident").alias("id_bitacora"),
         POLICY,
-        F.when(severity == codes.RULE_WARNING, codes.WARNING).otherwise(severity).alias("severidad"),
+        F.when(
+            severity == codes.RULE_WARNING, codes.WARNING
+        ).otherwise(severity).alias("severidad"),
         description.alias("descripcion_error"),
-        F.struct("valor_incorrecto", F.lit(None).alias("valor_sugerido")).alias("valores"),
+        F.struct(wrong_value, F.lit(None)).alias("valores"),
     )
 
 
@@ -173,7 +187,9 @@ def recheck_incidents(
         or_zero("count").alias("rows_still_wrong"),
         closed.alias("closed"),
         F.when(closed, codes.CLOSED_BY_REPROCESS).otherwise(F.col("status")).alias("status"),
-        F.when(closed, time_literal(as_of)).otherwise(F.col("fec_actualizacion")).alias("fec_actualizacion"),
+        F.when(closed, time_literal(as_of)).otherwise(
+            F.col("fec_actualizacion")
+        ).alias("fec_actualizacion"),
     )
 
 
@@ -203,4 +219,6 @@ def reporting_gate(rows: DataFrame, incidents: DataFrame) -> DataFrame:
 
 def _case(key: Column, value: Column) -> Column:
     """A join key in which a null value matches a null value."""
-    return F.struct(key.cast("string").alias("key"), value.cast("string").alias("value")).alias("_case")
+    return F.struct(
+        key.cast("string").alias("key"), value.cast("string").alias("value")
+    ).alias("_case")

@@ -3,17 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.numbers import or_zero
+from tallybook.functions.numbers import or_zero, page_number
 from tallybook.functions.states import has_status, incident_is_blocking
-from tallybook.functions.text import is_filled, or_empty
+from tallybook.functions.text import is_filled, join_sorted, or_empty
 from tallybook.operators.forest import BROKEN, CYCLE, ROOT, AlongPath, Forest
 from tallybook.operators.joins import lookup, union_all
-from tallybook.operators.ordering import join_in_order, with_position
+from tallybook.operators.ordering import with_position
 from tallybook.sources.scratch import materialize
 from tallybook.vocabulary import BLOCKED, FINISHED
 
 KEY = "id_pedimento"
 PARENT = "id_pedimento_padre"
+CHILDREN_PER_PAGE = 10_000
 
 # The timeline knows two degrees of progress, in percent.
 FINISHED_PROGRESS, UNFINISHED_PROGRESS = 100, 40
@@ -49,28 +50,31 @@ def timeline(requests: DataFrame) -> DataFrame:
     )
 
 
-def children_by_parent(requests: DataFrame) -> DataFrame:
-    """One row per parent id with all its children in one text. See `children_in_pages` too."""
-    listed = join_in_order(_links(requests), ["parent_id"], ["children"], {"children": ","})
-    known = requests.select(F.col(KEY).alias("parent_id"), F.lit(True).alias("known"))
-    return listed.join(known, "parent_id", "left").select(
-        "parent_id",
-        F.isnotnull("known").alias("parent_exists"),
-        F.col("pieces").alias("child_count"),
-        "children",
+def children_in_pages(requests: DataFrame, page_size: int = CHILDREN_PER_PAGE) -> DataFrame:
+    """Each parent's children in numbered pages, so that no row grows with the family."""
+    links = requests.where(is_filled(PARENT)).select(F.col(PARENT).alias("parent_id"), KEY)
+    return (
+        with_position(links, ["parent_id"], [KEY])
+        .groupBy("parent_id", page_number("pos", page_size).alias("page_no"))
+        .agg(F.count("*").alias("child_count"), join_sorted(KEY, [KEY], ",").alias("children"))
     )
 
 
-def children_in_pages(requests: DataFrame, page_size: int) -> DataFrame:
-    """Each parent's children in numbered pages, so that no row grows with the family."""
-    page_no = F.floor((F.col("pos") - 1) / page_size) + 1
+def children_by_parent(requests: DataFrame, page_size: int = CHILDREN_PER_PAGE) -> DataFrame:
+    """One row per parent id with all its children in one text, which has to fit in 2 GB.
+
+    Sorting and joining happen in `children_in_pages`; only the finished pages meet in one task.
+    """
+    known = requests.select(F.col(KEY).alias("parent_id"), F.lit(True).alias("known"))
     return (
-        with_position(_links(requests), ["parent_id"], ["children"])
-        .groupBy("parent_id", page_no.alias("page_no"))
+        children_in_pages(requests, page_size)
+        .groupBy("parent_id")
         .agg(
-            F.count("*").alias("child_count"),
-            F.array_join(F.sort_array(F.collect_list("children")), ",").alias("children"),
+            F.sum("child_count").alias("child_count"),
+            join_sorted("children", ["page_no"], ",").alias("children"),
         )
+        .join(known, "parent_id", "left")
+        .select("parent_id", F.isnotnull("known").alias("parent_exists"), "child_count", "children")
     )
 
 
@@ -102,7 +106,7 @@ def inherit_scope(requests: DataFrame) -> DataFrame:
 
 
 def with_ancestors(requests: DataFrame, matches: Column) -> DataFrame:
-    """The matching requests and all above them, with the fewest steps from a match as `distance`."""
+    """The matching requests and all above them, with their `distance` to the nearest match."""
     reached = Forest.resolve(requests, KEY, PARENT).ancestors(_ids(requests.where(matches)))
     return requests.join(reached.select(F.col("id").alias(KEY), F.col("distance").cast("int")), KEY)
 
@@ -143,12 +147,14 @@ def broken_links(requests: DataFrame) -> DataFrame:
     return (
         forest.nodes.where(F.col("ending").isin(BROKEN, CYCLE))
         .join(forest.cycle_members().withColumn("on_cycle", F.lit(True)), "id", "left")
-        .select(F.col("id").alias(KEY), problem.alias("problem"), F.col("anchor").alias("anchor_id"))
+        .select(
+            F.col("id").alias(KEY), problem.alias("problem"), F.col("anchor").alias("anchor_id")
+        )
     )
 
 
 def subtree_totals(requests: DataFrame, incidents: DataFrame, comments: DataFrame) -> DataFrame:
-    """For each request in a tree: progress, dates, blocking incidents and comments at or below it."""
+    """Per request in a tree: progress, dates, blocking incidents and comments at or below it."""
     one = F.lit(1)
     facts = union_all(
         [
@@ -180,12 +186,6 @@ def _ids(requests: DataFrame) -> DataFrame:
     return requests.select(F.col(KEY).alias("id"))
 
 
-def _links(requests: DataFrame) -> DataFrame:
-    return requests.where(is_filled(PARENT)).select(
-        F.col(PARENT).alias("parent_id"), F.col(KEY).alias("children")
-    )
-
-
 def _with_parent(requests: DataFrame, facts: dict[str, Column], how: str) -> DataFrame:
     parents = requests.where(is_filled(KEY)).select(
         F.col(KEY).alias(PARENT), *[fact.alias(name) for name, fact in facts.items()]
@@ -199,7 +199,9 @@ def _resolve_paths(requests: DataFrame, collapsed: Column | None) -> Forest:
 
     def extend(upper: Column, lower: Column) -> Column:
         shown = F.coalesce(upper["shown_steps"], F.size(upper["ids"]) + lower["shown_steps"])
-        return F.struct(F.concat(upper["ids"], lower["ids"]).alias("ids"), shown.alias("shown_steps"))
+        return F.struct(
+            F.concat(upper["ids"], lower["ids"]).alias("ids"), shown.alias("shown_steps")
+        )
 
     own = F.struct(F.array(KEY).alias("ids"), F.when(ends_here, 0).alias("shown_steps"))
     return Forest.resolve(requests, KEY, PARENT, {"route": AlongPath(own, extend)})

@@ -52,8 +52,8 @@ COVERING = "_covering_rules"
 class RuleSet:
     """The rules that run at `as_of`: active, within their validity, and naming one of `checks`.
 
-    Up to `max_inline` running rules become a constant in the plan, so validation is one scan without
-    a shuffle. More than that are matched to the rows' scopes by a join.
+    Up to `max_inline` running rules become a constant in the plan, so validation is one scan
+    without a shuffle. More than that are matched to the rows' scopes by a join.
     """
 
     def __init__(
@@ -101,8 +101,10 @@ class RuleSet:
         return lookup(keyed, materialize(by_scope), ["_scope"]).select(*rows.columns, COVERING)
 
     def findings(self, rows: DataFrame, keep: Sequence[str] = ROW_IDENTITY) -> DataFrame:
-        """One row per landed row and rule that it breaks, with the offending value as text."""
-        shown = F.array(*[F.col(check.shows).cast("string") for check in self._checks])
+        """One row per landed row and rule that it breaks, with the offending column and value."""
+        names = [check.shows for check in self._checks]
+        values = F.array(*[F.col(name).cast("string") for name in names])
+        check_no = F.col("_rule.check_no")
         return (
             self.with_covering_rules(rows.where(self.fails_a_check()), F.lit(True))
             .withColumn("_rule", F.explode(broken_rules(self.failed_checks())))
@@ -110,7 +112,8 @@ class RuleSet:
                 *keep,
                 "_rule.id_incidencia",
                 "_rule.severidad",
-                F.element_at(shown, F.col("_rule.check_no")).alias("valor_incorrecto"),
+                F.element_at(F.lit(names), check_no).alias("checked_column"),
+                F.element_at(values, check_no).alias("valor_incorrecto"),
             )
         )
 

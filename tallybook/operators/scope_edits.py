@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook import schemas
-from tallybook.functions.documents import as_integer, as_text, member
+from tallybook.functions.documents import as_integer, as_text
+from tallybook.functions.numbers import page_number
 from tallybook.functions.text import is_filled, or_empty
 from tallybook.operators.changes import NOT_FOUND
 from tallybook.operators.documents import MALFORMED, MISSING_FIELD, with_document
@@ -32,23 +33,28 @@ PROGRESS = f"struct<{DUTIES}:{schemas.USER[DUTIES].dataType.simpleString()},miss
 
 @dataclass(frozen=True)
 class ScopeEdits:
-    """The `edited` users with their `edits_applied`, and the `ignored` calls with their `reason`."""
+    """The `edited` users with their `edits_applied`, and the `ignored` calls with a `reason`."""
 
     edited: DataFrame
     ignored: DataFrame
 
 
-def edit_scopes(users: DataFrame, calls: DataFrame, edits_per_pass: int = EDITS_PER_PASS) -> ScopeEdits:
+def edit_scopes(
+    users: DataFrame, calls: DataFrame, edits_per_pass: int = EDITS_PER_PASS
+) -> ScopeEdits:
     """Apply the distinct scope calls in order of `received_at`, then `call_id`."""
     edits = materialize(_read_edits(users, calls))
     usable = edits.where(F.isnull("reason")).drop("reason")
     batches = materialize(
         with_position(usable, [USER], ["received_at", "call_id"], "turn")
-        .groupBy(USER, F.floor((F.col("turn") - 1) / edits_per_pass).alias("pass_no"))
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "call_id", "duty", "pos"))).alias("edits"))
+        .groupBy(USER, page_number("turn", edits_per_pass).alias("pass_no"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("turn", "call_id", "duty", "pos"))).alias("edits")
+        )
     )
     lists, passes = users.select(USER, DUTIES), []
-    for pass_no in range((batches.agg(F.max("pass_no")).first()[0] or 0) + 1):
+    last_pass = batches.agg(F.max("pass_no")).first()[0] or 1
+    for pass_no in range(1, last_pass + 1):
         passes.append(materialize(_apply_batch(batches.where(F.col("pass_no") == pass_no), lists)))
         lists = passes[-1].select(USER, DUTIES)
 
@@ -58,7 +64,9 @@ def edit_scopes(users: DataFrame, calls: DataFrame, edits_per_pass: int = EDITS_
         .agg(F.max_by(DUTIES, "pass_no").alias(DUTIES), F.sum("applied").alias("edits_applied"))
         .where(F.col("edits_applied") > 0)
     )
-    missed = history.select(F.explode("missed").alias("call_id"), USER, F.lit(BAD_POSITION).alias("reason"))
+    missed = history.select(
+        F.explode("missed").alias("call_id"), USER, F.lit(BAD_POSITION).alias("reason")
+    )
     return ScopeEdits(
         edited=users.drop(DUTIES).join(final, USER).select(*users.columns, "edits_applied"),
         ignored=union_all([missed, edits.where(F.isnotnull("reason")).select(*missed.columns)]),
@@ -66,18 +74,23 @@ def edit_scopes(users: DataFrame, calls: DataFrame, edits_per_pass: int = EDITS_
 
 
 def _read_edits(users: DataFrame, calls: DataFrame) -> DataFrame:
-    """Each distinct call as a `duty` to add or a `pos` to remove, or with a `reason` to ignore it."""
+    """Each distinct call as a `duty` to add, a `pos` to remove, or a `reason` to ignore it."""
     document, verb = F.col("document"), F.col("verb")
     scope = {
-        name: or_empty(as_text(member(document, name)))
+        name: or_empty(as_text(document[name]))
         for name in ("linea_negocio", "ramo", "subramo", "cve_producto")
     }
-    duty = F.struct(*[text.alias(name) for name, text in scope.items()], F.lit(False).alias("es_principal"))
-    position = as_integer(member(document, "pos"))
+    duty = F.struct(
+        *[text.alias(name) for name, text in scope.items()], F.lit(False).alias("es_principal")
+    )
+    position = as_integer(document["pos"])
     reason = (
         F.when(~verb.isin(ADD, REMOVE), UNKNOWN_VERB)
         .when(document.isNull(), MALFORMED)
-        .when((verb == ADD) & ~(is_filled(scope["linea_negocio"]) & is_filled(scope["ramo"])), MISSING_FIELD)
+        .when(
+            (verb == ADD) & ~(is_filled(scope["linea_negocio"]) & is_filled(scope["ramo"])),
+            MISSING_FIELD,
+        )
         .when((verb == REMOVE) & ~(position >= 0).eqNullSafe(True), BAD_POSITION)
     )
     edits = with_document(calls.where(F.col("entity") == ENTITY)).select(
@@ -99,8 +112,15 @@ def _apply_batch(batch: DataFrame, lists: DataFrame) -> DataFrame:
     start = F.struct(F.coalesce(DUTIES, F.array()), F.array()).cast(PROGRESS)
     return (
         batch.join(lists, USER)
-        .select(USER, "pass_no", F.size("edits").alias("size"), F.inline(F.array(F.aggregate("edits", start, _apply_edit))))
-        .select(USER, "pass_no", DUTIES, "missed", (F.col("size") - F.size("missed")).alias("applied"))
+        .select(
+            USER,
+            "pass_no",
+            F.size("edits").alias("size"),
+            F.inline(F.array(F.aggregate("edits", start, _apply_edit))),
+        )
+        .select(
+            USER, "pass_no", DUTIES, "missed", (F.col("size") - F.size("missed")).alias("applied")
+        )
     )
 
 

@@ -1,9 +1,9 @@
 """Conditions for finding records in the registers.
 
 Each function returns a condition for `DataFrame.where`. Its arguments are ANDed, and one that is
-absent or empty filters nothing. Text is looked for literally, in lower case; all else must be equal.
-A `*_search` reads several fields as one text, so a match may span them, while a `*_filter` looks
-within single fields. None of them hides inactive records.
+absent or empty filters nothing. Text is looked for literally, in lower case; all else must be
+equal. A `*_search` reads several fields as one text, so a match may span them, while a `*_filter`
+looks within single fields. None of them hides inactive records.
 """
 
 import operator
@@ -76,7 +76,7 @@ def request_filter(
     owner: str | None = None,
     **attributes: str | None,
 ) -> Column:
-    """`text` within title, id or one tag; `parent` and `owner` in part; else as `request_search`."""
+    """Like `request_search`, but `text` within title, id or a tag; `parent` and `owner` in part."""
     return request_search(**attributes) & _conditions(
         (parent, _within("id_pedimento_padre")),
         (owner, _within("id_responsable")),
@@ -91,7 +91,7 @@ def rule_search(
     ramo: str | None = None,
     status: str | None = None,
 ) -> Column:
-    """`text` across id, check name and tags. A `status` other than the two known ones is ignored."""
+    """`text` across id, check name and tags. An unknown `status` filters nothing."""
     return _conditions(
         (severidad, _equals("severidad")),
         (ramo, _equals("ramo")),

@@ -26,14 +26,16 @@ def valid_severity() -> Column:
 def train_severity_model(incidents: DataFrame) -> NaiveBayesModel:
     """Learn from those of the incidents that have a valid severity."""
     label = F.array_position(F.lit(list(SEVERITIES)), F.col("severidad")) - 1
-    judged = incidents.where(valid_severity().isNotNull()).select(label.alias("label"), "descripcion_error")
+    judged = incidents.where(valid_severity().isNotNull()).select(
+        label.alias("label"), "descripcion_error"
+    )
     # One wordless example per severity keeps every class in the model, at its index in SEVERITIES.
     blanks = incidents.sparkSession.range(len(SEVERITIES), numPartitions=1).toDF("label")
     return NaiveBayes().fit(_with_features(union_all([judged, blanks])))
 
 
 def suggest_severity(incidents: DataFrame, model: NaiveBayesModel) -> DataFrame:
-    """Per incident its valid severity as `actual`, the `suggested` one, and the `confidence` in it."""
+    """Per incident its valid severity as `actual`, and the `suggested` one with a `confidence`."""
     return model.transform(_with_features(incidents)).select(
         "id_bitacora",
         valid_severity().alias("actual"),

@@ -81,7 +81,7 @@ def team_totals(users: DataFrame, requests: DataFrame, incidents: DataFrame) ->
 
 
 def nearest_active_managers(users: DataFrame) -> DataFrame:
-    """For users who have one, the first active user above them as `escalate_to`, `hops` steps up."""
+    """Per user who has one, the first active user above as `escalate_to`, `hops` steps up."""
     # With the links of active users cut, every walk ends at the first of them that it meets.
     is_active = F.col("activo").eqNullSafe(True)
     at_top = {"top_is_active": AlongPath(is_active, lambda upper, lower: upper)}
@@ -92,7 +92,11 @@ def nearest_active_managers(users: DataFrame) -> DataFrame:
         (F.col("depth") + 1).cast("int").alias("hops"),
     )
     managed = users.where(is_filled(MANAGER)).select(KEY, MANAGER)
-    return lookup(managed, tops, [MANAGER], "inner").where(F.col("escalate_to") != F.col(KEY)).drop(MANAGER)
+    return (
+        lookup(managed, tops, [MANAGER], "inner")
+        .where(F.col("escalate_to") != F.col(KEY))
+        .drop(MANAGER)
+    )
 
 
 def escalations(requests: DataFrame, users: DataFrame, today: date) -> DataFrame:

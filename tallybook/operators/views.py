@@ -132,13 +132,17 @@ def user_sheet(users: DataFrame) -> DataFrame:
         email="correo_electronico",
         rol="rol_jerarquico",
         reporta_a="id_reporta_a",
-        lineas_asignadas=F.array_join(F.transform(F.array_compact("responsabilidades"), label), "; "),
+        lineas_asignadas=F.array_join(
+            F.transform(F.array_compact("responsabilidades"), label), "; "
+        ),
         status=status_from_flag(F.col("activo")),
     )
 
 
 def _flatten(records: DataFrame, **replacements: list[Column]) -> DataFrame:
-    return records.select(*[flat for name in records.columns for flat in replacements.get(name, [name])])
+    return records.select(
+        *[flat for name in records.columns for flat in replacements.get(name, [name])]
+    )
 
 
 def _sheet(records: DataFrame, **columns: Column | str) -> DataFrame:

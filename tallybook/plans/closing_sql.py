@@ -14,7 +14,8 @@ _DIFFERENCE_FITS = "abs(unloaded::HUGEINT - copied) <= 9223372036854775807"
 LEDGER_PREPARE_PERIODS = f"""
 SELECT period, 'insumos_' || period AS schema_name, count(tabla) = 0 AS created,
     count(tabla) AS ledger_rows
-FROM (SELECT period FROM landed_tables UNION SELECT period FROM control_ledger UNION SELECT '202402')
+FROM (SELECT period FROM landed_tables UNION SELECT period FROM control_ledger
+    UNION SELECT '202402')
 LEFT JOIN control_ledger USING (period)
 WHERE {VALID_PERIOD} GROUP BY period
 """

@@ -36,8 +36,9 @@ _LINE_LABELS = """[concat('[', duty.linea_negocio, '-', duty.ramo, ']')
     FOR duty IN responsabilidades IF duty IS NOT NULL]"""
 
 EXPORT_USERS = _blank_for_null(f"""
-    SELECT id_usuario, nombre_completo AS nombre, correo_electronico AS email, rol_jerarquico AS rol,
-        id_reporta_a AS reporta_a, {joined(_LINE_LABELS, "; ")} AS lineas_asignadas,
-        {SHOWN_STATUS} AS status
-    FROM staff_users WHERE list_contains([duty.linea_negocio FOR duty IN responsabilidades], 'Personas')
+    SELECT id_usuario, nombre_completo AS nombre, correo_electronico AS email,
+        rol_jerarquico AS rol, id_reporta_a AS reporta_a,
+        {joined(_LINE_LABELS, "; ")} AS lineas_asignadas, {SHOWN_STATUS} AS status
+    FROM staff_users
+    WHERE list_contains([duty.linea_negocio FOR duty IN responsabilidades], 'Personas')
 """)

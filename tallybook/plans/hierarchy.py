@@ -56,8 +56,12 @@ def request_interval_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_inherit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with the business line and branch that it inherits from its parent."""
-    scopes = _requests(spark, data_dir).select(requests.KEY, requests.PARENT, "linea_negocio", "ramo")
-    return requests.inherit_scope(scopes).select("id_pedimento", "inherited", "linea_negocio", "ramo")
+    scopes = _requests(spark, data_dir).select(
+        requests.KEY, requests.PARENT, "linea_negocio", "ramo"
+    )
+    return requests.inherit_scope(scopes).select(
+        "id_pedimento", "inherited", "linea_negocio", "ramo"
+    )
 
 
 def escalation_default(spark: SparkSession, data_dir: str) -> DataFrame:

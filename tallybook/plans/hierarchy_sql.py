@@ -66,7 +66,8 @@ REQUEST_BOARD = f"""
 WITH upward AS ({_REQUEST_WALKS}),
 matches AS (
     SELECT id_pedimento FROM work_requests WHERE status = 'EN_PROCESO' AND len(list_filter(
-        list_concat([titulo, id_pedimento], tags_pedimento), lambda text: text ILIKE '%cierre%')) > 0
+        list_concat([titulo, id_pedimento], tags_pedimento),
+        lambda text: text ILIKE '%cierre%')) > 0
 ), visible AS (SELECT DISTINCT node, next FROM upward WHERE start IN (FROM matches)),
 hidden AS (
     SELECT start FROM upward JOIN work_requests ON id_pedimento = node
@@ -135,8 +136,8 @@ GROUP BY node
 
 USER_TEAM_ROLLUP = f"""
 SELECT node AS id_usuario, count(*) AS team_size,
-    sum((SELECT count(*) FROM work_requests WHERE id_responsable = start AND {ACTIVE_REQUEST}))::BIGINT
-        AS active_requests,
+    sum((SELECT count(*) FROM work_requests
+        WHERE id_responsable = start AND {ACTIVE_REQUEST}))::BIGINT AS active_requests,
     sum((SELECT count(*) FROM incidents WHERE usuario_atencion = start AND {OPEN_HIGH}))::BIGINT
         AS open_high
 FROM ({_USER_WALKS}) GROUP BY node

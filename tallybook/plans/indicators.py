@@ -16,7 +16,9 @@ REQUEST_CHARTS = {"requests_by_status": "status"}
 TRAINED_UNTIL = datetime(2023, 12, 1)
 
 
-def dashboard_headline_refresh(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def dashboard_headline_refresh(
+    spark: SparkSession, data_dir: str, run: Run = SNAPSHOT
+) -> DataFrame:
     """Refresh the headline tiles, consolidated and for each business line."""
     data = Dataset(spark, data_dir)
     return insights.refresh_headline(

@@ -27,7 +27,10 @@ FROM control_ledger WHERE unloaded <> copied
 
 
 def _text_line(database: str, tabla: str, *figures: str) -> str:
-    left = [f"{cell} || repeat(' ', {width} - length({cell}))" for cell, width in ((database, 15), (tabla, 35))]
+    left = [
+        f"{cell} || repeat(' ', {width} - length({cell}))"
+        for cell, width in ((database, 15), (tabla, 35))
+    ]
     right = [f"repeat(' ', 12 - length({cell})) || {cell}" for cell in figures]
     return " || ' ' || ".join(left + right)
 

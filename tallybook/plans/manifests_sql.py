@@ -101,7 +101,8 @@ SELECT declared.*, coalesce(counts.copied, 0) AS copied,
     CASE WHEN counts.tabla IS NULL THEN 'Tabla no encontrada en insumos_' || declared.period
         ELSE 'Error al contar: ' || error END AS observaciones
 FROM ({MANIFEST_PARSE}) declared
-LEFT JOIN ({TABLE_COUNTS}) counts ON counts.period = declared.period AND counts.tabla = declared.tabla
+LEFT JOIN ({TABLE_COUNTS}) counts
+    ON counts.period = declared.period AND counts.tabla = declared.tabla
 """
 
 RECONCILE_COUNTS = f"SELECT * EXCLUDE (arrived_at, warning) FROM ({COUNTED_DECLARATIONS})"

@@ -11,15 +11,15 @@ from tallybook.plans.settings import SNAPSHOT
 from tallybook.registers import INCIDENTS
 from tallybook.run import Run
 from tallybook.sources.dataset import Dataset
+from tallybook.sources.scratch import materialize
 from tallybook.sources.store import Store
 
 
 def rules_apply(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
     """Run the catalog's active rules over all landed rows and report each failure."""
     data = Dataset(spark, data_dir)
-    return jobs.validate_rows(
-        Store.temporary(spark), data.read("landed_rows"), data.read("quality_rules"), run
-    )
+    rows, catalog = data.read("landed_rows"), data.read("quality_rules")
+    return jobs.validate_rows(Store.temporary(spark), rows, catalog, run).drop("checked_column")
 
 
 def rule_scorecard(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
@@ -51,7 +51,7 @@ def findings_to_incidents(spark: SparkSession, data_dir: str, run: Run = SNAPSHO
     """Open incidents for the rule failures that the register does not track yet."""
     data = Dataset(spark, data_dir)
     findings = RuleSet(data.read("quality_rules"), run.time).findings(data.read("landed_rows"))
-    return jobs.open_incidents(store_with_register(data, INCIDENTS), findings, run)
+    return jobs.open_incidents(store_with_register(data, INCIDENTS), materialize(findings), run)
 
 
 def incident_reprocess_close(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:

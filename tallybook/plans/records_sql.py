@@ -44,7 +44,8 @@ GROUP BY id_bitacora
 
 COMMENT_THREAD = """
 SELECT id_comentario, id_pedimento,
-    row_number() OVER (PARTITION BY id_pedimento ORDER BY fec_hora NULLS FIRST, id_comentario) AS pos,
+    row_number() OVER (PARTITION BY id_pedimento ORDER BY fec_hora NULLS FIRST, id_comentario)
+        AS pos,
     id_usuario_emisor, fec_hora, texto
 FROM request_comments WHERE id_pedimento <> ''
 """
@@ -54,7 +55,8 @@ SELECT entity, record_key, len(pieces)::INT AS tag_count, {joined("pieces", ", "
 FROM (
     SELECT *, [{stripped("tag")} FOR tag IN string_split(coalesce(typed, ''), ',')
         IF {stripped("tag")} <> ''] AS pieces
-    FROM (SELECT 'rule' AS entity, id_incidencia AS record_key, tags_config AS typed FROM quality_rules
+    FROM (SELECT 'rule' AS entity, id_incidencia AS record_key, tags_config AS typed
+        FROM quality_rules
         UNION ALL SELECT 'user', id_usuario, tags FROM staff_users))
 """
 
@@ -64,7 +66,8 @@ SELECT id_usuario, 'bad_id' AS reason FROM staff_users
 UNION ALL SELECT id_usuario, 'no_name' FROM staff_users WHERE coalesce(nombre_completo, '') = ''
 UNION ALL SELECT id_usuario, 'bad_email' FROM staff_users
     WHERE correo_electronico <> '' AND (
-        NOT regexp_full_match(correo_electronico, '[A-Za-z0-9.!#$%&''*+/=?^_`{|}~-]+@[A-Za-z0-9.-]+')
+        NOT regexp_full_match(correo_electronico,
+            '[A-Za-z0-9.!#$%&''*+/=?^_`{|}~-]+@[A-Za-z0-9.-]+')
         OR len(list_filter(string_split(split_part(correo_electronico, '@', 2), '.'), lambda part:
             length(part) NOT BETWEEN 1 AND 63 OR part LIKE '-%' OR part LIKE '%-')) > 0)
 UNION ALL SELECT id_usuario, 'no_responsibility' FROM staff_users
@@ -90,7 +93,10 @@ _LINKS = {
     "comment_request": ("id_comentario, id_pedimento FROM request_comments", _REQUESTS),
     "incident_owner": ("id_bitacora, usuario_atencion FROM incidents", _USERS),
     "request_owner": ("id_pedimento, id_responsable FROM work_requests", _USERS),
-    "request_participant": ("id_pedimento, unnest(usuarios_involucrados) FROM work_requests", _USERS),
+    "request_participant": (
+        "id_pedimento, unnest(usuarios_involucrados) FROM work_requests",
+        _USERS,
+    ),
     "comment_author": ("id_comentario, id_usuario_emisor FROM request_comments", _USERS),
     "user_manager": ("id_usuario, id_reporta_a FROM staff_users", _USERS),
     "incident_policy": ("id_bitacora, poliza_id_nk FROM incidents", _POLICIES),

@@ -46,7 +46,9 @@ def records_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = Dataset(spark, data_dir).read("register_calls")
     submitted = changes.changes_from_calls(calls, INCIDENTS)
     carries_record = F.isnull("reason") & (F.col("verb") != DELETE)
-    return views.flat_incidents(submitted.where(carries_record).select("call_id", "record.*")).distinct()
+    return views.flat_incidents(
+        submitted.where(carries_record).select("call_id", "record.*")
+    ).distinct()
 
 
 def incident_register_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +99,9 @@ def user_scope_edit(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = store_with_register(data, USERS)
     return jobs.apply_scope_edits(store, data.read("register_calls"), SNAPSHOT.id).select(
-        "id_usuario", or_empty(views.duties_text("responsabilidades")).alias("duties"), "edits_applied"
+        "id_usuario", or_empty(
+            views.duties_text("responsabilidades")
+        ).alias("duties"), "edits_applied"
     )
 
 

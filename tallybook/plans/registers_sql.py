@@ -32,7 +32,8 @@ def _flag(value: str) -> str:
 
 def _moment(value: str, pattern: str, sql_type: str) -> str:
     text = _text(value)
-    return f"(CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {sql_type}) END)"
+    fits = f"regexp_full_match({text}, '{pattern}')"
+    return f"(CASE WHEN {fits} THEN TRY_CAST({text} AS {sql_type}) END)"
 
 
 def _time(value: str) -> str:
@@ -54,7 +55,10 @@ def _text_columns(*names: str, default: str = "NULL") -> str:
 
 
 def _duties(fallbacks: dict[str, str]) -> str:
-    members = {name: _or(_get(name, "item"), fallbacks.get(name, "NULL")) for name in (*_SCOPE, "es_principal")}
+    members = {
+        name: _or(_get(name, "item"), fallbacks.get(name, "NULL"))
+        for name in (*_SCOPE, "es_principal")
+    }
     fields = [f"{name} := {_text(members[name])}" for name in _SCOPE]
     duty = f"struct_pack({', '.join(fields)}, es_principal := {_flag(members['es_principal'])})"
     return _items(_or(_get("responsabilidades"), _json("[]")), "OBJECT", duty)
@@ -63,7 +67,9 @@ def _duties(fallbacks: dict[str, str]) -> str:
 def _duties_text(duties: str) -> str:
     fields = [f"coalesce(duty.{name}::VARCHAR, '?')" for name in (*_SCOPE, "es_principal")]
     present = f"list_filter({duties}, lambda duty: duty IS NOT NULL)"
-    return joined(f"list_transform({present}, lambda duty: concat_ws('/', {', '.join(fields)}))", "|")
+    return joined(
+        f"list_transform({present}, lambda duty: concat_ws('/', {', '.join(fields)}))", "|"
+    )
 
 
 _EMPTY_TEXT, _EMPTY_LIST, _TRUE = _json('""'), _json("[]"), _json("true")
@@ -279,7 +285,8 @@ def _after_calls(entity: str, flat: str, written: str, deleted: str) -> str:
     SELECT {flat} FROM (
         FROM versions ANTI JOIN deletes USING ({key})
         UNION ALL BY NAME
-        SELECT versions.* REPLACE (false AS activo, {deleted}) FROM versions JOIN deletes USING ({key}))
+        SELECT versions.* REPLACE (false AS activo, {deleted})
+        FROM versions JOIN deletes USING ({key}))
     """
 
 
@@ -351,7 +358,8 @@ USER_REGISTER_APPLY = _after_calls(
 
 # The comment log without the ids, which for new comments are the library's own choice.
 COMMENTS_WITHOUT_IDS = f"""
-SELECT 'stored' AS origin, id_comentario AS source_id, * EXCLUDE (id_comentario) FROM request_comments
+SELECT 'stored' AS origin, id_comentario AS source_id, * EXCLUDE (id_comentario)
+FROM request_comments
 UNION ALL
 SELECT 'new', call_id::VARCHAR, {_text_columns("id_pedimento", "id_usuario_emisor", "texto")},
     received_at
@@ -362,7 +370,8 @@ WHERE entity = 'comment' AND verb = 'create' AND {_REFUSALS["comment"]} IS NULL
 
 USER_SCOPE_EDIT = f"""
 WITH RECURSIVE edits AS MATERIALIZED (
-    SELECT target_id, row_number() OVER (PARTITION BY target_id ORDER BY received_at, call_id) AS turn,
+    SELECT target_id,
+        row_number() OVER (PARTITION BY target_id ORDER BY received_at, call_id) AS turn,
         struct_pack({", ".join(f"{name} := coalesce({_text(_get(name))}, '')" for name in _SCOPE)},
             es_principal := false) AS duty,
         verb = 'add' AND duty['linea_negocio'] <> '' AND duty['ramo'] <> '' AS adds,

@@ -16,7 +16,9 @@ from tallybook.sources.dataset import Dataset
 class SavedSearches:
     """Named sets of arguments for one of the conditions in `operators.search`."""
 
-    def __init__(self, register: Register, condition: Callable[..., Column], **searches: Mapping[str, str]):
+    def __init__(
+        self, register: Register, condition: Callable[..., Column], **searches: Mapping[str, str]
+    ):
         self.register = register
         self._condition = condition
         self._searches = searches
@@ -91,8 +93,12 @@ USER_FILTERS = SavedSearches(
 def incident_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents found by free text across fields and by attributes, most severe first."""
     shown = ("poliza_id_nk", "severidad", "status")
-    found = INCIDENT_SEARCHES.run(Dataset(spark, data_dir)).select("search_name", "id_bitacora", *shown)
-    return work_queue(found, per=["search_name"]).select("search_name", "id_bitacora", "pos", *shown)
+    found = INCIDENT_SEARCHES.run(Dataset(spark, data_dir)).select(
+        "search_name", "id_bitacora", *shown
+    )
+    return work_queue(found, per=["search_name"]).select(
+        "search_name", "id_bitacora", "pos", *shown
+    )
 
 
 def incident_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,12 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
-    def names(self, subfolder: str) -> list[str]:
-        """The sorted names of the entries in a subfolder; none if it does not exist."""
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of that name exists."""
+        return self._fs.exists(self._child(name))
+
+    def names(self, subfolder: str = "") -> list[str]:
+        """The sorted names of the entries here or in a subfolder; none if it does not exist."""
         path = self._child(subfolder)
         if not self._fs.exists(path):
             return []
@@ -43,7 +47,3 @@ class Folder:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
-
-    def discard_on_exit(self, name: str) -> None:
-        """Have a subfolder that this application created removed when the application ends."""
-        self._fs.deleteOnExit(self._child(name))

@@ -1,6 +1,9 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybook.sources.files import Folder
 
 
+class _StepFolder(Folder):
+    """A new folder for one intermediate result: the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, fresh_path(spark, "step"))
+
+    def discard(self) -> None:
+        self._fs.delete(self._new_path(self.path), True)
+
+    def discard_on_exit(self) -> None:
+        self._fs.deleteOnExit(self._new_path(self.path))
+
+
+_scope: ContextVar[list[_StepFolder] | None] = ContextVar("scratch_scope", default=None)
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without the setting."""
     context = spark.sparkContext
@@ -29,10 +48,25 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` now and return it as read back from shared storage.
 
     The result has no lineage, outlives any executor, and tells the optimizer its true size. Its
-    files are removed when the application ends.
+    files last until the enclosing `scratch_scope` ends, or else until the application does.
     """
-    spark = df.sparkSession
-    folder, name = Folder(spark, scratch_root(spark)), f"tallybook-step-{uuid4().hex}"
-    df.write.parquet(f"{folder.path}/{name}")
-    folder.discard_on_exit(name)
-    return spark.read.schema(df.schema).parquet(f"{folder.path}/{name}")
+    folder, scope = _StepFolder(df.sparkSession), _scope.get()
+    df.write.parquet(folder.path)
+    if scope is None:
+        folder.discard_on_exit()
+    else:
+        scope.append(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what `materialize` wrote inside the block, so a long-lived application stays tidy."""
+    folders: list[_StepFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.discard()

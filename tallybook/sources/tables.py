@@ -9,8 +9,10 @@ A table takes one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -42,7 +44,7 @@ class Commit:
 
 
 class Table:
-    """A table under `root`. The first of `partition_by`, a text column, can be replaced by value."""
+    """A table under `root`. Partitions are values of the first of `partition_by`, a text column."""
 
     def __init__(
         self,
@@ -76,7 +78,7 @@ class Table:
         """Folders that the current state no longer uses, for the operator's retention policy."""
         head = self._head()
         used = {path.split("/")[1] for paths in head.folders.values() for path in paths}
-        pending = self._write_prefix(head.version + 1)
+        pending = _write_prefix(head.version + 1)
         unused = [name for name in self._folder.names("data") if name not in used]
         return [f"{self._folder.path}/data/{name}" for name in unused if name < pending]
 
@@ -100,7 +102,9 @@ class Table:
         """Add rows without rewriting any. The `batch` name is remembered for `has_batch`."""
         head = self._head()
         added = self._write(head, rows)
-        grown = {partition: head.folders.get(partition, []) + added[partition] for partition in added}
+        grown = {
+            partition: head.folders.get(partition, []) + added[partition] for partition in added
+        }
         self._commit(head, rows, head.folders | grown, batch)
 
     def create_partitions(self, partitions: Collection[str]) -> set[str]:
@@ -117,10 +121,18 @@ class Table:
         return absent
 
     def _head(self) -> Commit:
-        names = [name for name in self._folder.names("commits") if name.endswith(".json")]
-        if not names:
-            return Commit()
-        return Commit(**json.loads(self._folder.read_text(f"commits/{names[-1]}")))
+        """The newest commit. Versions have no gaps, so it is found by bisecting, not listing."""
+
+        def is_free(version: int) -> bool:
+            return not self._folder.has(_commit_file(version))
+
+        bound = next(2**power for power in count() if is_free(2**power))
+        newest = bisect_left(range(1, bound), True, key=is_free)
+        return (
+            Commit(**json.loads(self._folder.read_text(_commit_file(newest))))
+            if newest
+            else Commit()
+        )
 
     def _schema_at(self, head: Commit) -> StructType:
         if head.schema is None and self._schema is None:
@@ -141,12 +153,8 @@ class Table:
         restored = {column: or_empty(column) for column in self._partition_by}
         return reader.parquet(*paths).withColumns(restored).select(*schema.names)
 
-    @staticmethod
-    def _write_prefix(version: int) -> str:
-        return f"{WRITE_ID}={version:010d}"
-
     def _new_write(self, head: Commit) -> str:
-        return f"data/{self._write_prefix(head.version + 1)}-{uuid4().hex[:8]}"
+        return f"data/{_write_prefix(head.version + 1)}-{uuid4().hex[:8]}"
 
     def _write(self, head: Commit, rows: DataFrame) -> dict[str, list[str]]:
         """Write the rows to a new folder and return its subfolders by partition."""
@@ -164,7 +172,7 @@ class Table:
         schema = (self._schema or rows.schema).jsonValue()
         batches = [*head.batches, batch] if batch else head.batches
         commit = Commit(head.version + 1, schema, folders, batches)
-        self._folder.publish_text(f"commits/{commit.version:010d}.json", json.dumps(asdict(commit)))
+        self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
 
 
 class KeyedTable(Table):
@@ -207,6 +215,14 @@ class KeyedTable(Table):
             self.overwrite(self.read())
 
 
+def _commit_file(version: int) -> str:
+    return f"commits/{version:010d}.json"
+
+
+def _write_prefix(version: int) -> str:
+    return f"{WRITE_ID}={version:010d}"
+
+
 def _partition_value(folder_name: str) -> str:
     value = folder_name.split("=", 1)[1]
     return "" if value == SPARK_EMPTY_PARTITION else unquote(value)

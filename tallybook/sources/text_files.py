@@ -3,9 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybook import schemas
+from tallybook.functions.numbers import page_number
 from tallybook.functions.text import BYTE_ORDER_MARK
 from tallybook.sources.files import Folder
 from tallybook.sources.tables import empty_frame
@@ -45,7 +45,7 @@ def write_csv(rows: DataFrame, folder: str, style: CsvStyle) -> None:
 def read_csv(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     """Read an export back, every value as text. An export that wrote no file has no rows."""
     schema = schemas.record(**dict.fromkeys(columns, schemas.TEXT))
-    if not Folder(spark, folder).names("."):
+    if not Folder(spark, folder).names():
         return empty_frame(spark, schema)
     return spark.read.options(**CSV_DIALECT).csv(folder, schema, multiLine=True).fillna("")
 
@@ -56,9 +56,8 @@ def write_documents(lines: DataFrame, folder: str) -> None:
     A text of up to `LINES_PER_PAGE` lines is one file. A longer one may continue in further files,
     in the order of their names.
     """
-    page = F.floor((F.col("line_no") - 1) / LINES_PER_PAGE)
     (
-        lines.repartitionByRange("period", page)
+        lines.repartitionByRange("period", page_number("line_no", LINES_PER_PAGE))
         .sortWithinPartitions("period", "line_no")
         .select("period", "line_text")
         .write.partitionBy("period")

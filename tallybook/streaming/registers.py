@@ -42,7 +42,7 @@ def follow_calls(
 def quarantine_invalid_calls(
     store: Store, register: Register, calls: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Set aside, once each, the calls that `follow_calls` ignores because their record is invalid."""
+    """Set aside, once each, the calls that `follow_calls` ignores as invalid."""
     name = calls_quarantine(register)
     invalid = check_calls(calls, [register], VERBS).where(F.isnotnull("reason")).drop("document")
     return start_stream(
@@ -63,5 +63,7 @@ def follow_comments(store: Store, comments: DataFrame, every: str | None = None)
     """Keep each request's comment count and latest comment. The state is one row per request."""
     table = activity_table(store)
     return start_stream(
-        store, "request_activity", request_activity(comments), lambda rows, _: table.upsert(rows), every
+        store, "request_activity", request_activity(comments), lambda rows, _: table.upsert(
+            rows
+        ), every
     )

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallybook.sources.scratch import scratch_scope
 from tallybook.sources.store import Store
 
 
@@ -21,11 +22,16 @@ def start_stream(
     up. Its checkpoint lies in the store. After a failure Spark delivers the unfinished batch again
     under the same name, so `write_batch` must be repeatable.
     """
+
+    def run_batch(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            write_batch(rows, f"{name}_{number:08d}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", store.path(f"checkpoints/{name}"))
-        .foreachBatch(lambda rows, number: write_batch(rows, f"{name}_{number:08d}"))
+        .foreachBatch(run_batch)
         .trigger(**trigger)
         .start()
     )

@@ -24,8 +24,14 @@ def fetch(connection: duckdb.DuckDBPyConnection, sql: str) -> pa.Table:
 def assert_same_as_sql(actual: pa.Table, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     """Same columns, types and rows in any order. Only doubles may differ, in their last digits."""
     expected = fetch(connection, sql)
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
-    assert actual.schema.types == expected.schema.types, (actual.schema.types, expected.schema.types)
+    assert actual.column_names == expected.column_names, (
+        actual.column_names,
+        expected.column_names,
+    )
+    assert actual.schema.types == expected.schema.types, (
+        actual.schema.types,
+        expected.schema.types,
+    )
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert all(map(_agree, got, wanted)), f"\n got    {got}\n wanted {wanted}"

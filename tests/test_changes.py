@@ -20,7 +20,9 @@ def random_calls(register, count=120):
     """Calls on a few keys, with tied times, each writing its own id into a required field."""
     chance = random.Random(register.entity)
     for call_id in range(count):
-        key, verb = f"k{chance.randrange(30)}", chance.choice(["create", "update", "update", "delete"])
+        key, verb = f"k{chance.randrange(30)}", chance.choice(
+            ["create", "update", "update", "delete"]
+        )
         body = dict.fromkeys(register.required, str(call_id)) | {"valores": {}, "status": "NUEVO"}
         body |= {register.key: key, "activo": chance.choice([True, True, False, "invalid"])}
         received_at = NOW + timedelta(minutes=chance.randrange(20))
@@ -28,7 +30,7 @@ def random_calls(register, count=120):
 
 
 def replay(register, records, calls):
-    """Records as (marker, activo, status, stamp) after the calls, and the ids of the refused calls."""
+    """The records afterwards as (marker, activo, status, stamp), and why calls were refused."""
     records, refused = dict(records), {}
     for call_id, at, _, verb, key, body in sorted(calls, key=lambda call: (call[1], call[0])):
         active = json.loads(body)["activo"]
@@ -59,7 +61,9 @@ def test_batch_equals_a_replay_and_is_applied_once(spark, store, register):
     records, refused = replay(register, stored, calls)
 
     for _ in range(2):
-        state = jobs.apply_calls(store, register, frame(spark, REGISTER_CALL, calls + calls[:40]), "b")
+        state = jobs.apply_calls(
+            store, register, frame(spark, REGISTER_CALL, calls + calls[:40]), "b"
+        )
         assert state.schema.simpleString() == register.schema.simpleString()
         assert tuples(state, *columns) == sorted((key, *values) for key, values in records.items())
     quarantined = store.quarantined(jobs.calls_quarantine(register))
@@ -80,11 +84,17 @@ def new_rows(spark):
 
 def test_insert_takes_the_first_row_of_a_free_key(incidents, new_rows):
     edit = changes.insert_if_absent(incidents, new_rows, INCIDENTS, NOW)
-    assert tuples(edit.state, "id_bitacora", "severidad", "status", "fec_deteccion", "fec_actualizacion") == [
+    assert tuples(
+        edit.state, "id_bitacora", "severidad", "status", "fec_deteccion", "fec_actualizacion"
+    ) == [
         ("A", "BAJA", None, EARLIER, None),
         ("B", "ALTA", "DETECTADA", NOW, NOW),
     ]
-    assert tuples(edit.refused, "call_id", "reason") == [(1, "exists"), (3, "exists"), (4, "missing_field")]
+    assert tuples(edit.refused, "call_id", "reason") == [
+        (1, "exists"),
+        (3, "exists"),
+        (4, "missing_field"),
+    ]
 
 
 def test_replace_takes_the_last_row_of_any_key(incidents, new_rows):
@@ -102,14 +112,18 @@ def test_full_update_resets_omitted_columns_and_partial_update_keeps_them(incide
 
 def test_soft_delete_keeps_the_record(incidents, new_rows):
     edit = changes.soft_delete(incidents, new_rows, INCIDENTS, NOW)
-    assert tuples(edit.state, "severidad", "status", "activo") == [("BAJA", "CERRADA-MANUAL", False)]
+    assert tuples(edit.state, "severidad", "status", "activo") == [
+        ("BAJA", "CERRADA-MANUAL", False)
+    ]
 
 
 def test_rule_update_cannot_touch_the_validity(spark):
     validity = {"inicio": EARLIER, "fin": None}
     stored = frame(spark, RULE, [{"id_incidencia": "R", "vigencia": validity}])
     new = frame(spark, RULE, [{"id_incidencia": "R", "status": "ACTIVO", "activo": False}])
-    assert tuples(changes.update_by_key(stored, new, RULES, NOW).state, "status", "vigencia") == [("INACTIVO", validity)]
+    assert tuples(changes.update_by_key(stored, new, RULES, NOW).state, "status", "vigencia") == [
+        ("INACTIVO", validity)
+    ]
 
 
 def test_scope_edits_equal_a_replay_however_they_are_split_into_passes(spark):
@@ -132,7 +146,9 @@ def test_scope_edits_equal_a_replay_however_they_are_split_into_passes(spark):
         else:
             ignored.append((call_id,))
 
-    edits = edit_scopes(frame(spark, USER, users), frame(spark, REGISTER_CALL, calls * 2), edits_per_pass=20)
+    edits = edit_scopes(
+        frame(spark, USER, users), frame(spark, REGISTER_CALL, calls * 2), edits_per_pass=20
+    )
     assert tuples(edits.edited, "id_usuario", "responsabilidades.ramo") == [
         ("busy", lists["busy"]),
         ("quiet", lists["quiet"]),
@@ -143,11 +159,22 @@ def test_scope_edits_equal_a_replay_however_they_are_split_into_passes(spark):
 
 def test_replayed_comments_add_nothing_and_keep_their_ids(spark, store):
     def post(call_id, text):
-        body = {"id_comentario": "old", "id_pedimento": "P", "id_usuario_emisor": "u", "texto": text}
+        body = {
+            "id_comentario": "old",
+            "id_pedimento": "P",
+            "id_usuario_emisor": "u",
+            "texto": text,
+        }
         return call_id, NOW, "comment", "create", "other", json.dumps(body)
 
     jobs.import_comments(store, frame(spark, COMMENT, [("old", "P", "u", "hola", EARLIER)]))
-    posts = [post(1, "hola"), post(1, "hola"), post(2, "hola"), post(3, "\N{NO-BREAK SPACE}"), post(4, 4)]
+    posts = [
+        post(1, "hola"),
+        post(1, "hola"),
+        post(2, "hola"),
+        post(3, "\N{NO-BREAK SPACE}"),
+        post(4, 4),
+    ]
     calls = frame(spark, REGISTER_CALL, posts)
     log = by_key(jobs.append_comments(store, calls, "first"), "id_comentario")
     assert sorted(comment["fec_hora"] for comment in log.values()) == [EARLIER, NOW, NOW]

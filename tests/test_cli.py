@@ -28,20 +28,28 @@ def test_close_reconciles_folders_and_drafts_an_alert(run, store, tmp_path):
     manifest.write_text("Database,Tabla,Unloaded\nerp,claims,3\n")
 
     loads = {"manifests": manifest, "landing": tmp_path, "layout": "{period}/{tabla}"}
-    printed = run("close", store=store.root, sender="a@example.org", recipient="b@example.org", **loads)
+    printed = run(
+        "close", store=store.root, sender="a@example.org", recipient="b@example.org", **loads
+    )
     assert "202401" in printed and "true" in printed
     assert tuples(store.ledger.read(), "copied", "run_id") == [(2, "run_20240215_120000")]
 
 
 def test_loaded_documents_can_be_exported(run, store, tmp_path):
     dump = tmp_path / "dump.jsonl"
-    dump.write_text(json.dumps({"doc_key": "R-1", "entity": "rule", "body": {"tags_config": ["#a", "#b"]}}))
+    dump.write_text(
+        json.dumps({"doc_key": "R-1", "entity": "rule", "body": {"tags_config": ["#a", "#b"]}})
+    )
     run("load-documents", store=store.root, documents=dump)
-    assert tuples(store.register(RULES).read(), "id_incidencia", "tags_config") == [("R-1", "#a, #b")]
+    assert tuples(
+        store.register(RULES).read(), "id_incidencia", "tags_config"
+    ) == [("R-1", "#a, #b")]
 
     run("export", store=store.root, to=tmp_path / "csv")
     assert sorted(folder.name for folder in (tmp_path / "csv").iterdir()) == ["requests", "rules"]
 
 
 def test_plan_is_found_by_name(run, awkward_dir, tmp_path):
-    assert "PED-2024-1000" in run("plan", name="registers.next_folio", data=awkward_dir, to=tmp_path / "out")
+    assert "PED-2024-1000" in run(
+        "plan", name="registers.next_folio", data=awkward_dir, to=tmp_path / "out"
+    )

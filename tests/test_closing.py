@@ -7,13 +7,14 @@ import pytest
 from tallybook.jobs import closing
 from tallybook.operators import ledger
 from tallybook.operators.manifests import parse_manifests
+from tallybook.operators.reports import Addresses
 from tallybook.run import Run
 from tallybook.schemas import LANDED_ROW, LANDED_TABLE, LEDGER, LEDGER_SUBMISSION
 from tallybook.sources.landing import StackedLanding
 from tallybook.sources.manifests import read_manifests
 from tests.frames import NOW, RUN, frame, tuples
 
-ADDRESSES = closing.Addresses("from@example.org", "to@example.org")
+ADDRESSES = Addresses("from@example.org", "to@example.org")
 LANDED_SIZES = {"claims": 10, "agents": 5, "payments": 7, "blank": 0, "broken": 1}
 MANIFEST = f"""Database,Tabla,Unloaded
 erp,claims,10
@@ -47,7 +48,9 @@ def manifest(tmp_path):
     return str(file)
 
 
-def test_reconciliation_stores_results_and_a_correction_clears_one(spark, store, manifest, tmp_path):
+def test_reconciliation_stores_results_and_a_correction_clears_one(
+    spark, store, manifest, tmp_path
+):
     first = closing.reconcile_manifests(store, manifest, landing_with(spark, LANDED_SIZES), run=RUN)
     not_found = "Tabla no encontrada en insumos_202401"
     assert tuples(first.ledger, "tabla", "database", "diferencia", "estatus", "observaciones") == [
@@ -60,7 +63,9 @@ def test_reconciliation_stores_results_and_a_correction_clears_one(spark, store,
         ("ghost_empty", "erp", 0, "OK", not_found),
         ("payments", "erp", -3, "DISCREPANCIA", None),
     ]
-    assert tuples(store.quarantined(closing.REJECTED_LINES), "line_no", "reason") == [(12, "too_few_fields")]
+    assert tuples(store.quarantined(closing.REJECTED_LINES), "line_no", "reason") == [
+        (12, "too_few_fields")
+    ]
     assert tuples(store.quarantined(closing.REJECTED_RESULTS), "line_no", "reasons") == [
         (6, "diferencia"),
         (11, "database"),
@@ -73,8 +78,12 @@ def test_reconciliation_stores_results_and_a_correction_clears_one(spark, store,
     (corrections / "control_202401_fix.csv").write_text("Database,Tabla,Unloaded\nerp,ghost,7\n")
     (corrections / "control_202312.csv").write_text("Database,Tabla,Unloaded\nerp,other,1\n")
     landing = landing_with(spark, {"ghost": 7})
-    second = closing.reconcile_manifests(store, str(corrections), landing, "202401", Run("fix", NOW))
-    assert tuples(second.ledger.subtract(first.ledger), "tabla", "estatus", "observaciones", "run_id") == [
+    second = closing.reconcile_manifests(
+        store, str(corrections), landing, "202401", Run("fix", NOW)
+    )
+    assert tuples(
+        second.ledger.subtract(first.ledger), "tabla", "estatus", "observaciones", "run_id"
+    ) == [
         ("ghost", "OK", None, "fix")
     ]
     assert second.ledger.count() == 8
@@ -85,7 +94,9 @@ def test_close_that_stopped_is_finished_by_running_it_again(spark, store, manife
         raise ConnectionError
 
     def close():
-        return closing.close_months(store, manifest, landing_with(spark, LANDED_SIZES), ADDRESSES, run=RUN)
+        return closing.close_months(
+            store, manifest, landing_with(spark, LANDED_SIZES), ADDRESSES, run=RUN
+        )
 
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
         patched.setattr(closing, "draft_alerts", lose_the_cluster)
@@ -102,8 +113,12 @@ def test_close_that_stopped_is_finished_by_running_it_again(spark, store, manife
 
 def test_preparing_creates_typed_empty_ledgers_once(spark, store):
     closing.import_ledger(store, ledger_rows(spark, ("202401", "claims", 1, 1)))
-    assert tuples(closing.prepare_periods(store, run=RUN)) == [("202402", "insumos_202402", True, 0)]
-    assert tuples(closing.prepare_periods(store, ["202401", "202402"]), "period", "created", "ledger_rows") == [
+    assert tuples(closing.prepare_periods(store, run=RUN)) == [
+        ("202402", "insumos_202402", True, 0)
+    ]
+    assert tuples(
+        closing.prepare_periods(store, ["202401", "202402"]), "period", "created", "ledger_rows"
+    ) == [
         ("202401", False, 1),
         ("202402", False, 0),
     ]
@@ -132,13 +147,19 @@ def test_latest_acceptable_submission_wins_and_other_periods_keep_their_files(sp
         ("202401", "b", 0, "PENDIENTE", "inserted"),
     ]
     assert store.ledger.paths(["202312"]) == untouched
-    assert tuples(store.quarantined(closing.REJECTED_SUBMISSIONS), "submission_id", "reasons") == [(3, "estatus")]
+    assert tuples(
+        store.quarantined(closing.REJECTED_SUBMISSIONS), "submission_id", "reasons"
+    ) == [(3, "estatus")]
 
 
 def test_outbox_keeps_one_draft_per_troubled_period(spark, store):
     cancelling = [("202311", "a", 5, 3), ("202311", "b", 3, 5)]
-    closing.import_ledger(store, ledger_rows(spark, *cancelling, ("202312", "a", 1, 1), ("202401", "a", 2, 1)))
-    assert tuples(closing.draft_alerts(store, ADDRESSES, run=RUN), "period", "total_diferencia") == [
+    closing.import_ledger(
+        store, ledger_rows(spark, *cancelling, ("202312", "a", 1, 1), ("202401", "a", 2, 1))
+    )
+    assert tuples(
+        closing.draft_alerts(store, ADDRESSES, run=RUN), "period", "total_diferencia"
+    ) == [
         ("202311", 0),
         ("202401", 1),
     ]
@@ -148,9 +169,15 @@ def test_outbox_keeps_one_draft_per_troubled_period(spark, store):
 
 
 def test_purge_keeps_the_latest_load_and_updates_only_those_tables(spark, store, manifest):
-    closing.import_ledger(store, ledger_rows(spark, ("202401", "payments", 4, 7), ("202401", "agents", 8, 5)))
-    rows = [("202401", "payments", 1)] * 3 + [("202401", "payments", 2)] * 4 + [("202401", "agents", 1)]
-    landing = StackedLanding(landing_with(spark, LANDED_SIZES).catalog, frame(spark, LANDED_ROW, rows))
+    closing.import_ledger(
+        store, ledger_rows(spark, ("202401", "payments", 4, 7), ("202401", "agents", 8, 5))
+    )
+    rows = [("202401", "payments", 1)] * 3 + [("202401", "payments", 2)] * 4 + [
+        ("202401", "agents", 1)
+    ]
+    landing = StackedLanding(
+        landing_with(spark, LANDED_SIZES).catalog, frame(spark, LANDED_ROW, rows)
+    )
     declared = parse_manifests(read_manifests(spark, manifest))
     assert tuples(closing.purge_and_reverify(store, declared, landing, RUN)) == [
         ("202401", "erp", "payments", 4, 7, 4, 0, "OK", 3, True)
@@ -172,4 +199,6 @@ def test_totals_are_exact_and_fail_only_if_the_result_overflows(spark, configure
 def test_forecast_of_a_huge_steady_table_has_no_residual(spark):
     months = {"202301": -13, "202303": -11, "202304": -10, "202311": -3, "202312": -2, "202401": -1}
     history = ledger_rows(spark, *[(period, "a", 2**52 + 3 * x, 0) for period, x in months.items()])
-    assert tuples(ledger.forecast_volumes(history, "202402")) == [("erp", "a", 6, 3.0, 2.0**52, 0.0)]
+    assert tuples(ledger.forecast_volumes(history, "202402")) == [
+        ("erp", "a", 6, 3.0, 2.0**52, 0.0)
+    ]

@@ -32,7 +32,9 @@ VERDICTS = {
 
 
 def documents(spark, register, *bodies):
-    return frame(spark, STORED_DOC, [(str(no), register.entity, body) for no, body in enumerate(bodies)])
+    return frame(
+        spark, STORED_DOC, [(str(no), register.entity, body) for no, body in enumerate(bodies)]
+    )
 
 
 def ingested(spark, register, columns, *bodies):
@@ -49,7 +51,11 @@ def test_submitted_records_are_judged_and_the_refused_quarantined(spark, store):
 
 
 def test_defaults_fill_absent_fields_but_not_null_or_mistyped_ones(spark):
-    bodies = ['{"estatus": "ATENDIDA"}', '{"status": null, "estatus": "X", "severidad": null}', '{"severidad": 3}']
+    bodies = [
+        '{"estatus": "ATENDIDA"}',
+        '{"status": null, "estatus": "X", "severidad": null}',
+        '{"severidad": 3}',
+    ]
     assert ingested(spark, INCIDENTS, ["status", "severidad"], *bodies) == [
         ("ATENDIDA", "BAJA"),
         (None, None),
@@ -58,21 +64,28 @@ def test_defaults_fill_absent_fields_but_not_null_or_mistyped_ones(spark):
 
 
 def test_drifted_layouts_are_resolved(spark):
-    nested_start = '{"tiempos": {"fec_inicio": "2021-05-01T23:30:00-06:00"}, "fec_fin": "2021-02-30"}'
+    nested_start = '{"tiempos": {"fec_inicio": "2021-05-01T23:30-06:00"}, "fec_fin": "2021-02-30"}'
     assert ingested(spark, REQUESTS, ["status", "fec_inicio", "fec_fin"], nested_start) == [
         ("SOLICITADO", date(2021, 5, 1), None)
     ]
     tag_lists = ['{"tags_config": ["#a", 1, "#b"]}', '{"tags_config": []}']
     assert ingested(spark, RULES, ["tags_config"], *tag_lists) == [("#a, #b",), ("",)]
     duties = '{"responsabilidades": [{"sub_ramo": "Grupo"}, 7, {"subramo": null, "sub_ramo": "X"}]}'
-    assert ingested(spark, USERS, ["responsabilidades.subramo"], duties, "{}") == [(["Grupo", None],), ([],)]
+    assert ingested(spark, USERS, ["responsabilidades.subramo"], duties, "{}") == [
+        (["Grupo", None],),
+        ([],),
+    ]
 
 
 def test_loading_keeps_nested_columns_and_sets_unreadable_documents_aside(spark, store):
-    docs = documents(spark, INCIDENTS, '{"id_bitacora": "other", "valores": {"valor_sugerido": "B"}}', '{"cut')
+    docs = documents(
+        spark, INCIDENTS, '{"id_bitacora": "other", "valores": {"valor_sugerido": "B"}}', '{"cut'
+    )
     for _ in range(2):
         register = jobs.load_documents(store, INCIDENTS, docs, "batch")
         assert tuples(register, "id_bitacora", "valores") == [
             ("0", {"valor_incorrecto": None, "valor_sugerido": "B"})
         ]
-    assert tuples(store.quarantined(jobs.documents_quarantine(INCIDENTS)), "doc_key", "body") == [("1", '{"cut')]
+    assert tuples(
+        store.quarantined(jobs.documents_quarantine(INCIDENTS)), "doc_key", "body"
+    ) == [("1", '{"cut')]

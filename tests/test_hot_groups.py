@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallybook.operators.joins import lookup
-from tallybook.operators.ordering import SLICE, OrderedGroups, join_in_order, with_position
+from tallybook.operators.ordering import SLICE, OrderedGroups, with_position
 from tests.frames import frame, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -24,13 +24,17 @@ def skewed_rows(spark):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salted_lookup_equals_a_plain_join(spark, skewed_rows, how):
     table = spark.range(100).select(F.col("id").alias("key"), (F.col("id") + 1).alias("value"))
-    assert tuples(lookup(skewed_rows, table, ["key"], how)) == tuples(skewed_rows.join(table, "key", how))
+    assert tuples(lookup(skewed_rows, table, ["key"], how)) == tuples(
+        skewed_rows.join(table, "key", how)
+    )
 
 
 def test_lookup_spreads_hot_and_null_keys_over_the_tasks(spark, skewed_rows, configure):
     configure({"spark.sql.shuffle.partitions": "16"})
     joined = lookup(skewed_rows, spark.range(100).select(F.col("id").alias("key"), "id"), ["key"])
-    sizes = tuples(joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("id")), "n")
+    sizes = tuples(
+        joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("id")), "n"
+    )
     assert sum(size for (size,) in sizes) == 40_000
     assert max(size for (size,) in sizes) < 40_000 / 4
 
@@ -38,7 +42,9 @@ def test_lookup_spreads_hot_and_null_keys_over_the_tasks(spark, skewed_rows, con
 @pytest.fixture
 def ordered_rows():
     pick = random.Random(7).choice
-    return [(pick(["hot"] * 9 + [None, "a", "z"]), turn, pick([None, "x", "y"])) for turn in range(300)]
+    return [
+        (pick(["hot"] * 9 + [None, "a", "z"]), turn, pick([None, "x", "y"])) for turn in range(300)
+    ]
 
 
 def groups_of(rows):
@@ -58,13 +64,17 @@ def test_positions_and_neighbours_cross_slice_boundaries(spark, ordered_rows, co
         .with_position("pos")
         .with_previous("before", "turn", "value")
         .with_next("after", "turn")
-        .rows.selectExpr("key", "pos", "turn", "before.turn AS b", "before.value", "after.turn AS a")
+        .rows.selectExpr(
+            "key", "pos", "turn", "before.turn AS b", "before.value", "after.turn AS a"
+        )
     )
     nobody = (None, None, None)
     expected = [
         (row[0], index + 1, row[1], before[1], before[2], after[1])
         for group in groups_of(row for row in ordered_rows if not 60 <= row[1] <= 220)
-        for index, (before, row, after) in enumerate(zip([nobody, *group], group, [*group[1:], nobody]))
+        for index, (before, row, after) in enumerate(
+            zip([nobody, *group], group, [*group[1:], nobody])
+        )
     ]
     assert tuples(result) == expected
 
@@ -72,12 +82,3 @@ def test_positions_and_neighbours_cross_slice_boundaries(spark, ordered_rows, co
 def test_positions_without_groups_number_the_whole_table(spark):
     numbered = with_position(spark.range(5_000).repartition(7), [], ["id"])
     assert tuples(numbered) == [(number, number + 1) for number in range(5_000)]
-
-
-def test_texts_are_joined_in_order_across_slices(spark, ordered_rows):
-    rows = frame(spark, "key string, turn int", ordered_rows).withColumn("text", F.col("turn").cast("string"))
-    expected = [
-        (group[0][0], len(group), "-".join(str(row[1]) for row in group))
-        for group in groups_of(ordered_rows)
-    ]
-    assert tuples(join_in_order(rows, ["key"], ["turn"], {"text": "-"})) == expected

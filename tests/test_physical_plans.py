@@ -25,7 +25,9 @@ def explained(capsys):
     return explain
 
 
-def test_counting_reads_two_columns_of_the_wanted_period_and_combines_before_the_shuffle(data, explained):
+def test_counting_reads_two_columns_of_the_wanted_period_and_combines_before_the_shuffle(
+    data, explained
+):
     plan = explained(StackedLanding.of(data).count(data.read("landed_tables"), ["202401"]))
     assert re.search(
         r"landed_rows.parquet]\nPushedFilters: .*EqualTo\(period,202401\).*\n"
@@ -43,7 +45,9 @@ def test_validation_is_one_scan_without_a_shuffle_or_the_long_notes(data, explai
 
 def test_quality_cycle_reads_the_rows_once_and_does_not_shuffle_them(data, explained):
     rules = RuleSet(data.read("quality_rules"), NOW)
-    plan = explained(quality.correct_and_triage(data.read("landed_rows"), rules, data.read("incidents")))
+    plan = explained(
+        quality.correct_and_triage(data.read("landed_rows"), rules, data.read("incidents"))
+    )
     assert plan.count("landed_rows.parquet") == 1
     assert "hashpartitioning" not in plan
 

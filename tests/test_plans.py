@@ -57,7 +57,9 @@ def test_html_rows_are_made_of_their_cells(spark, data_dir, duck):
     for row in report.to_pylist():
         cells = [text for name, text in row.items() if name.endswith("_cell")]
         assert re.findall("<td[^>]*>(.*?)</td>", row["row_html"], re.DOTALL) == cells
-        assert re.fullmatch(f"<tr[^>]*{row['row_color']}.*{row['diff_color']}.*</tr>", row["row_html"], re.DOTALL)
+        assert re.fullmatch(
+            f"<tr[^>]*{row['row_color']}.*{row['diff_color']}.*</tr>", row["row_html"], re.DOTALL
+        )
 
 
 def test_alerts_hold_the_totals_and_every_line_in_order(spark, data_dir, duck):
@@ -84,7 +86,9 @@ def test_alerts_hold_the_totals_and_every_line_in_order(spark, data_dir, duck):
 
 def test_appended_comments_get_unique_ids(spark, data_dir, duck):
     log = registers.comment_append(spark, data_dir)
-    assert_same_as_sql(log.drop("id_comentario").toArrow(), duck, registers_sql.COMMENTS_WITHOUT_IDS)
+    assert_same_as_sql(
+        log.drop("id_comentario").toArrow(), duck, registers_sql.COMMENTS_WITHOUT_IDS
+    )
     for key, comment in by_key(log, "id_comentario").items():
         assert (key == comment["source_id"]) == (comment["origin"] == "stored")
 

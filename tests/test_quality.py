@@ -19,22 +19,40 @@ GOOD_ID = "AAAA000000AAA"
 
 
 def landed(record_id, policy, tax_id, period="202401", **others):
-    return {"period": period, "tabla": "t", "record_id": record_id, "poliza_id_nk": policy, "rfc": tax_id} | others
+    return {
+        "period": period,
+        "tabla": "t",
+        "record_id": record_id,
+        "poliza_id_nk": policy,
+        "rfc": tax_id,
+    } | others
 
 
 def rule(key, check, severity="ALTA", **others):
-    return {"id_incidencia": key, "nombre_funcion": check, "severidad": severity, "activo": True} | others
+    return {
+        "id_incidencia": key,
+        "nombre_funcion": check,
+        "severidad": severity,
+        "activo": True,
+    } | others
 
 
 def incident(key, policy, wrong, suggested=None, about="RFC corto", **others):
     values = {"valor_incorrecto": wrong, "valor_sugerido": suggested}
-    fields = {"id_bitacora": key, "poliza_id_nk": policy, "descripcion_error": about, "valores": values}
+    fields = {
+        "id_bitacora": key,
+        "poliza_id_nk": policy,
+        "descripcion_error": about,
+        "valores": values,
+    }
     return fields | {"status": "DETECTADA", "activo": True} | others
 
 
 def test_large_catalog_gives_the_same_results_by_join(spark, as_if_large):
     draw = Rows(seed=4)
-    rows, catalog = frame(spark, LANDED_ROW, draw.landed_rows()), frame(spark, RULE, draw.quality_rules())
+    rows, catalog = frame(spark, LANDED_ROW, draw.landed_rows()), frame(
+        spark, RULE, draw.quality_rules()
+    )
     incidents = frame(spark, INCIDENT, draw.incidents())
     inline, joined = RuleSet(catalog, NOW), RuleSet(catalog, NOW, max_inline=1)
     assert tuples(inline.findings(rows)) == tuples(joined.findings(rows)) != []
@@ -51,15 +69,31 @@ def test_own_checks_run_and_rules_without_a_check_are_reported(spark, store):
         rule("unwritten", "fn_pendiente"),
         rule("off", "fn_pendiente", activo=False),
     ]
-    rows = [landed(no, "P", GOOD_ID, ramo=branch, nota=note) for no, (branch, note) in enumerate([("VIDA", "larga"), ("VIDA", "ok"), ("GMM", "larga"), ("VIDA", None)])]
+    rows = [
+        landed(no, "P", GOOD_ID, ramo=branch, nota=note)
+        for no, (branch, note) in enumerate(
+            [("VIDA", "larga"), ("VIDA", "ok"), ("GMM", "larga"), ("VIDA", None)]
+        )
+    ]
     checks = {**CHECKS, "fn_nota": Check("length(nota) < 3", shows="nota")}
-    findings = jobs.validate_rows(store, frame(spark, LANDED_ROW, rows), frame(spark, RULE, rules), RUN, checks)
-    assert tuples(findings, "record_id", "id_incidencia", "valor_incorrecto") == [(0, "own", "larga"), (3, "own", None)]
+    findings = jobs.validate_rows(
+        store, frame(spark, LANDED_ROW, rows), frame(spark, RULE, rules), RUN, checks
+    )
+    assert tuples(findings, "record_id", "id_incidencia", "valor_incorrecto") == [
+        (0, "own", "larga"),
+        (3, "own", None),
+    ]
     assert tuples(store.quarantined(jobs.RULES_WITHOUT_CHECK), "id_incidencia") == [("unwritten",)]
 
 
 def test_latest_suggestion_wins_once_and_nothing_else_changes(spark, store):
-    rows = [landed(1, "P", "A"), landed(1, "P", "A"), landed(2, "P", None), landed(3, "Q", "A"), landed(4, None, "A")]
+    rows = [
+        landed(1, "P", "A"),
+        landed(1, "P", "A"),
+        landed(2, "P", None),
+        landed(3, "Q", "A"),
+        landed(4, None, "A"),
+    ]
     incidents = [
         incident("newer", "P", "A", "B", fec_actualizacion=NOW),
         incident("undated", "P", "A", "X"),
@@ -70,7 +104,11 @@ def test_latest_suggestion_wins_once_and_nothing_else_changes(spark, store):
     ]
     before = frame(spark, LANDED_ROW, rows)
     changed = jobs.correct_rows(store, before, frame(spark, INCIDENT, incidents))
-    assert tuples(changed, "record_id", "corrected_by") == [(1, "newer"), (1, "newer"), (2, "for null")]
+    assert tuples(changed, "record_id", "corrected_by") == [
+        (1, "newer"),
+        (1, "newer"),
+        (2, "for null"),
+    ]
     after = store.table(jobs.CORRECTED_ROWS).read()
     assert tuples(after, "record_id", "rfc") == [(1, "B"), (1, "B"), (2, "N"), (3, "A"), (4, "A")]
     assert tuples(after.drop("rfc")) == tuples(before.drop("rfc"))
@@ -78,14 +116,25 @@ def test_latest_suggestion_wins_once_and_nothing_else_changes(spark, store):
 
 def test_any_column_can_be_corrected_by_any_key(spark):
     rows = frame(spark, LANDED_ROW, [landed(no, None, None, prima=Decimal("-5")) for no in (7, 8)])
-    incidents = [incident("a", "7", "-5.00", "5", about="Prima"), incident("b", "8", "-5.00", "cinco", about="Prima")]
-    corrected = quality.with_corrections(rows, frame(spark, INCIDENT, incidents), "record_id", "prima")
+    incidents = [
+        incident("a", "7", "-5.00", "5", about="Prima"),
+        incident("b", "8", "-5.00", "cinco", about="Prima"),
+    ]
+    corrected = quality.with_corrections(
+        rows, frame(spark, INCIDENT, incidents), "record_id", "prima"
+    )
     assert tuples(corrected, "record_id", "prima") == [(7, Decimal("5")), (8, Decimal("-5"))]
 
 
 def test_cycle_holds_only_high_severity_failures_and_a_rerun_replaces_them(spark, store):
-    rows = frame(spark, LANDED_ROW, [landed(1, "P", "A", moneda="MXN"), landed(2, "Q", "A"), landed(3, "Q", GOOD_ID)])
-    catalog = frame(spark, RULE, [rule("id", "fn_rfc_longitud"), rule("currency", "fn_moneda_catalogo", "BAJA")])
+    rows = frame(
+        spark,
+        LANDED_ROW,
+        [landed(1, "P", "A", moneda="MXN"), landed(2, "Q", "A"), landed(3, "Q", GOOD_ID)],
+    )
+    catalog = frame(
+        spark, RULE, [rule("id", "fn_rfc_longitud"), rule("currency", "fn_moneda_catalogo", "BAJA")]
+    )
     fixes = [incident("p", "P", "A", GOOD_ID), incident("q", "Q", "A", GOOD_ID)]
 
     summary = jobs.run_quality_cycle(store, rows, catalog, frame(spark, INCIDENT, fixes[:1]), RUN)
@@ -100,14 +149,23 @@ def test_cycle_holds_only_high_severity_failures_and_a_rerun_replaces_them(spark
 
 @pytest.fixture
 def register(spark, store):
-    stored = [incident("known", "P", "A"), incident("mended", "Q", "A"), incident("unlanded", "Z", "A")]
+    stored = [
+        incident("known", "P", "A"),
+        incident("mended", "Q", "A"),
+        incident("unlanded", "Z", "A"),
+    ]
     import_register(store, INCIDENTS, frame(spark, INCIDENT, stored))
     return store.register(INCIDENTS)
 
 
 def test_untracked_findings_open_incidents_only_once(spark, store, register):
     stored = by_key(register.read(), "id_bitacora")
-    rows = [landed(1, "P", "A"), landed(2, "P", None), landed(3, "P", None, "202312"), landed(4, "", "A")]
+    rows = [
+        landed(1, "P", "A"),
+        landed(2, "P", None),
+        landed(3, "P", None, "202312"),
+        landed(4, "", "A"),
+    ]
     catalog = frame(spark, RULE, [rule("id", "fn_rfc_longitud", "WARNING")])
     findings = RuleSet(catalog, NOW).findings(frame(spark, LANDED_ROW, rows))
 
@@ -115,16 +173,31 @@ def test_untracked_findings_open_incidents_only_once(spark, store, register):
     afterwards = by_key(register.read(), "id_bitacora")
     assert afterwards == stored | {new_key: afterwards[new_key]}
     shown = ("status", "fase_proceso", "activo", "severidad", "fec_deteccion", "fec_actualizacion")
-    assert [afterwards[new_key][name] for name in shown] == ["DETECTADA", "MIT_VALIDACION", True, "ADVERTENCIA", NOW, NOW]
+    assert [afterwards[new_key][name] for name in shown] == [
+        "DETECTADA",
+        "MIT_VALIDACION",
+        True,
+        "ADVERTENCIA",
+        NOW,
+        NOW,
+    ]
     assert tuples(store.quarantined(jobs.FINDINGS_WITHOUT_POLICY), "record_id") == [(4,)]
 
     jobs.open_incidents(store, findings, Run.start(time=datetime(2024, 3, 1)))
     assert by_key(register.read(), "id_bitacora") == afterwards
 
+    rechecked = quality.recheck_incidents(register.read(), frame(spark, LANDED_ROW, rows), NOW)
+    assert by_key(rechecked, "id_bitacora")[new_key]["rows_still_wrong"] == 1
+
 
 def test_only_incidents_whose_value_left_the_latest_month_are_closed(spark, store, register):
     stored = by_key(register.read(), "id_bitacora")
-    rows = [landed(1, "P", "A"), landed(2, "P", GOOD_ID), landed(3, "Q", "A", "202312"), landed(4, "Q", GOOD_ID)]
+    rows = [
+        landed(1, "P", "A"),
+        landed(2, "P", GOOD_ID),
+        landed(3, "Q", "A", "202312"),
+        landed(4, "Q", GOOD_ID),
+    ]
     jobs.close_reprocessed(store, frame(spark, LANDED_ROW, rows), RUN)
     closed = stored["mended"] | {"status": "CERRADA-REPROCESO", "fec_actualizacion": NOW}
     assert by_key(register.read(), "id_bitacora") == stored | {"mended": closed}

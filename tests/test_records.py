@@ -14,7 +14,11 @@ from tests.frames import NOW, dicts, frame, tuples
 
 
 def test_search_spans_fields_and_filter_does_not(spark):
-    rows = frame(spark, INCIDENT, [{"id_bitacora": "I", "poliza_id_nk": "P-7", "descripcion_error": "Late FEE"}])
+    rows = frame(
+        spark,
+        INCIDENT,
+        [{"id_bitacora": "I", "poliza_id_nk": "P-7", "descripcion_error": "Late FEE"}],
+    )
     searches = {
         "spanning search": search.incident_search("7 late"),
         "spanning filter": search.incident_filter("7 late"),
@@ -30,9 +34,16 @@ def test_search_spans_fields_and_filter_does_not(spark):
 
 
 def test_scope_conditions_may_be_met_by_different_responsibilities(spark):
-    duties = [{"linea_negocio": "Personas", "ramo": "VIDA"}, {"linea_negocio": "Autos", "ramo": "AUTOS"}]
-    staff = frame(spark, USER, [{"id_usuario": "a", "responsabilidades": duties}, {"id_usuario": "b"}])
-    assert tuples(staff.where(search.user_filter(linea_negocio="Personas", ramo="AUTOS")), "id_usuario") == [("a",)]
+    duties = [
+        {"linea_negocio": "Personas", "ramo": "VIDA"},
+        {"linea_negocio": "Autos", "ramo": "AUTOS"},
+    ]
+    staff = frame(
+        spark, USER, [{"id_usuario": "a", "responsabilidades": duties}, {"id_usuario": "b"}]
+    )
+    assert tuples(
+        staff.where(search.user_filter(linea_negocio="Personas", ramo="AUTOS")), "id_usuario"
+    ) == [("a",)]
 
 
 def test_rule_status_is_stored_for_search_and_derived_for_filter(spark):
@@ -42,12 +53,19 @@ def test_rule_status_is_stored_for_search_and_derived_for_filter(spark):
         "unknown status": search.rule_search(status="TODOS"),
         "shown": search.rule_filter("severidad", shown_status="ACTIVO"),
     }
-    assert tuples(search.count_matches(rules, searches)) == [("shown", 1, 1), ("stored", 0, 1), ("unknown status", 1, 1)]
+    assert tuples(search.count_matches(rules, searches)) == [
+        ("shown", 1, 1),
+        ("stored", 0, 1),
+        ("unknown status", 1, 1),
+    ]
 
 
 def test_age_counts_whole_days_toward_zero(spark):
     hours_ago = {13: 0, 49: 2, -36: -1, None: 0}
-    rows = [{"id_bitacora": str(hours), "fec_deteccion": hours and NOW - timedelta(hours=hours)} for hours in hours_ago]
+    rows = [
+        {"id_bitacora": str(hours), "fec_deteccion": hours and NOW - timedelta(hours=hours)}
+        for hours in hours_ago
+    ]
     ages = frame(spark, INCIDENT, rows).select("id_bitacora", incidents.age_in_days(NOW))
     assert dict(tuples(ages)) == {str(hours): days for hours, days in hours_ago.items()}
 
@@ -59,21 +77,31 @@ def test_tags_keep_order_case_and_repeats(spark):
 
 def test_thread_of_chosen_requests_starts_with_undated_comments(spark):
     log = frame(spark, COMMENT, [("a", "P", "u", "", NOW), ("b", "P"), ("c", "Q")])
-    assert tuples(comments.threads(log, frame(spark, REQUEST, [("P",)])), "pos", "id_comentario") == [(1, "b"), (2, "a")]
+    assert tuples(
+        comments.threads(log, frame(spark, REQUEST, [("P",)])), "pos", "id_comentario"
+    ) == [(1, "b"), (2, "a")]
 
 
 def test_user_with_overlapping_responsibilities_is_one_candidate(spark):
     def user(key, *details):
-        duties = [{"linea_negocio": "L", "ramo": "R", "subramo": sub, "cve_producto": product} for sub, product in details]
+        duties = [
+            {"linea_negocio": "L", "ramo": "R", "subramo": sub, "cve_producto": product}
+            for sub, product in details
+        ]
         return {"id_usuario": key, "activo": True, "responsabilidades": duties}
 
     def waiting(sub, product):
         scope = {"linea_negocio": "L", "ramo": "R", "sub_ramo": sub, "cve_producto": product}
         return {"id_bitacora": f"{sub}/{product}", "activo": True, "status": "DETECTADA"} | scope
 
-    staff = [user("broad", ("", None), ("s", "")), user("crossed", ("s", ""), ("", "p"), ("s", "p"), ("s", "p"))]
+    staff = [
+        user("broad", ("", None), ("s", "")),
+        user("crossed", ("s", ""), ("", "p"), ("s", "p"), ("s", "p")),
+    ]
     queue = [waiting("s", "p"), waiting("s", "q"), waiting("t", "p"), waiting("t", "q")]
-    assert tuples(incidents.propose_owners(frame(spark, INCIDENT, queue), frame(spark, USER, staff))) == [
+    assert tuples(
+        incidents.propose_owners(frame(spark, INCIDENT, queue), frame(spark, USER, staff))
+    ) == [
         ("s/p", 2, "crossed"),
         ("s/q", 2, "broad"),
         ("t/p", 2, "crossed"),
@@ -85,7 +113,12 @@ def test_user_with_overlapping_responsibilities_is_one_candidate(spark):
 def forest(spark):
     def request(key, parent, start=None, end=None, branch=None):
         days = [day and date(2024, 3, day) for day in (start, end)]
-        return dict(zip(["id_pedimento", "id_pedimento_padre", "fec_inicio", "fec_fin", "ramo"], [key, parent, *days, branch]))
+        return dict(
+            zip(
+                ["id_pedimento", "id_pedimento_padre", "fec_inicio", "fec_fin", "ramo"],
+                [key, parent, *days, branch],
+            )
+        )
 
     rows = [
         request("A", None, 5, 20, "VIDA"),
@@ -111,17 +144,36 @@ def test_collapsed_request_is_listed_without_its_descendants(forest):
 
 
 def test_only_the_direct_parent_bounds_dates_and_passes_on_its_branch(forest):
-    assert tuples(requests.outside_parent_dates(forest), "id_pedimento", "starts_early", "ends_late") == [
+    assert tuples(
+        requests.outside_parent_dates(forest), "id_pedimento", "starts_early", "ends_late"
+    ) == [
         ("C", False, True),
         ("D", True, False),
     ]
     branches = dict(tuples(requests.inherit_scope(forest), "id_pedimento", "ramo"))
-    assert branches == {"A": "VIDA", "B": "VIDA", "C": "GMM", "D": "VIDA", "E": None, "F": "VIDA", "G": "", "H": ""}
+    assert branches == {
+        "A": "VIDA",
+        "B": "VIDA",
+        "C": "GMM",
+        "D": "VIDA",
+        "E": None,
+        "F": "VIDA",
+        "G": "",
+        "H": "",
+    }
 
 
 def test_escalation_skips_inactive_managers_and_never_returns_to_the_owner(spark):
-    line = {"low": ("gone", True), "gone": ("top", False), "top": ("away", True), "away": ("top", None)}
-    staff = [{"id_usuario": key, "id_reporta_a": boss, "activo": active} for key, (boss, active) in line.items()]
+    line = {
+        "low": ("gone", True),
+        "gone": ("top", False),
+        "top": ("away", True),
+        "away": ("top", None),
+    }
+    staff = [
+        {"id_usuario": key, "id_reporta_a": boss, "activo": active}
+        for key, (boss, active) in line.items()
+    ]
     assert tuples(users.nearest_active_managers(frame(spark, USER, staff))) == [
         ("away", "top", 1),
         ("gone", "top", 1),
@@ -135,19 +187,34 @@ def test_distinct_estimates_ignore_repeats_and_partitioning(spark):
     )
     estimates = tuples(loads.estimate_distinct(rows).drop("total_rows"))
     assert [row[2:] for row in estimates] == [(pytest.approx(100_001, rel=0.03), 0)] * 3
-    assert tuples(loads.estimate_distinct(rows.union(rows).repartition(3)).drop("total_rows")) == estimates
+    assert tuples(
+        loads.estimate_distinct(rows.union(rows).repartition(3)).drop("total_rows")
+    ) == estimates
 
 
 def test_severity_model_learns_from_the_past_and_reports_its_accuracy(spark, store):
     chance = random.Random(2)
-    topics = {"ALTA": "RFC incompleto", "BAJA": "Domicilio sin código", "ADVERTENCIA": "Espacios sobrantes"}
+    topics = {
+        "ALTA": "RFC incompleto",
+        "BAJA": "Domicilio sin código",
+        "ADVERTENCIA": "Espacios sobrantes",
+    }
     rows = [{"id_bitacora": "wordless"}]
     for number, severity in enumerate(chance.choices(list(topics), k=200)):
         description = f"{topics[severity]}, {chance.choice(['ya se avisó', 'sigue en espera'])}"
         detected = datetime(2023, 1 + number % 12, 1)
-        rows.append({"id_bitacora": str(number), "severidad": severity, "descripcion_error": description, "fec_deteccion": detected})
-
-    suggestions = dicts(insights.suggest_severities(store, frame(spark, INCIDENT, rows), datetime(2023, 12, 1)))
+        rows.append(
+            {
+                "id_bitacora": str(number),
+                "severidad": severity,
+                "descripcion_error": description,
+                "fec_deteccion": detected,
+            }
+        )
+
+    suggestions = dicts(
+        insights.suggest_severities(store, frame(spark, INCIDENT, rows), datetime(2023, 12, 1))
+    )
     assert len(suggestions) == 17
     assert all(row["suggested"] == row["actual"] for row in suggestions if row["actual"])
     assert tuples(store.table(insights.SEVERITY_MODELS).read(), "judged", "accuracy") == [(16, 1.0)]

@@ -48,7 +48,7 @@ def deliver(tmp_path):
 
 @contextmanager
 def crash_after_commit_to(table_name):
-    """Fail the stream right after that table has committed, before Spark notes the batch as done."""
+    """Fail the stream after that table has committed, before Spark notes the batch as done."""
     publish = Folder.publish_text
 
     def publish_then_crash(folder, name, text):
@@ -66,7 +66,9 @@ def test_older_manifest_read_later_does_not_undo_a_newer_one(spark, store, tmp_p
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     area = StackedLanding(
-        frame(spark, LANDED_TABLE, [("202401", "a")]), frame(spark, LANDED_ROW, [("202401", "a")] * 2)
+        frame(spark, LANDED_TABLE, [("202401", "a")]), frame(
+            spark, LANDED_ROW, [("202401", "a")] * 2
+        )
     )
 
     def arrive(name, day, *lines):
@@ -97,7 +99,9 @@ def test_live_counts_equal_a_batch_count(store, data, deliver):
     with crash_after_commit_to("live_counts"):
         landing.count_landing_rows(store, stream).awaitTermination()
     landing.count_landing_rows(store, stream).awaitTermination()
-    assert tuples(landing.live_counts(store).read()) == tuples(load_progress(data.read("landed_rows")))
+    assert tuples(landing.live_counts(store).read()) == tuples(
+        load_progress(data.read("landed_rows"))
+    )
 
 
 @pytest.mark.parametrize("last_written", ["streamed_findings", "daily_findings"])
@@ -111,12 +115,16 @@ def test_streamed_findings_are_neither_lost_nor_doubled(spark, store, data, deli
     landing.validate_landing_rows(store, data.stream("landed_rows"), rules).awaitTermination()
 
     expected = rules.findings(data.read("landed_rows"))
-    assert tuples(landing.streamed_findings(store).read(), *expected.columns) == tuples(expected) != []
+    assert tuples(
+        landing.streamed_findings(store).read(), *expected.columns
+    ) == tuples(expected) != []
     daily = landing.daily_findings(store).read().groupBy("id_incidencia").sum("findings")
     assert tuples(daily) == tuples(expected.groupBy("id_incidencia").count())
 
 
-def test_register_stream_equals_one_batch_although_calls_come_late_and_twice(spark, store, data, deliver):
+def test_register_stream_equals_one_batch_although_calls_come_late_and_twice(
+    spark, store, data, deliver
+):
     draw = Rows(seed=6)
     opening = frame(spark, INCIDENT, draw.incidents())
     newest_first = sorted(draw.register_calls(), key=lambda call: call["received_at"], reverse=True)
@@ -131,9 +139,13 @@ def test_register_stream_equals_one_batch_although_calls_come_late_and_twice(spa
     registers.quarantine_invalid_calls(store, INCIDENTS, calls).awaitTermination()
 
     changes = changes_from_calls(data.read("register_calls"), INCIDENTS)
-    assert tuples(store.register(INCIDENTS).read()) == tuples(Edit(INCIDENTS, opening, changes).state)
+    assert tuples(store.register(INCIDENTS).read()) == tuples(
+        Edit(INCIDENTS, opening, changes).state
+    )
     invalid = changes.where("reason IS NOT NULL").select("call_id", "reason").distinct()
-    assert tuples(store.quarantined(calls_quarantine(INCIDENTS)), "call_id", "reason") == tuples(invalid)
+    assert tuples(
+        store.quarantined(calls_quarantine(INCIDENTS)), "call_id", "reason"
+    ) == tuples(invalid)
 
 
 def test_activity_stream_equals_one_batch(store, data, deliver):
@@ -141,4 +153,6 @@ def test_activity_stream_equals_one_batch(store, data, deliver):
     for part in range(2):
         deliver("request_comments", comments[part::2])
         registers.follow_comments(store, data.stream("request_comments")).awaitTermination()
-    assert tuples(registers.activity_table(store).read()) == tuples(request_activity(data.read("request_comments")))
+    assert tuples(registers.activity_table(store).read()) == tuples(
+        request_activity(data.read("request_comments"))
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallybook.schemas import INT, TEXT, record
 from tallybook.sources.files import Folder
-from tallybook.sources.scratch import materialize, scratch_root
+from tallybook.sources.scratch import materialize, scratch_root, scratch_scope
 from tallybook.sources.tables import KeyedTable
 from tests.frames import frame, tuples
 
@@ -91,6 +91,14 @@ def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     assert files and all(root in file for file in files)
 
 
+def test_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        files = materialize(outside).inputFiles()
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert outside.count() == 3
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

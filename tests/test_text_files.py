@@ -5,7 +5,8 @@ import io
 
 from tallybook.functions.text import BYTE_ORDER_MARK
 from tallybook.jobs import exports
-from tallybook.operators.reports import Report
+from tallybook.operators import reports
+from tallybook.operators.reports import Addresses, Report, whole_alerts
 from tallybook.schemas import INCIDENT, LEDGER, REQUEST, RULE, USER
 from tallybook.sources import text_files
 from tests.awkward_dataset import TEXTS
@@ -18,7 +19,9 @@ def texts_in(folder, pattern="part-*"):
 
 def test_any_text_survives_for_a_standard_csv_reader(spark, tmp_path):
     texts = [*TEXTS, "\x00", "a\x00b", '"', "\\", ",", "\r", "\n", ' "a" ']
-    rows = [{"id_bitacora": f"#{no:02d}", "descripcion_error": text} for no, text in enumerate(texts)]
+    rows = [
+        {"id_bitacora": f"#{no:02d}", "descripcion_error": text} for no, text in enumerate(texts)
+    ]
     read_back = exports.export_incidents(frame(spark, INCIDENT, rows), str(tmp_path / "out"), NOW)
 
     files = texts_in(tmp_path / "out")
@@ -31,7 +34,10 @@ def test_any_text_survives_for_a_standard_csv_reader(spark, tmp_path):
 
 def test_user_export_is_filtered_and_quotes_every_value(spark, tmp_path):
     duties = [{"linea_negocio": "Autos", "ramo": "AUTOS"}, None, {"ramo": "VIDA"}]
-    users = [{"id_usuario": "a", "nombre_completo": 'El "A"', "responsabilidades": duties}, {"id_usuario": "b"}]
+    users = [
+        {"id_usuario": "a", "nombre_completo": 'El "A"', "responsabilidades": duties},
+        {"id_usuario": "b"},
+    ]
     exports.export_users(frame(spark, USER, users).coalesce(1), str(tmp_path / "out"), ramo="VIDA")
     assert texts_in(tmp_path / "out") == [
         '"id_usuario","nombre","email","rol","reporta_a","lineas_asignadas","status"\n'
@@ -43,12 +49,16 @@ def test_empty_exports_write_no_file_except_the_header_for_requests(spark, tmp_p
     rules = frame(spark, RULE, [("R",)])
     assert tuples(exports.export_rules(rules, str(tmp_path / "rules"), ramo="VIDA")) == []
     assert not (tmp_path / "rules").exists()
-    assert tuples(exports.export_requests(frame(spark, REQUEST, []), str(tmp_path / "requests"))) == []
+    assert tuples(
+        exports.export_requests(frame(spark, REQUEST, []), str(tmp_path / "requests"))
+    ) == []
     (header,) = texts_in(tmp_path / "requests")
     assert header.startswith(f"{BYTE_ORDER_MARK}id,titulo,") and header.count("\n") == 1
 
 
-def test_report_files_hold_totals_then_all_lines_in_order(spark, tmp_path, monkeypatch, as_if_large):
+def test_report_files_hold_totals_then_all_lines_in_order(
+    spark, tmp_path, monkeypatch, as_if_large
+):
     monkeypatch.setattr(text_files, "LINES_PER_PAGE", 20)
     long_month = [("202401", "erp", f"t{size}", size * 1_000, 0) for size in range(1, 100)]
     others = [("202312", "\N{GRINNING FACE}", "t" * 40, 1, 1_235), ("202311", "erp", "clean", 1, 1)]
@@ -58,8 +68,19 @@ def test_report_files_hold_totals_then_all_lines_in_order(spark, tmp_path, monke
     assert not (tmp_path / "out" / "period=202311").exists()
     (short,) = texts_in(tmp_path / "out" / "period=202312")
     assert "Diferencia neta: -1,234\n" in short
-    assert f"\n\N{GRINNING FACE}{' ' * 14} {'t' * 40} {1:>12} {'1,235':>12} {'-1,234':>12}\n" in short
+    names = "\N{GRINNING FACE}" + " " * 15 + "t" * 40
+    assert f"\n{names} {1:>12} {'1,235':>12} {'-1,234':>12}\n" in short
     parts = texts_in(tmp_path / "out" / "period=202401")
     assert len(parts) > 1
     tables = [line.split()[1] for line in "".join(parts).splitlines() if line.startswith("erp")]
     assert tables == [f"t{size}" for size in range(99, 0, -1)]
+
+
+def test_long_alert_is_kept_in_parts_that_add_up_to_the_reports(spark, monkeypatch):
+    monkeypatch.setattr(reports, "ROWS_PER_PART", 4)
+    report = Report.of(frame(spark, LEDGER, [("202401", "erp", f"t{n}", n, 0) for n in range(13)]))
+    parts = report.alert_parts(Addresses("from@example.org", "to@example.org"), NOW)
+    assert tuples(parts, "part_no") == [(1,), (2,), (3,)]
+    documents = [report.text_document(NOW), report.html_document(NOW)]
+    texts = ["\n".join(line[-1] for line in tuples(lines)) for lines in documents]
+    assert tuples(whole_alerts(parts), "body_text", "body_html") == [tuple(texts)]
