@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.jobs import closing, exports, insights, quality, registers
 from tallybook.operators.ledger import LEDGER_KEY, period_totals
+from tallybook.operators.manifests import parse_manifests
 from tallybook.operators.reports import Addresses
 from tallybook.registers import EDITABLE, INCIDENTS, REQUESTS, RULES, USERS
 from tallybook.run import Run
@@ -17,6 +18,7 @@ from tallybook.schemas import STORED_DOC
 from tallybook.session import build_session
 from tallybook.sources.dataset import Dataset
 from tallybook.sources.landing import FolderLanding, Landing, StackedLanding
+from tallybook.sources.manifests import read_manifests
 from tallybook.sources.store import Store
 from tallybook.streaming.manifests import reconcile_on_arrival
 
@@ -122,6 +124,23 @@ def alert(call: Invocation) -> DataFrame:
     return outbox.select("period", "recipient", "subject").distinct()
 
 
+def report(call: Invocation) -> None:
+    """Write text and HTML reports for each month with discrepancies."""
+    closing.write_reports(call.store, call.options.to, call.options.period, call.run)
+
+
+def purge(call: Invocation) -> DataFrame:
+    """Write a dataset's reloaded tables without their old loads, and reconcile them again."""
+    declared = parse_manifests(read_manifests(call.spark, call.options.manifests))
+    return closing.purge_and_reverify(call.store, declared, StackedLanding.of(call.data), call.run)
+
+
+def merge(call: Invocation) -> DataFrame:
+    """Merge a dataset's submitted results into the ledger."""
+    merged = closing.merge_submissions(call.store, call.data.read("ledger_submissions"), call.run)
+    return merged.groupBy("outcome").count()
+
+
 def close(call: Invocation) -> DataFrame:
     """Prepare, reconcile and alert in one restartable run."""
     return closing.close_months(
@@ -190,6 +209,9 @@ COMMANDS: dict[Callable[[Invocation], DataFrame | None], tuple[str, ...]] = {
     reconcile: ("store", *LOADS, "period"),
     watch: ("store", *LOADS, "every"),
     alert: ("store", *ADDRESSES, "period"),
+    report: ("store", "to", "period"),
+    purge: ("store", "manifests", "data"),
+    merge: ("store", "data"),
     close: ("store", *LOADS, *ADDRESSES),
     load_documents: ("store", "documents"),
     apply_calls: ("store", "data", "batch"),

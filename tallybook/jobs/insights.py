@@ -3,7 +3,7 @@
 from datetime import datetime
 from uuid import uuid4
 
-from pyspark.ml.classification import NaiveBayesModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +40,7 @@ def suggest_severities(store: Store, incidents: DataFrame, trained_until: dateti
 
     suggestions = store.table(SEVERITY_SUGGESTIONS)
     unseen = incidents.where(~seen.eqNullSafe(True))
-    suggestions.overwrite(triage.suggest_severity(unseen, NaiveBayesModel.load(model_path)))
+    suggestions.overwrite(triage.suggest_severity(unseen, LogisticRegressionModel.load(model_path)))
 
     card = {"model_path": F.lit(model_path), "trained_until": time_literal(trained_until)}
     store.table(SEVERITY_MODELS).append(triage.accuracy(suggestions.read()).withColumns(card))

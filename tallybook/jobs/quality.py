@@ -12,7 +12,7 @@ from tallybook.operators.quality import POLICY, TAX_ID
 from tallybook.operators.rules import CHECKS, Check, RuleSet
 from tallybook.registers import INCIDENTS
 from tallybook.run import Run
-from tallybook.sources.scratch import materialize
+from tallybook.scratch import materialize
 from tallybook.sources.store import Store
 from tallybook.sources.tables import Table
 

@@ -11,7 +11,7 @@ from tallybook.operators.changes import Edit, changes_from_calls, refused_change
 from tallybook.operators.documents import CREATE, UPDATE, check_calls, ingest_documents
 from tallybook.operators.scope_edits import edit_scopes
 from tallybook.registers import COMMENTS, EDITABLE, USERS, Register
-from tallybook.sources.scratch import materialize
+from tallybook.scratch import materialize
 from tallybook.sources.store import Store
 from tallybook.sources.tables import Table
 

@@ -8,12 +8,12 @@ step later carry values upward without ever listing pairs of ancestors and desce
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.text import or_null
 from tallybook.operators.joins import lookup, union_all
-from tallybook.sources.scratch import materialize
+from tallybook.scratch import materialize
 
 # How the walk up from a node ends: at a node without parent, at an unknown id, or never.
 ROOT = "root"
@@ -68,15 +68,12 @@ class Forest:
             F.col(key).alias("smallest"),
             *[fold.own.alias(name) for name, fold in folds.items()],
         )
-        settled, jumps, still_walking = [], [], True
-        while still_walking:
-            walking = state.where(F.isnotnull("up"))
+        settled, jumps = [], []
+        while not (walking := state.where(F.isnotnull("up"))).isEmpty():
             stepped = _step(walking, union_all([*settled, state]), folds)
             settled.append(state.where(F.isnull("up")))
             jumps.append(walking.select("id", "up"))
-            progress = Observation()
-            state = materialize(stepped.observe(progress, F.count("up").alias("walking")))
-            still_walking = progress.get.get("walking")
+            state = materialize(stepped)
         return cls(union_all([*settled, state]).drop("up", "smallest"), tuple(jumps))
 
     def roll_up(self, values: DataFrame, aggregates: Mapping[str, Aggregate]) -> DataFrame:

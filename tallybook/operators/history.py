@@ -9,7 +9,7 @@ from tallybook.operators.documents import DELETE, UPDATE
 from tallybook.operators.joins import union_all
 from tallybook.operators.ordering import OrderedGroups
 from tallybook.registers import INCIDENTS
-from tallybook.sources.scratch import materialize
+from tallybook.scratch import materialize
 
 
 def status_history(incidents: DataFrame, calls: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from tallybook.functions.numbers import or_zero
-from tallybook.sources.scratch import materialize
+from tallybook.scratch import materialize
 
 SLICE = "_slice"
+ONE_GROUP = "_one_group"
 CARRIED = "_carried"
 
 
@@ -31,13 +32,15 @@ class OrderedGroups:
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Slice the rows. `order` must tell the rows of a group apart."""
         sliced = df.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
+        if not keys:
+            sliced, keys = sliced.withColumn(ONE_GROUP, F.lit(0)), [ONE_GROUP]
         # Spark picks the boundaries anew for each evaluation, so the slices are written once.
         return cls(materialize(sliced), tuple(keys), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop(SLICE)
+        return self.sliced.drop(SLICE, ONE_GROUP)
 
     def where(self, condition: Column) -> "OrderedGroups":
         """Keep some rows. Positions and neighbours added later ignore the others."""

@@ -14,7 +14,7 @@ from tallybook.operators.joins import lookup
 from tallybook.operators.projection import greatest_per_key
 from tallybook.operators.reconcile import TABLE_KEY
 from tallybook.operators.rules import RuleSet, broken_rules
-from tallybook.sources.scratch import materialize
+from tallybook.scratch import materialize
 
 POLICY = "poliza_id_nk"
 TAX_ID = "rfc"

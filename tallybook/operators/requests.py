@@ -9,7 +9,7 @@ from tallybook.functions.text import is_filled, join_sorted, or_empty
 from tallybook.operators.forest import BROKEN, CYCLE, ROOT, AlongPath, Forest
 from tallybook.operators.joins import lookup, union_all
 from tallybook.operators.ordering import with_position
-from tallybook.sources.scratch import materialize
+from tallybook.scratch import materialize
 from tallybook.vocabulary import BLOCKED, FINISHED
 
 KEY = "id_pedimento"

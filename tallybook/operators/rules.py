@@ -19,7 +19,7 @@ from tallybook.functions.scopes import covering_patterns, covers
 from tallybook.functions.text import or_empty
 from tallybook.functions.times import time_literal
 from tallybook.operators.joins import lookup, union_all
-from tallybook.sources.scratch import materialize
+from tallybook.scratch import materialize
 
 
 @dataclass(frozen=True)

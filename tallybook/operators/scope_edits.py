@@ -10,15 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook import schemas
 from tallybook.functions.documents import as_integer, as_text
 from tallybook.functions.numbers import page_number
-from tallybook.functions.text import is_filled, or_empty
+from tallybook.functions.text import or_empty
 from tallybook.operators.changes import NOT_FOUND
 from tallybook.operators.documents import MALFORMED, MISSING_FIELD, with_document
 from tallybook.operators.joins import lookup, union_all
 from tallybook.operators.ordering import with_position
-from tallybook.sources.scratch import materialize
+from tallybook.scratch import materialize
 
 ENTITY = "scope"
 ADD, REMOVE = "add", "remove"
@@ -28,7 +27,7 @@ EDITS_PER_PASS = 20_000
 
 USER = "id_usuario"
 DUTIES = "responsabilidades"
-PROGRESS = f"struct<{DUTIES}:{schemas.USER[DUTIES].dataType.simpleString()},missed:array<bigint>>"
+SCOPE = ("linea_negocio", "ramo", "subramo", "cve_producto")
 
 
 @dataclass(frozen=True)
@@ -44,61 +43,50 @@ def edit_scopes(
 ) -> ScopeEdits:
     """Apply the distinct scope calls in order of `received_at`, then `call_id`."""
     edits = materialize(_read_edits(users, calls))
-    usable = edits.where(F.isnull("reason")).drop("reason")
+    in_turn = F.sort_array(F.collect_list(F.struct("turn", "call_id", "duty", "pos")))
     batches = materialize(
-        with_position(usable, [USER], ["received_at", "call_id"], "turn")
+        with_position(edits.where(F.isnull("reason")), [USER], ["received_at", "call_id"], "turn")
         .groupBy(USER, page_number("turn", edits_per_pass).alias("pass_no"))
-        .agg(
-            F.sort_array(F.collect_list(F.struct("turn", "call_id", "duty", "pos"))).alias("edits")
-        )
+        .agg(in_turn.alias("edits"))
     )
-    lists, passes = users.select(USER, DUTIES), []
+    lists, passes = users.select(USER, F.coalesce(DUTIES, F.array()).alias(DUTIES)), []
     last_pass = batches.agg(F.max("pass_no")).first()[0] or 1
     for pass_no in range(1, last_pass + 1):
         passes.append(materialize(_apply_batch(batches.where(F.col("pass_no") == pass_no), lists)))
         lists = passes[-1].select(USER, DUTIES)
 
-    history = union_all(passes)
+    results = union_all(passes)
     final = (
-        history.groupBy(USER)
+        results.groupBy(USER)
         .agg(F.max_by(DUTIES, "pass_no").alias(DUTIES), F.sum("applied").alias("edits_applied"))
         .where(F.col("edits_applied") > 0)
     )
-    missed = history.select(
-        F.explode("missed").alias("call_id"), USER, F.lit(BAD_POSITION).alias("reason")
-    )
+    unusable = edits.where(F.isnotnull("reason")).select("call_id", USER, "reason")
+    missed = results.select(F.explode("missed"), USER, F.lit(BAD_POSITION))
     return ScopeEdits(
         edited=users.drop(DUTIES).join(final, USER).select(*users.columns, "edits_applied"),
-        ignored=union_all([missed, edits.where(F.isnotnull("reason")).select(*missed.columns)]),
+        ignored=unusable.union(missed),
     )
 
 
 def _read_edits(users: DataFrame, calls: DataFrame) -> DataFrame:
     """Each distinct call as a `duty` to add, a `pos` to remove, or a `reason` to ignore it."""
-    document, verb = F.col("document"), F.col("verb")
-    scope = {
-        name: or_empty(as_text(document[name]))
-        for name in ("linea_negocio", "ramo", "subramo", "cve_producto")
-    }
-    duty = F.struct(
-        *[text.alias(name) for name, text in scope.items()], F.lit(False).alias("es_principal")
-    )
+    document, adds, removes = F.col("document"), F.col("verb") == ADD, F.col("verb") == REMOVE
+    scope = [or_empty(as_text(document[name])).alias(name) for name in SCOPE]
+    duty = F.struct(*scope, F.lit(False).alias("es_principal"))
     position = as_integer(document["pos"])
     reason = (
-        F.when(~verb.isin(ADD, REMOVE), UNKNOWN_VERB)
+        F.when(~adds & ~removes, UNKNOWN_VERB)
         .when(document.isNull(), MALFORMED)
-        .when(
-            (verb == ADD) & ~(is_filled(scope["linea_negocio"]) & is_filled(scope["ramo"])),
-            MISSING_FIELD,
-        )
-        .when((verb == REMOVE) & ~(position >= 0).eqNullSafe(True), BAD_POSITION)
+        .when(adds & ((duty["linea_negocio"] == "") | (duty["ramo"] == "")), MISSING_FIELD)
+        .when(removes & (position.isNull() | (position < 0)), BAD_POSITION)
     )
     edits = with_document(calls.where(F.col("entity") == ENTITY)).select(
         "call_id",
         "received_at",
         F.col("target_id").alias(USER),
-        F.when(verb == ADD, duty).alias("duty"),
-        F.when(verb == REMOVE, position).alias("pos"),
+        F.when(adds, duty).alias("duty"),
+        F.when(removes, position).alias("pos"),
         reason.alias("reason"),
     )
     return (
@@ -109,33 +97,45 @@ def _read_edits(users: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def _apply_batch(batch: DataFrame, lists: DataFrame) -> DataFrame:
-    start = F.struct(F.coalesce(DUTIES, F.array()), F.array()).cast(PROGRESS)
+    """Each user's list after a batch of `edits`, and the removals that `missed`.
+
+    Additions only ever go to the end, so all of them are lined up behind the stored list at once.
+    The fold then tracks the list's length, how far into the line removals have `reached`, and the
+    places `kept` up to there. An edit thus costs as much as its position, not as the list.
+    """
+    line, end = F.col("line"), F.col("end")
+    start = F.struct(
+        F.size(DUTIES).alias("length"),
+        F.lit(0).alias("reached"),
+        F.array().cast("array<int>").alias("kept"),
+        F.array().cast("array<bigint>").alias("missed"),
+    )
+    survivors = F.concat(
+        F.transform(end["kept"], lambda place: F.get(line, place)),
+        F.slice(line, end["reached"] + 1, F.size(line)),
+    )
     return (
         batch.join(lists, USER)
-        .select(
-            USER,
-            "pass_no",
-            F.size("edits").alias("size"),
-            F.inline(F.array(F.aggregate("edits", start, _apply_edit))),
-        )
-        .select(
-            USER, "pass_no", DUTIES, "missed", (F.col("size") - F.size("missed")).alias("applied")
-        )
+        .withColumn("line", F.concat(DUTIES, F.array_compact("edits.duty")))
+        .withColumn("end", F.aggregate("edits", start, _apply_edit))
+        .withColumn("applied", F.size("edits") - F.size(end["missed"]))
+        .select(USER, "pass_no", survivors.alias(DUTIES), "end.missed", "applied")
     )
 
 
-def _apply_edit(progress: Column, edit: Column) -> Column:
-    duties, missed, position = progress[DUTIES], progress["missed"], edit["pos"]
-    without = F.concat(
-        F.slice(duties, 1, position.cast("int")),
-        F.slice(duties, position.cast("int") + 2, F.size(duties)),
+def _apply_edit(state: Column, edit: Column) -> Column:
+    length, reached, kept = state["length"], state["reached"], state["kept"]
+    position = edit["pos"].try_cast("int")
+    further = F.greatest(position + 1 - F.size(kept), F.lit(0))
+    places = F.concat(kept, F.slice(F.sequence(reached, reached + further), 1, further))
+    after_removal = (
+        state.withField("length", length - 1)
+        .withField("reached", reached + further)
+        .withField("kept", F.filter(places, lambda _, index: index != position))
     )
-
-    def state(new_duties: Column, new_missed: Column) -> Column:
-        return F.struct(new_duties.alias(DUTIES), new_missed.alias("missed"))
-
+    after_miss = state.withField("missed", F.concat(state["missed"], F.array(edit["call_id"])))
     return (
-        F.when(position.isNull(), state(F.concat(duties, F.array(edit["duty"])), missed))
-        .when(position < F.size(duties), state(without, missed))
-        .otherwise(state(duties, F.concat(missed, F.array(edit["call_id"]))))
+        F.when(edit["duty"].isNotNull(), state.withField("length", length + 1))
+        .when(position < length, after_removal)
+        .otherwise(after_miss)
     )

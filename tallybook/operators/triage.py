@@ -1,10 +1,10 @@
 """Suggesting an incident's severity from how people judged earlier ones.
 
-The model is a naive Bayes classifier over the words of the description. It trains in one pass, has
-a fixed size, and comes out the same however the rows are partitioned.
+The model is a logistic regression over the hashed words of the description. It has a fixed size and
+no random start, and its probabilities are calibrated well enough to serve as a confidence.
 """
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,10 @@ from tallybook.functions.text import or_empty
 from tallybook.operators.joins import union_all
 from tallybook.vocabulary import SEVERITIES
 
-FEATURES = 2**15
 WORD = r"[\p{L}\p{M}\p{N}]+"
+FEATURES = 2**14
+REGULARIZATION = 0.005
+ITERATIONS = 15
 
 
 def valid_severity() -> Column:
@@ -23,20 +25,23 @@ def valid_severity() -> Column:
     return F.when(F.col("severidad").isin(*SEVERITIES), F.col("severidad"))
 
 
-def train_severity_model(incidents: DataFrame) -> NaiveBayesModel:
+def train_severity_model(incidents: DataFrame) -> LogisticRegressionModel:
     """Learn from those of the incidents that have a valid severity."""
     label = F.array_position(F.lit(list(SEVERITIES)), F.col("severidad")) - 1
-    judged = incidents.where(valid_severity().isNotNull()).select(
-        label.alias("label"), "descripcion_error"
-    )
-    # One wordless example per severity keeps every class in the model, at its index in SEVERITIES.
+    judged = incidents.where(valid_severity().isNotNull()).withColumn("label", label)
+    # One wordless example per severity keeps all four classes in the model.
     blanks = incidents.sparkSession.range(len(SEVERITIES), numPartitions=1).toDF("label")
-    return NaiveBayes().fit(_with_features(union_all([judged, blanks])))
+    # Descriptions repeat a lot, so the iterations run over weighted distinct ones.
+    examples = union_all([judged, blanks]).groupBy("label", _words()).count()
+    learner = LogisticRegression(
+        weightCol="count", regParam=REGULARIZATION, maxIter=ITERATIONS, standardization=False
+    )
+    return learner.fit(_hashed(examples))
 
 
-def suggest_severity(incidents: DataFrame, model: NaiveBayesModel) -> DataFrame:
+def suggest_severity(incidents: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Per incident its valid severity as `actual`, and the `suggested` one with a `confidence`."""
-    return model.transform(_with_features(incidents)).select(
+    return model.transform(_hashed(incidents.select("*", _words()))).select(
         "id_bitacora",
         valid_severity().alias("actual"),
         F.get(F.lit(list(SEVERITIES)), F.col("prediction").cast("int")).alias("suggested"),
@@ -52,7 +57,11 @@ def accuracy(suggestions: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(incidents: DataFrame) -> DataFrame:
+def _words() -> Column:
     words = F.regexp_extract_all(F.lower(or_empty("descripcion_error")), F.lit(WORD), 0)
+    return F.sort_array(F.array_distinct(words)).alias("words")
+
+
+def _hashed(examples: DataFrame) -> DataFrame:
     hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hasher.transform(incidents.withColumn("words", words))
+    return hasher.transform(examples)

@@ -12,7 +12,7 @@ from tallybook.functions.text import is_filled, matches, or_empty, or_null
 from tallybook.operators.forest import CYCLE, ROOT, AlongPath, Forest
 from tallybook.operators.joins import lookup, union_all
 from tallybook.operators.requests import escalation_date
-from tallybook.sources.scratch import materialize
+from tallybook.scratch import materialize
 
 KEY = "id_usuario"
 MANAGER = "id_reporta_a"

@@ -9,8 +9,8 @@ from tallybook.operators.incidents import find_repeats, propose_owners
 from tallybook.plans.settings import SNAPSHOT
 from tallybook.registers import INCIDENTS, USERS
 from tallybook.run import Run
+from tallybook.scratch import materialize
 from tallybook.sources.dataset import Dataset
-from tallybook.sources.scratch import materialize
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybook.jobs import exports
 from tallybook.plans.settings import SNAPSHOT
 from tallybook.run import Run
+from tallybook.scratch import fresh_path
 from tallybook.sources.dataset import Dataset
-from tallybook.sources.scratch import fresh_path
 
 BUSINESS_LINE = "Personas"
 

@@ -6,8 +6,8 @@ from tallybook.operators import ledger
 from tallybook.operators.reports import Report
 from tallybook.plans.settings import SNAPSHOT
 from tallybook.run import Run
+from tallybook.scratch import fresh_path
 from tallybook.sources.dataset import Dataset
-from tallybook.sources.scratch import fresh_path
 from tallybook.sources.text_files import write_documents
 
 

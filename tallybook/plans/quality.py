@@ -10,8 +10,8 @@ from tallybook.plans.registers import store_with_register
 from tallybook.plans.settings import SNAPSHOT
 from tallybook.registers import INCIDENTS
 from tallybook.run import Run
+from tallybook.scratch import materialize
 from tallybook.sources.dataset import Dataset
-from tallybook.sources.scratch import materialize
 from tallybook.sources.store import Store
 
 

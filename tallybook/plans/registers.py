@@ -10,8 +10,8 @@ from tallybook.operators.documents import DELETE
 from tallybook.plans.settings import SNAPSHOT
 from tallybook.registers import EDITABLE, INCIDENTS, REQUESTS, RULES, USERS, Register
 from tallybook.run import Run
+from tallybook.scratch import materialize
 from tallybook.sources.dataset import Dataset
-from tallybook.sources.scratch import materialize
 from tallybook.sources.store import Store
 
 

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.sources.files import Folder
+from tallybook.files import Folder
 
 
 class _StepFolder(Folder):

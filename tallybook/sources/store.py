@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallybook import schemas
 from tallybook.registers import Register
-from tallybook.sources.scratch import fresh_path
+from tallybook.scratch import fresh_path
 from tallybook.sources.tables import KeyedTable, Table
 
 QUARANTINE_BATCH = "batch"

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallybook.files import Folder
 from tallybook.functions.text import or_empty
-from tallybook.sources.files import Folder
 
 WRITE_ID = "write_id"
 WHOLE_TABLE = ""

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook import schemas
+from tallybook.files import Folder
 from tallybook.functions.numbers import page_number
 from tallybook.functions.text import BYTE_ORDER_MARK
-from tallybook.sources.files import Folder
 from tallybook.sources.tables import empty_frame
 
 LINES_PER_PAGE = 100_000

@@ -10,7 +10,7 @@ from tallybook.operators.comments import request_activity
 from tallybook.operators.documents import check_calls
 from tallybook.registers import Register
 from tallybook.schemas import BIGINT, TEXT, TIME, record
-from tallybook.sources.scratch import materialize
+from tallybook.scratch import materialize
 from tallybook.sources.store import Store
 from tallybook.sources.tables import KeyedTable
 from tallybook.streaming.runner import start_stream

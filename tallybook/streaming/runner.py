@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallybook.sources.scratch import scratch_scope
+from tallybook.scratch import scratch_scope
 from tallybook.sources.store import Store
 
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallybook.files import Folder
 from tallybook.jobs import closing
 from tallybook.jobs.registers import calls_quarantine, import_register
 from tallybook.operators.changes import Edit, changes_from_calls
@@ -18,7 +19,6 @@ from tallybook.operators.rules import RuleSet
 from tallybook.registers import INCIDENTS
 from tallybook.schemas import INCIDENT, LANDED_ROW, LANDED_TABLE, RULE, TABLES
 from tallybook.sources.dataset import Dataset
-from tallybook.sources.files import Folder
 from tallybook.sources.landing import StackedLanding
 from tallybook.streaming import landing, manifests, registers
 from tests.awkward_dataset import Rows

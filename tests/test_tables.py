@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallybook.files import Folder
 from tallybook.schemas import INT, TEXT, record
-from tallybook.sources.files import Folder
-from tallybook.sources.scratch import materialize, scratch_root, scratch_scope
+from tallybook.scratch import materialize, scratch_root, scratch_scope
 from tallybook.sources.tables import KeyedTable
 from tests.frames import frame, tuples
 
