@@ -113,9 +113,8 @@ def reconcile(call: Invocation) -> DataFrame:
 def watch(call: Invocation) -> None:
     """Reconcile the manifests that have arrived since the last call."""
     options = call.options
-    reconcile_on_arrival(
-        call.store, options.manifests, call.landing, options.every
-    ).awaitTermination()
+    stream = reconcile_on_arrival(call.store, options.manifests, call.landing, options.every)
+    stream.awaitTermination()
 
 
 def alert(call: Invocation) -> DataFrame:
@@ -165,14 +164,19 @@ def apply_calls(call: Invocation) -> None:
 
 
 def validate(call: Invocation) -> DataFrame:
-    """Run the rules over a dataset's landed rows, update the incidents, and publish the rows."""
-    store, rows = call.store, call.data.read("landed_rows")
-    catalog = store.register(RULES).read()
-    quality.close_reprocessed(store, rows, call.run)
-    quality.open_incidents(store, quality.validate_rows(store, rows, catalog, call.run), call.run)
-    return quality.run_quality_cycle(
-        store, rows, catalog, store.register(INCIDENTS).read(), call.run
-    )
+    """Run the rules over landed rows, open incidents, and publish what is not held back."""
+    store, run, period = call.store, call.run, call.options.period
+    rows, catalog = call.data.read("landed_rows"), store.register(RULES).read()
+    findings = quality.validate_rows(store, rows, catalog, run, period=period)
+    quality.open_incidents(store, findings, run)
+    incidents = store.register(INCIDENTS).read()
+    return quality.run_quality_cycle(store, rows, catalog, incidents, run, period=period)
+
+
+def recheck(call: Invocation) -> DataFrame:
+    """Close the tax-id incidents whose wrong value has gone from the policy's latest month."""
+    checked = quality.close_reprocessed(call.store, call.data.read("landed_rows"), call.run)
+    return checked.groupBy("closed").count()
 
 
 def dashboard(call: Invocation) -> DataFrame:
@@ -215,7 +219,8 @@ COMMANDS: dict[Callable[[Invocation], DataFrame | None], tuple[str, ...]] = {
     close: ("store", *LOADS, *ADDRESSES),
     load_documents: ("store", "documents"),
     apply_calls: ("store", "data", "batch"),
-    validate: ("store", "data"),
+    validate: ("store", "data", "period"),
+    recheck: ("store", "data"),
     dashboard: ("store",),
     export: ("store", "to"),
     plan: ("name", "data", "to"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.text import is_filled
+from tallybook.functions.times import check_period
 from tallybook.operators import quality
 from tallybook.operators.changes import insert_if_absent, update_by_key
 from tallybook.operators.quality import POLICY, TAX_ID
@@ -29,17 +30,17 @@ def validate_rows(
     catalog: DataFrame,
     run: Run | None = None,
     checks: Mapping[str, Check] = CHECKS,
+    period: str | None = None,
 ) -> DataFrame:
-    """Replace the findings, kept by period, and return them as read back.
+    """Replace the findings, or only those of one `period`, and return them as read back.
 
     Active rules that name none of `checks` cannot run and are reported in a quarantine.
     """
     run = run or Run.start()
     rules = RuleSet(catalog, run.time, checks)
     store.quarantine(RULES_WITHOUT_CHECK, rules.unknown_checks(), run.id)
-    table = store.table(FINDINGS, partition_by=["period"])
-    table.overwrite(rules.findings(rows))
-    return table.read()
+    findings = rules.findings(_of_period(rows, period))
+    return _replace(store.table(FINDINGS, partition_by=["period"]), findings, period)
 
 
 def correct_rows(
@@ -61,27 +62,26 @@ def run_quality_cycle(
     incidents: DataFrame,
     run: Run | None = None,
     checks: Mapping[str, Check] = CHECKS,
+    period: str | None = None,
 ) -> DataFrame:
     """Validate, correct, validate again, and replace both `published_rows` and `held_rows`.
 
-    The two are partitions of one table, so the landed rows are read and written once, and both
-    change in the same commit. Returns the counts per table.
+    The two are partitions of one table, so the landed rows are written once and both change in the
+    same commit. With a `period`, other months stay as they are. Returns the counts per table.
     """
     rules = RuleSet(catalog, (run or Run.start()).time, checks)
-    table = _triaged_rows(store)
-    table.overwrite(quality.correct_and_triage(rows, rules, incidents))
-    return quality.summarize_triage(table.read())
+    triaged = quality.correct_and_triage(_of_period(rows, period), rules, incidents)
+    return quality.summarize_triage(_replace(_triaged_rows(store), triaged, period))
 
 
 def published_rows(store: Store) -> DataFrame:
-    """The corrected rows that the last quality cycle let through, with their original columns."""
-    audit = ("failed_before", "corrected_by", "failed_rules", "disposition")
-    return _triaged_rows(store).read([quality.PUBLISHED]).drop(*audit)
+    """The corrected rows that the quality cycle let through, with their original columns."""
+    return _disposed_as(store, quality.PUBLISHED).drop("corrected_by", "failed_rules")
 
 
 def held_rows(store: Store) -> DataFrame:
-    """The rows that the last quality cycle quarantined, each with its `failed_rules`."""
-    return _triaged_rows(store).read([quality.HELD]).drop("failed_before", "disposition")
+    """The rows that the quality cycle quarantined, each with its `failed_rules`."""
+    return _disposed_as(store, quality.HELD)
 
 
 def open_incidents(store: Store, findings: DataFrame, run: Run | None = None) -> DataFrame:
@@ -113,5 +113,22 @@ def close_reprocessed(
     return checked
 
 
+def _of_period(rows: DataFrame, period: str | None) -> DataFrame:
+    return rows if period is None else rows.where(F.col("period") == check_period(period))
+
+
+def _replace(table: Table, rows: DataFrame, period: str | None) -> DataFrame:
+    if period is None:
+        table.overwrite(rows)
+        return table.read()
+    table.overwrite_partitions(rows, [period])
+    return table.read([period])
+
+
 def _triaged_rows(store: Store) -> Table:
-    return store.table(TRIAGED_ROWS, partition_by=["disposition", "period"])
+    return store.table(TRIAGED_ROWS, partition_by=["period", "disposition"])
+
+
+def _disposed_as(store: Store, disposition: str) -> DataFrame:
+    rows = _triaged_rows(store).read().where(F.col("disposition") == disposition)
+    return rows.drop("failed_before", "disposition")

@@ -79,28 +79,31 @@ def digest_changes(changes: DataFrame, register: Register) -> DataFrame:
 
 def changed_records(current: DataFrame, digest: DataFrame, register: Register) -> DataFrame:
     """The new state of each record on which the digested changes have an effect."""
-    stored_records = current.select(
+    touched = current.join(
+        digest.select(F.col("record_key").alias(register.key)), register.key, "left_semi"
+    )
+    stored_records = touched.select(
         F.col(register.key).alias("record_key"), F.struct(*register.schema.names).alias("stored")
-    ).join(digest.select("record_key"), "record_key", "left_semi")
-
-    stored, updated, deleted = F.col("stored"), F.col("updated"), F.col("deleted")
-    created = F.when(stored.isNull() | F.lit(register.create_overwrites), F.col("created"))
-    update_counts = F.coalesce(
-        updated["turn"] > created["turn"], created.isNull() & stored.isNotNull()
     )
-    write = F.col("write")
-    delete_counts = F.coalesce(deleted > write["turn"], deleted.isNotNull() & stored.isNotNull())
+    stored, updated, deleted, write = map(F.col, ("stored", "updated", "deleted", "write"))
+    # A create of a stored key is refused, unless creates overwrite.
+    created = F.when(stored.isNull() | F.lit(register.create_overwrites), F.col("created"))
+
+    def follows(turn: Column, earlier_write: Column) -> Column:
+        """Whether a change comes after that write or, without one, finds a stored record."""
+        return F.coalesce(turn > earlier_write["turn"], turn.isNotNull() & stored.isNotNull())
 
     written = F.when(write.isNull(), stored).otherwise(_as_written(write, stored, register))
     final = F.when(F.col("is_deleted"), _as_deleted(F.col("record"), deleted, register))
     return (
         digest.join(stored_records, "record_key", "left")
-        .withColumn("is_update", update_counts)
+        .withColumn("is_update", follows(updated["turn"], created))
         .withColumn("write", F.when(F.col("is_update"), updated).otherwise(created))
-        .withColumn("is_deleted", delete_counts)
+        .withColumn("is_deleted", follows(deleted, write))
         .where(write.isNotNull() | F.col("is_deleted"))
         .withColumn("record", written)
-        .select(F.inline(F.array(final.otherwise(F.col("record")))))
+        .withColumn("record", final.otherwise(F.col("record")))
+        .select("record.*")
     )
 
 
@@ -254,9 +257,8 @@ def _as_written(write: Column, stored: Column, register: Register) -> Column:
 
 
 def _as_deleted(record: Column, deleted: Column, register: Register) -> Column:
-    record = record.withField("activo", F.lit(False)).withField(
-        register.stamp, deleted["received_at"]
-    )
+    record = record.withField("activo", F.lit(False))
+    record = record.withField(register.stamp, deleted["received_at"])
     if register.deleted_status:
         record = record.withField("status", F.lit(register.deleted_status))
     return record

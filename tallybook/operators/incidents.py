@@ -35,11 +35,8 @@ def find_repeats(incidents: DataFrame) -> DataFrame:
 
     A finding is a policy, a wrong value and a description, the last in any case and padding.
     """
-    finding = F.struct(
-        "poliza_id_nk", "valores.valor_incorrecto", F.lower(
-            F.trim("descripcion_error")
-        ).alias("text")
-    )
+    description = F.lower(F.trim("descripcion_error")).alias("description")
+    finding = F.struct("poliza_id_nk", "valores.valor_incorrecto", description)
     logged = incidents.where(is_filled("poliza_id_nk")).select(
         "id_bitacora", "fec_deteccion", finding.alias("finding")
     )

@@ -160,11 +160,10 @@ def scope_rollup(incidents: DataFrame) -> DataFrame:
         "resolved": states.incident_is_resolved(),
     }
     # Counting per policy first keeps the rollup from multiplying the raw rows by five.
-    by_policy = incidents.groupBy(
-        *[
-            or_empty(name).alias(name) for name in SCOPE_LEVELS
-        ], or_null("poliza_id_nk").alias("policy")
-    ).agg(*[F.count_if(test).alias(name) for name, test in measures.items()])
+    scope = [or_empty(name).alias(name) for name in SCOPE_LEVELS]
+    by_policy = incidents.groupBy(*scope, or_null("poliza_id_nk").alias("policy")).agg(
+        *[F.count_if(test).alias(name) for name, test in measures.items()]
+    )
     return (
         by_policy.rollup(*SCOPE_LEVELS)
         .agg(

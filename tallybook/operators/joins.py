@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tallybook.session import shuffle_partitions
 
@@ -39,9 +40,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
         joined = side.join(hot_keys, F.struct(*keys) == F.col("_hot_key"), "left")
         return joined.drop("_hot_key").fillna({"_salts": 1})
 
-    # The partition id spreads exact copies of a row too, and is the same when a task is retried.
-    spread = with_salts(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
-    copied = with_salts(table).withColumn("_salt", F.explode(_below(F.col("_salts"))))
+    salts = F.col("_salts")
+    spread = with_salts(rows).withColumn("_salt", F.pmod(_scatter(rows, keys), salts))
+    copied = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -62,8 +63,16 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _below(count: Column) -> Column:
-    return F.sequence(F.lit(0), count - 1)
+def _scatter(rows: DataFrame, keys: list[str]) -> Column:
+    """A number that varies among the rows of a key, yet is the same when a task is retried.
+
+    One other column is enough, and leaves the rest to be pruned. The partition id spreads even
+    exact copies of a row.
+    """
+    others = [
+        c.name for c in rows.schema if c.name not in keys and isinstance(c.dataType, AtomicType)
+    ]
+    return F.hash(F.spark_partition_id(), *others[:1])
 
 
 def _spark_would_broadcast(df: DataFrame) -> bool:

@@ -36,6 +36,11 @@ def with_difference(ledger: DataFrame) -> DataFrame:
     )
 
 
+def clustered(rows: DataFrame) -> DataFrame:
+    """Arrange rows for a write by period: small periods get one file, and large ones are split."""
+    return rows.repartitionByRange(*LEDGER_KEY)
+
+
 def check_constraints(rows: DataFrame, as_of: datetime) -> DataFrame:
     """Fill the ledger's defaults and add `accepted`, `reasons` and `diferencia`.
 

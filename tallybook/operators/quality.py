@@ -4,11 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tallybook import vocabulary as codes
 from tallybook.functions.numbers import or_zero
 from tallybook.functions.states import incident_is_blocking, incident_is_open
-from tallybook.functions.text import contains, fingerprint, is_filled, or_empty
+from tallybook.functions.text import contains, fingerprint, is_filled, or_empty, or_null
 from tallybook.functions.times import time_literal
 from tallybook.operators.joins import lookup
 from tallybook.operators.projection import greatest_per_key
@@ -18,6 +19,7 @@ from tallybook.scratch import materialize
 
 POLICY = "poliza_id_nk"
 TAX_ID = "rfc"
+WRONG_VALUE = "valores.valor_incorrecto"
 PUBLISHED, HELD = "published", "held"
 
 # Naming the column lets `with_corrections` and `recheck_incidents` pick the incident up later.
@@ -33,30 +35,12 @@ def with_corrections(
     wrong value; the one updated last wins. Corrections do not chain. Adds `old_value` and, on rows
     that changed, the incident as `corrected_by`.
     """
-    suggestion = F.col("valores.valor_sugerido")
-    offers = incidents.where(
-        F.col("activo") & contains(
-            "descripcion_error", column
-        ) & is_filled(suggestion) & F.isnotnull(POLICY)
-    ).select(
-        _case(F.col(POLICY), F.col("valores.valor_incorrecto")),
-        suggestion.try_cast(rows.schema[column].dataType).alias("_suggestion"),
-        F.col("id_bitacora").alias("corrected_by"),
-        "fec_actualizacion",
-    )
-    winners = greatest_per_key(
-        offers.where(F.isnotnull("_suggestion")), ["_case"], ["fec_actualizacion", "corrected_by"]
-    ).drop("fec_actualizacion")
-    corrected = F.coalesce("_suggestion", column)
+    winners = materialize(_winning_suggestions(incidents, rows.schema[column]))
+    old, new = F.col(column), F.coalesce("_suggestion", column)
+    corrected_by = F.when(~new.eqNullSafe(old), F.col("corrected_by"))
     return (
-        lookup(rows.select("*", _case(F.col(key), F.col(column))), materialize(winners), ["_case"])
-        .withColumns(
-            {
-                column: corrected,
-                "old_value": F.col(column),
-                "corrected_by": F.when(~corrected.eqNullSafe(F.col(column)), F.col("corrected_by")),
-            }
-        )
+        lookup(rows.select("*", _case(key, column)), winners, ["_case"])
+        .withColumns({column: new, "old_value": old, "corrected_by": corrected_by})
         .select(*rows.columns, "old_value", "corrected_by")
     )
 
@@ -68,9 +52,8 @@ def correct_and_triage(rows: DataFrame, rules: RuleSet, incidents: DataFrame) ->
     'held' if one of those is of high severity, else 'published'.
     """
     before, after = F.col("_before"), F.col("_after")
-    corrected = with_corrections(
-        rows.withColumn("_before", rules.failed_checks()), incidents
-    ).withColumn("_after", rules.failed_checks())
+    checked = rows.withColumn("_before", rules.failed_checks())
+    corrected = with_corrections(checked, incidents).withColumn("_after", rules.failed_checks())
     suspect = F.array_contains(before, True) | F.array_contains(after, True)
     remaining = F.col("_remaining")
     is_held = F.array_contains(remaining["severidad"], codes.HIGH)
@@ -103,7 +86,8 @@ def match_findings(findings: DataFrame, incidents: DataFrame, as_of: datetime) -
     """Group findings by rule, policy and value, and look for an open incident that tracks each.
 
     Groups without one get a key as `new_incident`. It depends on the run time too, so a finding
-    that returns after its incident was closed opens another.
+    that returns after its incident was closed opens another. A null value counts as '', and
+    `filled_values` tells how many were not null.
     """
     case = [POLICY, "valor_incorrecto"]
     groups = (
@@ -124,7 +108,7 @@ def match_findings(findings: DataFrame, incidents: DataFrame, as_of: datetime) -
     )
     tracked = (
         incidents.where(incident_is_open())
-        .groupBy(POLICY, or_empty("valores.valor_incorrecto").alias("valor_incorrecto"))
+        .groupBy(POLICY, or_empty(WRONG_VALUE).alias("valor_incorrecto"))
         .agg(F.min("id_bitacora").alias("known_incident"))
     )
     is_new = F.isnull("known_incident")
@@ -141,16 +125,14 @@ def match_findings(findings: DataFrame, incidents: DataFrame, as_of: datetime) -
 
 def incidents_for(matched: DataFrame) -> DataFrame:
     """The records to insert for the new groups of `match_findings`."""
-    severity = F.col("severidad")
     facts = ("checked_column", "id_incidencia", "findings", "first_period", "last_period")
     description = F.format_string(FINDING_DESCRIPTION, *facts)
     wrong_value = F.when(F.col("filled_values") > 0, F.col("valor_incorrecto"))
-    return matched.where("is_new").select(
+    new = matched.where("is_new").replace(codes.RULE_WARNING, codes.WARNING, "severidad")
+    return new.select(
         F.col("new_incident").alias("id_bitacora"),
         POLICY,
-        F.when(
-            severity == codes.RULE_WARNING, codes.WARNING
-        ).otherwise(severity).alias("severidad"),
+        "severidad",
         description.alias("descripcion_error"),
         F.struct(wrong_value, F.lit(None)).alias("valores"),
     )
@@ -164,32 +146,20 @@ def recheck_incidents(
     An incident whose policy has landed without that value is `closed`, and shows its new status.
     """
     candidates = incidents.where(incident_is_open() & contains("descripcion_error", column)).select(
-        "id_bitacora",
-        POLICY,
-        _case(F.col(POLICY), F.col("valores.valor_incorrecto")),
-        "status",
-        "fec_actualizacion",
-    )
-    sightings = materialize(
-        rows.groupBy(POLICY, column, "period")
-        .count()
-        .join(candidates.select(POLICY).distinct(), POLICY, "left_semi")
-    )
-    latest_month = sightings.groupBy(POLICY).agg(F.max("period").alias("checked_period"))
-    still_there = sightings.select(
-        _case(F.col(POLICY), F.col(column)), F.col("period").alias("checked_period"), "count"
+        "id_bitacora", POLICY, _case(POLICY, WRONG_VALUE), "status", "fec_actualizacion"
     )
+    latest_month = rows.groupBy(POLICY).agg(F.max("period").alias("checked_period"))
+    dated = materialize(lookup(candidates, latest_month, [POLICY]))
+    sightings = rows.groupBy(_case(POLICY, column), F.col("period").alias("checked_period")).count()
+
     closed = F.isnotnull("checked_period") & F.isnull("count")
-    dated = lookup(candidates, latest_month, [POLICY])
-    return lookup(dated, still_there, ["_case", "checked_period"]).select(
+    closing = {"status": F.lit(codes.CLOSED_BY_REPROCESS), "fec_actualizacion": time_literal(as_of)}
+    return lookup(dated, sightings, ["_case", "checked_period"]).select(
         "id_bitacora",
         "checked_period",
         or_zero("count").alias("rows_still_wrong"),
         closed.alias("closed"),
-        F.when(closed, codes.CLOSED_BY_REPROCESS).otherwise(F.col("status")).alias("status"),
-        F.when(closed, time_literal(as_of)).otherwise(
-            F.col("fec_actualizacion")
-        ).alias("fec_actualizacion"),
+        *[F.coalesce(F.when(closed, value), name).alias(name) for name, value in closing.items()],
     )
 
 
@@ -217,8 +187,20 @@ def reporting_gate(rows: DataFrame, incidents: DataFrame) -> DataFrame:
     )
 
 
-def _case(key: Column, value: Column) -> Column:
-    """A join key in which a null value matches a null value."""
-    return F.struct(
-        key.cast("string").alias("key"), value.cast("string").alias("value")
-    ).alias("_case")
+def _winning_suggestions(incidents: DataFrame, column: StructField) -> DataFrame:
+    """Per policy and wrong value, the latest suggestion that suits the column's type."""
+    about_column = F.col("activo") & contains("descripcion_error", column.name)
+    suggestion = or_null("valores.valor_sugerido").try_cast(column.dataType)
+    offers = incidents.where(about_column & F.isnotnull(POLICY) & suggestion.isNotNull()).select(
+        _case(POLICY, WRONG_VALUE),
+        suggestion.alias("_suggestion"),
+        F.col("id_bitacora").alias("corrected_by"),
+        "fec_actualizacion",
+    )
+    latest = greatest_per_key(offers, ["_case"], ["fec_actualizacion", "corrected_by"])
+    return latest.drop("fec_actualizacion")
+
+
+def _case(key: str, value: str) -> Column:
+    """A join key made of two columns as text, in which a null value matches a null value."""
+    return F.struct(key, value).cast("struct<key:string,value:string>").alias("_case")

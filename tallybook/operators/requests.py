@@ -194,31 +194,26 @@ def _with_parent(requests: DataFrame, facts: dict[str, Column], how: str) -> Dat
 
 
 def _resolve_paths(requests: DataFrame, collapsed: Column | None) -> Forest:
-    """`shown_steps` is how far down a node's path is listed before a collapsed request ends it."""
-    ends_here = F.lit(False) if collapsed is None else collapsed
-
-    def extend(upper: Column, lower: Column) -> Column:
-        shown = F.coalesce(upper["shown_steps"], F.size(upper["ids"]) + lower["shown_steps"])
-        return F.struct(
-            F.concat(upper["ids"], lower["ids"]).alias("ids"), shown.alias("shown_steps")
-        )
-
-    own = F.struct(F.array(KEY).alias("ids"), F.when(ends_here, 0).alias("shown_steps"))
-    return Forest.resolve(requests, KEY, PARENT, {"route": AlongPath(own, extend)})
+    is_collapsed = F.lit(0) if collapsed is None else or_zero(collapsed.cast("int"))
+    folds = {
+        "path": AlongPath(F.array(KEY), F.concat),
+        "collapsed_on_path": AlongPath(is_collapsed, lambda upper, lower: upper + lower),
+        "collapsed_itself": AlongPath(is_collapsed, lambda upper, lower: lower),
+    }
+    return Forest.resolve(requests, KEY, PARENT, folds)
 
 
 def _in_pre_order(nodes: DataFrame, *extra: Column) -> DataFrame:
     """Lists of ids sort like an outline: a parent first, then each child's subtree in turn."""
-    ids, depth = F.col("route.ids"), F.col("depth")
-    parents = nodes.where(depth > 0).select(F.element_at(ids, -2).alias("id")).distinct()
+    parents = nodes.select(F.try_element_at("path", F.lit(-2)).alias("id")).distinct()
     shown = (
-        nodes.where(depth <= F.coalesce("route.shown_steps", depth))
+        nodes.where(F.col("collapsed_on_path") == F.col("collapsed_itself"))
         .join(parents.withColumn("is_parent", F.lit(True)), "id", "left")
         .select(
             F.col("id").alias(KEY),
             F.col("anchor").alias("root_id"),
-            depth.cast("int"),
-            ids.alias("path"),
+            F.col("depth").cast("int"),
+            "path",
             F.isnotnull("is_parent").alias("has_children"),
             *extra,
         )

@@ -46,9 +46,8 @@ def records_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = Dataset(spark, data_dir).read("register_calls")
     submitted = changes.changes_from_calls(calls, INCIDENTS)
     carries_record = F.isnull("reason") & (F.col("verb") != DELETE)
-    return views.flat_incidents(
-        submitted.where(carries_record).select("call_id", "record.*")
-    ).distinct()
+    records = submitted.where(carries_record).select("call_id", "record.*")
+    return views.flat_incidents(records).distinct()
 
 
 def incident_register_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,11 +97,9 @@ def user_scope_edit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's responsibilities after the pending edits that add or remove one."""
     data = Dataset(spark, data_dir)
     store = store_with_register(data, USERS)
-    return jobs.apply_scope_edits(store, data.read("register_calls"), SNAPSHOT.id).select(
-        "id_usuario", or_empty(
-            views.duties_text("responsabilidades")
-        ).alias("duties"), "edits_applied"
-    )
+    users = jobs.apply_scope_edits(store, data.read("register_calls"), SNAPSHOT.id)
+    duties = or_empty(views.duties_text("responsabilidades"))
+    return users.select("id_usuario", duties.alias("duties"), "edits_applied")
 
 
 def status_change_stamp(spark: SparkSession, data_dir: str) -> DataFrame:

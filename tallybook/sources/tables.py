@@ -39,6 +39,7 @@ class Commit:
 
     version: int = 0
     schema: dict | None = None
+    partition_by: list[str] = field(default_factory=list)
     folders: dict[str, list[str]] = field(default_factory=dict)
     batches: list[str] = field(default_factory=list)
 
@@ -77,13 +78,17 @@ class Table:
     def superseded_paths(self) -> list[str]:
         """Folders that the current state no longer uses, for the operator's retention policy."""
         head = self._head()
-        used = {path.split("/")[1] for paths in head.folders.values() for path in paths}
+        used = {path for paths in head.folders.values() for path in paths}
+        partly_used = {path.rsplit("/", 1)[0] for path in used}
+        # A write that has not committed yet sorts after all that have.
         pending = _write_prefix(head.version + 1)
-        unused = [name for name in self._folder.names("data") if name not in used]
-        return [f"{self._folder.path}/data/{name}" for name in unused if name < pending]
+        stored = []
+        for write in (f"data/{name}" for name in self._folder.names("data") if name < pending):
+            stored += self._partition_folders(write) if write in partly_used else [write]
+        return [f"{self._folder.path}/{path}" for path in stored if path not in used]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of the given partitions only if there are any."""
+        """The current rows: all of them, or those of the given partitions."""
         head = self._head()
         return self._scan(head, self._paths(head, partitions)).drop(WRITE_ID)
 
@@ -102,9 +107,7 @@ class Table:
         """Add rows without rewriting any. The `batch` name is remembered for `has_batch`."""
         head = self._head()
         added = self._write(head, rows)
-        grown = {
-            partition: head.folders.get(partition, []) + added[partition] for partition in added
-        }
+        grown = {value: head.folders.get(value, []) + paths for value, paths in added.items()}
         self._commit(head, rows, head.folders | grown, batch)
 
     def create_partitions(self, partitions: Collection[str]) -> set[str]:
@@ -128,11 +131,9 @@ class Table:
 
         bound = next(2**power for power in count() if is_free(2**power))
         newest = bisect_left(range(1, bound), True, key=is_free)
-        return (
-            Commit(**json.loads(self._folder.read_text(_commit_file(newest))))
-            if newest
-            else Commit()
-        )
+        if not newest:
+            return Commit()
+        return Commit(**json.loads(self._folder.read_text(_commit_file(newest))))
 
     def _schema_at(self, head: Commit) -> StructType:
         if head.schema is None and self._schema is None:
@@ -150,7 +151,7 @@ class Table:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self._folder.path}/data")
         # Spark reads an empty partition value back as null.
-        restored = {column: or_empty(column) for column in self._partition_by}
+        restored = {column: or_empty(column) for column in head.partition_by}
         return reader.parquet(*paths).withColumns(restored).select(*schema.names)
 
     def _new_write(self, head: Commit) -> str:
@@ -158,20 +159,24 @@ class Table:
 
     def _write(self, head: Commit, rows: DataFrame) -> dict[str, list[str]]:
         """Write the rows to a new folder and return its subfolders by partition."""
+        if head.version and head.partition_by != self._partition_by:
+            raise ValueError(f"{self._folder.path} is partitioned by {head.partition_by}")
         base = self._new_write(head)
         rows = rows.select(*self._schema.names) if self._schema else rows
         rows.write.partitionBy(*self._partition_by).parquet(f"{self._folder.path}/{base}")
         if not self._partition_by:
             return {WHOLE_TABLE: [base]}
-        names = [name for name in self._folder.names(base) if "=" in name]
-        return {_partition_value(name): [f"{base}/{name}"] for name in names}
+        return {_partition_value(path): [path] for path in self._partition_folders(base)}
+
+    def _partition_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._folder.names(write) if "=" in name]
 
     def _commit(
         self, head: Commit, rows: DataFrame, folders: dict[str, list[str]], batch: str | None = None
     ) -> None:
         schema = (self._schema or rows.schema).jsonValue()
         batches = [*head.batches, batch] if batch else head.batches
-        commit = Commit(head.version + 1, schema, folders, batches)
+        commit = Commit(head.version + 1, schema, self._partition_by, folders, batches)
         self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
 
 
@@ -223,6 +228,6 @@ def _write_prefix(version: int) -> str:
     return f"{WRITE_ID}={version:010d}"
 
 
-def _partition_value(folder_name: str) -> str:
-    value = folder_name.split("=", 1)[1]
+def _partition_value(path: str) -> str:
+    value = path.rsplit("=", 1)[1]
     return "" if value == SPARK_EMPTY_PARTITION else unquote(value)

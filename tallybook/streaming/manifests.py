@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tallybook import schemas
 from tallybook.jobs.closing import accepted_results, periods_in, upsert_ledger
-from tallybook.operators.ledger import LEDGER_KEY
+from tallybook.operators.ledger import LEDGER_KEY, clustered
 from tallybook.operators.manifests import PRECEDENCE
 from tallybook.operators.projection import greatest_per_key
 from tallybook.run import Run
@@ -46,7 +46,7 @@ def reconcile_on_arrival(
         periods = periods_in(results)
         contenders = results.unionByName(standing.read(periods))
         winners = greatest_per_key(contenders, LEDGER_KEY, [*PRECEDENCE, "run_id"])
-        standing.overwrite_partitions(winners.hint("rebalance", "period"))
+        standing.overwrite_partitions(clustered(winners))
         upsert_ledger(store, standing.read(periods).where(F.col("run_id") == batch))
 
     lines = stream_manifests(store.spark, inbox, **source_options)

@@ -61,9 +61,5 @@ def activity_table(store: Store) -> KeyedTable:
 
 def follow_comments(store: Store, comments: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each request's comment count and latest comment. The state is one row per request."""
-    table = activity_table(store)
-    return start_stream(
-        store, "request_activity", request_activity(comments), lambda rows, _: table.upsert(
-            rows
-        ), every
-    )
+    table, activity = activity_table(store), request_activity(comments)
+    return start_stream(store, "activity", activity, lambda rows, _: table.upsert(rows), every)

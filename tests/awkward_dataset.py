@@ -404,9 +404,8 @@ class Rows:
                 )
                 record = getattr(self, entity, self.request)(self.pick(few_keys))
             row = {"call_id": call_id, "entity": entity, "verb": verb, "body": self.body(record)}
-            yield from [
-                row | self.row(received_at=TIMES[1:], target_id=few_keys)
-            ] * self.pick([1, 1, 2])
+            row |= self.row(received_at=TIMES[1:], target_id=few_keys)
+            yield from [row] * self.pick([1, 1, 2])
 
     def stored_docs(self):
         for entity in ("incident", "request", "rule", "user", "comment"):

@@ -19,22 +19,13 @@ GOOD_ID = "AAAA000000AAA"
 
 
 def landed(record_id, policy, tax_id, period="202401", **others):
-    return {
-        "period": period,
-        "tabla": "t",
-        "record_id": record_id,
-        "poliza_id_nk": policy,
-        "rfc": tax_id,
-    } | others
+    place = {"period": period, "tabla": "t", "record_id": record_id}
+    return place | {"poliza_id_nk": policy, "rfc": tax_id} | others
 
 
 def rule(key, check, severity="ALTA", **others):
-    return {
-        "id_incidencia": key,
-        "nombre_funcion": check,
-        "severidad": severity,
-        "activo": True,
-    } | others
+    fields = {"id_incidencia": key, "nombre_funcion": check, "severidad": severity, "activo": True}
+    return fields | others
 
 
 def incident(key, policy, wrong, suggested=None, about="RFC corto", **others):
@@ -147,6 +138,18 @@ def test_cycle_holds_only_high_severity_failures_and_a_rerun_replaces_them(spark
     assert (jobs.published_rows(store).count(), jobs.held_rows(store).count()) == (3, 0)
 
 
+def test_running_one_month_leaves_the_results_of_the_others(spark, store):
+    catalog = frame(spark, RULE, [rule("id", "fn_rfc_longitud")])
+    no_incidents = frame(spark, INCIDENT, [])
+    for tax_id, period in (("A", None), (GOOD_ID, "202401")):
+        rows = frame(spark, LANDED_ROW, [landed(1, "P", tax_id, "202312"), landed(2, "P", tax_id)])
+        jobs.validate_rows(store, rows, catalog, RUN, period=period)
+        jobs.run_quality_cycle(store, rows, catalog, no_incidents, RUN, period=period)
+    assert tuples(store.table(jobs.FINDINGS).read(), "period") == [("202312",)]
+    assert tuples(jobs.held_rows(store), "period") == [("202312",)]
+    assert tuples(jobs.published_rows(store), "period") == [("202401",)]
+
+
 @pytest.fixture
 def register(spark, store):
     stored = [

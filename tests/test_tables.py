@@ -34,13 +34,22 @@ def test_partition_values_survive_exactly(spark, store):
 def test_only_the_written_and_named_partitions_are_replaced(spark, store):
     table = store.table("t", SCHEMA, ["part"])
     table.overwrite(frame(spark, SCHEMA, [("a", "k", 1), ("b", "k", 1), ("c", "k", 1)]))
-    earlier_state, untouched = table.read(), table.paths(["a"])
+    earlier_state, (untouched, *replaced) = table.read(), table.paths()
     table.overwrite_partitions(frame(spark, SCHEMA, [("b", "k", 2)]), ["c"])
     assert tuples(table.read()) == [("a", "k", 1), ("b", "k", 2)]
-    assert table.paths(["a"]) == untouched
+    assert table.paths(["a"]) == [untouched]
+    assert table.superseded_paths() == replaced
     assert earlier_state.count() == 3
 
 
+def test_readers_need_only_the_name_but_writers_must_keep_the_partitioning(spark, store):
+    rows = frame(spark, SCHEMA, [("", "k", 1)])
+    store.table("t", partition_by=["part"]).overwrite(rows)
+    assert tuples(store.table("t").read()) == [("", "k", 1)]
+    with pytest.raises(ValueError, match="partitioned by"):
+        store.table("t").append(rows)
+
+
 def test_failed_write_changes_nothing_and_can_be_repeated(spark, store):
     table = store.table("t", SCHEMA)
     table.overwrite(frame(spark, SCHEMA, [("a", "k", 1)]))
