@@ -17,7 +17,7 @@ from tallybook.run import Run
 from tallybook.schemas import STORED_DOC
 from tallybook.session import build_session
 from tallybook.sources.dataset import Dataset
-from tallybook.sources.landing import FolderLanding, Landing, StackedLanding
+from tallybook.sources.landing import DatasetLanding, FolderLanding, Landing, StackedLanding
 from tallybook.sources.manifests import read_manifests
 from tallybook.sources.store import Store
 from tallybook.streaming.manifests import reconcile_on_arrival
@@ -74,7 +74,7 @@ class Invocation:
         """The landing area named by --landing and --layout."""
         if self.options.layout:
             return FolderLanding(self.options.landing, self.options.layout)
-        return StackedLanding.of(Dataset(self.spark, self.options.landing))
+        return DatasetLanding(Dataset(self.spark, self.options.landing))
 
     @property
     def addresses(self) -> Addresses:

@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when a few keys hold most of the rows."""
+"""Many-to-one joins that stay balanced under hot keys, and cheap when few rows have a match."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -7,11 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from tallybook.scratch import materialize
 from tallybook.session import shuffle_partitions
 
 ROWS_PER_SALT = 1_000
 SALTS_PER_PARTITION = 4
 
+# The Bloom filter is a table of 64-bit words, in one of which each key sets four bits. At four keys
+# a word about 1% of other keys pass. Its size is capped, so with too many keys it is not used.
+KEYS_PER_WORD = 4
+MAX_FILTER_WORDS = 2**22
+MAX_FILTER_KEYS = 16 * MAX_FILTER_WORDS
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack the frames by column name. Columns that a frame lacks are null in its rows."""
@@ -33,6 +40,49 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return _salted_join(rows, table, keys, how)
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `lookup` for very many rows of which few have a match: the others are not shuffled."""
+    table = materialize(table)
+    if _spark_would_broadcast(table):
+        return lookup(rows, table, keys)
+    possible, impossible = _split_by_filter(rows, table, keys)
+    return union_all([lookup(possible, table, keys), impossible])
+
+
+def possible_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is in `table`, and perhaps some others, found without shuffling `rows`.
+
+    It thins out the input of an exact join. `table` should be materialized, since it is measured.
+    """
+    if _spark_would_broadcast(table):
+        return rows.join(table, list(keys), "left_semi")
+    return _split_by_filter(rows, table, keys)[0]
+
+
+def _split_by_filter(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have their key in `table`, and those that certainly do not."""
+    size = table.count()
+    if size > MAX_FILTER_KEYS:
+        return rows, rows.where(F.lit(False))
+    # Equal values of different types would hash differently.
+    key_hash = F.xxhash64(*[F.col(key).cast(dict(rows.dtypes)[key]) for key in keys])
+    word = F.pmod(key_hash, F.lit(min(size // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)))
+    places = [
+        F.shiftright(key_hash, offset).bitwiseAND(63).cast("int") for offset in (40, 46, 52, 58)
+    ]
+    one = F.lit(1).cast("bigint")
+    bits = reduce(
+        lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", one, p) for p in places]
+    )
+
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(materialize(words)), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     hot_keys = F.broadcast(_hot_keys(rows, keys))
 

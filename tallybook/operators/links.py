@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.text import is_filled
-from tallybook.operators.joins import union_all
+from tallybook.operators.joins import possible_matches, union_all
+from tallybook.scratch import materialize
 
 
 def dangling_links(
@@ -16,8 +17,7 @@ def dangling_links(
 ) -> DataFrame:
     """Per kind of `link`, each `missing_id` with the number of records that name it and the first.
 
-    Each register is scanned once for all its links, and links are counted before they are checked,
-    so an id that everything points to is looked up once.
+    Links are counted before they are checked, so an id that everything points to is looked up once.
     """
     one = F.array
     links = union_all(
@@ -45,10 +45,14 @@ def dangling_links(
             _links(users, "id_usuario", user_manager=("user", one("id_reporta_a"))),
         ]
     )
+    named_policies = materialize(incidents.select("poliza_id_nk").distinct())
+    policies = possible_matches(
+        landed_rows.select("poliza_id_nk"), named_policies, ["poliza_id_nk"]
+    )
     targets = {
         "request": requests.select("id_pedimento"),
         "user": users.select("id_usuario"),
-        "policy": landed_rows.select("poliza_id_nk").distinct(),
+        "policy": policies.distinct(),
     }
     existing = union_all(
         ids.toDF("id").withColumn("target", F.lit(kind)) for kind, ids in targets.items()

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from tallybook.functions.numbers import or_zero
 from tallybook.functions.text import or_null
 from tallybook.functions.times import at_hour, first_day, period_of
-from tallybook.operators.joins import lookup
+from tallybook.operators.joins import lookup, possible_matches
 from tallybook.operators.projection import with_total_row
 from tallybook.operators.reconcile import TABLE_KEY
 from tallybook.vocabulary import OFFICE_TIME_ZONE
 
+FIRST_LOAD = 1
+
 # The closing calendar: prepare on the month's last day, validate on the day after.
 PREPARE_HOUR = 23
 VALIDATE_HOUR = 8
@@ -83,14 +85,16 @@ def reloaded_tables(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy(*TABLE_KEY)
         .agg(F.max("load_no").alias("latest_load"), F.count("*").alias("stored_rows"))
-        .where(F.col("latest_load") > 1)
+        .where(F.col("latest_load") > FIRST_LOAD)
     )
 
 
 def latest_loads(rows: DataFrame, reloaded: DataFrame) -> DataFrame:
     """Of the tables in `reloaded_tables`, the rows that their latest load brought."""
     loads = reloaded.select(*TABLE_KEY, F.col("latest_load").alias("load_no"))
-    return lookup(rows, loads, loads.columns, "inner").select(*rows.columns)
+    # This filter reaches the scan, which then skips the files of first loads altogether.
+    candidates = possible_matches(rows.where(F.col("load_no") > FIRST_LOAD), loads, loads.columns)
+    return lookup(candidates, loads, loads.columns, "inner").select(*rows.columns)
 
 
 def estimate_distinct(rows: DataFrame) -> DataFrame:

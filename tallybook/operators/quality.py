@@ -11,7 +11,7 @@ from tallybook.functions.numbers import or_zero
 from tallybook.functions.states import incident_is_blocking, incident_is_open
 from tallybook.functions.text import contains, fingerprint, is_filled, or_empty, or_null
 from tallybook.functions.times import time_literal
-from tallybook.operators.joins import lookup
+from tallybook.operators.joins import lookup, possible_matches, sparse_lookup
 from tallybook.operators.projection import greatest_per_key
 from tallybook.operators.reconcile import TABLE_KEY
 from tallybook.operators.rules import RuleSet, broken_rules
@@ -35,18 +35,18 @@ def with_corrections(
     wrong value; the one updated last wins. Corrections do not chain. Adds `old_value` and, on rows
     that changed, the incident as `corrected_by`.
     """
-    winners = materialize(_winning_suggestions(incidents, rows.schema[column]))
+    winners = _winning_suggestions(incidents, rows.schema[column])
     old, new = F.col(column), F.coalesce("_suggestion", column)
     corrected_by = F.when(~new.eqNullSafe(old), F.col("corrected_by"))
     return (
-        lookup(rows.select("*", _case(key, column)), winners, ["_case"])
+        sparse_lookup(rows.select("*", _case(key, column)), winners, ["_case"])
         .withColumns({column: new, "old_value": old, "corrected_by": corrected_by})
         .select(*rows.columns, "old_value", "corrected_by")
     )
 
 
 def correct_and_triage(rows: DataFrame, rules: RuleSet, incidents: DataFrame) -> DataFrame:
-    """Validate, correct the tax id, and validate again, all in one pass over the rows.
+    """Validate each row, correct its tax id, and validate it again.
 
     Adds `failed_before`, `corrected_by`, the `failed_rules` that remain, and the `disposition`:
     'held' if one of those is of high severity, else 'published'.
@@ -145,16 +145,24 @@ def recheck_incidents(
 
     An incident whose policy has landed without that value is `closed`, and shows its new status.
     """
-    candidates = incidents.where(incident_is_open() & contains("descripcion_error", column)).select(
-        "id_bitacora", POLICY, _case(POLICY, WRONG_VALUE), "status", "fec_actualizacion"
+    concerned = incidents.where(incident_is_open() & contains("descripcion_error", column))
+    candidates = materialize(
+        concerned.select(
+            "id_bitacora", POLICY, _case(POLICY, WRONG_VALUE), "status", "fec_actualizacion"
+        )
+    )
+    sightings = materialize(
+        possible_matches(rows, candidates, [POLICY]).groupBy(POLICY, column, "period").count()
+    )
+    latest_month = sightings.groupBy(POLICY).agg(F.max("period").alias("checked_period"))
+    by_case = sightings.select(
+        _case(POLICY, column), F.col("period").alias("checked_period"), "count"
     )
-    latest_month = rows.groupBy(POLICY).agg(F.max("period").alias("checked_period"))
-    dated = materialize(lookup(candidates, latest_month, [POLICY]))
-    sightings = rows.groupBy(_case(POLICY, column), F.col("period").alias("checked_period")).count()
+    dated = lookup(candidates, latest_month, [POLICY])
 
     closed = F.isnotnull("checked_period") & F.isnull("count")
     closing = {"status": F.lit(codes.CLOSED_BY_REPROCESS), "fec_actualizacion": time_literal(as_of)}
-    return lookup(dated, sightings, ["_case", "checked_period"]).select(
+    return lookup(dated, by_case, ["_case", "checked_period"]).select(
         "id_bitacora",
         "checked_period",
         or_zero("count").alias("rows_still_wrong"),
@@ -165,24 +173,31 @@ def recheck_incidents(
 
 def reporting_gate(rows: DataFrame, incidents: DataFrame) -> DataFrame:
     """Per period and branch, what open high-severity incidents block, and if it can be reported."""
-    blocking = (
+    report = ["period", "ramo"]
+    landed = rows.select("period", or_empty("ramo").alias("ramo"), POLICY)
+    blocking = materialize(
         incidents.where(incident_is_blocking() & is_filled(POLICY))
         .groupBy(POLICY)
         .agg(F.count("*").alias("incidents"))
     )
-    blocked = F.isnotnull("incidents")
     # Counting first leaves a policy one row per month and branch, however many movements it has.
-    return (
-        rows.groupBy("period", or_empty("ramo").alias("ramo"), POLICY)
+    blocked = (
+        possible_matches(landed, blocking, [POLICY])
+        .groupBy(*report, POLICY)
         .count()
-        .join(blocking, POLICY, "left")
-        .groupBy("period", "ramo")
+        .join(blocking, POLICY)
+        .groupBy(*report)
         .agg(
-            F.sum("count").alias("total_rows"),
-            or_zero(F.sum(F.when(blocked, F.col("count")))).alias("blocked_rows"),
-            F.count("incidents").alias("blocked_policies"),
-            or_zero(F.sum("incidents")).alias("blocking_incidents"),
+            F.sum("count").alias("blocked_rows"),
+            F.count("*").alias("blocked_policies"),
+            F.sum("incidents").alias("blocking_incidents"),
         )
+    )
+    return (
+        landed.groupBy(*report)
+        .agg(F.count("*").alias("total_rows"))
+        .join(blocked, report, "left")
+        .fillna(0)
         .withColumn("can_report", F.col("blocked_rows") == 0)
     )
 

@@ -102,18 +102,30 @@ class RuleSet:
 
     def findings(self, rows: DataFrame, keep: Sequence[str] = ROW_IDENTITY) -> DataFrame:
         """One row per landed row and rule that it breaks, with the offending column and value."""
-        names = [check.shows for check in self._checks]
-        values = F.array(*[F.col(name).cast("string") for name in names])
-        check_no = F.col("_rule.check_no")
+        return self.judge(self.suspects(rows, keep))
+
+    def suspects(self, rows: DataFrame, keep: Sequence[str] = ROW_IDENTITY) -> DataFrame:
+        """The rows that fail a check, cut down to what `judge` needs. Works on streams too."""
+        values = F.array(*[F.col(check.shows).cast("string") for check in self._checks])
+        return rows.where(self.fails_a_check()).select(
+            *SCOPE,
+            F.struct(*keep).alias("kept"),
+            self.failed_checks().alias("failures"),
+            values.alias("values"),
+        )
+
+    def judge(self, suspects: DataFrame) -> DataFrame:
+        """The `findings` among the `suspects`."""
+        names, check_no = F.lit([check.shows for check in self._checks]), F.col("rule.check_no")
         return (
-            self.with_covering_rules(rows.where(self.fails_a_check()), F.lit(True))
-            .withColumn("_rule", F.explode(broken_rules(self.failed_checks())))
+            self.with_covering_rules(suspects, F.lit(True))
+            .withColumn("rule", F.explode(broken_rules(F.col("failures"))))
             .select(
-                *keep,
-                "_rule.id_incidencia",
-                "_rule.severidad",
-                F.element_at(F.lit(names), check_no).alias("checked_column"),
-                F.element_at(values, check_no).alias("valor_incorrecto"),
+                "kept.*",
+                "rule.id_incidencia",
+                "rule.severidad",
+                F.element_at(names, check_no).alias("checked_column"),
+                F.element_at("values", check_no).alias("valor_incorrecto"),
             )
         )
 

@@ -11,7 +11,7 @@ from tallybook.plans.settings import SNAPSHOT
 from tallybook.registers import INCIDENTS
 from tallybook.run import Run
 from tallybook.sources.dataset import Dataset
-from tallybook.sources.landing import StackedLanding
+from tallybook.sources.landing import DatasetLanding
 from tallybook.sources.store import Store
 from tallybook.streaming import landing, manifests, registers
 
@@ -20,7 +20,7 @@ def reconcile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each manifest file as it arrives, and return the resulting ledger."""
     data = Dataset(spark, data_dir)
     store, inbox = store_with_ledger(data), restored_inbox(data)
-    manifests.reconcile_on_arrival(store, inbox, StackedLanding.of(data)).awaitTermination()
+    manifests.reconcile_on_arrival(store, inbox, DatasetLanding(data)).awaitTermination()
     return with_difference(store.ledger.read())
 
 

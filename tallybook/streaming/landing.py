@@ -57,14 +57,15 @@ def validate_landing_rows(
     findings, daily = streamed_findings(store), daily_findings(store)
     key = DAILY_FINDINGS.names[:-1]
 
-    def write_batch(landed: DataFrame, batch: str) -> None:
+    def write_batch(suspects: DataFrame, batch: str) -> None:
         if daily.has_batch(batch):
             return
-        found = rules.findings(landed, keep=[*ROW_IDENTITY, "loaded_at"])
-        findings.overwrite_partitions(found.withColumn("batch", F.lit(batch)))
+        findings.overwrite_partitions(rules.judge(suspects).withColumn("batch", F.lit(batch)))
         day = or_empty(F.to_date("loaded_at").cast("string"))
         added = findings.read([batch]).withColumns({"load_day": day, "findings": F.lit(1)})
         counts = daily.read().unionByName(added.select(*DAILY_FINDINGS.names))
         daily.overwrite(counts.groupBy(*key).agg(F.sum("findings").alias("findings")), batch)
 
-    return start_stream(store, "validation", rows.where(rules.fails_a_check()), write_batch, every)
+    # Spark cannot prune a micro-batch afterwards, so rows and columns are cut down in the stream.
+    stream = rules.suspects(rows, keep=[*ROW_IDENTITY, "loaded_at"])
+    return start_stream(store, "validation", stream, write_batch, every)

@@ -6,7 +6,8 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tallybook.operators.joins import lookup
+from tallybook.operators import joins
+from tallybook.operators.joins import lookup, possible_matches, sparse_lookup
 from tallybook.operators.ordering import SLICE, OrderedGroups, with_position
 from tests.frames import frame, tuples
 
@@ -39,6 +40,29 @@ def test_lookup_spreads_hot_and_null_keys_over_the_tasks(spark, skewed_rows, con
     assert max(size for (size,) in sizes) < 40_000 / 4
 
 
+@pytest.fixture
+def sparse_table(spark):
+    """Every fiftieth key, in a narrower type than the rows have it."""
+    return spark.range(0, 40_000, 50).select((F.col("id") + 1).cast("int").alias("key"), "id")
+
+
+def test_filter_keeps_every_match_and_few_other_rows(spark, sparse_table):
+    rows = spark.range(40_000).toDF("key")
+    kept = {key for (key,) in tuples(possible_matches(rows, sparse_table, ["key"]))}
+    assert kept >= set(range(1, 40_000, 50))
+    assert len(kept) < 800 + 40_000 * 0.02
+
+
+@pytest.mark.parametrize("limit", [None, "MAX_FILTER_WORDS", "MAX_FILTER_KEYS"])
+def test_sparse_lookup_is_exact_however_full_the_filter(
+    skewed_rows, sparse_table, monkeypatch, limit
+):
+    if limit:
+        monkeypatch.setattr(joins, limit, 20)
+    expected = skewed_rows.join(sparse_table, "key", "left")
+    assert tuples(sparse_lookup(skewed_rows, sparse_table, ["key"])) == tuples(expected)
+
+
 @pytest.fixture
 def ordered_rows():
     pick = random.Random(7).choice

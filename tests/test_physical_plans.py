@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tallybook.operators import quality, search
+from tallybook.operators import loads, quality, search
 from tallybook.operators.rules import RuleSet
+from tallybook.scratch import materialize
 from tallybook.sources.dataset import Dataset
 from tallybook.sources.landing import StackedLanding
 from tests.frames import NOW
@@ -52,6 +53,14 @@ def test_quality_cycle_reads_the_rows_once_and_does_not_shuffle_them(data, expla
     assert "hashpartitioning" not in plan
 
 
+def test_purge_skips_first_loads_in_the_scan(data, explained):
+    rows = data.read("landed_rows")
+    kept = loads.latest_loads(rows, materialize(loads.reloaded_tables(rows)))
+    assert re.search(
+        r"landed_rows.parquet]\nPushedFilters: .*GreaterThan\(load_no,1\)", explained(kept)
+    )
+
+
 def test_exact_search_conditions_reach_the_scan(data, explained):
     found = data.read("incidents").where(search.incident_filter("rfc", severidad="ALTA"))
     assert re.search(r"PushedFilters: .*EqualTo\(severidad,ALTA\)", explained(found))

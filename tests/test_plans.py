@@ -5,6 +5,7 @@ import math
 import pkgutil
 import re
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -44,11 +45,28 @@ def plans_with_statements():
                 yield pytest.param(plan, statements[name.upper()], id=name)
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir):
+    """Start all selected plans, a few at a time, since on small tables one leaves cores idle."""
+
+    def run(plan):
+        result = plan(spark, data_dir)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    cases = [
+        item.callspec.params for item in request.session.items if "running" in item.fixturenames
+    ]
+    selected = [case["plan"] for case in cases]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {plan: pool.submit(run, plan) for plan in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("plan", "statement"), list(plans_with_statements()))
-def test_plan_equals_its_statement(spark, data_dir, duck, plan, statement):
-    result = plan(spark, data_dir)
-    assert_same_as_sql(result.toArrow(), duck, statement)
-    assert not UNSCALABLE_NODES.search(result._jdf.queryExecution().executedPlan().toString())
+def test_plan_equals_its_statement(running, duck, plan, statement):
+    rows, physical_plan = running[plan].result()
+    assert_same_as_sql(rows, duck, statement)
+    assert not UNSCALABLE_NODES.search(physical_plan)
 
 
 def test_html_rows_are_made_of_their_cells(spark, data_dir, duck):
