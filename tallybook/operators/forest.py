@@ -56,7 +56,10 @@ class Forest:
         parent: Column | str,
         folds: Mapping[str, AlongPath] | None = None,
     ) -> "Forest":
-        """Walk up from every row of `df`. Keys are unique; a null or empty parent marks a root."""
+        """Walk up from every row of `df`. Keys are unique; a null or empty parent marks a root.
+
+        Each step scans `df` again, so materialize it first if it is costly to compute.
+        """
         folds = folds or {}
         is_root = or_null(parent).isNull()
         state = df.select(

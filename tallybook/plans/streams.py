@@ -7,6 +7,7 @@ from tallybook.operators.rules import RuleSet
 from tallybook.operators.views import flat_incidents
 from tallybook.plans.closing import store_with_ledger
 from tallybook.plans.manifests import restored_inbox
+from tallybook.plans.registers import store_with_register
 from tallybook.plans.settings import SNAPSHOT
 from tallybook.registers import INCIDENTS
 from tallybook.run import Run
@@ -42,11 +43,11 @@ def rule_findings_stream(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT
 
 def incident_register_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the incident register current from calls that may come late or twice."""
-    data, store = Dataset(spark, data_dir), Store.temporary(spark)
-    calls = data.stream("register_calls")
+    data = Dataset(spark, data_dir)
+    store, calls = store_with_register(data, INCIDENTS), data.stream("register_calls")
     queries = [
         registers.quarantine_invalid_calls(store, INCIDENTS, calls),
-        registers.follow_calls(store, INCIDENTS, data.read("incidents"), calls),
+        registers.follow_calls(store, INCIDENTS, calls),
     ]
     for query in queries:
         query.awaitTermination()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallybook.jobs.registers import calls_quarantine, import_register
+from tallybook.jobs.registers import calls_quarantine
 from tallybook.operators.changes import VERBS, changed_records, changes_from_calls, digest_changes
 from tallybook.operators.comments import request_activity
 from tallybook.operators.documents import check_calls
@@ -21,19 +21,22 @@ ACTIVITY = record(
 
 
 def follow_calls(
-    store: Store, register: Register, opening: DataFrame, calls: DataFrame, every: str | None = None
+    store: Store, register: Register, calls: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep a register current from a stream of calls that may come late or twice.
 
-    The stream's state is the digest of each key's calls, three at most. Whenever a digest changes,
-    its record is derived anew from the `opening` records, which therefore must stay the same across
-    restarts. The outcome is that of applying all calls as one batch.
+    The first start sets aside a copy of the register as it stands. The stream's state is the digest
+    of each key's calls, three at most, and whenever a digest changes, its record is derived anew
+    from that copy. The outcome is that of applying all calls as one batch. Run
+    `quarantine_invalid_calls` alongside to keep the calls that are ignored.
     """
-    import_register(store, register, opening)
     table = store.register(register)
+    opening = store.table(f"{register.table}_opening", register.schema)
+    if not opening.exists():
+        opening.overwrite(table.read())
 
     def write_batch(digest: DataFrame, _: str) -> None:
-        table.upsert(changed_records(opening, materialize(digest), register))
+        table.upsert(changed_records(opening.read(), materialize(digest), register))
 
     digests = digest_changes(changes_from_calls(calls, register), register)
     return start_stream(store, register.table, digests, write_batch, every)

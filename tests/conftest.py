@@ -18,7 +18,8 @@ DATASETS = os.environ.get("TEST_DATASETS", "sf0.01,awkward").split(",")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(4)
+    warehouse = tmp_path_factory.mktemp("warehouse")
+    session = local_session(4, {"spark.sql.warehouse.dir": str(warehouse)})
     session.sparkContext.setLogLevel("OFF")
     derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
     session._jvm.System.setProperty("derby.stream.error.file", str(derby_log))

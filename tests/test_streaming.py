@@ -19,7 +19,7 @@ from tallybook.operators.rules import RuleSet
 from tallybook.registers import INCIDENTS
 from tallybook.schemas import INCIDENT, LANDED_ROW, LANDED_TABLE, RULE, TABLES
 from tallybook.sources.dataset import Dataset
-from tallybook.sources.landing import StackedLanding
+from tallybook.sources.landing import DatasetLanding, StackedLanding
 from tallybook.streaming import landing, manifests, registers
 from tests.awkward_dataset import Rows
 from tests.frames import NOW, arrow_table, frame, tuples
@@ -132,10 +132,10 @@ def test_register_stream_equals_one_batch_although_calls_come_late_and_twice(
     calls = data.stream("register_calls")
     import_register(store, INCIDENTS, opening)
     with crash_after_commit_to(INCIDENTS.table):
-        registers.follow_calls(store, INCIDENTS, opening, calls).awaitTermination()
+        registers.follow_calls(store, INCIDENTS, calls).awaitTermination()
     registers.quarantine_invalid_calls(store, INCIDENTS, calls).awaitTermination()
     deliver("register_calls", newest_first[800:])
-    registers.follow_calls(store, INCIDENTS, opening, calls).awaitTermination()
+    registers.follow_calls(store, INCIDENTS, calls).awaitTermination()
     registers.quarantine_invalid_calls(store, INCIDENTS, calls).awaitTermination()
 
     changes = changes_from_calls(data.read("register_calls"), INCIDENTS)
@@ -156,3 +156,22 @@ def test_activity_stream_equals_one_batch(store, data, deliver):
     assert tuples(registers.activity_table(store).read()) == tuples(
         request_activity(data.read("request_comments"))
     )
+
+
+def test_running_stream_counts_files_that_land_after_its_start(store, data, deliver, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    deliver("landed_tables", [("202401", "a")])
+    deliver("landed_rows", [("202401", "a")])
+    stream = manifests.reconcile_on_arrival(store, str(inbox), DatasetLanding(data), "1 second")
+    try:
+        deliver("landed_rows", [("202401", "a")])
+        uploading = tmp_path / "control_202401.csv"
+        uploading.write_text("Database,Tabla,Unloaded\nerp,a,2")
+        uploading.rename(inbox / uploading.name)
+        stream.processAllAvailable()
+        # The trigger that was under way may have listed the inbox just before the file came.
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert tuples(store.ledger.read(), "copied", "estatus") == [(2, "OK")]
