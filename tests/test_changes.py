@@ -20,9 +20,8 @@ def random_calls(register, count=120):
     """Calls on a few keys, with tied times, each writing its own id into a required field."""
     chance = random.Random(register.entity)
     for call_id in range(count):
-        key, verb = f"k{chance.randrange(30)}", chance.choice(
-            ["create", "update", "update", "delete"]
-        )
+        key = f"k{chance.randrange(30)}"
+        verb = chance.choice(["create", "update", "update", "delete"])
         body = dict.fromkeys(register.required, str(call_id)) | {"valores": {}, "status": "NUEVO"}
         body |= {register.key: key, "activo": chance.choice([True, True, False, "invalid"])}
         received_at = NOW + timedelta(minutes=chance.randrange(20))

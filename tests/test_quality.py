@@ -41,9 +41,8 @@ def incident(key, policy, wrong, suggested=None, about="RFC corto", **others):
 
 def test_large_catalog_gives_the_same_results_by_join(spark, as_if_large):
     draw = Rows(seed=4)
-    rows, catalog = frame(spark, LANDED_ROW, draw.landed_rows()), frame(
-        spark, RULE, draw.quality_rules()
-    )
+    rows = frame(spark, LANDED_ROW, draw.landed_rows())
+    catalog = frame(spark, RULE, draw.quality_rules())
     incidents = frame(spark, INCIDENT, draw.incidents())
     inline, joined = RuleSet(catalog, NOW), RuleSet(catalog, NOW, max_inline=1)
     assert tuples(inline.findings(rows)) == tuples(joined.findings(rows)) != []
