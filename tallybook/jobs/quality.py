@@ -1,6 +1,7 @@
 """Validating and correcting landed rows, and keeping the incident register in step with them."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from tallybook.functions.text import is_filled
 from tallybook.functions.times import check_period
 from tallybook.operators import quality
-from tallybook.operators.changes import insert_if_absent, update_by_key
+from tallybook.operators.changes import Edit, changes_from_calls, insert_if_absent, update_by_key
+from tallybook.operators.incidents import owners_by_scope
 from tallybook.operators.quality import POLICY, TAX_ID
 from tallybook.operators.rules import CHECKS, Check, RuleSet
-from tallybook.registers import INCIDENTS
+from tallybook.registers import INCIDENTS, RULES
 from tallybook.run import Run
 from tallybook.scratch import materialize
 from tallybook.sources.store import Store
@@ -23,6 +25,12 @@ TRIAGED_ROWS = "triaged_rows"
 RULES_WITHOUT_CHECK = "rules_without_check"
 FINDINGS_WITHOUT_POLICY = "findings_without_policy"
 
+OWNER = "usuario_atencion"
+FINDING_GROUP = (
+    *("id_incidencia", POLICY, "valor_incorrecto", "severidad"),
+    *("findings", "first_period", "last_period", "known_incident", "is_new", "new_incident"),
+)
+
 
 def validate_rows(
     store: Store,
@@ -44,15 +52,25 @@ def validate_rows(
 
 
 def correct_rows(
-    store: Store, rows: DataFrame, incidents: DataFrame, key: str = POLICY, column: str = TAX_ID
+    store: Store,
+    rows: DataFrame,
+    incidents: DataFrame,
+    key: str = POLICY,
+    column: str = TAX_ID,
+    period: str | None = None,
 ) -> DataFrame:
-    """Write all rows with the incidents' suggestions applied to `column`.
+    """Write all rows, or those of one `period`, with the incidents' suggestions for `column`.
 
-    Returns the rows that changed, with their `old_value` and the incident as `corrected_by`.
+    Returns the rows that changed as read back, with `old_value` and the incident as `corrected_by`.
     """
-    corrected = quality.with_corrections(rows, incidents, key, column)
-    store.table(CORRECTED_ROWS).overwrite(corrected.select(*rows.columns))
-    return corrected.where(F.isnotnull("corrected_by"))
+    corrected = quality.with_corrections(_of_period(rows, period), incidents, key, column)
+    table = store.table(CORRECTED_ROWS, partition_by=["period"])
+    return _replace(table, corrected, period).where(F.isnotnull("corrected_by"))
+
+
+def corrected_rows(store: Store) -> DataFrame:
+    """All rows that `correct_rows` wrote, changed or not, with their original columns."""
+    return store.table(CORRECTED_ROWS).read().drop("old_value", "corrected_by")
 
 
 def run_quality_cycle(
@@ -84,9 +102,12 @@ def held_rows(store: Store) -> DataFrame:
     return _disposed_as(store, quality.HELD)
 
 
-def open_incidents(store: Store, findings: DataFrame, run: Run | None = None) -> DataFrame:
-    """Insert an incident for each group of findings that no open incident tracks.
+def open_incidents(
+    store: Store, findings: DataFrame, run: Run | None = None, users: DataFrame | None = None
+) -> DataFrame:
+    """Insert an incident, with its scope, for each group of findings that no open incident tracks.
 
+    With `users`, each also gets the owner who fits best, and its group the number of `candidates`.
     Findings without a policy are quarantined. Returns all groups with their known or new incident.
     The new incidents track their findings, so a second run inserts nothing.
     """
@@ -95,9 +116,54 @@ def open_incidents(store: Store, findings: DataFrame, run: Run | None = None) ->
     register = store.register(INCIDENTS)
     current = register.read()
     matched = materialize(quality.match_findings(findings, current, run.time))
-    new = quality.incidents_for(matched)
-    register.upsert(insert_if_absent(current, new, INCIDENTS, run.time).changed)
-    return matched.drop("checked_column", "filled_values")
+    new, groups = quality.incidents_for(matched), matched.select(*FINDING_GROUP)
+    if users is not None:
+        owners = materialize(owners_by_scope(new, users))
+        new = new.join(owners.withColumnRenamed("proposed_owner", OWNER), INCIDENTS.key)
+        counts = owners.select(F.col(INCIDENTS.key).alias("new_incident"), "candidates")
+        groups = groups.join(counts, "new_incident", "left").select(*FINDING_GROUP, "candidates")
+    # A rule need not state a severity, and what it finds must be tracked all the same.
+    model = replace(INCIDENTS, required=tuple(c for c in INCIDENTS.required if c != "severidad"))
+    register.upsert(insert_if_absent(current, new, model, run.time).changed)
+    return groups
+
+
+def triage_findings(
+    store: Store,
+    rows: DataFrame,
+    catalog: DataFrame,
+    users: DataFrame,
+    run: Run | None = None,
+    checks: Mapping[str, Check] = CHECKS,
+    period: str | None = None,
+) -> DataFrame:
+    """Validate the rows, open an incident for each untracked failure, and assign it by its scope.
+
+    Returns the new incidents as read back, each with the rule, value and severity behind it.
+    """
+    run = run or Run.start()
+    findings = validate_rows(store, rows, catalog, run, checks, period)
+    groups = open_incidents(store, findings, run, users).drop(POLICY)
+    incidents = store.register(INCIDENTS).read().drop("severidad")
+    return incidents.join(groups, F.col(INCIDENTS.key) == F.col("new_incident")).select(
+        *("id_incidencia", POLICY, "valor_incorrecto", INCIDENTS.key, "severidad", "findings"),
+        *quality.INCIDENT_SCOPE,
+        *("candidates", OWNER, "status", "fase_proceso", "fec_deteccion", "descripcion_error"),
+    )
+
+
+def preview_rule_changes(
+    rows: DataFrame,
+    catalog: DataFrame,
+    calls: DataFrame,
+    run: Run | None = None,
+    checks: Mapping[str, Check] = CHECKS,
+    period: str | None = None,
+) -> DataFrame:
+    """What the catalog would hold or release after the pending `calls`. Nothing is changed."""
+    as_of, changes = (run or Run.start()).time, materialize(changes_from_calls(calls, RULES))
+    pending = RuleSet(materialize(Edit(RULES, catalog, changes).state), as_of, checks)
+    return RuleSet(catalog, as_of, checks).impact_of(pending, _of_period(rows, period))
 
 
 def close_reprocessed(

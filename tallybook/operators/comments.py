@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.text import fingerprint, is_filled, strip
 from tallybook.operators.documents import CREATE, check_calls
+from tallybook.operators.joins import lookup
 from tallybook.operators.ordering import with_position
 from tallybook.registers import COMMENTS
 
@@ -35,7 +36,7 @@ def threads(comments: DataFrame, requests: DataFrame | None = None) -> DataFrame
     """Number each request's comments as `pos`, oldest first; only those of `requests` if given."""
     filed = comments.where(is_filled("id_pedimento"))
     if requests is not None:
-        filed = filed.join(requests, "id_pedimento", "left_semi")
+        filed = lookup(filed, requests.select("id_pedimento").distinct(), ["id_pedimento"], "inner")
     return with_position(filed, ["id_pedimento"], ["fec_hora", "id_comentario"]).select(
         "id_comentario", "id_pedimento", "pos", "id_usuario_emisor", "fec_hora", "texto"
     )

@@ -30,20 +30,22 @@ def work_queue(incidents: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return with_position(prioritized, per, ["priority", "id_bitacora"])
 
 
-def find_repeats(incidents: DataFrame) -> DataFrame:
+def find_repeats(incidents: DataFrame, precedence: Column | None = None) -> DataFrame:
     """The incidents that log a finding again, each with its group's first incident and size.
 
-    A finding is a policy, a wrong value and a description, the last in any case and padding.
+    A finding is a policy, a wrong value and a description, the last in any case and padding. The
+    first incident is the one of lowest `precedence`, if that is given, and then the oldest.
     """
     description = F.lower(F.trim("descripcion_error")).alias("description")
     finding = F.struct("poliza_id_nk", "valores.valor_incorrecto", description)
+    age = (F.isnull("fec_deteccion"), "fec_deteccion", "id_bitacora")
+    seniority = F.struct(*age) if precedence is None else F.struct(precedence, *age)
     logged = incidents.where(is_filled("poliza_id_nk")).select(
-        "id_bitacora", "fec_deteccion", finding.alias("finding")
+        "id_bitacora", seniority.alias("seniority"), finding.alias("finding")
     )
-    seniority = F.struct(F.isnull("fec_deteccion"), "fec_deteccion", "id_bitacora")
     groups = (
         logged.groupBy("finding")
-        .agg(F.min(seniority)["id_bitacora"].alias("first_id"), F.count("*").alias("group_size"))
+        .agg(F.min("seniority")["id_bitacora"].alias("first_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
     return (
@@ -53,14 +55,25 @@ def find_repeats(incidents: DataFrame) -> DataFrame:
     )
 
 
+def redundant_incidents(incidents: DataFrame) -> DataFrame:
+    """The open incidents that can go because a more severe or older open one has their finding."""
+    return find_repeats(incidents.where(incident_is_open()), incident_priority())
+
+
 def propose_owners(incidents: DataFrame, users: DataFrame) -> DataFrame:
-    """For each unassigned open incident, how many active users could take it and who fits best.
+    """`owners_by_scope` for the open incidents that nobody attends to."""
+    unassigned = incidents.where(incident_is_open() & ~is_filled("usuario_atencion"))
+    return owners_by_scope(unassigned, users)
+
+
+def owners_by_scope(incidents: DataFrame, users: DataFrame) -> DataFrame:
+    """For each incident, how many active users could take it and who fits best.
 
     The best responsibility is the most specific, then a principal one, then that of the smallest
     id. Users are summarized per scope first, so incidents and users are never paired.
     """
     scope = [*BRANCH, *DETAIL]
-    waiting = incidents.where(incident_is_open() & ~is_filled("usuario_atencion")).select(
+    waiting = incidents.select(
         "id_bitacora",
         *BRANCH,
         or_empty("sub_ramo").alias("subramo"),

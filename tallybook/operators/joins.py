@@ -1,5 +1,6 @@
-"""Many-to-one joins that stay balanced under hot keys, and cheap when few rows have a match."""
+"""Stacking frames, and many-to-one joins that stay balanced under hot keys."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -7,18 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from tallybook.scratch import materialize
 from tallybook.session import shuffle_partitions
 
 ROWS_PER_SALT = 1_000
 SALTS_PER_PARTITION = 4
 
-# The Bloom filter is a table of 64-bit words, in one of which each key sets four bits. At four keys
-# a word about 1% of other keys pass. Its size is capped, so with too many keys it is not used.
-KEYS_PER_WORD = 4
-MAX_FILTER_WORDS = 2**22
-MAX_FILTER_KEYS = 16 * MAX_FILTER_WORDS
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack the frames by column name. Columns that a frame lacks are null in its rows."""
@@ -28,92 +22,39 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join each of `rows` to its match in `table`, which has at most one row per key.
 
-    If Spark finds either side small enough to broadcast, the other is not shuffled. Otherwise the
-    heaviest keys are salted: their rows are spread over many tasks, and only their matches are
-    copied. `how` is 'left' or 'inner'.
-    """
-    keys = list(keys)
-    if _spark_would_broadcast(table):
-        return rows.join(table, keys, how)
-    if _spark_would_broadcast(rows):
-        return rows.join(table.join(rows.select(*keys), keys, "left_semi"), keys, how)
-    return _salted_join(rows, table, keys, how)
-
-
-def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left `lookup` for very many rows of which few have a match: the others are not shuffled."""
-    table = materialize(table)
-    if _spark_would_broadcast(table):
-        return lookup(rows, table, keys)
-    possible, impossible = _split_by_filter(rows, table, keys)
-    return union_all([lookup(possible, table, keys), impossible])
-
-
-def possible_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose key is in `table`, and perhaps some others, found without shuffling `rows`.
-
-    It thins out the input of an exact join. `table` should be materialized, since it is measured.
+    One pass over the key columns finds the heaviest keys, which are then salted: their rows are
+    spread over many tasks, and only their matches are copied. Whether `table` is broadcast is left
+    to Spark. `how` is 'left' or 'inner'.
     """
-    if _spark_would_broadcast(table):
-        return rows.join(table, list(keys), "left_semi")
-    return _split_by_filter(rows, table, keys)[0]
-
-
-def _split_by_filter(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that may have their key in `table`, and those that certainly do not."""
-    size = table.count()
-    if size > MAX_FILTER_KEYS:
-        return rows, rows.where(F.lit(False))
     # Equal values of different types would hash differently.
-    key_hash = F.xxhash64(*[F.col(key).cast(dict(rows.dtypes)[key]) for key in keys])
-    word = F.pmod(key_hash, F.lit(min(size // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)))
-    places = [
-        F.shiftright(key_hash, offset).bitwiseAND(63).cast("int") for offset in (40, 46, 52, 58)
-    ]
-    one = F.lit(1).cast("bigint")
-    bits = reduce(
-        lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", one, p) for p in places]
-    )
-
-    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    probed = rows.join(F.broadcast(materialize(words)), word == F.col("_word"), "left")
-    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+    key_hash = F.xxhash64(*[F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys])
+    salts = _salts_by_hash(rows.select(key_hash.alias("_salt")))
 
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.withColumn("_salt", key_hash).withColumn("_salt", salt)
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
+    spread = salted(rows, F.when(salts > 1, F.pmod(_scatter(rows, keys), salts)).otherwise(0))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
-    def with_salts(side: DataFrame) -> DataFrame:
-        joined = side.join(hot_keys, F.struct(*keys) == F.col("_hot_key"), "left")
-        return joined.drop("_hot_key").fillna({"_salts": 1})
 
-    salts = F.col("_salts")
-    spread = with_salts(rows).withColumn("_salt", F.pmod(_scatter(rows, keys), salts))
-    copied = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+def _salts_by_hash(hashes: DataFrame) -> Column:
+    """How many salts, a power of two, each value of the only column of `hashes` gets.
 
+    At most one value per shuffle partition is fetched. Any other holds fewer rows than an average
+    partition and needs no salt.
+    """
+    (name,), partitions = hashes.columns, shuffle_partitions(hashes.sparkSession)
+    counts = hashes.groupBy(name).count().where(F.col("count") > ROWS_PER_SALT)
+    by_salts = defaultdict(list)
+    for value, size in counts.orderBy(F.desc("count")).take(partitions):
+        wanted = min(size // ROWS_PER_SALT, partitions * SALTS_PER_PARTITION - 1)
+        by_salts[2 ** wanted.bit_length()].append(f"{value}L")
+    cases = [F.when(F.expr(f"{name} IN ({', '.join(hot)})"), n) for n, hot in by_salts.items()]
+    return F.coalesce(*cases, F.lit(1))
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The heaviest keys and how many salts each gets; at most one row per shuffle partition.
 
-    A key outside this list holds fewer rows than an average partition and needs no salt.
-    """
-    partitions = shuffle_partitions(rows.sparkSession)
-    salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(partitions * SALTS_PER_PARTITION))
-    return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > ROWS_PER_SALT)
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(partitions)
-        .select(F.struct(*keys).alias("_hot_key"), salts.cast("int").alias("_salts"))
-    )
-
-
-def _scatter(rows: DataFrame, keys: list[str]) -> Column:
+def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A number that varies among the rows of a key, yet is the same when a task is retried.
 
     One other column is enough, and leaves the rest to be pruned. The partition id spreads even
@@ -123,9 +64,3 @@ def _scatter(rows: DataFrame, keys: list[str]) -> Column:
         c.name for c in rows.schema if c.name not in keys and isinstance(c.dataType, AtomicType)
     ]
     return F.hash(F.spark_partition_id(), *others[:1])
-
-
-def _spark_would_broadcast(df: DataFrame) -> bool:
-    """The planner's own test: the estimated size against `autoBroadcastJoinThreshold`."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.numbers import or_zero
 from tallybook.functions.text import or_null
 from tallybook.functions.times import at_hour, first_day, period_of
-from tallybook.operators.joins import lookup, possible_matches
+from tallybook.operators.joins import lookup
 from tallybook.operators.projection import with_total_row
 from tallybook.operators.reconcile import TABLE_KEY
 from tallybook.vocabulary import OFFICE_TIME_ZONE
@@ -93,7 +93,7 @@ def latest_loads(rows: DataFrame, reloaded: DataFrame) -> DataFrame:
     """Of the tables in `reloaded_tables`, the rows that their latest load brought."""
     loads = reloaded.select(*TABLE_KEY, F.col("latest_load").alias("load_no"))
     # This filter reaches the scan, which then skips the files of first loads altogether.
-    candidates = possible_matches(rows.where(F.col("load_no") > FIRST_LOAD), loads, loads.columns)
+    candidates = rows.where(F.col("load_no") > FIRST_LOAD)
     return lookup(candidates, loads, loads.columns, "inner").select(*rows.columns)
 
 

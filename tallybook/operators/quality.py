@@ -11,19 +11,21 @@ from tallybook.functions.numbers import or_zero
 from tallybook.functions.states import incident_is_blocking, incident_is_open
 from tallybook.functions.text import contains, fingerprint, is_filled, or_empty, or_null
 from tallybook.functions.times import time_literal
-from tallybook.operators.joins import lookup, possible_matches, sparse_lookup
+from tallybook.operators.joins import lookup
 from tallybook.operators.projection import greatest_per_key
 from tallybook.operators.reconcile import TABLE_KEY
-from tallybook.operators.rules import RuleSet, broken_rules
+from tallybook.operators.rules import SCOPE, RuleSet, broken_rules
 from tallybook.scratch import materialize
 
 POLICY = "poliza_id_nk"
 TAX_ID = "rfc"
 WRONG_VALUE = "valores.valor_incorrecto"
 PUBLISHED, HELD = "published", "held"
+# What an incident calls the columns of `rules.SCOPE`.
+INCIDENT_SCOPE = ("linea_negocio", "ramo", "sub_ramo", "cve_producto")
 
 # Naming the column lets `with_corrections` and `recheck_incidents` pick the incident up later.
-FINDING_DESCRIPTION = "El campo %s incumple la regla %s en %d fila(s), de %s a %s"
+FINDING_DESCRIPTION = "El campo %s incumple la regla %s (%s) en %d fila(s), de %s a %s"
 
 
 def with_corrections(
@@ -32,15 +34,16 @@ def with_corrections(
     """Replace wrong values of `column` by what incidents on the row's `key` suggest.
 
     An active incident applies if its description mentions the column and the row still holds its
-    wrong value; the one updated last wins. Corrections do not chain. Adds `old_value` and, on rows
-    that changed, the incident as `corrected_by`.
+    wrong value; the one updated last wins. Corrections do not chain. Rows that changed get their
+    `old_value` and the incident as `corrected_by`.
     """
-    winners = _winning_suggestions(incidents, rows.schema[column])
+    winners = materialize(_winning_suggestions(incidents, rows.schema[column]))
     old, new = F.col(column), F.coalesce("_suggestion", column)
-    corrected_by = F.when(~new.eqNullSafe(old), F.col("corrected_by"))
+    changes = ~new.eqNullSafe(old)
+    old_value, corrected_by = F.when(changes, old), F.when(changes, F.col("corrected_by"))
     return (
-        sparse_lookup(rows.select("*", _case(key, column)), winners, ["_case"])
-        .withColumns({column: new, "old_value": old, "corrected_by": corrected_by})
+        lookup(rows.select("*", _case(key, column)), winners, ["_case"])
+        .withColumns({column: new, "old_value": old_value, "corrected_by": corrected_by})
         .select(*rows.columns, "old_value", "corrected_by")
     )
 
@@ -87,24 +90,31 @@ def match_findings(findings: DataFrame, incidents: DataFrame, as_of: datetime) -
 
     Groups without one get a key as `new_incident`. It depends on the run time too, so a finding
     that returns after its incident was closed opens another. A null value counts as '', and
-    `filled_values` tells how many were not null.
+    `filled_values` tells how many were not null. A group's scope is that of most of its rows, then
+    the most specific, then the smallest.
     """
     case = [POLICY, "valor_incorrecto"]
+    rule = ["id_incidencia", "severidad", "nombre_funcion", "checked_column"]
+    scope = [or_empty(landed).alias(name) for landed, name in zip(SCOPE, INCIDENT_SCOPE)]
+    blanks = sum((F.col(name) == "").cast("int") for name in INCIDENT_SCOPE)
+    usual_scope = F.min(F.struct(-F.col("findings"), blanks, *INCIDENT_SCOPE))
     groups = (
         findings.where(is_filled(POLICY))
-        .groupBy(
-            "id_incidencia",
-            POLICY,
-            or_empty("valor_incorrecto").alias("valor_incorrecto"),
-            "severidad",
-        )
+        .groupBy(*rule, POLICY, or_empty("valor_incorrecto").alias("valor_incorrecto"), *scope)
         .agg(
             F.count("*").alias("findings"),
             F.min("period").alias("first_period"),
             F.max("period").alias("last_period"),
-            F.max("checked_column").alias("checked_column"),
             F.count("valor_incorrecto").alias("filled_values"),
         )
+        .groupBy(*rule, *case)
+        .agg(
+            F.sum("findings").alias("findings"),
+            F.min("first_period").alias("first_period"),
+            F.max("last_period").alias("last_period"),
+            F.sum("filled_values").alias("filled_values"),
+            *[usual_scope[name].alias(name) for name in INCIDENT_SCOPE],
+        )
     )
     tracked = (
         incidents.where(incident_is_open())
@@ -125,7 +135,8 @@ def match_findings(findings: DataFrame, incidents: DataFrame, as_of: datetime) -
 
 def incidents_for(matched: DataFrame) -> DataFrame:
     """The records to insert for the new groups of `match_findings`."""
-    facts = ("checked_column", "id_incidencia", "findings", "first_period", "last_period")
+    rule = ("checked_column", "id_incidencia", "nombre_funcion")
+    facts = (*rule, "findings", "first_period", "last_period")
     description = F.format_string(FINDING_DESCRIPTION, *facts)
     wrong_value = F.when(F.col("filled_values") > 0, F.col("valor_incorrecto"))
     new = matched.where("is_new").replace(codes.RULE_WARNING, codes.WARNING, "severidad")
@@ -133,6 +144,7 @@ def incidents_for(matched: DataFrame) -> DataFrame:
         F.col("new_incident").alias("id_bitacora"),
         POLICY,
         "severidad",
+        *INCIDENT_SCOPE,
         description.alias("descripcion_error"),
         F.struct(wrong_value, F.lit(None)).alias("valores"),
     )
@@ -144,19 +156,20 @@ def recheck_incidents(
     """Look for each open incident's wrong value of `column` in its policy's latest landed month.
 
     An incident whose policy has landed without that value is `closed`, and shows its new status.
+    Null counts as '', so a value that is still missing keeps its incident open.
     """
     concerned = incidents.where(incident_is_open() & contains("descripcion_error", column))
+    case = _case(POLICY, or_empty(WRONG_VALUE))
     candidates = materialize(
-        concerned.select(
-            "id_bitacora", POLICY, _case(POLICY, WRONG_VALUE), "status", "fec_actualizacion"
-        )
-    )
-    sightings = materialize(
-        possible_matches(rows, candidates, [POLICY]).groupBy(POLICY, column, "period").count()
+        concerned.select("id_bitacora", POLICY, case, "status", "fec_actualizacion")
     )
+    # Counting first leaves a policy one row per value and month, however many movements it has.
+    value = or_empty(F.col(column).cast("string")).alias("value")
+    counted = rows.groupBy(POLICY, value, "period").count()
+    sightings = materialize(counted.join(candidates.select(POLICY).distinct(), POLICY))
     latest_month = sightings.groupBy(POLICY).agg(F.max("period").alias("checked_period"))
     by_case = sightings.select(
-        _case(POLICY, column), F.col("period").alias("checked_period"), "count"
+        _case(POLICY, "value"), F.col("period").alias("checked_period"), "count"
     )
     dated = lookup(candidates, latest_month, [POLICY])
 
@@ -173,31 +186,23 @@ def recheck_incidents(
 
 def reporting_gate(rows: DataFrame, incidents: DataFrame) -> DataFrame:
     """Per period and branch, what open high-severity incidents block, and if it can be reported."""
-    report = ["period", "ramo"]
-    landed = rows.select("period", or_empty("ramo").alias("ramo"), POLICY)
-    blocking = materialize(
+    blocking = (
         incidents.where(incident_is_blocking() & is_filled(POLICY))
         .groupBy(POLICY)
         .agg(F.count("*").alias("incidents"))
     )
     # Counting first leaves a policy one row per month and branch, however many movements it has.
-    blocked = (
-        possible_matches(landed, blocking, [POLICY])
-        .groupBy(*report, POLICY)
+    return (
+        rows.groupBy("period", or_empty("ramo").alias("ramo"), POLICY)
         .count()
-        .join(blocking, POLICY)
-        .groupBy(*report)
+        .join(blocking, POLICY, "left")
+        .groupBy("period", "ramo")
         .agg(
-            F.sum("count").alias("blocked_rows"),
-            F.count("*").alias("blocked_policies"),
-            F.sum("incidents").alias("blocking_incidents"),
+            F.sum("count").alias("total_rows"),
+            or_zero(F.sum(F.when(F.isnotnull("incidents"), F.col("count")))).alias("blocked_rows"),
+            F.count("incidents").alias("blocked_policies"),
+            or_zero(F.sum("incidents")).alias("blocking_incidents"),
         )
-    )
-    return (
-        landed.groupBy(*report)
-        .agg(F.count("*").alias("total_rows"))
-        .join(blocked, report, "left")
-        .fillna(0)
         .withColumn("can_report", F.col("blocked_rows") == 0)
     )
 
@@ -216,6 +221,6 @@ def _winning_suggestions(incidents: DataFrame, column: StructField) -> DataFrame
     return latest.drop("fec_actualizacion")
 
 
-def _case(key: str, value: str) -> Column:
+def _case(key: str, value: Column | str) -> Column:
     """A join key made of two columns as text, in which a null value matches a null value."""
     return F.struct(key, value).cast("struct<key:string,value:string>").alias("_case")

@@ -4,22 +4,21 @@ A rule names a check and limits it to a scope. Many rules share a few checks, so
 evaluated once per row, and only rows that fail one are matched against the rules.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tallybook.functions.logic import any_of
+from tallybook.functions.logic import all_of, any_of
 from tallybook.functions.numbers import or_zero
-from tallybook.functions.scopes import covering_patterns, covers
-from tallybook.functions.text import or_empty
+from tallybook.functions.text import or_empty, or_null
 from tallybook.functions.times import time_literal
-from tallybook.operators.joins import lookup, union_all
+from tallybook.operators.joins import union_all
 from tallybook.scratch import materialize
+from tallybook.vocabulary import HIGH
 
 
 @dataclass(frozen=True)
@@ -45,29 +44,22 @@ SCOPE = {
     "cve_producto": "cve_producto",
 }
 ROW_IDENTITY = ("period", "tabla", "load_no", "record_id", "poliza_id_nk")
-MAX_INLINE_RULES = 250
 COVERING = "_covering_rules"
 
 
 class RuleSet:
     """The rules that run at `as_of`: active, within their validity, and naming one of `checks`.
 
-    Up to `max_inline` running rules become a constant in the plan, so validation is one scan
-    without a shuffle. More than that are matched to the rows' scopes by a join.
+    Rows find their rules by equi-joins on their scope, in one scan. Spark broadcasts a catalog of
+    ordinary size, and then no row is shuffled.
     """
 
-    def __init__(
-        self,
-        catalog: DataFrame,
-        as_of: datetime,
-        checks: Mapping[str, Check] = CHECKS,
-        max_inline: int = MAX_INLINE_RULES,
-    ):
+    def __init__(self, catalog: DataFrame, as_of: datetime, checks: Mapping[str, Check] = CHECKS):
         now = time_literal(as_of)
         in_force = now.between(F.coalesce("vigencia.inicio", now), F.coalesce("vigencia.fin", now))
         check_no = F.array_position(F.lit(list(checks)), or_empty("nombre_funcion")).cast("int")
         active = catalog.where("activo").withColumn("check_no", check_no)
-        self._checks = list(checks.values())
+        self._names, self._checks = list(checks), list(checks.values())
         self._unknown = active.where(F.col("check_no") == 0)
         self.running = active.where((F.col("check_no") > 0) & in_force).select(
             "id_incidencia",
@@ -75,8 +67,9 @@ class RuleSet:
             "check_no",
             *[or_empty(in_catalog).alias(name) for name, in_catalog in SCOPE.items()],
         )
-        fetched = self.running.take(max_inline + 1)
-        self._inline = [rule.asDict() for rule in fetched] if len(fetched) <= max_inline else None
+        # A shape tells which of the four scope columns a rule fixes, so there are 16 at most.
+        shapes = self.running.select(*[F.col(name) != "" for name in SCOPE]).distinct().collect()
+        self._shapes = [list(compress(SCOPE, shape)) for shape in sorted(shapes)] or [[]]
 
     def unknown_checks(self) -> DataFrame:
         """The active rules that cannot run because nobody has written their check."""
@@ -91,17 +84,23 @@ class RuleSet:
         return any_of(self._failures())
 
     def with_covering_rules(self, rows: DataFrame, needed: Column) -> DataFrame:
-        """Add the list of rules whose scope covers the row. It may be null where not `needed`."""
-        if self._inline is not None:
-            rules = F.from_json(F.lit(json.dumps(self._inline)), ArrayType(self.running.schema))
-            covering = F.filter(rules, lambda rule: covers(rule, list(SCOPE)))
-            return rows.withColumn(COVERING, F.when(needed, covering))
-        by_scope = self._rules_by_scope(rows.where(needed).select(*SCOPE).distinct())
-        keyed = rows.withColumn("_scope", F.struct(*SCOPE))
-        return lookup(keyed, materialize(by_scope), ["_scope"]).select(*rows.columns, COVERING)
+        """Add the list of rules whose scope covers the row. It is empty where not `needed`."""
+        by_pattern = self.running.groupBy(F.struct(*SCOPE).alias("_pattern")).agg(
+            F.collect_list(F.struct("id_incidencia", "severidad", "check_no")).alias("_rules")
+        )
+        # With a literal '' the widest pattern would be constant, and its join a nested loop.
+        blank = F.left(or_empty("ramo"), F.lit(0))
+        joined, found = rows, []
+        for number, fixed in enumerate(self._shapes):
+            pattern = F.struct(*[(F.col(c) if c in fixed else blank).alias(c) for c in SCOPE])
+            probe = F.when(needed & all_of(F.col(name) != "" for name in fixed), pattern)
+            rules = by_pattern.withColumnRenamed("_rules", f"_rules_{number}")
+            joined = joined.withColumn("_pattern", probe).join(rules, "_pattern", "left")
+            found.append(F.coalesce(f"_rules_{number}", F.array()))
+        return joined.select(*rows.columns, F.concat(*found).alias(COVERING))
 
     def findings(self, rows: DataFrame, keep: Sequence[str] = ROW_IDENTITY) -> DataFrame:
-        """One row per landed row and rule that it breaks, with the offending column and value."""
+        """One row per landed row and rule that it breaks, with its scope and offending value."""
         return self.judge(self.suspects(rows, keep))
 
     def suspects(self, rows: DataFrame, keep: Sequence[str] = ROW_IDENTITY) -> DataFrame:
@@ -122,8 +121,10 @@ class RuleSet:
             .withColumn("rule", F.explode(broken_rules(F.col("failures"))))
             .select(
                 "kept.*",
+                *SCOPE,
                 "rule.id_incidencia",
                 "rule.severidad",
+                F.element_at(F.lit(self._names), check_no).alias("nombre_funcion"),
                 F.element_at(names, check_no).alias("checked_column"),
                 F.element_at("values", check_no).alias("valor_incorrecto"),
             )
@@ -131,14 +132,7 @@ class RuleSet:
 
     def scorecard(self, rows: DataFrame) -> DataFrame:
         """Per period and running rule: rows checked, and rows and policies that failed."""
-        kinds = materialize(
-            rows.groupBy(
-                "period",
-                *SCOPE,
-                self.failed_checks().alias("failures"),
-                F.when(self.fails_a_check(), F.col("poliza_id_nk")).alias("policy"),
-            ).count()
-        )
+        kinds = materialize(self._kinds(rows))
         covered = self.with_covering_rules(kinds, F.lit(True)).select(
             "period", "failures", "policy", "count", F.inline(COVERING)
         )
@@ -159,22 +153,43 @@ class RuleSet:
             .withColumn("failure_rate", F.try_divide("failed_rows", "checked_rows"))
         )
 
+    def impact_of(self, pending: "RuleSet", rows: DataFrame) -> DataFrame:
+        """Per period and branch, the rows that `pending` rules would newly hold or release.
+
+        Both sets must have the same checks. A row is held if it breaks a rule of high severity.
+        """
+        kinds, failures = self._kinds(rows), F.col("failures")
+        is_held = F.array_contains(broken_rules(failures)["severidad"], HIGH).eqNullSafe(True)
+        for name, rules in {"before": self, "after": pending}.items():
+            covered = rules.with_covering_rules(kinds, F.array_contains(failures, True))
+            kinds = covered.withColumn(name, is_held).drop(COVERING)
+
+        def rows_where(condition: Column) -> Column:
+            return or_zero(F.sum(F.when(condition, F.col("count"))))
+
+        before, after = F.col("before"), F.col("after")
+        return kinds.groupBy("period", or_empty("ramo").alias("ramo")).agg(
+            F.sum("count").alias("total_rows"),
+            rows_where(before).alias("held_before"),
+            rows_where(after).alias("held_after"),
+            rows_where(after & ~before).alias("newly_held"),
+            rows_where(before & ~after).alias("released"),
+            F.count_distinct(F.when(before != after, or_null("policy"))).alias("affected_policies"),
+        )
+
     def _failures(self) -> list[Column]:
         return [F.expr(f"({check.passes}) IS NOT TRUE") for check in self._checks]
 
-    def _rules_by_scope(self, scopes: DataFrame) -> DataFrame:
-        by_pattern = self.running.groupBy(F.struct(*SCOPE).alias("pattern")).agg(
-            F.collect_list(F.struct(*self.running.columns)).alias("rules")
-        )
-        probes = scopes.withColumn("pattern", F.explode(covering_patterns(list(SCOPE))))
-        return (
-            lookup(probes, by_pattern, ["pattern"], "inner")
-            .groupBy(F.struct(*SCOPE).alias("_scope"))
-            .agg(F.flatten(F.collect_list("rules")).alias(COVERING))
-        )
+    def _kinds(self, rows: DataFrame) -> DataFrame:
+        """Count the rows that no rule can tell apart. Only failing ones keep their policy."""
+        return rows.groupBy(
+            "period",
+            *SCOPE,
+            self.failed_checks().alias("failures"),
+            F.when(self.fails_a_check(), F.col("poliza_id_nk")).alias("policy"),
+        ).count()
 
 
 def broken_rules(failed_checks: Column) -> Column:
     """Of the rules that `RuleSet.with_covering_rules` added, those whose check has failed."""
-    covering = F.coalesce(COVERING, F.array())
-    return F.filter(covering, lambda rule: F.element_at(failed_checks, rule["check_no"]))
+    return F.filter(COVERING, lambda rule: F.element_at(failed_checks, rule["check_no"]))

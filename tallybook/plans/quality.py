@@ -19,7 +19,8 @@ def rules_apply(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> Data
     """Run the catalog's active rules over all landed rows and report each failure."""
     data = Dataset(spark, data_dir)
     rows, catalog = data.read("landed_rows"), data.read("quality_rules")
-    return jobs.validate_rows(Store.temporary(spark), rows, catalog, run).drop("checked_column")
+    findings = jobs.validate_rows(Store.temporary(spark), rows, catalog, run)
+    return findings.select(*ROW_IDENTITY, "id_incidencia", "severidad", "valor_incorrecto")
 
 
 def rule_scorecard(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
@@ -54,6 +55,20 @@ def findings_to_incidents(spark: SparkSession, data_dir: str, run: Run = SNAPSHO
     return jobs.open_incidents(store_with_register(data, INCIDENTS), materialize(findings), run)
 
 
+def findings_triage(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+    """Open an incident for each untracked rule failure, with its scope and a responsible owner."""
+    data = Dataset(spark, data_dir)
+    inputs = (data.read(name) for name in ("landed_rows", "quality_rules", "staff_users"))
+    return jobs.triage_findings(store_with_register(data, INCIDENTS), *inputs, run)
+
+
+def rule_change_impact(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+    """The months and branches in which pending edits of the rules would hold or release rows."""
+    data = Dataset(spark, data_dir)
+    inputs = (data.read(name) for name in ("landed_rows", "quality_rules", "register_calls"))
+    return jobs.preview_rule_changes(*inputs, run)
+
+
 def incident_reprocess_close(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
     """Close the tax-id incidents whose wrong value has gone from the policy's latest month."""
     data = Dataset(spark, data_dir)

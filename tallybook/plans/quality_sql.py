@@ -1,16 +1,18 @@
 """DuckDB statements for the results of `plans.quality`. They try every rule on every row."""
 
 from tallybook.plans.common_sql import NOW, OPEN, OPEN_HIGH, tally
+from tallybook.plans.records_sql import routed
+from tallybook.plans.registers_sql import RULE_REGISTER_APPLY
 
-_RUNNING_RULES = f"""
-SELECT * FROM quality_rules
-WHERE activo AND coalesce(vigencia.inicio <= {NOW}, true) AND coalesce(vigencia.fin >= {NOW}, true)
+_RUNS = f"""
+activo AND coalesce(vigencia.inicio <= {NOW}, true) AND coalesce(vigencia.fin >= {NOW}, true)
     AND nombre_funcion
         IN ('fn_rfc_longitud', 'fn_prima_positiva', 'fn_moneda_catalogo', 'fn_vigencia_orden')
 """
+_RUNNING_RULES = f"FROM quality_rules WHERE {_RUNS}"
 
 
-def checked_rows(rows: str) -> str:
+def checked_rows(rows: str, catalog: str = "quality_rules") -> str:
     """Each of the rows with each running rule that covers it, and whether it `fails`."""
     return f"""
     SELECT landed.*, id_incidencia, severidad,
@@ -21,7 +23,7 @@ def checked_rows(rows: str) -> str:
         CASE nombre_funcion WHEN 'fn_rfc_longitud' THEN rfc
             WHEN 'fn_prima_positiva' THEN prima::VARCHAR
             WHEN 'fn_moneda_catalogo' THEN moneda ELSE fec_fin::VARCHAR END AS valor_incorrecto
-    FROM {rows} landed JOIN ({_RUNNING_RULES}) running
+    FROM {rows} landed JOIN (FROM {catalog} WHERE {_RUNS}) running
         ON coalesce(running.linea_producto, '') IN ('', landed.linea_negocio)
         AND coalesce(running.ramo, '') IN ('', landed.ramo)
         AND coalesce(running.subramo, '') IN ('', landed.subramo)
@@ -91,6 +93,48 @@ SELECT *, known_incident IS NULL AS is_new FROM (
         FROM ({RULES_APPLY}) WHERE poliza_id_nk <> '' GROUP BY 1, 2, 3, 4) found)
 """
 
+# The new incidents without their keys and descriptions, which are the library's own choice.
+TRIAGED_FINDINGS = f"""
+WITH scopes AS (
+    SELECT id_incidencia, poliza_id_nk, coalesce(valor_incorrecto, '') AS valor_incorrecto,
+        list_transform([linea_negocio, ramo, subramo, cve_producto], lambda x: coalesce(x, ''))
+            AS scope,
+        count(*) AS n
+    FROM ({checked_rows("landed_rows")}) WHERE fails GROUP BY 1, 2, 3, 4
+), opened AS MATERIALIZED (
+    SELECT id_incidencia, poliza_id_nk, valor_incorrecto, severidad, findings,
+        scope[1] AS linea_negocio, scope[2] AS ramo, scope[3] AS sub_ramo, scope[4] AS cve_producto,
+        [id_incidencia, poliza_id_nk, valor_incorrecto] AS id_bitacora
+    FROM ({FINDING_GROUPS}) JOIN scopes USING (id_incidencia, poliza_id_nk, valor_incorrecto)
+    WHERE is_new
+    QUALIFY row_number() OVER (PARTITION BY id_bitacora
+        ORDER BY n DESC, len(list_filter(scope, lambda x: x = '')), scope) = 1
+)
+SELECT opened.* EXCLUDE (id_bitacora), candidates, proposed_owner AS usuario_atencion,
+    'DETECTADA' AS status, 'MIT_VALIDACION' AS fase_proceso, {NOW} AS fec_deteccion
+FROM opened JOIN ({routed("opened")}) USING (id_bitacora)
+"""
+
+RULE_CHANGE_IMPACT = f"""
+WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM landed_rows),
+pending AS (
+    SELECT *, {{'inicio': vigencia_inicio, 'fin': vigencia_fin}} AS vigencia
+    FROM ({RULE_REGISTER_APPLY})
+), flagged AS (
+    SELECT *,
+        row_no IN (SELECT row_no FROM ({checked_rows("numbered")})
+            WHERE fails AND severidad = 'ALTA') AS earlier,
+        row_no IN (SELECT row_no FROM ({checked_rows("numbered", "pending")})
+            WHERE fails AND severidad = 'ALTA') AS later
+    FROM numbered
+)
+SELECT period, coalesce(ramo, '') AS ramo, count(*) AS total_rows,
+    {tally("earlier")} AS held_before, {tally("later")} AS held_after,
+    {tally("later AND NOT earlier")} AS newly_held, {tally("earlier AND NOT later")} AS released,
+    count(DISTINCT nullif(poliza_id_nk, '')) FILTER (WHERE earlier <> later) AS affected_policies
+FROM flagged GROUP BY 1, 2
+"""
+
 INCIDENT_REPROCESS_CLOSE = f"""
 WITH dated AS (
     SELECT *, (SELECT max(period) FROM landed_rows WHERE poliza_id_nk = incidents.poliza_id_nk)
@@ -99,7 +143,7 @@ WITH dated AS (
 ), counted AS (
     SELECT *, (SELECT count(*) FROM landed_rows
         WHERE poliza_id_nk = dated.poliza_id_nk AND period = checked_period
-            AND rfc IS NOT DISTINCT FROM valores.valor_incorrecto) AS rows_still_wrong
+            AND coalesce(rfc, '') = coalesce(valores.valor_incorrecto, '')) AS rows_still_wrong
     FROM dated
 )
 SELECT id_bitacora, checked_period, rows_still_wrong,

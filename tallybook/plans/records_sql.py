@@ -25,22 +25,27 @@ WINDOW finding AS (
 QUALIFY id_bitacora <> first_id
 """
 
-INCIDENT_ROUTING = f"""
-WITH duties AS (
-    SELECT id_usuario, duty.linea_negocio AS line, duty.ramo AS branch,
-        nullif(duty.subramo, '') AS sub, nullif(duty.cve_producto, '') AS product,
-        duty.es_principal IS TRUE AS is_principal
-    FROM (SELECT id_usuario, unnest(responsabilidades) AS duty FROM staff_users WHERE activo)
-    WHERE line <> '' AND branch <> ''
-)
-SELECT id_bitacora, count(DISTINCT id_usuario) AS candidates,
-    first(id_usuario ORDER BY (sub IS NULL)::INT + (product IS NULL)::INT, is_principal DESC,
-        id_usuario) AS proposed_owner
-FROM incidents LEFT JOIN duties ON line = linea_negocio AND branch = ramo
-    AND (sub IS NULL OR sub = sub_ramo) AND (product IS NULL OR product = cve_producto)
-WHERE {OPEN} AND coalesce(usuario_atencion, '') = ''
-GROUP BY id_bitacora
-"""
+
+def routed(incidents: str) -> str:
+    """Each of the incidents with its number of `candidates` and its `proposed_owner`."""
+    return f"""
+    WITH duties AS (
+        SELECT id_usuario, duty.linea_negocio AS line, duty.ramo AS branch,
+            nullif(duty.subramo, '') AS sub, nullif(duty.cve_producto, '') AS product,
+            duty.es_principal IS TRUE AS is_principal
+        FROM (SELECT id_usuario, unnest(responsabilidades) AS duty FROM staff_users WHERE activo)
+        WHERE line <> '' AND branch <> ''
+    )
+    SELECT id_bitacora, count(DISTINCT id_usuario) AS candidates,
+        first(id_usuario ORDER BY (sub IS NULL)::INT + (product IS NULL)::INT, is_principal DESC,
+            id_usuario) AS proposed_owner
+    FROM {incidents} LEFT JOIN duties ON line = linea_negocio AND branch = ramo
+        AND (sub IS NULL OR sub = sub_ramo) AND (product IS NULL OR product = cve_producto)
+    GROUP BY id_bitacora
+    """
+
+
+INCIDENT_ROUTING = routed(f"(FROM incidents WHERE {OPEN} AND coalesce(usuario_atencion, '') = '')")
 
 COMMENT_THREAD = """
 SELECT id_comentario, id_pedimento,

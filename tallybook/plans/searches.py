@@ -10,6 +10,7 @@ from tallybook.operators import search
 from tallybook.operators.incidents import work_queue
 from tallybook.operators.joins import union_all
 from tallybook.registers import INCIDENTS, REQUESTS, RULES, USERS, Register
+from tallybook.scratch import materialize
 from tallybook.sources.dataset import Dataset
 
 
@@ -96,7 +97,7 @@ def incident_search(spark: SparkSession, data_dir: str) -> DataFrame:
     found = INCIDENT_SEARCHES.run(Dataset(spark, data_dir)).select(
         "search_name", "id_bitacora", *shown
     )
-    return work_queue(found, per=["search_name"]).select(
+    return work_queue(materialize(found), per=["search_name"]).select(
         "search_name", "id_bitacora", "pos", *shown
     )
 

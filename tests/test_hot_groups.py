@@ -6,9 +6,10 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tallybook.operators import joins
-from tallybook.operators.joins import lookup, possible_matches, sparse_lookup
+from tallybook.operators import forest
+from tallybook.operators.joins import lookup
 from tallybook.operators.ordering import SLICE, OrderedGroups, with_position
+from tallybook.scratch import materialize
 from tests.frames import frame, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -40,27 +41,29 @@ def test_lookup_spreads_hot_and_null_keys_over_the_tasks(spark, skewed_rows, con
     assert max(size for (size,) in sizes) < 40_000 / 4
 
 
-@pytest.fixture
-def sparse_table(spark):
-    """Every fiftieth key, in a narrower type than the rows have it."""
-    return spark.range(0, 40_000, 50).select((F.col("id") + 1).cast("int").alias("key"), "id")
-
-
-def test_filter_keeps_every_match_and_few_other_rows(spark, sparse_table):
-    rows = spark.range(40_000).toDF("key")
-    kept = {key for (key,) in tuples(possible_matches(rows, sparse_table, ["key"]))}
-    assert kept >= set(range(1, 40_000, 50))
-    assert len(kept) < 800 + 40_000 * 0.02
-
-
-@pytest.mark.parametrize("limit", [None, "MAX_FILTER_WORDS", "MAX_FILTER_KEYS"])
-def test_sparse_lookup_is_exact_however_full_the_filter(
-    skewed_rows, sparse_table, monkeypatch, limit
-):
-    if limit:
-        monkeypatch.setattr(joins, limit, 20)
-    expected = skewed_rows.join(sparse_table, "key", "left")
-    assert tuples(sparse_lookup(skewed_rows, sparse_table, ["key"])) == tuples(expected)
+def test_hot_keys_match_a_table_whose_key_has_a_narrower_type(spark, skewed_rows):
+    table = spark.range(0, 40_000, 49).select(F.col("id").cast("int").alias("key"), "id")
+    expected = skewed_rows.join(table, "key", "left")
+    assert tuples(lookup(skewed_rows, table, ["key"])) == tuples(expected)
+
+
+def test_children_of_a_crowded_parent_are_split_among_tasks(spark, configure, monkeypatch, capsys):
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        }
+    )
+
+    def run_and_explain(step):
+        step.collect()
+        step.explain()
+        return materialize(step)
+
+    monkeypatch.setattr(forest, "materialize", run_and_explain)
+    nodes = spark.range(5_000).selectExpr("string(id) AS key", "IF(id > 0, '0', NULL) AS parent")
+    forest.Forest.resolve(nodes, "key", "parent")
+    assert "skew=true" in capsys.readouterr().out
 
 
 @pytest.fixture

@@ -6,6 +6,8 @@ import pytest
 
 from tallybook.operators import loads, quality, search
 from tallybook.operators.rules import RuleSet
+from tallybook.plans import quality as quality_plans
+from tallybook.schemas import LANDED_ROW
 from tallybook.scratch import materialize
 from tallybook.sources.dataset import Dataset
 from tallybook.sources.landing import StackedLanding
@@ -38,19 +40,56 @@ def test_counting_reads_two_columns_of_the_wanted_period_and_combines_before_the
     assert "partial_count" in plan
 
 
+def shuffles_above(plan: str, table: str) -> list[str]:
+    """The shuffles between the scan of `table` and the root of a formatted plan."""
+    (number,) = re.findall(rf"\((\d+)\) Scan .*\n(?:.+\n)*?Location: .*{table}.parquet", plan)
+    tree, ancestors, indent = plan.partition("\n\n")[0].splitlines(), [], None
+    for line in reversed(tree):
+        depth = re.search(r"[\w=*]", line).start()
+        if line.endswith(f"({number})") or indent is not None and depth < indent:
+            ancestors, indent = [*ancestors, line[depth:]], depth
+    return [node for node in ancestors if node.startswith("Exchange")]
+
+
 def test_validation_is_one_scan_without_a_shuffle_or_the_long_notes(data, explained):
     plan = explained(RuleSet(data.read("quality_rules"), NOW).findings(data.read("landed_rows")))
-    assert plan.count("ReadSchema") == 1
-    assert "Exchange" not in plan and "nota" not in plan
+    assert shuffles_above(plan, "landed_rows") == [] and "nota" not in plan
 
 
-def test_quality_cycle_reads_the_rows_once_and_does_not_shuffle_them(data, explained):
-    rules = RuleSet(data.read("quality_rules"), NOW)
-    plan = explained(
-        quality.correct_and_triage(data.read("landed_rows"), rules, data.read("incidents"))
-    )
-    assert plan.count("landed_rows.parquet") == 1
-    assert "hashpartitioning" not in plan
+def test_quality_cycle_does_not_shuffle_the_rows_for_few_corrections(data, explained):
+    rows, rules = data.read("landed_rows"), RuleSet(data.read("quality_rules"), NOW)
+    plan = explained(quality.correct_and_triage(rows, rules, data.read("incidents")))
+    assert shuffles_above(plan, "landed_rows") == []
+    assert shuffles_above(explained(rows.distinct()), "landed_rows") != []
+
+
+@pytest.fixture
+def executed(spark, explained, monkeypatch):
+    """The plan of every frame that is written or fetched during the test."""
+    plans, frames = [], type(spark.range(0))
+
+    def noting(action):
+        def noted(df, *arguments):
+            plans.append(explained(df))
+            return action(df, *arguments)
+
+        return noted
+
+    for name in ("collect", "count", "isEmpty", "toArrow", "toLocalIterator"):
+        monkeypatch.setattr(frames, name, noting(getattr(frames, name)))
+    monkeypatch.setattr(frames, "write", property(noting(frames.write.fget)))
+    return plans
+
+
+@pytest.mark.parametrize("job", [quality_plans.quality_cycle, quality_plans.corrections_apply])
+def test_whole_job_reads_the_rows_once_and_their_keys_once(
+    spark, awkward_dir, as_if_large, executed, job
+):
+    job(spark, awkward_dir).collect()
+    plans = "".join(executed)
+    schemas = re.findall(r"landed_rows.parquet]\n(?:Pushed.*\n)?ReadSchema: (.*)", plans)
+    assert sorted(schema.count(":") for schema in schemas) == [2, len(LANDED_ROW)]
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plans)
 
 
 def test_purge_skips_first_loads_in_the_scan(data, explained):

@@ -119,6 +119,16 @@ def test_untracked_findings_get_unique_incident_keys(spark, data_dir, duck):
     assert by_key(groups.where("is_new"), "new_incident").keys().isdisjoint(stored)
 
 
+def test_triaged_findings_get_their_scope_owner_and_a_description(spark, data_dir, duck):
+    opened = quality.findings_triage(spark, data_dir).toArrow()
+    chosen = ["id_bitacora", "descripcion_error"]
+    assert_same_as_sql(opened.drop_columns(chosen), duck, quality_sql.TRIAGED_FINDINGS)
+    catalog = fetch(duck, "SELECT id_incidencia, nombre_funcion FROM quality_rules").to_pydict()
+    checks = dict(zip(*catalog.values()))
+    assert all(checks[r["id_incidencia"]] in r["descripcion_error"] for r in opened.to_pylist())
+    assert len(opened["id_bitacora"].unique()) == opened.num_rows
+
+
 def test_streamed_ledger_is_stamped_by_arrival(spark, data_dir, duck):
     streamed = streams.reconcile_stream(spark, data_dir)
     assert_same_as_sql(streamed.drop("run_id").toArrow(), duck, streams_sql.LEDGER_BY_ARRIVAL)

@@ -1,5 +1,6 @@
 """Rules, corrections and the incidents that follow from them. Tax ids are made up for the tests."""
 
+import json
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -11,7 +12,7 @@ from tallybook.operators import quality
 from tallybook.operators.rules import CHECKS, Check, RuleSet
 from tallybook.registers import INCIDENTS
 from tallybook.run import Run
-from tallybook.schemas import INCIDENT, LANDED_ROW, RULE
+from tallybook.schemas import INCIDENT, LANDED_ROW, REGISTER_CALL, RULE, USER
 from tests.awkward_dataset import Rows
 from tests.frames import NOW, RUN, by_key, frame, tuples
 
@@ -39,17 +40,22 @@ def incident(key, policy, wrong, suggested=None, about="RFC corto", **others):
     return fields | {"status": "DETECTADA", "activo": True} | others
 
 
-def test_large_catalog_gives_the_same_results_by_join(spark, as_if_large):
+def test_a_large_catalog_gives_the_same_results_without_broadcasts(spark, configure):
     draw = Rows(seed=4)
     rows = frame(spark, LANDED_ROW, draw.landed_rows())
-    catalog = frame(spark, RULE, draw.quality_rules())
     incidents = frame(spark, INCIDENT, draw.incidents())
-    inline, joined = RuleSet(catalog, NOW), RuleSet(catalog, NOW, max_inline=1)
-    assert tuples(inline.findings(rows)) == tuples(joined.findings(rows)) != []
-    assert tuples(inline.scorecard(rows)) == tuples(joined.scorecard(rows))
-    assert tuples(quality.correct_and_triage(rows, inline, incidents)) == tuples(
-        quality.correct_and_triage(rows, joined, incidents)
-    )
+    catalog = list(draw.quality_rules())
+    unused = [rule(f"x{n}", "fn_rfc_longitud", cve_producto=f"none-{n}") for n in range(2_000)]
+
+    def results(rules):
+        rules = RuleSet(frame(spark, RULE, rules), NOW)
+        scores = rules.scorecard(rows).where("checked_rows > 0")
+        triaged = quality.correct_and_triage(rows, rules, incidents)
+        return [tuples(result) for result in (rules.findings(rows), scores, triaged)]
+
+    expected = results(catalog)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert results(catalog + unused) == expected and all(expected)
 
 
 def test_own_checks_run_and_rules_without_a_check_are_reported(spark, store):
@@ -99,7 +105,7 @@ def test_latest_suggestion_wins_once_and_nothing_else_changes(spark, store):
         (1, "newer"),
         (2, "for null"),
     ]
-    after = store.table(jobs.CORRECTED_ROWS).read()
+    after = jobs.corrected_rows(store)
     assert tuples(after, "record_id", "rfc") == [(1, "B"), (1, "B"), (2, "N"), (3, "A"), (4, "A")]
     assert tuples(after.drop("rfc")) == tuples(before.drop("rfc"))
 
@@ -144,6 +150,8 @@ def test_running_one_month_leaves_the_results_of_the_others(spark, store):
         rows = frame(spark, LANDED_ROW, [landed(1, "P", tax_id, "202312"), landed(2, "P", tax_id)])
         jobs.validate_rows(store, rows, catalog, RUN, period=period)
         jobs.run_quality_cycle(store, rows, catalog, no_incidents, RUN, period=period)
+        jobs.correct_rows(store, rows, no_incidents, period=period)
+    assert tuples(jobs.corrected_rows(store), "record_id", "rfc") == [(1, "A"), (2, GOOD_ID)]
     assert tuples(store.table(jobs.FINDINGS).read(), "period") == [("202312",)]
     assert tuples(jobs.held_rows(store), "period") == [("202312",)]
     assert tuples(jobs.published_rows(store), "period") == [("202401",)]
@@ -203,3 +211,46 @@ def test_only_incidents_whose_value_left_the_latest_month_are_closed(spark, stor
     jobs.close_reprocessed(store, frame(spark, LANDED_ROW, rows), RUN)
     closed = stored["mended"] | {"status": "CERRADA-REPROCESO", "fec_actualizacion": NOW}
     assert by_key(register.read(), "id_bitacora") == stored | {"mended": closed}
+
+
+def test_a_value_that_is_still_missing_keeps_its_incident_open(spark):
+    incidents = frame(spark, INCIDENT, [incident("blank", "P", ""), incident("null", "Q", None)])
+    rows = frame(spark, LANDED_ROW, [landed(1, "P", None), landed(2, "Q", "")])
+    rechecked = quality.recheck_incidents(incidents, rows, NOW)
+    assert tuples(rechecked, "rows_still_wrong", "closed") == [(1, False), (1, False)]
+
+
+def test_new_incidents_take_their_usual_scope_and_reach_an_owner(spark, store, register):
+    life, health = ({"linea_negocio": "Personas", "ramo": branch} for branch in ("VIDA", "GMM"))
+    rows = [landed(1, "N", "A", **life)] * 2 + [landed(2, "N", "A", **health), landed(3, "M", "A")]
+    users = [
+        {"id_usuario": name, "activo": True, "responsabilidades": [scope]}
+        for name, scope in {"life": life, "health": health}.items()
+    ]
+    inputs = (
+        frame(spark, LANDED_ROW, rows),
+        frame(spark, RULE, [rule("id", "fn_rfc_longitud", severity=None)]),
+        frame(spark, USER, users),
+    )
+    opened = jobs.triage_findings(store, *inputs, RUN)
+    assert tuples(opened, "poliza_id_nk", "findings", "ramo", "candidates", "usuario_atencion") == [
+        ("M", 1, "", 0, None),
+        ("N", 3, "VIDA", 1, "life"),
+    ]
+    stored = tuples(register.read())
+    assert jobs.triage_findings(store, *inputs, RUN).isEmpty() and tuples(register.read()) == stored
+
+
+def test_preview_shows_what_pending_rules_would_hold_and_release(spark):
+    rows = [landed(1, "P", "A", moneda="MXN"), landed(2, "P", GOOD_ID), landed(3, "Q", "A")]
+    calls = [
+        (1, NOW, "rule", "delete", "id"),
+        (2, NOW, "rule", "create", None, json.dumps(rule("currency", "fn_moneda_catalogo"))),
+    ]
+    impact = jobs.preview_rule_changes(
+        frame(spark, LANDED_ROW, rows),
+        frame(spark, RULE, [rule("id", "fn_rfc_longitud")]),
+        frame(spark, REGISTER_CALL, calls),
+        RUN,
+    )
+    assert tuples(impact) == [("202401", "", 3, 2, 2, 1, 1, 1)]
