@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.text import or_null
-from tallybook.operators.joins import lookup, union_all
+from tallybook.operators.joins import union_all
 from tallybook.scratch import materialize
 
 # How the walk up from a node ends: at a node without parent, at an unknown id, or never.
@@ -99,6 +99,22 @@ class Forest:
             reached = _also_at(reached, jump).groupBy("id").agg(F.min(distance).alias("distance"))
         return reached
 
+    def lineages(self, starts: DataFrame) -> DataFrame:
+        """Each `id` of `starts` with itself and every `ancestor`, at their `distance`.
+
+        The starts must lie in trees. Each gets a row per level, so pass only those that matter.
+        """
+        reached = starts.selectExpr("id", "id AS ancestor", "0L AS distance")
+        for level, jump in enumerate(self.jumps):
+            targets = F.posexplode(F.array("ancestor", "up")).alias("jumped", "ancestor")
+            reached = (
+                reached.join(jump.toDF("ancestor", "up"), "ancestor", "left")
+                .select("id", "distance", targets)
+                .where(F.isnotnull("ancestor"))
+                .selectExpr("id", "ancestor", f"distance + jumped * {2**level}L AS distance")
+            )
+        return reached
+
     def cycle_members(self) -> DataFrame:
         """The `id` of every node that is its own ancestor."""
         anchors = self.nodes.where((F.col("ending") == CYCLE) & (F.col("id") == F.col("anchor")))
@@ -120,7 +136,8 @@ def _step(walking: DataFrame, everyone: DataFrame, folds: Mapping[str, AlongPath
     def extended(name: str, combined: Column) -> Column:
         return F.when(unknown, F.col(name)).otherwise(combined).alias(name)
 
-    return lookup(walking, stretches, ["up"]).select(
+    # Both sides are plain scans, so adaptive execution splits the partition of a crowded parent.
+    return walking.join(stretches, "up", "left").select(
         "id",
         F.when(ending.isNull(), above["up"]).alias("up"),
         ending.alias("ending"),

@@ -117,18 +117,24 @@ def outline(requests: DataFrame, collapsed: Column | None = None) -> DataFrame:
     A request that meets `collapsed` is listed without its descendants. Orphans, cycles and what
     lies below them belong to no tree; `broken_links` lists those.
     """
-    nodes = _resolve_paths(requests, collapsed).nodes
+    nodes = _resolve_outline(requests, collapsed, path=AlongPath(F.array(KEY), F.concat)).nodes
     return _in_pre_order(nodes.where(F.col("ending") == ROOT)).select(
         KEY, "root_id", "depth", F.array_join("path", "/").alias("path"), "pos", "has_children"
     )
 
 
 def board(requests: DataFrame, matches: Column, collapsed: Column | None = None) -> DataFrame:
-    """The `outline` of the matching requests and their ancestors, each with its `timeline` bar."""
-    forest = _resolve_paths(requests, collapsed)
-    visible = forest.ancestors(_ids(requests.where(matches)))
-    nodes = materialize(forest.nodes.where(F.col("ending") == ROOT).join(visible, "id"))
-    listed = _in_pre_order(nodes, (F.col("distance") == 0).alias("is_match")).select(
+    """The `outline` of the matching requests and their ancestors, each with its `timeline` bar.
+
+    The forest is resolved on ids and flags alone. Paths are built for the visible requests only.
+    """
+    own_match = AlongPath(matches.eqNullSafe(True), lambda upper, lower: lower)
+    forest = _resolve_outline(requests, collapsed, is_match=own_match)
+    found = forest.nodes.where((F.col("ending") == ROOT) & F.col("is_match"))
+    visible = forest.lineages(found).select(F.col("ancestor").alias("id")).distinct()
+    from_the_top = F.sort_array(F.collect_list(F.struct("distance", "ancestor")), asc=False)
+    paths = forest.lineages(visible).groupBy("id").agg(from_the_top["ancestor"].alias("path"))
+    listed = _in_pre_order(materialize(paths.join(forest.nodes, "id")), F.col("is_match")).select(
         KEY, "root_id", "depth", "pos", "is_match", "has_children"
     )
     return listed.join(timeline(requests), KEY)
@@ -193,10 +199,9 @@ def _with_parent(requests: DataFrame, facts: dict[str, Column], how: str) -> Dat
     return lookup(requests, parents, [PARENT], how).select(*requests.columns, *facts)
 
 
-def _resolve_paths(requests: DataFrame, collapsed: Column | None) -> Forest:
+def _resolve_outline(requests: DataFrame, collapsed: Column | None, **folds: AlongPath) -> Forest:
     is_collapsed = F.lit(0) if collapsed is None else or_zero(collapsed.cast("int"))
-    folds = {
-        "path": AlongPath(F.array(KEY), F.concat),
+    folds |= {
         "collapsed_on_path": AlongPath(is_collapsed, lambda upper, lower: upper + lower),
         "collapsed_itself": AlongPath(is_collapsed, lambda upper, lower: lower),
     }
