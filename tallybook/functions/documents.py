@@ -59,6 +59,11 @@ def as_list(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
 
+def refuses_null(column: StructField, never_null: Collection[str]) -> bool:
+    """Whether null is a wrong value for the column: a flag, a list or one of `never_null`."""
+    return column.name in never_null or isinstance(column.dataType, BooleanType | ArrayType)
+
+
 def has_mistyped_member(
     document: Column, fields: Collection[StructField], never_null: Collection[str] = ()
 ) -> Column:
@@ -70,7 +75,7 @@ def has_mistyped_member(
 
     def is_mistyped(column: StructField) -> Column:
         value = document[column.name]
-        if column.name in never_null or isinstance(column.dataType, BooleanType | ArrayType):
+        if refuses_null(column, never_null):
             return _differs_from(column.dataType, value)
         return _differs_from(column.dataType, value) & ~F.is_variant_null(value)
 

@@ -1,5 +1,7 @@
 """Loading and maintaining the registers of incidents, requests, rules, users and comments."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -28,6 +30,11 @@ def calls_quarantine(register: Register) -> str:
     return f"{register.entity}_calls"
 
 
+def edits_quarantine(register: Register) -> str:
+    """The name under which the refused rows of a register's bulk edits are quarantined."""
+    return f"{register.entity}_edits"
+
+
 def documents_quarantine(register: Register) -> str:
     """The name under which a register's unreadable documents are quarantined."""
     return f"{register.entity}_documents"
@@ -76,6 +83,22 @@ def apply_calls(store: Store, register: Register, calls: DataFrame, batch: str)
     return table.read()
 
 
+def apply_edit(
+    store: Store, register: Register, edit_of: Callable[[DataFrame], Edit], batch: str
+) -> DataFrame:
+    """Commit the bulk edit that `edit_of` makes of the current records, exactly once per `batch`.
+
+    Refused rows are quarantined with their reason. Returns the register as read back.
+    """
+    table = store.register(register)
+    if not table.has_batch(batch):
+        edit = edit_of(table.read())
+        edit = Edit(edit.register, edit.current, materialize(edit.changes))
+        store.quarantine(edits_quarantine(register), edit.refused, batch)
+        table.upsert(edit.changed, batch)
+    return table.read()
+
+
 def apply_scope_edits(store: Store, calls: DataFrame, batch: str) -> DataFrame:
     """Apply a batch of edits to the users' responsibilities, exactly once.
 

@@ -16,11 +16,19 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.documents import as_text
+from tallybook.functions.documents import as_text, refuses_null
+from tallybook.functions.logic import any_of
 from tallybook.functions.states import status_from_flag
 from tallybook.functions.text import is_filled
 from tallybook.functions.times import time_literal
-from tallybook.operators.documents import CREATE, DELETE, MISSING_FIELD, UPDATE, check_calls
+from tallybook.operators.documents import (
+    CREATE,
+    DELETE,
+    MISSING_FIELD,
+    UPDATE,
+    WRONG_TYPE,
+    check_calls,
+)
 from tallybook.operators.joins import lookup, union_all
 from tallybook.registers import EDITABLE, Register
 
@@ -187,7 +195,7 @@ class Edit:
 def insert_if_absent(
     current: DataFrame, new: DataFrame, register: Register, as_of: datetime
 ) -> Edit:
-    """Add typed records whose key is free. If keys repeat in `new`, the smallest `seq` wins."""
+    """Add the valid typed records whose key is free. If keys repeat, the smallest `seq` wins."""
     register = replace(register, create_overwrites=False)
     return Edit(register, current, _typed_changes(new, CREATE, register, as_of))
 
@@ -223,21 +231,35 @@ def _typed_changes(rows: DataFrame, verb: str, register: Register, as_of: dateti
     values = {}
     for column in register.schema:
         default = F.lit(register.submitted.default_for(column))
-        given = F.col(column.name) if column.name in rows.columns else default
+        absent = F.lit(None) if column.name in register.required else default
+        given = F.col(column.name) if column.name in rows.columns else absent
         values[column.name] = given.cast(column.dataType)
     if register.opened_at and verb == CREATE:
         values[register.opened_at] = F.coalesce(values[register.opened_at], now)
+    reason = F.when(~is_filled(key), MISSING_FIELD)
+    if verb != DELETE:
+        reason = reason.otherwise(_typed_refusal(values, register))
     return rows.select(
         (F.col("seq") if "seq" in rows.columns else F.lit(0)).cast("bigint").alias("call_id"),
         now.alias("received_at"),
         F.lit(register.entity).alias("entity"),
         F.lit(verb).alias("verb"),
-        F.when(is_filled(key), key).alias("record_key"),
-        F.when(~is_filled(key), MISSING_FIELD).alias("reason"),
+        F.when(reason.isNull(), key).alias("record_key"),
+        reason.alias("reason"),
         _struct(values).alias("record"),
     )
 
 
+def _typed_refusal(values: Mapping[str, Column], register: Register) -> Column:
+    """As for submitted documents: no null in a required field, a flag, a list or `never_null`."""
+    written = [column for column in register.schema if column.name not in register.read_only]
+    required = [column.name for column in written if column.name in register.required]
+    strict = [column.name for column in written if refuses_null(column, register.never_null)]
+    return F.when(any_of(values[name].isNull() for name in required), MISSING_FIELD).when(
+        any_of(values[name].isNull() for name in strict), WRONG_TYPE
+    )
+
+
 def _struct(values: Mapping[str, Column]) -> Column:
     return F.struct(*[value.alias(name) for name, value in values.items()])
 

@@ -1,29 +1,32 @@
 """Edits that add responsibilities to users or remove them by position.
 
-A position refers to the list as earlier edits left it, so one user's edits have to be applied in
-turn. They are applied in passes of bounded size, all users at once, so that no task ever holds a
-user's whole log.
+A position refers to the list as earlier edits left it, so one user's edits have to be read in turn.
+That one sequential step only gives each edit a fixed slot, in logarithmic time and as the edits
+stream past. The lists themselves are then put together by joins on the slots.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.documents import as_integer, as_text
-from tallybook.functions.numbers import page_number
+from tallybook.functions.numbers import or_zero
 from tallybook.functions.text import or_empty
+from tallybook.operators import list_slots
 from tallybook.operators.changes import NOT_FOUND
 from tallybook.operators.documents import MALFORMED, MISSING_FIELD, with_document
-from tallybook.operators.joins import lookup, union_all
-from tallybook.operators.ordering import with_position
+from tallybook.operators.joins import lookup
 from tallybook.scratch import materialize
 
+# The tasks carry this small module with them, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(list_slots)
+
 ENTITY = "scope"
 ADD, REMOVE = "add", "remove"
 UNKNOWN_VERB = "unknown_verb"
 BAD_POSITION = "bad_position"
-EDITS_PER_PASS = 20_000
 
 USER = "id_usuario"
 DUTIES = "responsabilidades"
@@ -38,35 +41,32 @@ class ScopeEdits:
     ignored: DataFrame
 
 
-def edit_scopes(
-    users: DataFrame, calls: DataFrame, edits_per_pass: int = EDITS_PER_PASS
-) -> ScopeEdits:
+def edit_scopes(users: DataFrame, calls: DataFrame) -> ScopeEdits:
     """Apply the distinct scope calls in order of `received_at`, then `call_id`."""
-    edits = materialize(_read_edits(users, calls))
-    in_turn = F.sort_array(F.collect_list(F.struct("turn", "call_id", "duty", "pos")))
-    batches = materialize(
-        with_position(edits.where(F.isnull("reason")), [USER], ["received_at", "call_id"], "turn")
-        .groupBy(USER, page_number("turn", edits_per_pass).alias("pass_no"))
-        .agg(in_turn.alias("edits"))
+    edits = _read_edits(users, calls)
+    in_turn = (
+        edits.where(F.isnull("reason"))
+        .select(F.col(USER).alias("owner"), "received_at", "call_id", "duty", "pos", "held")
+        .repartition("owner")
+        .sortWithinPartitions("owner", "received_at", "call_id", "duty", "pos")
     )
-    lists, passes = users.select(USER, F.coalesce(DUTIES, F.array()).alias(DUTIES)), []
-    last_pass = batches.agg(F.max("pass_no")).first()[0] or 1
-    for pass_no in range(1, last_pass + 1):
-        passes.append(materialize(_apply_batch(batches.where(F.col("pass_no") == pass_no), lists)))
-        lists = passes[-1].select(USER, DUTIES)
-
-    results = union_all(passes)
-    final = (
-        results.groupBy(USER)
-        .agg(F.max_by(DUTIES, "pass_no").alias(DUTIES), F.sum("applied").alias("edits_applied"))
-        .where(F.col("edits_applied") > 0)
+    slotted = in_turn.mapInArrow(list_slots.with_slots, f"{in_turn.schema.toDDL()}, slot bigint")
+    placed = materialize(slotted.withColumnRenamed("owner", USER))
+
+    applied = placed.where(F.isnotnull("slot"))
+    touched = users.join(applied.groupBy(USER).agg(F.count("*").alias("edits_applied")), USER)
+    lists = (
+        touched.select(USER, F.posexplode(DUTIES).alias("slot", "duty"))
+        .unionByName(applied.where(F.isnull("pos")).select(USER, "slot", "duty"))
+        .join(applied.where(F.isnotnull("pos")).select(USER, "slot"), [USER, "slot"], "left_anti")
+        .groupBy(USER)
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "duty")))["duty"].alias("left"))
     )
+    edited = touched.join(lists, USER, "left").withColumn(DUTIES, F.coalesce("left", F.array()))
+
     unusable = edits.where(F.isnotnull("reason")).select("call_id", USER, "reason")
-    missed = results.select(F.explode("missed"), USER, F.lit(BAD_POSITION))
-    return ScopeEdits(
-        edited=users.drop(DUTIES).join(final, USER).select(*users.columns, "edits_applied"),
-        ignored=unusable.union(missed),
-    )
+    missed = placed.where(F.isnull("slot")).select("call_id", USER, F.lit(BAD_POSITION))
+    return ScopeEdits(edited.select(*users.columns, "edits_applied"), unusable.union(missed))
 
 
 def _read_edits(users: DataFrame, calls: DataFrame) -> DataFrame:
@@ -89,53 +89,7 @@ def _read_edits(users: DataFrame, calls: DataFrame) -> DataFrame:
         F.when(removes, position).alias("pos"),
         reason.alias("reason"),
     )
-    return (
-        lookup(edits.distinct(), users.select(USER, F.lit(True).alias("known")), [USER])
-        .withColumn("reason", F.coalesce("reason", F.when(F.isnull("known"), NOT_FOUND)))
-        .drop("known")
-    )
-
-
-def _apply_batch(batch: DataFrame, lists: DataFrame) -> DataFrame:
-    """Each user's list after a batch of `edits`, and the removals that `missed`.
-
-    Additions only ever go to the end, so all of them are lined up behind the stored list at once.
-    The fold then tracks the list's length, how far into the line removals have `reached`, and the
-    places `kept` up to there. An edit thus costs as much as its position, not as the list.
-    """
-    line, end = F.col("line"), F.col("end")
-    start = F.struct(
-        F.size(DUTIES).alias("length"),
-        F.lit(0).alias("reached"),
-        F.array().cast("array<int>").alias("kept"),
-        F.array().cast("array<bigint>").alias("missed"),
-    )
-    survivors = F.concat(
-        F.transform(end["kept"], lambda place: F.get(line, place)),
-        F.slice(line, end["reached"] + 1, F.size(line)),
-    )
-    return (
-        batch.join(lists, USER)
-        .withColumn("line", F.concat(DUTIES, F.array_compact("edits.duty")))
-        .withColumn("end", F.aggregate("edits", start, _apply_edit))
-        .withColumn("applied", F.size("edits") - F.size(end["missed"]))
-        .select(USER, "pass_no", survivors.alias(DUTIES), "end.missed", "applied")
-    )
-
-
-def _apply_edit(state: Column, edit: Column) -> Column:
-    length, reached, kept = state["length"], state["reached"], state["kept"]
-    position = edit["pos"].try_cast("int")
-    further = F.greatest(position + 1 - F.size(kept), F.lit(0))
-    places = F.concat(kept, F.slice(F.sequence(reached, reached + further), 1, further))
-    after_removal = (
-        state.withField("length", length - 1)
-        .withField("reached", reached + further)
-        .withField("kept", F.filter(places, lambda _, index: index != position))
-    )
-    after_miss = state.withField("missed", F.concat(state["missed"], F.array(edit["call_id"])))
-    return (
-        F.when(edit["duty"].isNotNull(), state.withField("length", length + 1))
-        .when(position < length, after_removal)
-        .otherwise(after_miss)
+    lengths = users.select(USER, or_zero(F.array_size(DUTIES)).alias("held"))
+    return lookup(materialize(edits.distinct()), lengths, [USER]).withColumn(
+        "reason", F.coalesce("reason", F.when(F.isnull("held"), NOT_FOUND))
     )

@@ -1,52 +1,63 @@
-"""Bulk edits from typed rows. Each returns the register as the edit would leave it."""
+"""Bulk edits from typed rows, each written to a copy of the dataset's register and read back."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.jobs.registers import apply_edit
 from tallybook.operators import changes, views
 from tallybook.operators.documents import ingest_documents
-from tallybook.operators.incidents import find_repeats, propose_owners
+from tallybook.operators.incidents import propose_owners, redundant_incidents
+from tallybook.plans.registers import store_with_register
 from tallybook.plans.settings import SNAPSHOT
 from tallybook.registers import INCIDENTS, USERS
 from tallybook.run import Run
-from tallybook.scratch import materialize
 from tallybook.sources.dataset import Dataset
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
-    """Bring the archived incidents into the register, unless it already has their key."""
+    """Bring the valid archived incidents into the register, unless it already has their key."""
     data = Dataset(spark, data_dir)
     archived, _ = ingest_documents(data.read("stored_docs"), INCIDENTS)
-    incidents = data.read("incidents")
-    edit = changes.insert_if_absent(incidents, materialize(archived), INCIDENTS, run.time)
-    return views.flat_incidents(edit.state)
+
+    def insert(current: DataFrame) -> changes.Edit:
+        return changes.insert_if_absent(current, archived, INCIDENTS, run.time)
+
+    store = store_with_register(data, INCIDENTS)
+    return views.flat_incidents(apply_edit(store, INCIDENTS, insert, run.id))
 
 
 def replace_by_key(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
-    """Restore the archived users, over whatever the register holds under their key."""
+    """Restore the valid archived users, over whatever the register holds under their key."""
     data = Dataset(spark, data_dir)
     archived, _ = ingest_documents(data.read("stored_docs"), USERS)
-    edit = changes.replace_by_key(data.read("staff_users"), materialize(archived), USERS, run.time)
-    return views.flat_users(edit.state)
+
+    def restore(current: DataFrame) -> changes.Edit:
+        return changes.replace_by_key(current, archived, USERS, run.time)
+
+    return views.flat_users(apply_edit(store_with_register(data, USERS), USERS, restore, run.id))
 
 
 def update_by_key(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
     """Give each unassigned open incident its proposed owner, and change nothing else."""
     data = Dataset(spark, data_dir)
-    incidents = data.read("incidents")
-    owners = (
-        propose_owners(incidents, data.read("staff_users"))
-        .where(F.col("candidates") > 0)
-        .select("id_bitacora", F.col("proposed_owner").alias("usuario_atencion"))
-    )
-    edit = changes.update_by_key(
-        incidents, materialize(owners), INCIDENTS, run.time, columns=["usuario_atencion"]
-    )
-    return views.flat_incidents(edit.state)
+
+    def assign(current: DataFrame) -> changes.Edit:
+        owners = (
+            propose_owners(current, data.read("staff_users"))
+            .where(F.col("candidates") > 0)
+            .select("id_bitacora", F.col("proposed_owner").alias("usuario_atencion"))
+        )
+        return changes.update_by_key(current, owners, INCIDENTS, run.time, ["usuario_atencion"])
+
+    store = store_with_register(data, INCIDENTS)
+    return views.flat_incidents(apply_edit(store, INCIDENTS, assign, run.id))
 
 
 def soft_delete(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
-    """Dismiss the incidents that only repeat an earlier finding."""
-    incidents = Dataset(spark, data_dir).read("incidents")
-    edit = changes.soft_delete(incidents, materialize(find_repeats(incidents)), INCIDENTS, run.time)
-    return views.flat_incidents(edit.state)
+    """Dismiss open repeats, so that each finding keeps one open incident: its most severe."""
+
+    def dismiss(current: DataFrame) -> changes.Edit:
+        return changes.soft_delete(current, redundant_incidents(current), INCIDENTS, run.time)
+
+    store = store_with_register(Dataset(spark, data_dir), INCIDENTS)
+    return views.flat_incidents(apply_edit(store, INCIDENTS, dismiss, run.id))

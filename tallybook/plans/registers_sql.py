@@ -116,10 +116,11 @@ def _day(value: str) -> str:
     return _moment(value, f"{_ISO_DAY}|{_ISO_TIME}", "TIMESTAMP") + "::DATE"
 
 
-INCIDENT_DOCS_INGEST = _ingested(
+ARCHIVED_INCIDENTS = _ingested(
     "incident",
-    FLAT_INCIDENT,
+    "*",
     f"""doc_key AS id_bitacora, {_INCIDENT_TEXTS}, {_text_columns("fase_proceso")}, {_VALUE_PAIR},
+    json_type({_get("valores")}) = 'OBJECT' AS has_values,
     {_time(_get("fec_deteccion"))} AS fec_deteccion,
     {_time(_get("fec_actualizacion"))} AS fec_actualizacion,
     {_text_columns("status", default=_get("estatus"))},
@@ -127,6 +128,8 @@ INCIDENT_DOCS_INGEST = _ingested(
     {_texts(_get("tags_config"))} AS tags_config, {_flag(_get("activo"))} AS activo""",
 )
 
+INCIDENT_DOCS_INGEST = f"SELECT {FLAT_INCIDENT} FROM ({ARCHIVED_INCIDENTS})"
+
 REQUEST_DOCS_INGEST = _ingested(
     "request",
     FLAT_REQUEST,

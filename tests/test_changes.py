@@ -8,6 +8,7 @@ import pytest
 
 from tallybook.jobs import registers as jobs
 from tallybook.operators import changes, folios
+from tallybook.operators.incidents import redundant_incidents
 from tallybook.operators.scope_edits import edit_scopes
 from tallybook.registers import COMMENTS, EDITABLE, INCIDENTS, RULES, USERS
 from tallybook.schemas import COMMENT, INCIDENT, REGISTER_CALL, REQUEST, RULE, USER
@@ -78,7 +79,9 @@ def incidents(spark):
 @pytest.fixture
 def new_rows(spark):
     rows = [("A", "ALTA", 1), ("B", "MEDIA", 3), ("B", "ALTA", 2), (None, "ALTA", 4)]
-    return frame(spark, "id_bitacora string, severidad string, seq int", rows)
+    required = ("'P' AS poliza_id_nk", "'short' AS descripcion_error", "('a', 'b') AS valores")
+    given = frame(spark, "id_bitacora string, severidad string, seq int", rows)
+    return given.selectExpr("*", *required)
 
 
 def test_insert_takes_the_first_row_of_a_free_key(incidents, new_rows):
@@ -116,16 +119,51 @@ def test_soft_delete_keeps_the_record(incidents, new_rows):
     ]
 
 
+def test_incomplete_records_are_quarantined_and_the_others_written_once(spark, store):
+    whole = dict.fromkeys(["poliza_id_nk", "severidad", "descripcion_error", "status"], "x")
+    whole |= {"valores": {}, "tags_config": [], "activo": True}
+    flaws = {"good": {}, "no policy": {"poliza_id_nk": None}, "no flag": {"activo": None}}
+    new = frame(spark, INCIDENT, [whole | {"id_bitacora": key} | f for key, f in flaws.items()])
+
+    def insert(current):
+        return changes.insert_if_absent(current, new, INCIDENTS, NOW)
+
+    for _ in range(2):
+        assert tuples(jobs.apply_edit(store, INCIDENTS, insert, "b"), "id_bitacora") == [("good",)]
+    refused = store.quarantined(jobs.edits_quarantine(INCIDENTS))
+    assert tuples(refused, "record.id_bitacora", "reason") == [
+        ("no flag", "wrong_type"),
+        ("no policy", "missing_field"),
+    ]
+
+
+def test_only_open_repeats_of_an_open_finding_are_redundant(spark):
+    columns = ("id_bitacora", "poliza_id_nk", "status", "severidad", "fec_deteccion")
+    rows = [
+        ("resolved first", "P", "ATENDIDA", "ALTA", EARLIER),
+        ("recurrence", "P", "DETECTADA", "BAJA", NOW),
+        ("open first", "Q", "DETECTADA", "BAJA", EARLIER),
+        ("resolved repeat", "Q", "ATENDIDA", "BAJA", NOW),
+        ("open repeat", "Q", "DETECTADA", "BAJA", NOW),
+        ("milder", "R", "DETECTADA", "BAJA", EARLIER),
+        ("blocking", "R", "DETECTADA", "ALTA", NOW),
+    ]
+    stored = frame(spark, INCIDENT, [dict(zip(columns, row), activo=True) for row in rows])
+    assert tuples(redundant_incidents(stored), "id_bitacora") == [("milder",), ("open repeat",)]
+
+
 def test_rule_update_cannot_touch_the_validity(spark):
     validity = {"inicio": EARLIER, "fin": None}
     stored = frame(spark, RULE, [{"id_incidencia": "R", "vigencia": validity}])
-    new = frame(spark, RULE, [{"id_incidencia": "R", "status": "ACTIVO", "activo": False}])
+    required = dict.fromkeys(RULES.required, "R")
+    new = frame(spark, RULE, [required | {"status": "ACTIVO", "activo": False}])
     assert tuples(changes.update_by_key(stored, new, RULES, NOW).state, "status", "vigencia") == [
         ("INACTIVO", validity)
     ]
 
 
-def test_scope_edits_equal_a_replay_however_they_are_split_into_passes(spark):
+def test_scope_edits_equal_a_replay_however_they_are_split_into_batches(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
     chance = random.Random(11)
     lists = {"busy": ["x", "y"], "quiet": [], "idle": ["x"]}
     users = [
@@ -145,9 +183,7 @@ def test_scope_edits_equal_a_replay_however_they_are_split_into_passes(spark):
         else:
             ignored.append((call_id,))
 
-    edits = edit_scopes(
-        frame(spark, USER, users), frame(spark, REGISTER_CALL, calls * 2), edits_per_pass=20
-    )
+    edits = edit_scopes(frame(spark, USER, users), frame(spark, REGISTER_CALL, calls * 2))
     assert tuples(edits.edited, "id_usuario", "responsabilidades.ramo") == [
         ("busy", lists["busy"]),
         ("quiet", lists["quiet"]),
@@ -156,6 +192,21 @@ def test_scope_edits_equal_a_replay_however_they_are_split_into_passes(spark):
     assert sum(applied for (applied,) in tuples(edits.edited, "edits_applied")) == 70 - len(ignored)
 
 
+def test_one_user_with_forty_thousand_edits_equals_a_replay(spark):
+    chance, held, bodies = random.Random(3), [], []
+    for number in range(40_000):
+        if number < 15_000 or chance.random() < 0.25:
+            held.append(str(number))
+            bodies.append(("add", {"linea_negocio": "Autos", "ramo": str(number)}))
+        else:
+            position = chance.choice([len(held) - 1, chance.randrange(len(held))])
+            del held[position]
+            bodies.append(("remove", {"pos": position}))
+    calls = [(n, NOW, "scope", verb, "u", json.dumps(b)) for n, (verb, b) in enumerate(bodies)]
+    edits = edit_scopes(frame(spark, USER, [("u",)]), frame(spark, REGISTER_CALL, calls))
+    assert tuples(edits.edited, "responsabilidades.ramo", "edits_applied") == [(held, 40_000)]
+
+
 def test_replayed_comments_add_nothing_and_keep_their_ids(spark, store):
     def post(call_id, text):
         body = {
