@@ -22,6 +22,10 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._fs.exists(self._child(name))
 
+    def has_folder(self, name: str) -> bool:
+        """Whether a folder of that name exists."""
+        return self.has(name) and self._fs.getFileStatus(self._child(name)).isDirectory()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names of the entries here or in a subfolder; none if it does not exist."""
         path = self._child(subfolder)

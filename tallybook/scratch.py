@@ -1,6 +1,5 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -9,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.files import Folder
+from tallybook.session import checkpoint_folder, local_folder
 
 
 class _StepFolder(Folder):
@@ -29,14 +29,7 @@ _scope: ContextVar[list[_StepFolder] | None] = ContextVar("scratch_scope", defau
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallybook-"))
-    return context.getCheckpointDir()
+    return checkpoint_folder(spark) or local_folder(spark.sparkContext.master)
 
 
 def fresh_path(spark: SparkSession, purpose: str) -> str:

@@ -1,19 +1,24 @@
 """Spark session defaults. The library also works in any other classic session."""
 
+import re
 import sys
+import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
-    # Streams keep a row per key for good, which would outgrow the heap in the default store.
+# Streams keep a row per key for good, which would outgrow the heap in the default store.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     # Jobs and streams repeat more than the 100 generated classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression multiplies the time to build a plan.
@@ -30,7 +35,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 def local_session(
     cores: int, conf: Mapping[str, str] | None = None, memory: str = "4g"
 ) -> SparkSession:
-    """A session sized for one machine."""
+    """A session sized for one machine, with a checkpoint folder there unless one is set."""
     jvm_options = ["-XX:+UseParallelGC", "-XX:ReservedCodeCacheSize=512m"]
     if sys.platform == "linux":
         # Without its native library, Hadoop starts a process for every local file that it creates.
@@ -43,7 +48,23 @@ def local_session(
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         "spark.ui.showConsoleProgress": "false",
     }
-    return build_session(f"local[{cores}]", {**sized, **(conf or {})})
+    spark = build_session(f"local[{cores}]", {**sized, **(conf or {})})
+    if not checkpoint_folder(spark):
+        spark.sparkContext.setCheckpointDir(local_folder(spark.sparkContext.master))
+    return spark
+
+
+def checkpoint_folder(spark: SparkSession) -> str | None:
+    """The shared folder that the session names for intermediate results, if any."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+@cache
+def local_folder(master: str) -> str:
+    """A stand-in for the shared folder. It serves only where all tasks run in this process."""
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    return tempfile.mkdtemp(prefix="tallybook-")
 
 
 @contextmanager

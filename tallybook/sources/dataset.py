@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybook.files import Folder
 from tallybook.schemas import TABLES
 
 # Spark's file streams ignore files a week older than the newest. Here no file is too late.
@@ -24,5 +25,7 @@ class Dataset:
     def stream(self, name: str, **options: str) -> DataFrame:
         """The table's files as a stream. `options` go to Spark's file source."""
         reader = self.spark.readStream.schema(TABLES[name]).options(**ANY_FILE_AGE, **options)
-        # Written as a glob, the path may name a single file as well as a folder.
-        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+        # Spark streams a single file only through a glob, which would hide a folder's partitions.
+        is_folder = Folder(self.spark, self.folder).has_folder(f"{name}.parquet")
+        pattern = name if is_folder else f"{{{name}}}"
+        return reader.parquet(f"{self.folder}/{pattern}.parquet").select(*TABLES[name].names)

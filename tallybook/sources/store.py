@@ -55,7 +55,8 @@ class Store:
     def quarantine(self, name: str, rows: DataFrame, batch: str) -> None:
         """Set refused rows aside. Repeating a batch replaces its rows rather than doubling them."""
         labelled = rows.withColumn(QUARANTINE_BATCH, F.lit(batch))
-        self._quarantine_table(name).overwrite_partitions(labelled, [batch])
+        table = self._quarantine_table(name)
+        table.overwrite_partitions(labelled, table.partitions() & {batch})
 
     def quarantined(self, name: str) -> DataFrame:
         """The rows set aside under `name`, each with the `batch` that refused it."""

@@ -9,6 +9,7 @@ A table takes one writer at a time.
 """
 
 import json
+import re
 from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -26,6 +27,12 @@ from tallybook.functions.text import or_empty
 WRITE_ID = "write_id"
 WHOLE_TABLE = ""
 SPARK_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MICRO_BATCH = re.compile(r"(.+)@([0-9]{8,})")
+
+
+def micro_batch_name(stream: str, number: int) -> str:
+    """A batch name of which a table only has to remember the last one per stream."""
+    return f"{stream}@{number:08d}"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -42,6 +49,7 @@ class Commit:
     partition_by: list[str] = field(default_factory=list)
     folders: dict[str, list[str]] = field(default_factory=dict)
     batches: list[str] = field(default_factory=list)
+    last_micro_batches: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
@@ -69,7 +77,10 @@ class Table:
 
     def has_batch(self, batch: str) -> bool:
         """Whether a write with this `batch` name was committed."""
-        return batch in self._head().batches
+        head = self._head()
+        if micro_batch := MICRO_BATCH.fullmatch(batch):
+            return int(micro_batch[2]) <= head.last_micro_batches.get(micro_batch[1], -1)
+        return batch in head.batches
 
     def paths(self, partitions: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that hold the current rows, for readers other than this class."""
@@ -175,8 +186,14 @@ class Table:
         self, head: Commit, rows: DataFrame, folders: dict[str, list[str]], batch: str | None = None
     ) -> None:
         schema = (self._schema or rows.schema).jsonValue()
-        batches = [*head.batches, batch] if batch else head.batches
-        commit = Commit(head.version + 1, schema, self._partition_by, folders, batches)
+        batches, streams = head.batches, head.last_micro_batches
+        if micro_batch := MICRO_BATCH.fullmatch(batch or ""):
+            streams = streams | {micro_batch[1]: int(micro_batch[2])}
+        elif batch:
+            batches = [*batches, batch]
+        elif (schema, folders) == (head.schema, head.folders):
+            return
+        commit = Commit(head.version + 1, schema, self._partition_by, folders, batches, streams)
         self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
 
 

@@ -34,6 +34,9 @@ def reconcile_on_arrival(
     The ledger does not say which file a row came from, so the stream keeps the result that stands
     for each key in a table of its own. An older file that is read after a newer one loses there and
     never reaches the ledger. A row's `fecha_ejecucion` is the arrival of its file.
+
+    A correction must come under a new file name. One that replaces a file already read is only
+    picked up by `reconcile_manifests`.
     """
     standing = store.table(STANDING_RESULTS, STANDING_RESULT, ["period"])
 

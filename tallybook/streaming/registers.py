@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.jobs.registers import calls_quarantine
-from tallybook.operators.changes import VERBS, changed_records, changes_from_calls, digest_changes
+from tallybook.operators import rebasing
+from tallybook.operators.changes import VERBS, changes_from_calls, digest_changes
 from tallybook.operators.comments import request_activity
 from tallybook.operators.documents import check_calls
 from tallybook.registers import Register
@@ -20,23 +21,36 @@ ACTIVITY = record(
 )
 
 
+def unmatched_quarantine(register: Register) -> str:
+    """The name under which `follow_calls` quarantines the calls to unknown keys."""
+    return f"{register.entity}_unmatched_calls"
+
+
 def follow_calls(
     store: Store, register: Register, calls: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep a register current from a stream of calls that may come late or twice.
 
-    The first start sets aside a copy of the register as it stands. The stream's state is the digest
-    of each key's calls, three at most, and whenever a digest changes, its record is derived anew
-    from that copy. The outcome is that of applying all calls as one batch. Run
-    `quarantine_invalid_calls` alongside to keep the calls that are ignored.
+    The stream's state is the digest of each key's calls, three at most. Whenever a digest changes,
+    its record is derived anew from its base: the last version that the stream did not write. On its
+    own the stream thus ends where one batch of all calls would, and what other jobs commit between
+    its runs is kept. Updates and deletes that find no record are quarantined, yet still count if
+    their create arrives late. Run `quarantine_invalid_calls` alongside to keep the invalid calls.
     """
     table = store.register(register)
-    opening = store.table(f"{register.table}_opening", register.schema)
-    if not opening.exists():
-        opening.overwrite(table.read())
+    bases = store.keyed_table(f"{register.table}_bases", ["record_key"], rebasing.schema(register))
 
-    def write_batch(digest: DataFrame, _: str) -> None:
-        table.upsert(changed_records(opening.read(), materialize(digest), register))
+    def write_batch(digest: DataFrame, batch: str) -> None:
+        # Spark commits the state only once the batch has been read, so even a repeat reads it.
+        digest = materialize(digest)
+        if table.has_batch(batch):
+            return
+        current = table.read()
+        based = materialize(rebasing.with_bases(digest, current, bases.read(), register, batch))
+        changed = materialize(rebasing.derived_records(based, register))
+        store.quarantine(unmatched_quarantine(register), rebasing.unmatched_calls(based), batch)
+        bases.upsert(rebasing.next_bases(based, changed, register, batch))
+        table.upsert(changed, batch)
 
     digests = digest_changes(changes_from_calls(calls, register), register)
     return start_stream(store, register.table, digests, write_batch, every)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.scratch import scratch_scope
+from tallybook.session import STATE_ON_DISK, session_settings
 from tallybook.sources.store import Store
+from tallybook.sources.tables import micro_batch_name
 
 
 def start_stream(
@@ -20,18 +22,22 @@ def start_stream(
 
     With `every`, as in '5 minutes', the stream keeps running; without, it stops once it has caught
     up. Its checkpoint lies in the store. After a failure Spark delivers the unfinished batch again
-    under the same name, so `write_batch` must be repeatable.
+    under the same name, so `write_batch` must be repeatable. State is kept in RocksDB unless the
+    session chooses another store.
     """
 
     def run_batch(rows: DataFrame, number: int) -> None:
         with scratch_scope():
-            write_batch(rows, f"{name}_{number:08d}")
+            write_batch(rows, micro_batch_name(name, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", store.path(f"checkpoints/{name}"))
-        .foreachBatch(run_batch)
-        .trigger(**trigger)
-        .start()
-    )
+    spark = stream.sparkSession
+    state = {key: spark.conf.get(key, None) or value for key, value in STATE_ON_DISK.items()}
+    with session_settings(spark, state):
+        return (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", store.path(f"checkpoints/{name}"))
+            .foreachBatch(run_batch)
+            .trigger(**trigger)
+            .start()
+        )

@@ -75,6 +75,8 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     if request.param in BUILT_DATASETS:
         return request.getfixturevalue(f"{request.param}_dir")
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 

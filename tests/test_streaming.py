@@ -1,8 +1,9 @@
 """Streams under late and repeated input, restarts, and failures between writing and committing."""
 
+import json
 import os
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -11,13 +12,13 @@ from pyspark.errors import StreamingQueryException
 
 from tallybook.files import Folder
 from tallybook.jobs import closing
-from tallybook.jobs.registers import calls_quarantine, import_register
+from tallybook.jobs.registers import apply_calls, calls_quarantine, import_register
 from tallybook.operators.changes import Edit, changes_from_calls
 from tallybook.operators.comments import request_activity
 from tallybook.operators.loads import load_progress
 from tallybook.operators.rules import RuleSet
 from tallybook.registers import INCIDENTS
-from tallybook.schemas import INCIDENT, LANDED_ROW, LANDED_TABLE, RULE, TABLES
+from tallybook.schemas import INCIDENT, LANDED_ROW, LANDED_TABLE, REGISTER_CALL, RULE, TABLES
 from tallybook.sources.dataset import Dataset
 from tallybook.sources.landing import DatasetLanding, StackedLanding
 from tallybook.streaming import landing, manifests, registers
@@ -148,6 +149,48 @@ def test_register_stream_equals_one_batch_although_calls_come_late_and_twice(
     ) == tuples(invalid)
 
 
+def test_register_stream_keeps_what_other_jobs_commit_between_its_runs(spark, store, data, deliver):
+    def call(number, verb, key, text):
+        body = dict.fromkeys(INCIDENTS.required, text) | {"id_bitacora": key, "valores": {}}
+        return number, NOW + timedelta(minutes=number), "incident", verb, key, json.dumps(body)
+
+    def follow():
+        registers.follow_calls(store, INCIDENTS, data.stream("register_calls")).awaitTermination()
+
+    early = [call(1, "create", "A", "old"), call(2, "update", "A", "streamed")]
+    deliver("register_calls", [*early, call(3, "delete", "B", "too early")])
+    follow()
+    edits = [call(4, "update", "A", "edited"), call(5, "create", "B", "new")]
+    apply_calls(store, INCIDENTS, frame(spark, REGISTER_CALL, edits), "by hand")
+
+    later = [call(6, "delete", "A", ""), call(7, "update", "B", "updated")]
+    deliver("register_calls", [*later, call(8, "update", "C", "nobody")])
+    with crash_after_commit_to("incidents_bases"):
+        follow()
+    follow()
+
+    records = store.register(INCIDENTS).read()
+    assert tuples(records, "id_bitacora", "descripcion_error", "activo") == [
+        ("A", "edited", False),
+        ("B", "updated", True),
+    ]
+    unmatched = store.quarantined(registers.unmatched_quarantine(INCIDENTS))
+    assert tuples(unmatched, "call_id", "record_key") == [(3, "B"), (8, "C")]
+
+
+def test_landing_streams_read_a_table_that_is_partitioned_by_period(spark, store, data, tmp_path):
+    draw = Rows(seed=4)
+    rows = frame(spark, LANDED_ROW, draw.landed_rows()).where("period <> ''")
+    rows.coalesce(1).write.partitionBy("period").parquet(str(tmp_path / "landed_rows.parquet"))
+    rules = RuleSet(frame(spark, RULE, draw.quality_rules()), NOW)
+
+    landing.count_landing_rows(store, data.stream("landed_rows")).awaitTermination()
+    landing.validate_landing_rows(store, data.stream("landed_rows"), rules).awaitTermination()
+    assert tuples(landing.live_counts(store).read()) == tuples(load_progress(rows))
+    expected = rules.findings(rows)
+    assert tuples(landing.streamed_findings(store).read(), *expected.columns) == tuples(expected)
+
+
 def test_activity_stream_equals_one_batch(store, data, deliver):
     comments = list(Rows(seed=7).request_comments())
     for part in range(2):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallybook.files import Folder
 from tallybook.schemas import INT, TEXT, record
 from tallybook.scratch import materialize, scratch_root, scratch_scope
-from tallybook.sources.tables import KeyedTable
+from tallybook.sources.tables import KeyedTable, micro_batch_name
 from tests.frames import frame, tuples
 
 SCHEMA = record(part=TEXT, key=TEXT, value=INT)
@@ -112,3 +112,15 @@ def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_commits_do_not_grow_with_the_micro_batches_of_a_stream(spark, store):
+    table, nothing = store.table("t", SCHEMA), frame(spark, SCHEMA, [])
+    for number in range(5):
+        table.overwrite(nothing, micro_batch_name("calls", number))
+        store.quarantine("q", nothing, micro_batch_name("calls", number))
+
+    assert len({file.stat().st_size for file in Path(store.path("t/commits")).glob("*.json")}) == 1
+    assert len(list(Path(store.path("quarantine/q/commits")).glob("*.json"))) == 1
+    held = [table.has_batch(micro_batch_name("calls", number)) for number in (0, 4, 5)]
+    assert held == [True, True, False] and not table.has_batch(micro_batch_name("other", 0))
