@@ -57,6 +57,14 @@ def attach_counts(declared: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def noted_problem() -> Column:
+    """The `problem` that a stored ledger row's note tells of, if any."""
+    note = F.col("observaciones")
+    return F.when(note.startswith(COUNT_ERROR_NOTE.removesuffix(": ")), COUNT_ERROR).when(
+        note.startswith(NOT_FOUND_NOTE.removesuffix(" en ")), NOT_FOUND
+    )
+
+
 def difference() -> Column:
     """Rows declared minus rows found, so positive when rows are missing; null beyond bigint."""
     return F.try_subtract("unloaded", "copied")

@@ -21,8 +21,8 @@ WHERE {VALID_PERIOD} GROUP BY period
 """
 
 
-def merged_ledger(winners: str) -> str:
-    """The ledger after the given rows were upserted, with each row's `outcome`."""
+def merged_ledger(winners: str, extra: str = "outcome") -> str:
+    """The ledger after the given rows were upserted, with the `extra` columns of each row."""
     return f"""
     WITH winners AS ({winners}), merged AS (
         SELECT *, 'updated' AS outcome FROM winners
@@ -33,20 +33,21 @@ def merged_ledger(winners: str) -> str:
             ANTI JOIN winners USING (period, database, tabla)
     )
     SELECT period, database, tabla, unloaded, copied, unloaded - copied AS diferencia, estatus,
-        fecha_ejecucion, run_id, observaciones, outcome
+        fecha_ejecucion, run_id, observaciones, {extra}
     FROM merged
     """
 
 
-def reconciled_ledger(run_time: str) -> str:
+def reconciled_ledger(run_time: str, extra: str = "outcome") -> str:
     """`merged_ledger` for the manifests' results, stamped with the given time expression."""
-    return merged_ledger(f"""
+    winners = f"""
         SELECT *, CASE WHEN unloaded = copied THEN 'OK' ELSE 'DISCREPANCIA' END AS estatus,
             {run_time} AS fecha_ejecucion, 'run_20240215_120000' AS run_id
         FROM ({COUNTED_DECLARATIONS})
         WHERE length(database) <= 100 AND length(tabla) <= 200 AND {_DIFFERENCE_FITS}
         QUALIFY {LATEST_DECLARATION}
-    """)
+    """
+    return merged_ledger(winners, extra)
 
 
 MONTHLY_RECONCILIATION = f"SELECT * EXCLUDE (outcome) FROM ({reconciled_ledger(NOW)})"
@@ -58,6 +59,20 @@ FROM ({reconciled_ledger(NOW)}) FULL JOIN ({LEDGER_PREPARE_PERIODS}) USING (peri
 GROUP BY period
 """
 
+# A common prefix gives the chosen files the stated month and keeps the order of their names.
+STATED_MONTH_CLOSE = f"""
+WITH manifest_lines AS (
+    SELECT * REPLACE ('control_202310_' || source_file AS source_file) FROM (
+        FROM main.manifest_lines
+        QUALIFY CASE regexp_extract(source_file, '^control_([0-9]{{4}}(0[1-9]|1[0-2]))[_.]', 1)
+            WHEN '202310' THEN true
+            WHEN '' THEN strftime(min(arrived_at) OVER (PARTITION BY source_file), '%Y%m')
+                = '202311' END)
+)
+SELECT *, period = '202310' AND unloaded <> copied AS alerted
+FROM ({reconciled_ledger(NOW, "source_file[16:] AS source_file")})
+"""
+
 # All of the alerts but their wording.
 ALERT_FIGURES = f"""
 SELECT period, total_tablas, tablas_discrepancia, total_diferencia,

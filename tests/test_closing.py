@@ -202,3 +202,40 @@ def test_forecast_of_a_huge_steady_table_has_no_residual(spark):
     assert tuples(ledger.forecast_volumes(history, "202402")) == [
         ("erp", "a", 6, 3.0, 2.0**52, 0.0)
     ]
+
+
+def test_closing_one_month_neither_reads_nor_rewrites_another(spark, store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    january, landing = inbox / "control_202401.csv", landing_with(spark, {"claims": 1})
+    january.write_text("Database,Tabla,Unloaded\nerp,claims,1\nerp,ghost,2\n")
+    closing.close_months(store, str(inbox), landing, ADDRESSES, run=RUN, period="202401")
+    tables = (store.ledger, store.table(closing.OUTBOX))
+    closed = [table.paths(["202401"]) for table in tables]
+
+    # Corrupted on purpose for the test: opening this file would fail the run.
+    (inbox / "control_202401_late.csv.gz").write_text("not compressed")
+    (inbox / "control_202402.csv").write_text("Database,Tabla,Unloaded\nerp,claims,5\n")
+    retired = landing_with(spark, {})
+    summary = closing.close_months(store, str(inbox), retired, ADDRESSES, period="202402")
+
+    assert [table.paths(["202401"]) for table in tables] == closed
+    assert tuples(summary, "period", "tablas_ok", "rows_written", "alerted") == [
+        ("202401", 1, 0, True),
+        ("202402", 0, 1, True),
+    ]
+
+
+def test_a_stated_month_takes_manifests_of_any_name(spark, store, tmp_path):
+    lines = {"cifras.csv": "erp,claims,10", "control_202212.csv": "erp,agents,8"}
+    for name, line in lines.items():
+        (tmp_path / name).write_text(f"Database,Tabla,Unloaded\n{line}\n")
+    paths, landing = [str(tmp_path / name) for name in lines], landing_with(spark, LANDED_SIZES)
+
+    for _ in range(2):
+        closed = closing.close_stated_month(store, paths, landing, ADDRESSES, month=1, run=RUN)
+        assert tuples(closed, "period", "tabla", "source_file", "alerted") == [
+            ("202401", "agents", "control_202212.csv", True),
+            ("202401", "claims", "cifras.csv", False),
+        ]
+    assert tuples(store.table(closing.OUTBOX).read(), "period") == [("202401",)]
