@@ -13,6 +13,7 @@ from tallybook.run import Run
 from tallybook.sources.store import Store
 
 HEADLINE = "dashboard_headline"
+SCOPE_TILES = "dashboard_scopes"
 SEVERITY_SUGGESTIONS = "severity_suggestions"
 SEVERITY_MODELS = "severity_models"
 
@@ -26,6 +27,15 @@ def refresh_headline(
     return table.read()
 
 
+def refresh_scope_tiles(
+    store: Store, requests: DataFrame, incidents: DataFrame, run: Run | None = None
+) -> DataFrame:
+    """Replace the table of tiles for all choices of the filters and return it as read back."""
+    table, today = store.table(SCOPE_TILES), (run or Run.start()).time.date()
+    table.overwrite(indicators.tiles_by_scope(requests, incidents, today))
+    return table.read()
+
+
 def suggest_severities(store: Store, incidents: DataFrame, trained_until: datetime) -> DataFrame:
     """Train on judged incidents detected before `trained_until`, and score all the others.
 

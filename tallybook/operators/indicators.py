@@ -1,7 +1,8 @@
 """The figures of the governance dashboard."""
 
-from collections.abc import Mapping
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
+from itertools import chain, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,12 @@ from tallybook.operators.projection import with_total_row
 STATE_BLOCKED, STATE_ALERT, STATE_CLEAR = "Bloqueado", "En Alerta", "Al día"
 
 SCOPE_LEVELS = ("linea_negocio", "ramo", "sub_ramo", "cve_producto")
+# The dashboard's three filters, each with the sets of columns that it can fix.
+DASHBOARD_FILTERS = (
+    ((), ("linea_negocio",)),
+    ((), ("ramo",), ("ramo", "sub_ramo")),
+    ((), ("cve_producto",)),
+)
 ALL_VALUES = "*"
 OTHER_SEVERITY = "OTRA"
 QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
@@ -27,37 +34,71 @@ QUANTILE_ACCURACY = 10_000
 
 def headline(requests: DataFrame, incidents: DataFrame, today: date) -> DataFrame:
     """The dashboard's tiles per business line and overall. Rates are those of `today`'s month."""
-    line = or_empty("linea_negocio").alias("linea_negocio")
+    parts, sums = _tile_parts(requests, incidents, today, ["linea_negocio"])
+    totals = with_total_row(parts.groupBy("linea_negocio").agg(*sums), "linea_negocio", sums)
+    return totals.select("is_total", "linea_negocio", *_tiles()).drop("attention_change")
+
+
+def tiles_by_scope(requests: DataFrame, incidents: DataFrame, today: date) -> DataFrame:
+    """The `headline` tiles, and the change in attention time, for every choice of the filters.
+
+    `filters` has the initials of the columns that are set; the others show '*'.
+    """
+    parts, sums = _tile_parts(requests, incidents, today, SCOPE_LEVELS)
+    choices = [list(chain(*choice)) for choice in product(*DASHBOARD_FILTERS) if any(choice)]
+    filtered = parts.groupingSets(choices, *SCOPE_LEVELS).agg(*sums)
+    initials = [F.when(F.isnotnull(name), name[0].upper()) for name in SCOPE_LEVELS]
+    # The unfiltered row is aggregated apart, so that it exists even without any records.
+    return (
+        union_all([filtered, parts.agg(*sums)])
+        .select(F.concat_ws("", *initials).alias("filters"), *SCOPE_LEVELS, *_tiles())
+        .fillna(ALL_VALUES, list(SCOPE_LEVELS))
+    )
+
+
+def _tile_parts(
+    requests: DataFrame, incidents: DataFrame, today: date, by: Sequence[str]
+) -> tuple[DataFrame, list[Column]]:
+    """The counts and sums behind the tiles for each value of `by`, and how to add them up."""
+    keys = [or_empty(name).alias(name) for name in by]
     active, resolved = states.request_is_active(), states.incident_is_resolved()
-    updated_now, detected_now = (
-        period_of(time) == f"{today:%Y%m}" for time in ("fec_actualizacion", "fec_deteccion")
+    detected_now = period_of("fec_deteccion") == f"{today:%Y%m}"
+    attention, earlier_attention = (
+        F.when(resolved & (period_of("fec_actualizacion") == f"{day:%Y%m}"), _attention_seconds())
+        for day in (today, today - timedelta(days=today.day))
     )
-    attention = F.when(resolved & updated_now, _attention_seconds())
-    parts = union_all(
-        [
-            requests.groupBy(line).agg(
-                F.count_if(active).alias("active_requests"),
-                F.count_if(active & (F.col("fec_escala") <= today)).alias("critical_requests"),
-            ),
-            incidents.groupBy(line).agg(
-                F.count_if(states.incident_is_blocking()).alias("open_high"),
-                F.sum(attention).alias("attention_seconds"),
-                F.count(attention).alias("attended"),
-                F.count_if(detected_now).alias("detected"),
-                F.count_if(detected_now & resolved).alias("remedied"),
-            ),
-        ]
+    of_requests = (
+        requests.withColumnRenamed("subramo", "sub_ramo")
+        .groupBy(*keys)
+        .agg(
+            F.count_if(active).alias("active_requests"),
+            F.count_if(active & (F.col("fec_escala") <= today)).alias("critical_requests"),
+        )
+    )
+    of_incidents = incidents.groupBy(*keys).agg(
+        F.count_if(states.incident_is_blocking()).alias("open_high"),
+        F.sum(attention).alias("attention_seconds"),
+        F.count(attention).alias("attended"),
+        F.sum(earlier_attention).alias("earlier_seconds"),
+        F.count(earlier_attention).alias("attended_earlier"),
+        F.count_if(detected_now).alias("detected"),
+        F.count_if(detected_now & resolved).alias("remedied"),
     )
-    sums = [or_zero(F.sum(name)).alias(name) for name in parts.columns[1:]]
-    return with_total_row(parts.groupBy("linea_negocio").agg(*sums), "linea_negocio", sums).select(
-        "is_total",
-        "linea_negocio",
+    parts = union_all([of_requests, of_incidents])
+    return parts, [or_zero(F.sum(name)).alias(name) for name in parts.columns[len(by) :]]
+
+
+def _tiles() -> list[Column | str]:
+    days = F.try_divide(in_days(F.col("attention_seconds")), "attended")
+    earlier_days = F.try_divide(in_days(F.col("earlier_seconds")), "attended_earlier")
+    return [
         "active_requests",
         "critical_requests",
         "open_high",
-        F.try_divide(in_days(F.col("attention_seconds")), "attended").alias("attention_days"),
+        days.alias("attention_days"),
+        (days - earlier_days).alias("attention_change"),
         F.try_divide("remedied", "detected").alias("remediation_rate"),
-    )
+    ]
 
 
 def attention_time(incidents: DataFrame) -> DataFrame:

@@ -26,6 +26,14 @@ def dashboard_headline_refresh(
     )
 
 
+def dashboard_scope_refresh(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+    """Refresh the tiles for every choice of line, branch, sub-branch and product."""
+    data = Dataset(spark, data_dir)
+    return insights.refresh_scope_tiles(
+        Store.temporary(spark), data.read("work_requests"), data.read("incidents"), run
+    )
+
+
 def kpi_attention_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean days to resolve an incident per month, and the change on the month before."""
     return indicators.attention_time(_incidents(spark, data_dir))

@@ -31,6 +31,27 @@ FROM {_ALL_WORK} GROUP BY 2
 UNION ALL SELECT true, '', {_TILES} FROM {_ALL_WORK}
 """
 
+DASHBOARD_SCOPE_REFRESH = f"""
+WITH chosen AS (
+    SELECT * REPLACE (
+        CASE WHEN 'L' IN filters THEN coalesce(linea_negocio, '') ELSE '*' END AS linea_negocio,
+        CASE WHEN 'R' IN filters THEN coalesce(ramo, '') ELSE '*' END AS ramo,
+        CASE WHEN 'S' IN filters THEN coalesce(sub_ramo, subramo, '') ELSE '*' END AS sub_ramo,
+        CASE WHEN 'C' IN filters THEN coalesce(cve_producto, '') ELSE '*' END AS cve_producto)
+    FROM (
+        SELECT *, unnest(string_split(',L,R,RS,C,LR,LRS,LC,RC,RSC,LRC,LRSC', ',')) AS filters
+        FROM {_ALL_WORK} UNION ALL BY NAME SELECT '' AS filters)
+), tiles AS (
+    SELECT filters, linea_negocio, ramo, sub_ramo, cve_producto, {_TILES},
+        avg({_DAYS}) FILTER (WHERE {RESOLVED} AND strftime(fec_actualizacion, '%Y%m') = '202401')
+            AS january
+    FROM chosen GROUP BY 1, 2, 3, 4, 5
+)
+SELECT * EXCLUDE (january, remediation_rate), attention_days - january AS attention_change,
+    remediation_rate
+FROM tiles
+"""
+
 KPI_ATTENTION_TIME = f"""
 SELECT *, mean_days - min(mean_days)
     OVER (ORDER BY {MONTH_NUMBER} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) AS change_days
