@@ -1,10 +1,14 @@
 """Command line for the jobs that a scheduler starts."""
 
 import argparse
+import csv
 import importlib
+import json
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,23 +19,42 @@ from tallybook.operators.reports import Addresses
 from tallybook.registers import EDITABLE, INCIDENTS, REQUESTS, RULES, USERS
 from tallybook.run import Run
 from tallybook.schemas import STORED_DOC
+from tallybook.scratch import scratch_scope
 from tallybook.session import build_session
+from tallybook.sources.database import INFORMATION_SCHEMA, Database
 from tallybook.sources.dataset import Dataset
-from tallybook.sources.landing import DatasetLanding, FolderLanding, Landing, StackedLanding
+from tallybook.sources.landing import (
+    CatalogLanding,
+    DatasetLanding,
+    FolderLanding,
+    Landing,
+    StackedLanding,
+)
 from tallybook.sources.manifests import read_manifests
 from tallybook.sources.store import Store
 from tallybook.streaming.manifests import reconcile_on_arrival
 
+SPARK_CATALOG = "catalog:"
+
 OPTIONS = {
     "store": {"required": True, "help": "folder in which the jobs keep their tables"},
     "data": {"required": True, "help": "folder of input tables, each as <name>.parquet"},
     "manifests": {"required": True, "help": "a manifest file, or a folder of them"},
     "landing": {
         "required": True,
-        "help": "folder with landed_tables.parquet and landed_rows.parquet",
+        "help": "folder with landed_tables.parquet and landed_rows.parquet, a jdbc: URL,"
+        f" or '{SPARK_CATALOG}' for the tables in Spark's catalog",
+    },
+    "database": {"required": True, "help": "JDBC URL of the database with tables and ledgers"},
+    "jdbc-properties": {"type": Path, "help": "JSON file of connection properties, such as user"},
+    "catalog-query": {
+        "default": INFORMATION_SCHEMA,
+        "help": "SQL that lists the schema and name of the database's tables",
     },
     "layout": {"help": "read --landing as one folder per table, as in insumos_{period}/{tabla}"},
     "period": {"help": "only this month, as YYYYMM"},
+    "year": {"type": int, "help": "year of the month to close; defaults to the run's"},
+    "month": {"type": int, "help": "month to close, from 1 to 12; defaults to the run's"},
     "sender": {"required": True, "help": "address that alerts come from"},
     "recipient": {"required": True, "help": "address that alerts go to"},
     "cc": {"help": "address that gets a copy of alerts"},
@@ -72,10 +95,20 @@ class Invocation:
     @property
     def landing(self) -> Landing:
         """The landing area named by --landing and --layout."""
+        if self.options.landing == SPARK_CATALOG:
+            return CatalogLanding(self.spark)
+        if self.options.landing.startswith("jdbc:"):
+            return self.database(self.options.landing)
         if self.options.layout:
             return FolderLanding(self.options.landing, self.options.layout)
         return DatasetLanding(Dataset(self.spark, self.options.landing))
 
+    def database(self, url: str) -> Database:
+        """The database at `url`, as described by --jdbc-properties and --catalog-query."""
+        file = self.options.jdbc_properties
+        properties = json.loads(file.read_text()) if file else {}
+        return Database(self.spark, url, properties, self.options.catalog_query)
+
     @property
     def addresses(self) -> Addresses:
         """Who alerts are from and to."""
@@ -97,7 +130,7 @@ def prepare(call: Invocation) -> DataFrame:
 
 def check(call: Invocation) -> DataFrame:
     """Show the tables whose landed count differs from the manifests, without storing anything."""
-    compared = closing.dry_run(call.spark, call.options.manifests, call.landing)
+    compared = closing.dry_run(call.spark, call.options.manifests, call.landing, call.options.period)
     return compared.where("unloaded <> copied").select(*LEDGER_KEY, "unloaded", "copied", "problem")
 
 
@@ -110,8 +143,17 @@ def reconcile(call: Invocation) -> DataFrame:
     return period_totals(done.written)
 
 
+def reconcile_database(call: Invocation) -> DataFrame:
+    """Compare manifests with a database's tables and upsert the ledgers in that database."""
+    options = call.options
+    rows = closing.reconcile_in_database(
+        call.store, options.manifests, call.database(options.database), options.period, call.run
+    )
+    return period_totals(rows)
+
+
 def watch(call: Invocation) -> None:
-    """Reconcile the manifests that have arrived since the last call."""
+    """Reconcile the manifests that have arrived, under a new name, since the last call."""
     options = call.options
     stream = reconcile_on_arrival(call.store, options.manifests, call.landing, options.every)
     stream.awaitTermination()
@@ -141,10 +183,20 @@ def merge(call: Invocation) -> DataFrame:
 
 
 def close(call: Invocation) -> DataFrame:
-    """Prepare, reconcile and alert in one restartable run."""
+    """Prepare, reconcile and alert in one restartable run, for one month or the whole inbox."""
+    options = call.options
     return closing.close_months(
-        call.store, call.options.manifests, call.landing, call.addresses, run=call.run
+        call.store, options.manifests, call.landing, call.addresses, (), call.run, options.period
+    )
+
+
+def close_month(call: Invocation) -> DataFrame:
+    """Close a stated month from manifests of any name, and show its discrepancies."""
+    options, stated = call.options, (call.options.year, call.options.month)
+    closed = closing.close_stated_month(
+        call.store, options.manifests, call.landing, call.addresses, *stated, call.run
     )
+    return closed.where("alerted").select(*LEDGER_KEY, "unloaded", "copied", "observaciones")
 
 
 def load_documents(call: Invocation) -> None:
@@ -164,15 +216,21 @@ def apply_calls(call: Invocation) -> None:
 
 
 def validate(call: Invocation) -> DataFrame:
-    """Run the rules over landed rows, open incidents, and publish what is not held back."""
+    """Run the rules over landed rows, assign new incidents, and publish what is not held."""
     store, run, period = call.store, call.run, call.options.period
     rows, catalog = call.data.read("landed_rows"), store.register(RULES).read()
-    findings = quality.validate_rows(store, rows, catalog, run, period=period)
-    quality.open_incidents(store, findings, run)
+    quality.triage_findings(store, rows, catalog, store.register(USERS).read(), run, period=period)
     incidents = store.register(INCIDENTS).read()
     return quality.run_quality_cycle(store, rows, catalog, incidents, run, period=period)
 
 
+def preview_rules(call: Invocation) -> DataFrame:
+    """Show which rows a dataset's pending edits of the rules would hold or release."""
+    rows, calls = call.data.read("landed_rows"), call.data.read("register_calls")
+    catalog = call.store.register(RULES).read()
+    return quality.preview_rule_changes(rows, catalog, calls, call.run, period=call.options.period)
+
+
 def recheck(call: Invocation) -> DataFrame:
     """Close the tax-id incidents whose wrong value has gone from the policy's latest month."""
     checked = quality.close_reprocessed(call.store, call.data.read("landed_rows"), call.run)
@@ -180,10 +238,11 @@ def recheck(call: Invocation) -> DataFrame:
 
 
 def dashboard(call: Invocation) -> DataFrame:
-    """Refresh the dashboard's headline tiles."""
+    """Refresh the dashboard's tiles for all filters, and show the headline."""
     requests, incidents = (
         call.store.register(register).read() for register in (REQUESTS, INCIDENTS)
     )
+    insights.refresh_scope_tiles(call.store, requests, incidents, call.run)
     return insights.refresh_headline(call.store, requests, incidents, call.run)
 
 
@@ -197,38 +256,41 @@ def export(call: Invocation) -> None:
 
 
 def plan(call: Invocation) -> DataFrame:
-    """Run a ready-made query over a dataset and write its result as Parquet."""
+    """Run a ready-made query over a dataset."""
     module, _, function = call.options.name.partition(".")
     query = getattr(importlib.import_module(f"tallybook.plans.{module}"), function)
-    query(call.spark, call.options.data).write.parquet(call.options.to)
-    return call.spark.read.parquet(call.options.to)
+    return query(call.spark, call.options.data)
 
 
-LOADS = ("manifests", "landing", "layout")
+JDBC = ("jdbc-properties", "catalog-query")
+LOADS = ("manifests", "landing", "layout", *JDBC)
 ADDRESSES = ("sender", "recipient", "cc")
 COMMANDS: dict[Callable[[Invocation], DataFrame | None], tuple[str, ...]] = {
     import_tables: ("store", "data"),
     prepare: ("store", "period"),
-    check: LOADS,
+    check: (*LOADS, "period"),
     reconcile: ("store", *LOADS, "period"),
+    reconcile_database: ("store", "manifests", "database", *JDBC, "period"),
     watch: ("store", *LOADS, "every"),
     alert: ("store", *ADDRESSES, "period"),
     report: ("store", "to", "period"),
     purge: ("store", "manifests", "data"),
     merge: ("store", "data"),
-    close: ("store", *LOADS, *ADDRESSES),
+    close: ("store", *LOADS, *ADDRESSES, "period"),
+    close_month: ("store", *LOADS, *ADDRESSES, "year", "month"),
     load_documents: ("store", "documents"),
     apply_calls: ("store", "data", "batch"),
     validate: ("store", "data", "period"),
+    preview_rules: ("store", "data", "period"),
     recheck: ("store", "data"),
     dashboard: ("store",),
     export: ("store", "to"),
-    plan: ("name", "data", "to"),
+    plan: ("name", "data"),
 }
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command and print the first rows of its result, if it has one."""
+    """Run one command. Its whole result, if it has one, is printed as CSV or written to --to."""
     parser = argparse.ArgumentParser(prog="tallybook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, names in COMMANDS.items():
@@ -237,9 +299,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         subparser.set_defaults(command=command)
         for option in (*names, "run-id", "run-time"):
             subparser.add_argument(f"--{option}", **OPTIONS[option])
+        if command.__annotations__["return"] is DataFrame:
+            subparser.add_argument("--to", help="new folder for the result as Parquet")
     options = parser.parse_args(arguments)
 
     run = Run.start(options.run_id, options.run_time)
-    result = options.command(Invocation(spark or build_session(), options, run))
-    if result is not None:
-        result.show(truncate=60)
+    with scratch_scope():
+        result = options.command(Invocation(spark or build_session(), options, run))
+        if result is not None and options.to:
+            result.write.parquet(options.to)
+        elif result is not None:
+            printer = csv.writer(sys.stdout, lineterminator="\n")
+            printer.writerow(result.columns)
+            printer.writerows(result.toLocalIterator())

@@ -1,6 +1,7 @@
 """The command line, from files on disk to tables in a store."""
 
 import json
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 
 from tallybook.cli import main
 from tallybook.registers import RULES
+from tallybook.sources.database import DERBY_CATALOG, Database, qualified
 from tests.frames import tuples
 
 
@@ -31,7 +33,7 @@ def test_close_reconciles_folders_and_drafts_an_alert(run, store, tmp_path):
     printed = run(
         "close", store=store.root, sender="a@example.org", recipient="b@example.org", **loads
     )
-    assert "202401" in printed and "true" in printed
+    assert "202401" in printed and "True" in printed
     assert tuples(store.ledger.read(), "copied", "run_id") == [(2, "run_20240215_120000")]
 
 
@@ -49,7 +51,31 @@ def test_loaded_documents_can_be_exported(run, store, tmp_path):
     assert sorted(folder.name for folder in (tmp_path / "csv").iterdir()) == ["requests", "rules"]
 
 
-def test_plan_is_found_by_name(run, awkward_dir, tmp_path):
-    assert "PED-2024-1000" in run(
-        "plan", name="registers.next_folio", data=awkward_dir, to=tmp_path / "out"
-    )
+def test_plan_is_found_by_name(run, awkward_dir):
+    assert "PED-2024-1000" in run("plan", name="registers.next_folio", data=awkward_dir)
+
+
+def test_every_discrepancy_is_printed_or_written_whole(run, spark, tmp_path):
+    names = sorted(f"{'long_' * 20}{number}" for number in range(150))
+    manifest = tmp_path / "control_203001.csv"
+    manifest.write_text("\n".join(["Database,Tabla,Unloaded", *(f"erp,{n},1" for n in names)]))
+
+    printed = run("check", manifests=manifest, landing="catalog:").splitlines()
+    assert sorted(line.split(",")[2] for line in printed[1:]) == names
+    run("check", manifests=manifest, landing="catalog:", to=tmp_path / "out")
+    assert tuples(spark.read.parquet(str(tmp_path / "out")), "tabla") == list(zip(names))
+
+
+def test_a_database_serves_as_landing_area_and_ledger(run, spark, store, tmp_path):
+    database = Database(spark, f"jdbc:derby:memory:test_{uuid4().hex};create=true")
+    claims = qualified("202401", "claims")
+    database.execute([f"CREATE TABLE {claims} (n INT)", f"INSERT INTO {claims} VALUES 1, 2"])
+    manifest = tmp_path / "control_202401.csv"
+    manifest.write_text("Database,Tabla,Unloaded\nerp,claims,3\n")
+    options = {"store": store.root, "manifests": manifest, "catalog_query": DERBY_CATALOG}
+
+    addresses = {"sender": "a@example.org", "recipient": "b@example.org"}
+    printed = run("close-month", landing=database.url, month=1, **addresses, **options)
+    assert "202401,erp,claims,3,2" in printed
+    run("reconcile-database", database=database.url, **options)
+    assert tuples(database.read_ledgers(["202401"]), "tabla", "copied") == [("claims", 2)]
