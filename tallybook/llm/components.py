@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.runtime import stored
+from tallybook.llm.runtime import join_summary, stored
 
 
 def _downwards(one: Column, other: Column) -> tuple[Column, Column]:
@@ -26,8 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         source = F.when(parent == F.col("best"), node).otherwise(F.col("best"))
         target = F.coalesce("above", "parent")
         edges = stored(
-            edges.join(best, "node")
-            .join(above, "parent", "left")
+            join_summary(join_summary(edges, best, "node"), above, "parent", "left")
             .where(source != target)
             .groupBy(*_downwards(source, target))
             .agg(F.max((source != node) | (target != parent)).alias("moved"))

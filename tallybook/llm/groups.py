@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm import arrays
-from tallybook.llm.runtime import map_batches, stored
+from tallybook.llm.runtime import join_summary, map_batches, stored
 
 BLOCK_MEMBERS = 1024
 TILES_PER_BATCH = 256
@@ -35,7 +35,7 @@ class Relation(Protocol):
 def shared_groups(members: DataFrame) -> DataFrame:
     """The `(group, id)` rows whose group has other members, with its `size`, as a stored table."""
     sizes = members.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
-    return stored(members.join(sizes, "group"))
+    return stored(join_summary(members, sizes, "group"))
 
 
 def compare_in_tiles(
@@ -66,7 +66,7 @@ def compare_in_tiles(
     partners = F.sequence(F.lit(0), n_open + F.when(is_open, n_closed).otherwise(0) - 1)
     tile = F.xxhash64("group", F.least("block", "partner"), F.greatest("block", "partner"))
     seats = (
-        members.join(layouts, "group")
+        join_summary(members, layouts, "group")
         .select("group", "id", block.alias("block"), F.explode(partners).alias("partner"))
         .select("id", tile.alias("tile"), (F.col("block") - F.col("partner")).alias("side"))
     )
@@ -111,7 +111,7 @@ def spanning_links(members: DataFrame, nodes: DataFrame, relation: Relation) ->
     """
     members = members.select("group", "id").join(nodes.select("id", "weight", "centrality"), "id")
     hubs = members.groupBy("group").agg(F.max(F.struct("centrality", "id"))["id"].alias("hub"))
-    members = stored(members.join(hubs, "group").where("id != hub").drop("centrality"))
+    members = stored(join_summary(members, hubs, "group").where("id != hub").drop("centrality"))
 
     payloads = nodes.select("id", "payload")
     spokes = stored(

@@ -248,6 +248,6 @@ def _classes(documents: DataFrame, similarity: Similarity, id_col: str, text_col
 
     labelled = nodes.join(linked, "id", "left").withColumn("class", F.coalesce("component", "id"))
     smallest = labelled.groupBy("class").agg(F.min("key.id").alias("component_id"))
-    classes = labelled.join(smallest, "class").select("content", "class", "component_id")
+    classes = runtime.join_summary(labelled.select("content", "class"), smallest, "class")
     kept = F.coalesce(F.col("key.id") == F.col("component_id"), F.lit(False))
     return sketches.join(classes, "content", "left").withColumn("kept", kept)

@@ -98,6 +98,17 @@ def with_lookup(df: DataFrame, key: Column, table: DataFrame, name: str) -> Data
     return df.drop(name).join(entries, key == F.col(key_name), "left").drop(key_name)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same integer `key`, so that a hot key spans many tasks.
+
+    Adaptive execution splits a join's large partitions only if both sides come straight from a
+    shuffle. Matching the key's complement gives the aggregate such a shuffle of its own.
+    """
+    name = unused_name(rows, "key")
+    same = F.bitwise_not(key) == F.bitwise_not(name)
+    return rows.join(summary.withColumnRenamed(key, name), same, how).drop(name)
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """What tells documents apart even if ids repeat or are null: the id and a hash of the text."""
     doc_id = F.col(id_col).cast("long")

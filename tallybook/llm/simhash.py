@@ -88,9 +88,9 @@ class BlockTables:
         changed = F.col("query").bitwiseXOR(F.col("found"))
         in_front = F.transform(self._front_masks(), lambda mask: mask.bitwiseAND(changed))
         return (
-            asked.join(known, "group")
+            asked.join(known, ["table", "front"])
             .where(F.bit_count(changed) <= self.radius)
-            .where(F.array_position(in_front, 0) == F.col("group.table") + 1)
+            .where(F.array_position(in_front, 0) == F.col("table") + 1)
             .select("query", "found", F.bit_count(changed).alias("distance"))
         )
 
@@ -112,8 +112,12 @@ class BlockTables:
             .groupBy("id")
             .agg(F.count("*").alias("copies"), F.min("first").alias("first"))
         )
-        buckets = shared_groups(self._entries(distinct.select("id"), "id"))
-        entry = F.struct(F.col("id").alias("bits"), F.col("group.table").alias("table"))
+        entries = self._entries(distinct.select("id"), "id")
+        # A bucket may hold two fronts by chance, which costs a comparison, but never two tables.
+        n_tables = len(self.fronts)
+        bucket = F.pmod(F.xxhash64("front"), F.lit(2**62 // n_tables)) * n_tables + F.col("table")
+        buckets = shared_groups(entries.select(bucket.alias("group"), "table", "id"))
+        entry = F.struct(F.col("id").alias("bits"), "table")
         members = buckets.withColumns({"id": entry, "open": F.lit(True), "weight": F.lit(1)})
         payloads = buckets.join(distinct, "id").select(entry.alias("id"), "copies", "first")
         near = compare_in_tiles(members, payloads, self._count_near, distinct.columns)
@@ -122,9 +126,9 @@ class BlockTables:
             (F.sum("copies") - 1).alias("n_near"),
             F.nullif(F.min("first"), F.lit(unknown)).alias("first_near_id"),
         )
-        table = near.union(distinct).groupBy(F.col("id").alias("key")).agg(totals.alias("value"))
         name = runtime.unused_name(rows, "neighbours")
-        found = runtime.with_lookup(rows, F.col(column), table, name)
+        table = near.union(distinct).groupBy(F.col("id").alias(column)).agg(totals.alias(name))
+        found = runtime.join_summary(rows, table, column, "left")
         return runtime.with_fields(found, F.col(name)).drop(name)
 
     def _front_masks(self) -> Column:
@@ -132,9 +136,9 @@ class BlockTables:
 
     def _entries(self, fingerprints: DataFrame, name: str) -> DataFrame:
         tables = F.posexplode(self._front_masks()).alias("table", "mask")
-        group = F.struct("table", F.col(name).bitwiseAND(F.col("mask")).alias("front"))
+        front = F.col(name).bitwiseAND(F.col("mask"))
         entries = fingerprints.toDF(name).dropna().select(name, tables)
-        return entries.select(group.alias("group"), name)
+        return entries.select("table", front.alias("front"), name)
 
     def _count_near(self, left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
         """Per fingerprint, the copies and first id of those near it that no earlier table has."""

@@ -159,7 +159,7 @@ def remove_repeated_passages(
         .where("holders > 1 AND owner IS NOT NULL")
     )
     seen_before = runtime.stored(
-        chunks.join(owners, "digest")
+        runtime.join_summary(chunks, owners, "digest")
         .where("id IS NULL OR id > owner")
         .groupBy(F.struct("id", "variant").alias("key"))
         .agg(F.collect_set("digest").alias("value"))
