@@ -173,7 +173,7 @@ def with_language(documents: DataFrame, model: LanguageModel, text_col: str = "t
 
 
 def drop_unidentified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.3, text_col: str = "text"
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
     """The rows with a letter in which some language reaches `min_score`, with columns unchanged.
 

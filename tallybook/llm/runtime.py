@@ -111,8 +111,8 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
 
 def row_key(id_col: str, text_col: str) -> Column:
     """What tells documents apart even if ids repeat or are null: the id and a hash of the text."""
-    doc_id = F.col(id_col).cast("long")
-    return F.struct(doc_id.alias("id"), F.xxhash64(F.col(text_col).cast("string")).alias("variant"))
+    key = F.struct(F.col(id_col), F.xxhash64(F.col(text_col).cast("string")))
+    return key.cast("struct<id: long, variant: long>")
 
 
 def hash_sample(df: DataFrame, max_rows: int) -> DataFrame:

@@ -15,7 +15,7 @@ from tallybook.llm.substrings import remove_repeated_passages
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn the languages that `lang` names, and drop the texts that are in none of them.
+    """Learn the languages that `lang` names, and drop the texts in which none has a majority.
 
     Null and empty texts, and others without a letter, go. A null `lang` is no reason to.
     """

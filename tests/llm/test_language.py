@@ -60,7 +60,7 @@ def test_texts_without_letters_are_undetermined_and_dropped(spark, model):
         assert (row["lang_pred"] != "und") == any(map(str.isalpha, row["text"] or ""))
         assert 0 <= row["score"] <= 1
     assert kept.columns == docs.columns
-    assert tuples(kept, "text") == sorted((r["text"],) for r in rows if r["lang_pred"] != "und")
+    assert tuples(kept, "text") == sorted((r["text"],) for r in rows if r["score"] >= 0.5)
 
 
 def test_empty_tables(spark, model):
