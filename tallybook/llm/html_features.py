@@ -129,8 +129,9 @@ def _inherited_features(page: Page) -> list[int]:
     inherited = [0]
     for number, element in enumerate(page.elements[1:], 1):
         own, above = _element_features(element.tag, element.names), inherited[element.parent]
-        wraps_story = titles[number] and prose[number] > prose[0] / 2
-        if element.tag in ("html", "body", "main") or wraps_story:
+        wraps_story = titles[number] and (element.tag == "article" or prose[number] > prose[0] / 2)
+        wraps_page = element.tag == "form" and prose[number] > 0.99 * prose[0]
+        if element.tag in ("html", "body", "main") or wraps_story or wraps_page:
             own &= ~WRAPPING
         if above & (BIT["in article"] | BIT["in main"] | BIT["named content"]) and own & HEADERS:
             own = own & ~HEADERS | BIT["in article header"]

@@ -78,4 +78,5 @@ def test_any_ids_decode_as_in_the_library(spark, tokenizer, library_tokenizer):
 
 def test_empty_tables_give_no_rows(spark, tokenizer):
     empty = documents(spark, [])
-    assert dicts(with_token_ids(empty, tokenizer)) == dicts(with_token_counts(empty, tokenizer)) == []
+    assert dicts(with_token_ids(empty, tokenizer)) == []
+    assert dicts(with_token_counts(empty, tokenizer)) == []

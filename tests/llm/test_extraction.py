@@ -24,6 +24,8 @@ LAYOUTS = [
     f'<div class="post has-comments">{STORY}<div class="ad-slot">{NOISE}</div></div>'
     f'<div class="user-comments">{f"<p>{NOISE}</p>" * 9}</div>',
     f"<form><div>{LINKS}</div><div>{STORY}</div><div>&copy; 2020 Example</div></form>",
+    f'<article class="top-story">{STORY}</article><div id=comments>{f"<p>{NOISE}" * 9}</div>'
+    "<aside><article><a href=/next>Next story</a></article></aside>",
     f"<table><tr><td>{LINKS}<td>{STORY}</table><form><p>{NOISE}</p><input></form>",
     "<article>" + STORY.replace("<h2>", f'<div class="sponsored"><p>{NOISE}</p></div><h2>'),
     "<article><header>" + STORY.replace("</h1>", '</h1><p class="byline">By A</p></header>'),

@@ -64,7 +64,8 @@ def test_texts_without_letters_are_undetermined_and_dropped(spark, model):
 
 
 def test_empty_tables(spark, model):
-    untrained, docs = fit_language_model(frame(spark, LABELLED, [])), documents(spark, [(1, "word")])
+    untrained = fit_language_model(frame(spark, LABELLED, []))
+    docs = documents(spark, [(1, "word")])
     assert tuples(with_language(docs, untrained), "lang_pred", "score") == [("und", 0.0)]
     assert drop_unidentified(docs, untrained).count() == 1
     assert dicts(with_language(documents(spark, []), model)) == []

@@ -95,4 +95,5 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rows = [(5, one), (5, one), (5, two), (6, two + " more"), (None, one), (None, three)]
     kept = dicts(drop_near_duplicates(documents(spark, [*rows, (7, None), (8, ""), (8, "")])))
     assert len(kept) == 4 and keeps_other_columns(kept)
-    assert {(row["doc_id"], row["text"]) for row in kept} == {(5, one), (5, two), (7, None), (8, "")}
+    found = {(row["doc_id"], row["text"]) for row in kept}
+    assert found == {(5, one), (5, two), (7, None), (8, "")}

@@ -41,7 +41,8 @@ def test_unlabelled_and_awkward_documents_are_ranked(spark):
 
     ranker = quality.fit_ranker(signals, quality.preferences_from_labels(labels))
     quantiles = quality.StrengthQuantiles.of(signals, ranker, labels)
-    scored = quality.score_documents(signals, ranker, quantiles.quantile(quantiles.best_share()), 0.3)
+    cut = quantiles.quantile(quantiles.best_share())
+    scored = quality.score_documents(signals, ranker, cut, pass_score=0.3)
     found = by_key(scored.where("doc_id IS NOT NULL"), "doc_id")
     assert [found[n]["predicted"] for n in range(201)] == [int(n % 4 > 0) for n in range(201)]
     odd = [score for (score,) in tuples(scored.where("doc_id IS NULL"), "score")]
@@ -57,5 +58,6 @@ def test_without_labels_everything_passes_and_without_documents_nothing_is_score
         signals = quality.text_signals(documents(spark, rows))
         ranker = quality.fit_ranker(signals, quality.preferences_from_labels(labels))
         quantiles = quality.StrengthQuantiles.of(signals, ranker, labels)
-        scored = quality.score_documents(signals, ranker, quantiles.quantile(quantiles.best_share()))
+        cut = quantiles.quantile(quantiles.best_share())
+        scored = quality.score_documents(signals, ranker, cut)
         assert [row["predicted"] for row in dicts(scored)] == [1] * len(rows)
