@@ -130,7 +130,8 @@ def prepare(call: Invocation) -> DataFrame:
 
 def check(call: Invocation) -> DataFrame:
     """Show the tables whose landed count differs from the manifests, without storing anything."""
-    compared = closing.dry_run(call.spark, call.options.manifests, call.landing, call.options.period)
+    options = call.options
+    compared = closing.dry_run(call.spark, options.manifests, call.landing, options.period)
     return compared.where("unloaded <> copied").select(*LEDGER_KEY, "unloaded", "copied", "problem")
 
 

@@ -1,14 +1,20 @@
 """Scopes (line, branch, sub-branch, product) and patterns of them, in which '' means any."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallybook.functions.logic import all_of
 from tallybook.functions.text import or_empty
 
 
+def covers(pattern: Column, columns: Iterable[str]) -> Column:
+    """True if each of the pattern's fields is '' or equals the row's column of that name."""
+    return all_of((pattern[name] == "") | (pattern[name] == F.col(name)) for name in columns)
+
+
 def covering_patterns(columns: Sequence[str]) -> Column:
     """The list of all patterns that cover the row, so that an equi-join finds them."""
     choices = [(or_empty(name).alias(name), F.lit("").alias(name)) for name in columns]

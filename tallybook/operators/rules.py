@@ -7,13 +7,13 @@ evaluated once per row, and only rows that fail one are matched against the rule
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.logic import all_of, any_of
+from tallybook.functions.logic import any_of
 from tallybook.functions.numbers import or_zero
+from tallybook.functions.scopes import covers
 from tallybook.functions.text import or_empty, or_null
 from tallybook.functions.times import time_literal
 from tallybook.operators.joins import union_all
@@ -50,7 +50,7 @@ COVERING = "_covering_rules"
 class RuleSet:
     """The rules that run at `as_of`: active, within their validity, and naming one of `checks`.
 
-    Rows find their rules by equi-joins on their scope, in one scan. Spark broadcasts a catalog of
+    Rows find their rules by equi-joins on their branch, in one scan. Spark broadcasts a catalog of
     ordinary size, and then no row is shuffled.
     """
 
@@ -67,9 +67,6 @@ class RuleSet:
             "check_no",
             *[or_empty(in_catalog).alias(name) for name, in_catalog in SCOPE.items()],
         )
-        # A shape tells which of the four scope columns a rule fixes, so there are 16 at most.
-        shapes = self.running.select(*[F.col(name) != "" for name in SCOPE]).distinct().collect()
-        self._shapes = [list(compress(SCOPE, shape)) for shape in sorted(shapes)] or [[]]
 
     def unknown_checks(self) -> DataFrame:
         """The active rules that cannot run because nobody has written their check."""
@@ -85,19 +82,16 @@ class RuleSet:
 
     def with_covering_rules(self, rows: DataFrame, needed: Column) -> DataFrame:
         """Add the list of rules whose scope covers the row. It is empty where not `needed`."""
-        by_pattern = self.running.groupBy(F.struct(*SCOPE).alias("_pattern")).agg(
-            F.collect_list(F.struct("id_incidencia", "severidad", "check_no")).alias("_rules")
-        )
-        # With a literal '' the widest pattern would be constant, and its join a nested loop.
-        blank = F.left(or_empty("ramo"), F.lit(0))
-        joined, found = rows, []
-        for number, fixed in enumerate(self._shapes):
-            pattern = F.struct(*[(F.col(c) if c in fixed else blank).alias(c) for c in SCOPE])
-            probe = F.when(needed & all_of(F.col(name) != "" for name in fixed), pattern)
-            rules = by_pattern.withColumnRenamed("_rules", f"_rules_{number}")
-            joined = joined.withColumn("_pattern", probe).join(rules, "_pattern", "left")
-            found.append(F.coalesce(f"_rules_{number}", F.array()))
-        return joined.select(*rows.columns, F.concat(*found).alias(COVERING))
+        by_branch = self.running.groupBy("ramo").agg(F.collect_list(F.struct("*")))
+        # With a literal '' as its key, the join for the rules of any branch would be a nested loop.
+        branches = {"_own": or_null("ramo"), "_general": F.left(or_empty("ramo"), F.lit(0))}
+        joined, covering = rows, []
+        for name, branch in branches.items():
+            matches = F.when(needed, branch) == F.col(f"{name}_branch")
+            joined = joined.join(by_branch.toDF(f"{name}_branch", name), matches, "left")
+            covering.append(F.filter(F.coalesce(name, F.array()), lambda rule: covers(rule, SCOPE)))
+        found = F.when(needed, F.concat(*covering)).otherwise(F.array())
+        return joined.select(*rows.columns, found.alias(COVERING))
 
     def findings(self, rows: DataFrame, keep: Sequence[str] = ROW_IDENTITY) -> DataFrame:
         """One row per landed row and rule that it breaks, with its scope and offending value."""
