@@ -20,6 +20,7 @@ from tallybook.llm import arrays, runtime
 from tallybook.llm.texts import TextBlock, folding
 
 UNDETERMINED = "und"
+PREDICTION = "struct<lang_pred: string, score: double, familiarity: double>"
 LETTERS_ONLY = folding(bytes(byte for byte in range(128) if not chr(byte).isalpha()))
 PASSAGES_PER_PRODUCT = 32
 
@@ -88,19 +89,22 @@ class LanguageModel:
         return arrays.to_structs(
             lang_pred=pa.array(self.languages).take(totals.argmax(axis=1)),
             score=np.round(support.max(axis=1) / support.sum(axis=1), 4),
+            familiarity=np.round(totals.sum(axis=1) / np.maximum(block.lengths, 1), 4).clip(0, 1),
         )
 
     def predict(self, text_col: str) -> Column:
-        """A struct of `lang_pred` and `score`, that language's share of all positive outputs.
+        """A struct of `lang_pred`, its share of all positive outputs as `score`, and `familiarity`.
 
-        A text that is null or has no letter, and any text if nothing was learned, is `und` with 0.
+        That is the sum of the outputs. The targets of every training passage add up to 1, so it is
+        near 1 for any mixture of learned languages, lower for gibberish and near 0 for other
+        scripts. A text that is null or has no letter, and any text if nothing was learned, is `und`
+        with both figures 0.
         """
-        unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        unknown = F.struct(F.lit(UNDETERMINED), F.lit(0), F.lit(0)).cast(PREDICTION)
         if not self.languages:
             return unknown
         shared = SparkSession.active().sparkContext.broadcast(self)
-        returns = "lang_pred string, score double"
-        best = runtime.over_texts(text_col, lambda block: shared.value._classify(block), returns)
+        best = runtime.over_texts(text_col, lambda block: shared.value._classify(block), PREDICTION)
         return F.when(has_letter(text_col), best).otherwise(unknown)
 
 
@@ -168,17 +172,27 @@ def _sample_passages(
 
 
 def with_language(documents: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add `lang_pred` and `score`, see `LanguageModel.predict`, from each row's own whole text."""
+    """Add the fields of `LanguageModel.predict`, from each row's own whole text."""
     return runtime.with_fields(documents, model.predict(text_col))
 
 
 def drop_unidentified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text"
+    documents: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    text_col: str = "text",
+    foreign_below: float = 0.4,
+    familiar_from: float = 0.8,
 ) -> DataFrame:
-    """The rows with a letter in which some language reaches `min_score`, with columns unchanged.
+    """The rows that are written in the learned languages, with their columns unchanged.
 
-    A model that has learned nothing rejects only the texts without letters.
+    A text with a familiarity of `familiar_from` stays, even if it mixes languages or is too short
+    to tell which. One under `foreign_below` goes, whichever language happens to lead. In between,
+    some language must reach `min_score`. Null texts and others without a letter always go, and a
+    model that has learned nothing rejects only those.
     """
     if not model.languages:
         return documents.where(has_letter(text_col))
-    return documents.where(model.predict(text_col)["score"] >= max(min_score, 1e-9))
+    predicted = model.predict(text_col)
+    needed = F.when(predicted["score"] >= min_score, foreign_below).otherwise(familiar_from)
+    return documents.where((predicted["score"] > 0) & (predicted["familiarity"] >= needed))

@@ -15,9 +15,10 @@ from tallybook.llm.substrings import remove_repeated_passages
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn the languages that `lang` names, and drop the texts in which none has a majority.
+    """Learn the languages that `lang` names, and drop the texts that are in none of them.
 
-    Null and empty texts, and others without a letter, go. A null `lang` is no reason to.
+    Null and empty texts, others without a letter, gibberish and unknown scripts go. A null `lang`
+    or a mixture of learned languages is no reason to.
     """
     return drop_unidentified(docs, fit_language_model(docs))
 

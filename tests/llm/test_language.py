@@ -60,7 +60,18 @@ def test_texts_without_letters_are_undetermined_and_dropped(spark, model):
         assert (row["lang_pred"] != "und") == any(map(str.isalpha, row["text"] or ""))
         assert 0 <= row["score"] <= 1
     assert kept.columns == docs.columns
-    assert tuples(kept, "text") == sorted((r["text"],) for r in rows if r["score"] >= 0.5)
+    wanted = [r for r in rows if r["familiarity"] >= (0.4 if r["score"] >= 0.5 else 0.8)]
+    assert tuples(kept, "text") == sorted((r["text"],) for r in wanted)
+
+
+def test_mixed_texts_stay_and_unknown_scripts_go(spark, model):
+    mixed = " ".join(written_in(lang, 500 if lang == "cc" else 900, 7) for lang in ALPHABETS)
+    greek = [" ".join(random_words(2 + n, n, "αβγδεζηθικλμ")) for n in range(30)]
+    docs = documents(spark, enumerate([mixed, written_in("aa", 8, 1), *greek]))
+    assert with_language(docs, model).where("doc_id = 0").first()["score"] < 0.5
+    kept = drop_unidentified(docs, model)
+    assert tuples(kept, "doc_id") == [(0,), (1,)]
+    assert kept._jdf.queryExecution().executedPlan().toString().count("by_blocks(") == 1
 
 
 def test_empty_tables(spark, model):
