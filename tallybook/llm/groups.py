@@ -15,18 +15,21 @@ from pyspark.sql import functions as F
 
 from tallybook.llm import arrays
 from tallybook.llm.runtime import join_summary, map_batches, stored
+from tallybook.operators.joins import union_all
 
 BLOCK_MEMBERS = 1024
 TILES_PER_BATCH = 256
+# How far a member lies from its group's hub: within the radius, within twice that, or beyond.
+CORE, FRINGE, FAR = range(3)
 
 Comparison = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
 
 
 class Relation(Protocol):
-    """A symmetric test of two payloads."""
+    """The test whether two payloads lie within a radius of each other, by some metric."""
 
-    def holds(self, one: Column, other: Column) -> Column:
-        """The test for one pair per row."""
+    def holds(self, one: Column, other: Column, reach: int = 1) -> Column:
+        """The test for one pair per row, with `reach` times the radius."""
 
     def matrix(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         """The test for every left payload against every right one."""
@@ -104,34 +107,70 @@ def _sides(tile: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
 def spanning_links(members: DataFrame, nodes: DataFrame, relation: Relation) -> DataFrame:
     """Links `(a, b)` that connect the same ids as all related pairs within the groups would.
 
-    `members` has `group` and `id`; `nodes` has `id`, `payload`, `weight` and `centrality`. Each
-    member is first tested against the most central one of its group. Those that pass are connected
-    and need not meet each other, so a large group of near copies costs one test per member. The
-    others meet the whole group in tiles, which keeps the result exact.
+    `members` has `group` and `id`; `nodes` has `id`, `payload`, `weight` and `centrality`. Large
+    families of near copies are linked through their hubs, at one test per member. The pairs that
+    `peel_families` leaves undecided meet in tiles, which keeps the result exact.
     """
-    members = members.select("group", "id").join(nodes.select("id", "weight", "centrality"), "id")
-    hubs = members.groupBy("group").agg(F.max(F.struct("centrality", "id"))["id"].alias("hub"))
-    members = stored(join_summary(members, hubs, "group").where("id != hub").drop("centrality"))
-
-    payloads = nodes.select("id", "payload")
-    spokes = stored(
-        members.select("id", "hub")
-        .distinct()
-        .join(payloads, "id")
-        .join(payloads.toDF("hub", "hub_payload"), "hub")
-        .where(relation.holds(F.col("payload"), F.col("hub_payload")))
-        .select("id", "hub")
-    )
-    marked = members.join(spokes.withColumn("open", F.lit(False)), ["id", "hub"], "left")
+    spokes, undecided = peel_families(members, nodes, relation)
 
     def link(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
         related = relation.matrix(left["payload"], right["payload"])
         return _stars(related, left["id"].to_numpy(), right["id"].to_numpy())
 
-    others = compare_in_tiles(marked.fillna({"open": True}), payloads, link, ["a", "b"])
+    others = compare_in_tiles(undecided, nodes.select("id", "payload"), link, ["a", "b"])
     return others.union(spokes)
 
 
+def peel_families(
+    members: DataFrame, nodes: DataFrame, relation: Relation
+) -> tuple[DataFrame, DataFrame]:
+    """The links `(id, hub)`, and the members that still have to meet in `compare_in_tiles`.
+
+    Each member is measured against the hub, the most central one of its group. The core is then
+    connected, and by the triangle inequality only the fringe can have further links to it. That
+    leaves the pairs outside the core. If the core and the far members each fill over a block, those
+    outside choose a new hub, so that a second large family is not compared pair by pair either.
+    """
+    zone, spokes, undecided = F.col("zone"), [], []
+
+    def fills_a_block(wanted: int) -> Column:
+        return F.sum(F.when(zone == wanted, F.col("weight"))) > BLOCK_MEMBERS
+
+    def seat_among(inner: int, outer: int) -> Column:
+        group = F.xxhash64("group", F.lit(len(undecided)), F.lit(inner)).alias("group")
+        return F.when(zone.isin(inner, outer), F.struct(group, (zone == outer).alias("open")))
+
+    while True:
+        members = members.select("group", "id").join(nodes["id", "weight", "centrality"], "id")
+        hubs = members.groupBy("group").agg(F.max(F.struct("centrality", "id"))["id"].alias("hub"))
+        members = stored(join_summary(members, hubs, "group").where("id != hub").drop("centrality"))
+        zones = stored(_zones(members, nodes.select("id", "payload"), relation))
+        spokes.append(zones.where(zone == CORE).select("id", "hub"))
+
+        placed = members.join(zones, ["id", "hub"])
+        is_crowded = (fills_a_block(CORE) & fills_a_block(FAR)).alias("crowded")
+        crowded = stored(placed.groupBy("group").agg(is_crowded).where("crowded"))
+        placed = placed.join(crowded, "group", "left")
+        outside = F.when(F.isnull("crowded"), seat_among(FRINGE, FAR))
+        seats = F.array_compact(F.array(seat_among(CORE, FRINGE), outside))
+        undecided.append(placed.select("id", "weight", F.inline(seats)))
+        if crowded.isEmpty():
+            return union_all(spokes), union_all(undecided)
+        members = placed.where(F.col("crowded") & (zone != CORE))
+
+
+def _zones(members: DataFrame, payloads: DataFrame, relation: Relation) -> DataFrame:
+    pair = F.col("payload"), F.col("hub_payload")
+    zone = F.when(relation.holds(*pair), CORE).when(relation.holds(*pair, reach=2), FRINGE)
+    return (
+        members.select("id", "hub")
+        .distinct()
+        .join(payloads, "id")
+        .join(payloads.toDF("hub", "hub_payload"), "hub")
+        .select("id", "hub", zone.otherwise(FAR).alias("zone"))
+    )
+
+
 def _stars(related: np.ndarray, left_ids: np.ndarray, right_ids: np.ndarray) -> np.ndarray:
     """Tie the members of each connected part of a tile to its smallest id."""
     itself = left_ids[:, None] == right_ids

@@ -62,10 +62,10 @@ class HammingIndex:
                 keys = symbols[:, probe].sum(axis=1).view(np.int64)
                 yield pa.record_batch([keys, batch["id"]], ["group", "id"])
 
-    def holds(self, one: Column, other: Column) -> Column:
-        """Whether two signatures lie within the radius."""
+    def holds(self, one: Column, other: Column, reach: int = 1) -> Column:
+        """Whether two signatures lie within `reach` times the radius."""
         differences = F.array_remove(F.zip_with(one, other, lambda a, b: a != b), False)
-        return F.size(differences) <= self.radius
+        return F.size(differences) <= reach * self.radius
 
     def matrix(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         """`holds` for every left signature against every right one."""
@@ -145,18 +145,19 @@ class Similarity:
         shingles = block.words().shingles(self.shingle_words)
         return arrays.to_lists(shingles.hashes.view(np.int64), shingles.offsets)
 
-    def holds(self, one: Column, other: Column) -> Column:
-        """Whether two sets reach the threshold."""
+    def holds(self, one: Column, other: Column, reach: int = 1) -> Column:
+        """Whether the Jaccard distance of two sets is at most `reach` times that of a link."""
         shared = F.size(F.array_intersect(one, other)).cast("long")
-        return self._reached(shared, F.size(one).cast("long") + F.size(other))
+        return self._reached(shared, F.size(one).cast("long") + F.size(other), reach)
 
     def matrix(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         """`holds` for every left set against every right one."""
         sizes = [sets.value_lengths().to_numpy().astype(np.int64) for sets in (left, right)]
         return self._reached(_intersection_sizes(left, right), np.add.outer(*sizes))
 
-    def _reached(self, shared, both_sizes):
-        return shared * (100 + self.percent) >= both_sizes * self.percent
+    def _reached(self, shared, both_sizes, reach: int = 1):
+        percent = 100 - reach * (100 - self.percent)
+        return shared * (100 + percent) >= both_sizes * percent
 
 
 def _intersection_sizes(left: pa.Array, right: pa.Array) -> np.ndarray:

@@ -90,6 +90,37 @@ def test_classes_equal_brute_force_across_tiles(spark, monkeypatch, as_if_large)
     assert tuples(found) == [(n, len(sets[n]), first, n == first) for n, first in smallest.items()]
 
 
+def one_group_of(spark, signatures: list[list[int]]):
+    rows = [(0, n, signature, 1, -n) for n, signature in enumerate(signatures)]
+    columns = "group long, id long, payload array<smallint>, weight long, centrality long"
+    return frame(spark, columns, rows)
+
+
+def test_large_families_in_one_bucket_are_linked_without_meeting_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(groups, "BLOCK_MEMBERS", 16)
+    families = [[family] * 11 + [n] for family in range(3) for n in range(200)]
+    nodes = one_group_of(spark, families)
+    spokes, undecided = groups.peel_families(nodes, nodes, HammingIndex(12, radius=2))
+    assert tuples(spokes) == [(n, n - n % 200) for n in range(600) if n % 200]
+    assert undecided.where("open").isEmpty()
+
+
+def test_peeling_loses_no_link_at_the_fringe_or_between_families(spark, monkeypatch):
+    monkeypatch.setattr(groups, "BLOCK_MEMBERS", 16)
+    signatures = [[family] * 11 + [n] for family in range(4) for n in range(30)]
+    # Two chains of the longest possible links lead away from the first family; one has a gap.
+    signatures += [[1] * count + [0] * (12 - count) for count in (2, 4, 6, 8, 10)]
+    signatures += [[2] * count + [0] * (12 - count) for count in (2, 4, 7, 9)]
+    ids = range(len(signatures))
+    distances = (np.array(signatures)[:, None] != np.array(signatures)).sum(axis=2)
+    expected = components(ids, [pair for pair in combinations(ids, 2) if distances[pair] <= 2])
+    assert set(expected.values()) == {0, 60, 90}
+
+    nodes = one_group_of(spark, signatures)
+    links = groups.spanning_links(nodes, nodes, HammingIndex(12, radius=2))
+    assert components(ids, tuples(links)) == expected
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     one, two, three = (prose(100, seed) for seed in range(3))
     rows = [(5, one), (5, one), (5, two), (6, two + " more"), (None, one), (None, three)]
