@@ -32,6 +32,8 @@ MARKUP = re.compile(
 RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.I) for tag in RAW_TEXT_TAGS}
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# Eight digits are beyond Unicode already, and Python refuses to read thousands as a number.
+LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True)
@@ -83,7 +85,9 @@ class Page:
         element = self.elements[self._current]
         if element.hidden:
             return
-        self._pieces.append(text := unescape(text))
+        if "&" in text:
+            text = unescape(LONG_NUMBER.sub(r"&#\1", text))
+        self._pieces.append(text)
         if text := text.strip():
             self._holder = self._current if self._holder is None else element.block
             self._linked += len(text) if self._link is not None else 0

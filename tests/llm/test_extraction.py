@@ -69,8 +69,9 @@ def test_viterbi_and_forward_backward_equal_enumeration():
         ('<p hidden>a<p>b<svg><text>c</text></svg><i style="display: none">d</i>', ["b"]),
         ("</div><b><p>a</b>b</p><svg/>c<!-- never closed <p>d", ["ab", "c"]),
         ("<div>" * 5000 + "deep", ["deep"]),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000}; &#{'0' * 5000};", ["A \ufffd \ufffd"]),
     ],
-    ids=["references", "raw_text", "nesting", "invisible", "broken", "deep"],
+    ids=["references", "raw_text", "nesting", "invisible", "broken", "deep", "long_numbers"],
 )
 def test_leaf_blocks(html, texts):
     assert [block.text for block in Page(html).blocks] == texts
