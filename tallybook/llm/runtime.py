@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -19,22 +20,27 @@ from tallybook.session import session_settings
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _supplied_contexts: WeakSet = WeakSet()
+_supplying = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Hand this package to the executors, once, so that it need not be installed on them."""
-    if spark.sparkContext in _supplied_contexts:
-        return
-    package, archive = Path(__file__).parents[1], io.BytesIO()
-    # A package that was imported from an archive came through --py-files and is there already.
-    if package.is_dir():
-        with zipfile.ZipFile(archive, "w") as sources:
-            for source in sorted(package.rglob("*.py")):
-                sources.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        folder = Folder(spark, fresh_path(spark, "code"))
-        folder.publish_bytes("tallybook-code.zip", archive.getvalue())
-        spark.sparkContext.addPyFile(f"{folder.path}/tallybook-code.zip")
-    _supplied_contexts.add(spark.sparkContext)
+    package = Path(__file__).parents[1]
+    with _supplying:
+        # A package that was imported from an archive came through --py-files and is there already.
+        if package.is_dir() and spark.sparkContext not in _supplied_contexts:
+            folder = Folder(spark, fresh_path(spark, "code"))
+            folder.publish_bytes("tallybook-code.zip", _zipped(package))
+            spark.sparkContext.addPyFile(f"{folder.path}/tallybook-code.zip")
+            _supplied_contexts.add(spark.sparkContext)
+
+
+def _zipped(package: Path) -> bytes:
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as sources:
+        for source in sorted(package.rglob("*.py")):
+            sources.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    return archive.getvalue()
 
 
 def stored(df: DataFrame) -> DataFrame:
