@@ -2,11 +2,12 @@
 
 import re
 from bisect import bisect
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
 
-from tallybook.llm.html_blocks import Block, Page
+from tallybook.llm.html_blocks import Block, Element, Page
 
 # Words that sites commonly put into class, id and role attributes, by what they stand for.
 NAME_CUES = {
@@ -30,6 +31,19 @@ NAME_CUES = {
 CUE_OF_WORD = {word: cue for cue, words in NAME_CUES.items() for word in words.split()}
 # Words that make a class name describe an element's state or topic, not what the element is.
 QUALIFIERS = frozenset("category has no tag with without".split())
+# Wordings by which notices, adverts, forms and comments give themselves away in any markup.
+STOCK_PHRASES = {
+    "advert": ("Advertisement", "Buy now", "Promoted", "Sponsored"),
+    "comments": ("Comments", "Leave a reply", "Responses"),
+    "footer": ("All rights reserved", "Powered by", "Terms of use"),
+    "form": ("Log in", "Newsletter", "Sign up", "Subscribe"),
+    "notice": ("Cookies", "Enable JavaScript", "Privacy policy"),
+}
+STOCK_PHRASE = re.compile("|".join(map("|".join, STOCK_PHRASES.values())).lower())
+# Elements that give structure to a text rather than to the page.
+TEXT_STRUCTURES = frozenset("blockquote dl figure ol table tbody tfoot thead tr ul".split())
+# How many times its prose counts for a container that starts with, or right after, a title.
+TITLE_WEIGHT = 5
 
 ANCESTOR_TAGS = (
     "address article aside blockquote dialog dl figure footer form header main menu nav ol section"
@@ -55,6 +69,12 @@ FEATURES = (
     "in story",
     "in densest container",
     "in story text",
+    "in marked story",
+    "beside headline",
+    "after story text",
+    "boxed in story",
+    "beside a form",
+    "stock phrase outside story text",
     "ends a sentence",
     "has separators",
     "has copyright sign",
@@ -118,14 +138,14 @@ def _subtree_totals(page: Page, values: list[float]) -> list[float]:
     return totals
 
 
-def _own_tag(page: Page, block: Block) -> str:
-    return page.elements[page.elements[block.element].block].tag
+def _own_element(page: Page, block: Block) -> Element:
+    return page.elements[page.elements[block.element].block]
 
 
 def _inherited_features(page: Page) -> list[int]:
     """What each element and its ancestors are. A wrapper of the story sets nothing apart."""
     prose = _subtree_totals(page, [_prose(block) for block in page.blocks])
-    titles = _subtree_totals(page, [_own_tag(page, block) == "h1" for block in page.blocks])
+    titles = _subtree_totals(page, [_own_element(page, block).tag == "h1" for block in page.blocks])
     inherited = [0]
     for number, element in enumerate(page.elements[1:], 1):
         own, above = _element_features(element.tag, element.names), inherited[element.parent]
@@ -145,7 +165,7 @@ def _text_features(page: Page, block: Block) -> int:
     text = block.text
     return (
         BIT["bias"]
-        | BIT.get(f"is {_own_tag(page, block)}", 0)
+        | BIT.get(f"is {_own_element(page, block).tag}", 0)
         | BIT["length 0"] << bisect(LENGTH_STEPS, len(text))
         | BIT["links 0"] << bisect(LINK_STEPS, block.link_share)
         | BIT["ends a sentence"] * (text[-1] in ".!?…。")
@@ -154,13 +174,61 @@ def _text_features(page: Page, block: Block) -> int:
     )
 
 
+def _containers(page: Page) -> list[int]:
+    """For each block, the element around it, looking past lists, quotes and unnamed sections."""
+    holders = [0]
+    for number, element in enumerate(page.elements[1:], 1):
+        is_structure = element.tag in TEXT_STRUCTURES or element.block != number
+        is_chapter = element.tag == "section" and not element.names
+        holders.append(holders[element.parent] if is_structure or is_chapter else number)
+    return [holders[_own_element(page, block).parent] for block in page.blocks]
+
+
+def _find_story(
+    page: Page, features: list[int], free: list[int], containers: list[int]
+) -> tuple[int, int | None]:
+    """Among the `free` blocks, the container with the most prose, and the block that heads it."""
+    titles = [n for n in free if features[n] & BIT["is h1"]]
+    titled = {holder for n in titles for holder in containers[n : n + 2]}
+    density = Counter()
+    for n in free:
+        weight = TITLE_WEIGHT if containers[n] in titled else 1
+        is_text = not features[n] & BIT["is h1"]
+        density[containers[n]] += weight * is_text * _prose(page.blocks[n])
+    densest = max(density, key=density.get)
+    first = next(n for n in free if containers[n] == densest)
+    inside = (n for n in titles if containers[n] == densest)
+    return densest, next(inside, max((n for n in titles if n < first), default=None))
+
+
+def _regions(page: Page, densest: int, headline: int | None) -> list[int]:
+    """Where each element lies. The story is the smallest one with both headline and container."""
+    elements = page.elements
+    story, other = densest, densest if headline is None else page.blocks[headline].element
+    while story != other:
+        story, other = min(story, other), elements[max(story, other)].parent
+
+    within = [0] * len(elements)
+    for element in elements:
+        within[element.parent] |= BIT["beside a form"] * (element.tag == "form")
+    around = densest
+    while around:
+        within[around], around = 0, elements[around].parent
+    within[0] = 0
+    within[story] |= BIT["in story"]
+    within[densest] |= BIT["in densest container"]
+    for number, element in enumerate(elements):
+        within[number] |= within[element.parent]
+    return within
+
+
 def _place_features(page: Page, features: list[int]) -> list[int]:
     """Where each block stands relative to the headline and to the densest run of paragraphs.
 
     Both are sought among the blocks that nothing sets apart, and within `<article>` or `<main>` if
-    the page has any. The story is the smallest element that holds the two.
+    the page has any. A named division there is story text only if its kind holds the most prose.
     """
-    elements, blocks = page.elements, page.blocks
+    blocks = page.blocks
     free = [n for n, bits in enumerate(features) if not bits & BIT["set apart"]]
     landmark = 0
     for bit in (BIT["in main"], BIT["in article"]):
@@ -168,31 +236,34 @@ def _place_features(page: Page, features: list[int]) -> list[int]:
             free, landmark = inside, bit
     if not free:
         return [0] * len(blocks)
-    headline = next((n for n in free if features[n] & BIT["is h1"]), None)
 
-    containers = [elements[elements[block.element].block].parent for block in blocks]
-    density = dict.fromkeys((containers[n] for n in free), 0.0)
-    for n in free:
-        density[containers[n]] += _prose(blocks[n])
-    story = densest = max(density, key=density.get)
-    other = densest if headline is None else blocks[headline].element
-    while story != other:
-        story, other = min(story, other), elements[max(story, other)].parent
-
-    within = [0] * len(elements)
-    within[story] |= BIT["in story"]
-    within[densest] |= BIT["in densest container"]
-    for number in range(story + 1, len(elements)):
-        within[number] |= within[elements[number].parent]
+    containers = _containers(page)
+    densest, headline = _find_story(page, features, free, containers)
+    regions = _regions(page, densest, headline)
+    kinds = [(own.tag, own.names) for own in (_own_element(page, block) for block in blocks)]
+    members, prose = [n for n in free if containers[n] == densest], Counter()
+    for n in members:
+        prose[kinds[n]] += _prose(blocks[n])
+    usual = (max(prose, key=prose.get), ("div", ""))
+    story_text = {n for n in members if kinds[n][0] != "div" or kinds[n] in usual}
 
     places = []
     for n, (block, bits) in enumerate(zip(blocks, features)):
-        paragraph = containers[n] == densest and not bits & (BIT["set apart"] | BIT["is div"])
+        region, other = regions[block.element], n not in story_text
+        marked = bits & (BIT["in article"] | BIT["set apart"]) == BIT["in article"]
+        stock = other and STOCK_PHRASE.search(block.text.lower()) is not None
+        boxed = other and bool(region & BIT["in densest container"])
+        beside = headline is not None and containers[n] == containers[headline]
         places.append(
-            within[block.element]
-            | BIT["in story text"] * paragraph
+            region
+            | BIT["in story text"] * (not other)
+            | BIT["in marked story"] * marked
             | BIT["outside the article"] * (landmark != bits & landmark)
             | BIT["headline"] * (n == headline)
             | BIT["before headline"] * (n < (headline or 0))
+            | BIT["beside headline"] * beside
+            | BIT["after story text"] * (n > members[-1] and not (boxed or marked))
+            | BIT["boxed in story"] * boxed
+            | BIT["stock phrase outside story text"] * stock
         )
     return places

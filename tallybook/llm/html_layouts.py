@@ -2,12 +2,12 @@
 
 They combine the layouts common on the web, in three styles of markup: semantic elements, divisions
 with telling class names, and divisions with meaningless ones. Their words are random filler, since
-the extractor looks only at the shape of a text.
+the extractor looks only at the shape of a text and at a few stock phrases.
 """
 
 import random
 
-from tallybook.llm.html_features import NAME_CUES
+from tallybook.llm.html_features import NAME_CUES, STOCK_PHRASES
 
 STYLES = ("semantic", "named", "anonymous")
 SEMANTIC_TAGS = {
@@ -56,6 +56,9 @@ class StarterPage:
     def _prose(self, most: int) -> str:
         return self._words(most) + ("." if self._chance(0.85) else "")
 
+    def _stock(self, cue: str, probability: float = 0.5) -> str:
+        return f"{self._random.choice(STOCK_PHRASES[cue])} " * self._chance(probability)
+
     def _link(self, most: int = 3) -> str:
         return f'<a href="/">{self._words(most)}</a>'
 
@@ -75,6 +78,7 @@ class StarterPage:
         return f"<{tag}{name}>{inner}</{tag}>"
 
     def _main(self, tag: str, text: str) -> str:
+        text = self._stock(self._random.choice(list(STOCK_PHRASES)), 0.02) + text
         self._main_blocks.append(text)
         if self._chance(0.2):
             words = text.split(" ")
@@ -128,6 +132,8 @@ class StarterPage:
         ]
         if self._style != "anonymous":
             others += [self._advert, self._advert, self._sidebar, self._form, self._notice]
+        else:
+            others += [self._evident_advert]
         return paragraph() if self._chance(0.65) else self._random.choice(others)()
 
     def _header(self) -> str:
@@ -143,15 +149,22 @@ class StarterPage:
         return self._region("sharing", self._links(2))
 
     def _notice(self) -> str:
-        return self._region("notice", self._maybe_in("p", self._prose(35) + self._some(self._link)))
+        text = self._stock("notice") + self._prose(35) + self._some(self._link)
+        return self._region("notice", self._maybe_in("p", text))
 
     def _advert(self) -> str:
-        text = self._link(10) if self._chance(0.4) else self._prose(25)
+        if self._chance(0.5):
+            return self._evident_advert()
+        return self._region("advert", self._maybe_in("p", self._prose(25)))
+
+    def _evident_advert(self) -> str:
+        text = self._link(10) if self._chance(0.6) else self._stock("advert", 1) + self._prose(25)
         return self._region("advert", self._maybe_in("p", text))
 
     def _form(self) -> str:
         fields = f"<form><label>{self._words(4)}</label><input></form>"
-        return self._region("form", self._some(lambda: f"<p>{self._prose(20)}</p>") + fields)
+        invitation = self._some(lambda: f"<p>{self._stock('form')}{self._prose(20)}</p>")
+        return self._region("form", invitation + fields)
 
     def _sidebar(self) -> str:
         def box() -> str:
@@ -168,10 +181,11 @@ class StarterPage:
             return f"<{tag}>{author}<p>{self._prose(70)}</p></{tag}>"
 
         level = self._random.choice(["h2", "h3"])
-        heading = self._some(lambda: f"<{level}>{self._words(2)}</{level}>")
+        title = self._stock("comments") + self._words(2)
+        heading = self._some(lambda: f"<{level}>{title}</{level}>")
         return self._region("comments", heading + self._several(comment, 6))
 
     def _footer(self) -> str:
-        notice = self._random.choice(["© ", "© ", ""]) + self._prose(16)
+        notice = self._random.choice(["© ", "© ", ""]) + self._stock("footer") + self._prose(16)
         links = self._some(lambda: self._links(2))
         return self._region("footer", links + self._maybe_in("p", notice))

@@ -81,10 +81,27 @@ def test_the_story_is_found_in_hand_written_layouts(spark, extractor):
     assert extracted(spark, extractor, LAYOUTS) == [STORY_TEXT] * len(LAYOUTS)
 
 
+def test_the_story_is_found_where_no_tag_or_name_gives_it_away(spark, extractor):
+    advert = '<div class="k2">Sponsored: a made-up offer.</div>'
+    htmls = [
+        f'<div class="k1">{STORY}</div><div class="k3">{f"<p>{NOISE}</p>" * 6}</div>',
+        f'<div><h1>Site</h1><p>Its motto.</p></div><div class="k1">{STORY}</div><div>{NOISE}</div>',
+        f'<div>{LINKS}</div><div class="k1">{STORY.replace("<h2>", advert + "<h2>")}</div>',
+        f"<div>We use cookies.</div><div>{STORY}</div><div><p>{NOISE}<form><input></form></div>",
+    ]
+    assert extracted(spark, extractor, htmls) == [STORY_TEXT] * len(htmls)
+
+
+def test_paragraphs_of_the_story_stay_whatever_they_say(spark, extractor):
+    paragraphs = [FIRST, "Subscribe to our newsletter", "one | two | three", "All rights reserved."]
+    html = "<article><p>" + "<p>".join(paragraphs)
+    assert extracted(spark, extractor, [html]) == ["\n\n".join(paragraphs)]
+
+
 def test_held_out_starter_pages(spark, extractor):
     pages = [StarterPage(seed) for seed in range(9000, 9150)]
     texts = extracted(spark, extractor, [page.html for page in pages])
-    assert np.mean([text == page.main_text for text, page in zip(texts, pages)]) > 0.85
+    assert np.mean([text == page.main_text for text, page in zip(texts, pages)]) > 0.9
 
 
 def test_awkward_pages_have_defined_results(spark, extractor):
