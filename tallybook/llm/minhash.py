@@ -194,12 +194,16 @@ def near_duplicate_classes(
 
     `component_id` is the smallest id reachable over links, and `kept` marks the document that has
     it. A null text or one without words is linked with nothing. Repeated rows get repeated
-    results, and rows that share an id are each judged by their own text. A row without an id joins
-    the documents with the same set, if any, links nothing else, and is not kept. Texts of any
-    length count whole, an empty table gives no rows, and other columns are ignored.
+    results, and rows that share an id are each judged by their own text. A row without an id is
+    linked like any other but never `kept`, and a group of only such rows has a null `component_id`.
+    Texts of any length count whole, an empty table gives no rows, and other columns are ignored.
     """
-    return _classes(documents, similarity, id_col, text_col).select(
-        F.col("key.id").alias(id_col), "n_shingles", "component_id", "kept"
+    sketches, sets = _classify(documents, similarity, id_col, text_col)
+    smallest = sets.groupBy("class").agg(F.min("key.id").alias("component_id"))
+    classes = runtime.join_summary(sets.select("content", "class"), smallest, "class")
+    kept = F.coalesce(F.col("key.id") == F.col("component_id"), F.lit(False))
+    return sketches.join(classes, "content", "left").select(
+        F.col("key.id").alias(id_col), "n_shingles", "component_id", kept.alias("kept")
     )
 
 
@@ -209,16 +213,26 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows that `near_duplicate_classes` keeps, with all columns; one of each repeated row."""
-    classes = _classes(documents, similarity, id_col, text_col).where("kept")
-    kept = runtime.stored(classes.groupBy("component_id", "class").agg(F.min("key").alias("key")))
+    """Exactly one row of each group of `near_duplicate_classes`, with all its columns.
+
+    It is the row with the smallest id. One without an id stays only if none in its group has one.
+    """
+    _, sets = _classify(documents, similarity, id_col, text_col)
+    kept = runtime.stored(sets.groupBy("class").agg(_first_key()))
     key = runtime.unused_name(documents, "key")
     keyed = documents.withColumn(key, runtime.row_key(id_col, text_col))
     chosen = keyed.join(kept.select(F.col("key").alias(key)), key, "semi")
     return chosen.dropDuplicates([key]).drop(key)
 
 
-def _classes(documents: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
+def _first_key() -> Column:
+    return F.min(F.struct(F.isnull("key.id"), "key"))["key"].alias("key")
+
+
+def _classify(
+    documents: DataFrame, similarity: Similarity, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's `key` and `content`, and for each distinct content its first key and `class`."""
     texts = documents.select(runtime.row_key(id_col, text_col), text_col).toDF("key", "text")
     sketch = runtime.over_texts("text", similarity.sketches, SKETCH)
     # An empty set is linked with nothing, so its row's key sets it apart from other empty sets.
@@ -231,9 +245,8 @@ def _classes(documents: DataFrame, similarity: Similarity, id_col: str, text_col
 
     # Each distinct set is a node. Its number is stored before anything depends on it.
     nodes = runtime.stored(
-        sketches.where("key.id IS NOT NULL")
-        .groupBy("content", "n_shingles")
-        .agg(F.min("key").alias("key"), F.first("signature").alias("payload"))
+        sketches.groupBy("content", "n_shingles")
+        .agg(_first_key(), F.first("signature").alias("payload"))
         .withColumn("id", F.monotonically_increasing_id())
     )
     clusters = similarity.index.clusters(nodes.where("n_shingles > 0").select("id", "payload"))
@@ -246,9 +259,5 @@ def _classes(documents: DataFrame, similarity: Similarity, id_col: str, text_col
         .drop("text")
     )
     linked = connected_components(spanning_links(candidates, candidates, similarity))
-
-    labelled = nodes.join(linked, "id", "left").withColumn("class", F.coalesce("component", "id"))
-    smallest = labelled.groupBy("class").agg(F.min("key.id").alias("component_id"))
-    classes = runtime.join_summary(labelled.select("content", "class"), smallest, "class")
-    kept = F.coalesce(F.col("key.id") == F.col("component_id"), F.lit(False))
-    return sketches.join(classes, "content", "left").withColumn("kept", kept)
+    sets = nodes.join(linked, "id", "left")
+    return sketches, sets.select("content", "key", F.coalesce("component", "id").alias("class"))

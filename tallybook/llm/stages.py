@@ -26,7 +26,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: st
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near duplicates, repeated rows included, keep one row with the smallest id.
 
-    Texts without words duplicate nothing and stay. Rows without an id go.
+    Texts without words duplicate nothing and stay. A row without an id comes after all others.
     """
     return drop_near_duplicates(docs)
 

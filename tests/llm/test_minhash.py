@@ -124,7 +124,21 @@ def test_peeling_loses_no_link_at_the_fringe_or_between_families(spark, monkeypa
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     one, two, three = (prose(100, seed) for seed in range(3))
     rows = [(5, one), (5, one), (5, two), (6, two + " more"), (None, one), (None, three)]
-    kept = dicts(drop_near_duplicates(documents(spark, [*rows, (7, None), (8, ""), (8, "")])))
-    assert len(kept) == 4 and keeps_other_columns(kept)
+    rows += [(None, three), (None, three + " more"), (7, None), (8, ""), (8, "")]
+    kept = dicts(drop_near_duplicates(documents(spark, rows)))
+    assert len(kept) == 5 and keeps_other_columns(kept)
     found = {(row["doc_id"], row["text"]) for row in kept}
-    assert found == {(5, one), (5, two), (7, None), (8, "")}
+    with_ids = {(5, one), (5, two), (7, None), (8, "")}
+    assert found in [with_ids | {(None, text)} for text in (three, three + " more")]
+
+
+def test_a_row_without_an_id_links_the_documents_on_either_side(spark):
+    words = random_words(217, 2)
+    texts = [" ".join(words[start : start + 187]) for start in (0, 15, 30)]
+    rows = [*zip([1, None, 2], texts), (None, "on its own")]
+    assert tuples(near_duplicate_classes(documents(spark, rows), Similarity(3, 85))) == [
+        (None, 1, None, False),
+        (None, 185, 1, False),
+        (1, 185, 1, True),
+        (2, 185, 1, False),
+    ]
