@@ -1,12 +1,11 @@
 """A linear-chain conditional random field with two labels, 0 and 1."""
 
-from collections import deque
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
 from tallybook.llm import arrays
+from tallybook.llm.optimize import minimize
 
 
 @dataclass(frozen=True)
@@ -75,28 +74,4 @@ class Crf:
             value = log_partition - observed @ parameters + l2 / 2 * parameters @ parameters
             return value, np.append(ones @ features, taken) - observed + l2 * parameters
 
-        return model(_minimize(loss, np.zeros(len(observed))))
-
-
-def _minimize(
-    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, max_steps: int = 150
-) -> np.ndarray:
-    """Limited-memory BFGS with backtracking, for a strictly convex loss."""
-    (value, gradient), history = loss(point), deque(maxlen=12)
-    for _ in range(max_steps):
-        if np.abs(gradient).max() < 1e-2:
-            break
-        direction, shares = -gradient, []
-        for move, change in reversed(history):
-            shares.append(move @ direction / (move @ change))
-            direction = direction - shares[-1] * change
-        move, change = history[-1] if history else (gradient / np.linalg.norm(gradient), gradient)
-        direction = direction * (move @ change) / (change @ change)
-        for (move, change), share in zip(history, reversed(shares)):
-            direction = direction + (share - change @ direction / (move @ change)) * move
-
-        while (reached := loss(point + direction))[0] > value + 1e-4 * gradient @ direction:
-            direction = direction / 2
-        history.append((direction, reached[1] - gradient))
-        point, (value, gradient) = point + direction, reached
-    return point
+        return model(minimize(loss, np.zeros(len(observed))))

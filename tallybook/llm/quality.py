@@ -1,14 +1,14 @@
 """Document quality by Bradley-Terry pairwise ranking.
 
-A document's strength is a weighted sum of signals of its text, and one document is preferred to
-another with the probability sigmoid(difference of strengths). The weights minimize that logistic
-loss over preference pairs. Only differences have a meaning, so the line between good and bad is
-drawn at a quantile of the strengths of the whole corpus.
+A document's strength is a weighted sum of features of its text: signals of its shape and shares of
+its hashed words. One document is preferred to another with the probability sigmoid(difference of
+strengths), and the weights minimize that logistic loss over preference pairs. Only differences have
+a meaning, so the line between good and bad is drawn at a quantile of the whole corpus.
 """
 
 import math
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm import arrays, runtime
-from tallybook.llm.texts import SPACE, TextBlock
+from tallybook.llm.optimize import minimize
+from tallybook.llm.texts import SPACE, Shingles, TextBlock, Words
 
 # Classes of bytes whose share of a text is a signal.
 BYTE_CLASSES = {
@@ -53,24 +54,26 @@ SIGNALS = (
     "distinct_lines",
     "log_line_words",
 )
+WORD_BUCKETS = 2**12
+N_FEATURES = len(SIGNALS) + WORD_BUCKETS
+SPARSE_ROW = "array<struct<column: smallint, value: float>>"
 STRENGTH_STEPS = 256
 MAX_STRENGTH = 200
 
 
-def _signals(block: TextBlock) -> pa.Array:
+def _signals(block: TextBlock, words: Words, vocabulary: Shingles) -> np.ndarray:
     width = len(BYTE_CLASSES)
     cells = np.repeat(width * np.arange(len(block)), block.lengths)
     cells += block.translated(CLASS_OF_BYTE)
     classes = np.bincount(cells, minlength=width * len(block)).reshape(-1, width)
 
-    words, lines = block.words(), block.words(BY_LINE)
-    vocabulary = words.shingles(1)
+    lines = block.words(BY_LINE)
     n_words, n_lines = (np.maximum(np.diff(units.offsets), 1) for units in (words, lines))
 
     def per_word(values: np.ndarray) -> np.ndarray:
         return arrays.reduce_each(np.add, values, words.offsets) / n_words
 
-    signals = np.column_stack(
+    return np.column_stack(
         [
             np.sqrt(classes / np.maximum(block.lengths, 1)[:, None]),
             np.log(n_words),
@@ -85,17 +88,58 @@ def _signals(block: TextBlock) -> pa.Array:
             np.log(n_words / n_lines),
         ]
     )
-    offsets = len(SIGNALS) * np.arange(len(block) + 1)
-    return arrays.to_lists(signals.astype(np.float32).ravel(), offsets)
 
 
-def text_signals(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`(doc_id, signals)` for each row, stored, so that texts are read once for all that follows.
+@dataclass(frozen=True)
+class Features:
+    """A sparse matrix with a row per text: first its `SIGNALS`, then the buckets of its words."""
 
-    The signals are those of `SIGNALS`, over the whole text of any length; null is the empty text.
-    """
-    signals = runtime.over_texts(text_col, _signals, "array<float>")
-    return runtime.stored(documents.select(F.col(id_col).alias("doc_id"), signals.alias("signals")))
+    columns: np.ndarray
+    values: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, block: TextBlock) -> "Features":
+        """A bucket's value is the root of its share, so the words of any text have length 1."""
+        words = block.words()
+        vocabulary = words.shingles(1)
+        buckets = len(SIGNALS) + vocabulary.hashes.view(np.int64) % WORD_BUCKETS
+        cells = N_FEATURES * arrays.owners_of(vocabulary.offsets) + buckets
+        counts = np.bincount(cells, vocabulary.counts, N_FEATURES * len(block))
+        matrix = counts.astype(np.float32).reshape(-1, N_FEATURES)
+        matrix = np.sqrt(matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1))
+        matrix[:, : len(SIGNALS)] = _signals(block, words, vocabulary)
+        filled = np.flatnonzero(matrix != 0)
+        offsets = np.searchsorted(filled, N_FEATURES * np.arange(len(block) + 1))
+        return cls((filled % N_FEATURES).astype(np.int16), matrix.ravel()[filled], offsets)
+
+    @classmethod
+    def from_arrow(cls, rows: pa.ListArray) -> "Features":
+        """The inverse of `to_arrow`."""
+        columns, values = (part.to_numpy() for part in rows.flatten().flatten())
+        return cls(columns, values, arrays.offsets_of(rows.value_lengths().to_numpy()))
+
+    def to_arrow(self) -> pa.ListArray:
+        """The rows as a column of `SPARSE_ROW`."""
+        entries = arrays.to_structs(column=self.columns, value=self.values)
+        return arrays.to_lists(entries, self.offsets)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of each row."""
+        return arrays.reduce_each(np.add, weights[self.columns] * self.values, self.offsets)
+
+    def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of each column."""
+        terms = np.repeat(row_weights, np.diff(self.offsets)) * self.values
+        return np.bincount(self.columns, terms, N_FEATURES)
+
+    def signals(self) -> np.ndarray:
+        """The columns of `SIGNALS` as a dense matrix."""
+        dense = np.zeros((len(self.offsets) - 1, len(SIGNALS)))
+        entries = np.flatnonzero(self.columns < len(SIGNALS))
+        rows = np.searchsorted(self.offsets, entries, "right") - 1
+        dense[rows, self.columns[entries]] = self.values[entries]
+        return dense
 
 
 def _verdicts(labels: DataFrame, label_col: str) -> DataFrame:
@@ -133,56 +177,82 @@ def preferences_from_labels(
 
 @dataclass(frozen=True)
 class Ranker:
-    """Weights for `SIGNALS`, and the sum of an average compared document, which counts as 0."""
+    """Weights for `Features`, and the sum of an average compared document, which counts as 0."""
 
-    weights: tuple[float, ...] = (0.0,) * len(SIGNALS)
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(N_FEATURES))
     centre: float = 0.0
 
-    def strength(self) -> Column:
-        """The strength of each row of `text_signals`."""
-        terms = (F.col("signals")[n] * weight for n, weight in enumerate(self.weights))
-        return sum(terms, F.lit(-self.centre))
+    @classmethod
+    def fit(
+        cls, features: Features, winners: np.ndarray, losers: np.ndarray, ridge: float
+    ) -> "Ranker":
+        """The likeliest weights, with a ridge, given that each winning row beat its losing row."""
+        signals, scales = features.signals(), np.ones(N_FEATURES, np.float32)
+        gaps = signals[winners] - signals[losers]
+        scales[: len(SIGNALS)] = np.maximum(np.sqrt(np.mean(gaps**2, axis=0)), 0.01)
+        scaled = replace(features, values=features.values / scales[features.columns])
+        penalty = ridge * len(winners)
+
+        def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            strengths = scaled.times(weights)
+            leads = strengths[winners] - strengths[losers]
+            upsets = np.exp(-np.logaddexp(0, leads))
+            up, down = (np.bincount(side, upsets, len(strengths)) for side in (winners, losers))
+            value = np.logaddexp(0, -leads).sum() + penalty / 2 * weights @ weights
+            return value, scaled.column_sums(down - up) + penalty * weights
+
+        weights = minimize(loss, np.zeros(N_FEATURES)) / scales
+        return cls(weights, float(features.times(weights)[np.append(winners, losers)].mean()))
+
+    def strengths(
+        self, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+    ) -> DataFrame:
+        """`(doc_id, strength)` for each row, stored, so that nothing later reads the texts again.
+
+        A text of any length counts whole, and null is the empty text. Null ids and repeated rows
+        stay, other columns are ignored, and an empty table gives no rows.
+        """
+
+        def weigh(block: TextBlock) -> pa.Array:
+            return pa.array(Features.of(block).times(self.weights) - self.centre)
+
+        strength = runtime.over_texts(text_col, weigh, "double")
+        return runtime.stored(documents.select(id_col, strength).toDF("doc_id", "strength"))
 
 
 def fit_ranker(
-    signals: DataFrame, preferences: DataFrame, max_pairs: int = 50_000, ridge: float = 1e-3
+    documents: DataFrame,
+    preferences: DataFrame,
+    max_pairs: int = 10_000,
+    ridge: float = 1e-3,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> Ranker:
-    """Fit by Newton's method on at most `max_pairs` of the `(winner, loser)` ids, drawn by hash.
+    """Fit on at most `max_pairs` of the `(winner, loser)` ids, drawn by hash.
 
-    Pairs with an unknown document are left out. Without any pair, all documents are equally strong.
+    Only the ids in those pairs are broadcast, and at most `N_FEATURES` values are fetched for each.
+    Of several texts with one id the first in byte order counts, and pairs with an unknown document
+    are left out. Without any pair, all documents are equally strong.
     """
-    pairs = runtime.hash_sample(runtime.stored(preferences.select("winner", "loser")), max_pairs)
-    known = signals.groupBy("doc_id").agg(F.min("signals"))
+    every_pair = runtime.stored(preferences.select("winner", "loser"))
+    pairs = runtime.stored(runtime.hash_sample(every_pair, max_pairs))
+    ids = pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id"))
+    row = runtime.over_texts("text", lambda block: Features.of(block).to_arrow(), SPARSE_ROW)
     compared = (
-        pairs.join(known.toDF("winner", "better"), "winner")
-        .join(known.toDF("loser", "worse"), "loser")
+        documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+        .join(F.broadcast(ids), "doc_id", "semi")
+        .groupBy("doc_id")
+        .agg(F.min("text").alias("text"))
+        .select("doc_id", row.alias("features"))
         .toArrow()
-        .sort_by([("winner", "ascending"), ("loser", "ascending")])
+        .sort_by("doc_id")
     )
-    if not compared.num_rows:
+    places = {doc_id: place for place, doc_id in enumerate(compared["doc_id"].to_pylist())}
+    known = sorted((places[a], places[b]) for a, b in pairs.collect() if {a, b} <= places.keys())
+    if not known:
         return Ranker()
-    better, worse = (
-        np.array(compared[side].combine_chunks().flatten(), float).reshape(-1, len(SIGNALS))
-        for side in ("better", "worse")
-    )
-    scales = np.maximum(np.sqrt(np.mean((better - worse) ** 2, axis=0)), 0.01)
-    weights = minimize_logistic_loss((better - worse) / scales, ridge) / scales
-    return Ranker(tuple(weights.tolist()), float(np.mean((better + worse) @ weights) / 2))
-
-
-def minimize_logistic_loss(differences: np.ndarray, ridge: float) -> np.ndarray:
-    """The weights under which winner-minus-loser signals are most likely, with a ridge."""
-    n_pairs, n_signals = differences.shape
-    weights = np.zeros(n_signals)
-    for _ in range(100):
-        upsets = np.exp(-np.logaddexp(0, differences @ weights))
-        gradient = ridge * weights - differences.T @ upsets / n_pairs
-        curvature = (differences.T * (upsets * (1 - upsets))) @ differences / n_pairs
-        step = np.linalg.solve(curvature + ridge * np.eye(n_signals), gradient)
-        weights -= step / max(1, np.linalg.norm(step))
-        if np.linalg.norm(step) < 1e-8:
-            break
-    return weights
+    features = Features.from_arrow(compared["features"].combine_chunks())
+    return Ranker.fit(features, *np.transpose(known), ridge)
 
 
 @dataclass(frozen=True)
@@ -200,15 +270,11 @@ class StrengthQuantiles:
 
     @classmethod
     def of(
-        cls,
-        signals: DataFrame,
-        ranker: Ranker,
-        labels: DataFrame | None = None,
-        label_col: str = "quality",
+        cls, strengths: DataFrame, labels: DataFrame | None = None, label_col: str = "quality"
     ) -> "StrengthQuantiles":
-        """Count all rows of `text_signals`. Only `best_share` needs the labels."""
-        bounded = F.greatest(F.least(ranker.strength(), F.lit(MAX_STRENGTH)), F.lit(-MAX_STRENGTH))
-        rows = signals.select("doc_id", F.floor(bounded * STRENGTH_STEPS).alias("step"))
+        """Count all rows of `Ranker.strengths`. Only `best_share` needs the labels."""
+        bounded = F.greatest(F.least("strength", F.lit(MAX_STRENGTH)), F.lit(-MAX_STRENGTH))
+        rows = strengths.select("doc_id", F.floor(bounded * STRENGTH_STEPS).alias("step"))
         if labels is None:
             rows = rows.withColumn("good", F.lit(None).cast("boolean"))
         else:
@@ -238,17 +304,12 @@ class StrengthQuantiles:
         return float(below[best[len(best) // 2]] / below[-1])
 
 
-def score_documents(
-    signals: DataFrame, ranker: Ranker, cut: float, pass_score: float = 0.5
-) -> DataFrame:
-    """`(doc_id, strength, score, predicted)` for each row of `text_signals`, null ids included.
+def score_documents(strengths: DataFrame, cut: float, pass_score: float = 0.5) -> DataFrame:
+    """Add `score` and `predicted` to each row of `Ranker.strengths`.
 
     `score` is the probability of being preferred to a fixed rival, chosen so that a document of
     strength `cut` scores `pass_score`. `predicted` is 1 from that score on, else 0.
     """
     lead = F.col("strength") - cut + math.log(pass_score / (1 - pass_score))
-    return (
-        signals.select("doc_id", ranker.strength().alias("strength"))
-        .withColumn("score", 1 / (1 + F.exp(-lead)))
-        .withColumn("predicted", (F.col("score") >= pass_score).cast("int"))
-    )
+    scored = strengths.withColumn("score", 1 / (1 + F.exp(-lead)))
+    return scored.withColumn("predicted", (F.col("score") >= pass_score).cast("int"))

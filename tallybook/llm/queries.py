@@ -68,11 +68,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned from the labels of four folds out of five."""
     held_out = in_fold(0, 5)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    signals = quality.text_signals(read_table(spark, data_dir, "documents"))
-    ranker = quality.fit_ranker(signals, quality.preferences_from_labels(labels))
-    quantiles = quality.StrengthQuantiles.of(signals, ranker, labels)
+    documents = read_table(spark, data_dir, "documents")
+    ranker = quality.fit_ranker(documents, quality.preferences_from_labels(labels))
+    strengths = ranker.strengths(documents)
+    quantiles = quality.StrengthQuantiles.of(strengths, labels)
     cut = quantiles.quantile(quantiles.best_share())
-    scores = quality.score_documents(signals, ranker, cut, QUALITY_PASS_SCORE)
+    scores = quality.score_documents(strengths, cut, QUALITY_PASS_SCORE)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -1,11 +1,14 @@
 """Pairwise quality ranking. The junk texts are made up for the tests."""
 
+import random
+
 import numpy as np
 import pytest
 
 from tallybook.llm import quality
+from tallybook.llm.texts import TextBlock
 from tests.frames import by_key, dicts, frame, tuples
-from tests.llm.samples import AWKWARD_TEXTS, documents, prose
+from tests.llm.samples import AWKWARD_TEXTS, documents, prose, random_words
 
 LABELS = "doc_id long, quality int"
 SPOILERS = [
@@ -15,12 +18,30 @@ SPOILERS = [
 ]
 
 
+def ranked(corpus, labels):
+    ranker = quality.fit_ranker(corpus, quality.preferences_from_labels(labels))
+    strengths = ranker.strengths(corpus)
+    quantiles = quality.StrengthQuantiles.of(strengths, labels)
+    return strengths, quantiles, quantiles.quantile(quantiles.best_share())
+
+
 def test_the_fit_recovers_the_weights_behind_noisy_preferences():
     draw, weights = np.random.default_rng(0), np.array([1.5, -0.5, 0.0])
     differences = draw.normal(size=(20_000, 3))
     first_wins = draw.random(20_000) < 1 / (1 + np.exp(-differences @ weights))
-    won = np.where(first_wins[:, None], differences, -differences)
-    assert quality.minimize_logistic_loss(won, 1e-6) == pytest.approx(weights, abs=0.06)
+    # Each row meets the same rival, a last row of zeros.
+    offsets = np.append(3 * np.arange(20_001), 60_000)
+    features = quality.Features(np.tile(range(3), 20_000), differences.ravel(), offsets)
+    winners, losers = np.where([first_wins, ~first_wins], np.arange(20_000), 20_000)
+    ranker = quality.Ranker.fit(features, winners, losers, 1e-6)
+    assert ranker.weights[:3] == pytest.approx(weights, abs=0.06)
+
+
+def test_features_do_not_depend_on_the_neighbouring_texts():
+    texts = [*AWKWARD_TEXTS, prose(50_000, 1), None]
+    together = quality.Features.of(TextBlock.of(texts)).to_arrow().to_pylist()
+    alone = [quality.Features.of(TextBlock.of([text])).to_arrow()[0].as_py() for text in texts]
+    assert together == alone and max(map(len, together)) <= quality.N_FEATURES
 
 
 def test_pairs_put_good_over_bad_and_stay_linear(spark):
@@ -36,28 +57,38 @@ def test_unlabelled_and_awkward_documents_are_ranked(spark):
     texts = [prose(30 + n, n) if n % 4 else SPOILERS[n % 3](prose(30 + n, n)) for n in range(200)]
     texts += [prose(300, 1) + " " + SPOILERS[0](prose(100_000, 2))]
     awkward = [(None, text) for text in AWKWARD_TEXTS * 2]
-    signals = quality.text_signals(documents(spark, [*enumerate(texts), *awkward]))
+    corpus = documents(spark, [*enumerate(texts), *awkward])
     labels = frame(spark, LABELS, [(n, int(n % 4 > 0)) for n in range(200) if n % 5])
 
-    ranker = quality.fit_ranker(signals, quality.preferences_from_labels(labels))
-    quantiles = quality.StrengthQuantiles.of(signals, ranker, labels)
-    cut = quantiles.quantile(quantiles.best_share())
-    scored = quality.score_documents(signals, ranker, cut, pass_score=0.3)
+    strengths, quantiles, cut = ranked(corpus, labels)
+    scored = quality.score_documents(strengths, cut, pass_score=0.3)
     found = by_key(scored.where("doc_id IS NOT NULL"), "doc_id")
     assert [found[n]["predicted"] for n in range(201)] == [int(n % 4 > 0) for n in range(201)]
     odd = [score for (score,) in tuples(scored.where("doc_id IS NULL"), "score")]
     assert len(odd) == len(awkward) and odd[::2] == odd[1::2] and 0 <= odd[0] <= odd[-1] <= 1
 
-    halved = quality.score_documents(signals, ranker, quantiles.quantile(0.5))
-    assert halved.where("predicted = 1").count() == pytest.approx(signals.count() / 2, abs=3)
+    halved = quality.score_documents(strengths, quantiles.quantile(0.5))
+    assert halved.where("predicted = 1").count() == pytest.approx(strengths.count() / 2, abs=3)
+
+
+def test_junk_in_the_shape_of_prose_is_told_by_its_words(spark):
+    ordinary = random_words(500, 1)
+    # Reversed words keep the lengths and letters, so only the words themselves differ.
+    spam = [word[::-1] for word in ordinary[:40]] + ordinary[40:]
+    frequencies = [4] * 40 + [1] * 460
+    texts = [
+        " ".join(random.Random(n).choices(ordinary if n % 2 else spam, frequencies, k=100))
+        for n in range(400)
+    ]
+    labels = frame(spark, LABELS, [(n, n % 2) for n in range(300)])
+    strengths, _, cut = ranked(documents(spark, enumerate(texts)), labels)
+    held_out = quality.score_documents(strengths, cut).where("doc_id >= 300")
+    assert held_out.where("predicted = doc_id % 2").count() >= 98
 
 
 def test_without_labels_everything_passes_and_without_documents_nothing_is_scored(spark):
     labels = frame(spark, LABELS, [])
     for rows in ([(1, "some text"), (2, None)], []):
-        signals = quality.text_signals(documents(spark, rows))
-        ranker = quality.fit_ranker(signals, quality.preferences_from_labels(labels))
-        quantiles = quality.StrengthQuantiles.of(signals, ranker, labels)
-        cut = quantiles.quantile(quantiles.best_share())
-        scored = quality.score_documents(signals, ranker, cut)
+        strengths, _, cut = ranked(documents(spark, rows), labels)
+        scored = quality.score_documents(strengths, cut)
         assert [row["predicted"] for row in dicts(scored)] == [1] * len(rows)
