@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,10 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting: the values of the open blocks, newest first, and then the caller's own.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overriding = Lock()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
@@ -69,18 +74,32 @@ def local_folder(master: str) -> str:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings inside the block, and leave the caller's session as it was afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply settings inside the block, and leave the caller's session as it was afterwards.
+
+    Blocks of different threads may overlap; the last one to end restores the setting.
+    """
+    with _overriding:
+        for key, value in settings.items():
+            before = spark.conf.get(key, None)
+            spark.conf.set(key, value)
+            _overrides.setdefault((spark, key), [before]).insert(0, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _overriding:
+            for key, value in settings.items():
+                _withdraw(spark, key, value)
+
+
+def _withdraw(spark: SparkSession, key: str, value: str) -> None:
+    values = _overrides[spark, key]
+    values.remove(value)
+    if len(values) == 1:
+        del _overrides[spark, key]
+    if values[0] is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, values[0])
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
