@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm import arrays
-from tallybook.llm.runtime import join_summary, map_batches, stored
+from tallybook.llm.runtime import join_summary, map_batches, shuffled, stored
 from tallybook.operators.joins import union_all
 
 BLOCK_MEMBERS = 1024
@@ -38,7 +38,7 @@ class Relation(Protocol):
 def shared_groups(members: DataFrame) -> DataFrame:
     """The `(group, id)` rows whose group has other members, with its `size`, as a stored table."""
     sizes = members.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
-    return stored(join_summary(members, sizes, "group"))
+    return stored(join_summary(shuffled(members), sizes, "group"))
 
 
 def compare_in_tiles(

@@ -116,11 +116,15 @@ class BlockTables:
         # A bucket may hold two fronts by chance, which costs a comparison, but never two tables.
         n_tables = len(self.fronts)
         bucket = F.pmod(F.xxhash64("front"), F.lit(2**62 // n_tables)) * n_tables + F.col("table")
-        buckets = shared_groups(entries.select(bucket.alias("group"), "table", "id"))
+        entries = entries.select(bucket.alias("group"), "table", "id")
+        # Both sides of each join below grow with the rows, so none is fit for a broadcast.
+        buckets = runtime.shuffled(shared_groups(entries))
         entry = F.struct(F.col("id").alias("bits"), "table")
         members = buckets.withColumns({"id": entry, "open": F.lit(True), "weight": F.lit(1)})
         payloads = buckets.join(distinct, "id").select(entry.alias("id"), "copies", "first")
-        near = compare_in_tiles(members, payloads, self._count_near, distinct.columns)
+        near = compare_in_tiles(
+            members, runtime.shuffled(payloads), self._count_near, distinct.columns
+        )
 
         totals = F.struct(
             (F.sum("copies") - 1).alias("n_near"),
@@ -128,7 +132,7 @@ class BlockTables:
         )
         name = runtime.unused_name(rows, "neighbours")
         table = near.union(distinct).groupBy(F.col("id").alias(column)).agg(totals.alias(name))
-        found = runtime.join_summary(rows, table, column, "left")
+        found = runtime.join_summary(rows, runtime.shuffled(table), column, "left")
         return runtime.with_fields(found, F.col(name)).drop(name)
 
     def _front_masks(self) -> Column:

@@ -6,8 +6,9 @@ import random
 import numpy as np
 import pytest
 
-from tallybook.llm import arrays, groups, simhash
+from tallybook.llm import arrays, groups, runtime, simhash
 from tallybook.llm.texts import TextBlock
+from tallybook.scratch import materialize
 from tests.frames import by_key, dicts, frame, tuples
 from tests.llm.samples import AWKWARD_TEXTS, documents, prose
 
@@ -71,6 +72,22 @@ def test_neighbours_equal_all_pairs_across_tiles(spark, clustered, monkeypatch,
     assert tuples(found, "doc_id", "n_near", "first_near_id") == [*expected, (999, None, None)]
 
 
+def test_neighbours_are_found_without_a_broadcast(spark, clustered, monkeypatch, capsys):
+    def explained(df):
+        # Spark may still switch to a broadcast while it runs, so the final plan is what counts.
+        df.collect()
+        df.explain()
+        return df
+
+    monkeypatch.setattr(runtime, "materialize", lambda df: materialize(explained(df)))
+    rows = frame(spark, FINGERPRINTS, enumerate(clustered))
+    explained(simhash.BlockTables().with_neighbours(rows))
+
+    plans = capsys.readouterr().out
+    assert "posexplode" in plans and "Join" in plans
+    assert "Broadcast" not in plans
+
+
 def test_an_empty_table_gives_no_rows(spark):
     empty = documents(spark, []).withColumn("fingerprint", simhash.fingerprint("text"))
     assert dicts(simhash.BlockTables().with_neighbours(empty)) == []
