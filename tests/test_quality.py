@@ -9,7 +9,7 @@ import pytest
 from tallybook.jobs import quality as jobs
 from tallybook.jobs.registers import import_register
 from tallybook.operators import quality
-from tallybook.operators.rules import CHECKS, Check, RuleSet
+from tallybook.operators.rules import CHECKS, COVERING, Check, RuleSet
 from tallybook.registers import INCIDENTS
 from tallybook.run import Run
 from tallybook.schemas import INCIDENT, LANDED_ROW, REGISTER_CALL, RULE, USER
@@ -254,3 +254,57 @@ def test_preview_shows_what_pending_rules_would_hold_and_release(spark):
         RUN,
     )
     assert tuples(impact) == [("202401", "", 3, 2, 2, 1, 1, 1)]
+
+
+def test_preview_matches_each_case_once_however_many_policies_and_rules_share_it(
+    spark, monkeypatch
+):
+    matched, match = [], RuleSet.with_covering_rules
+
+    def noting(*arguments):
+        covered = match(*arguments)
+        matched.append([len(rules) for (rules,) in tuples(covered, COVERING)])
+        return covered
+
+    monkeypatch.setattr(RuleSet, "with_covering_rules", noting)
+    rows = [landed(n, f"P{n}", "A", period) for n in range(50) for period in ("202312", "202401")]
+    catalog = [rule(f"r{n}", "fn_rfc_longitud", ("BAJA", "ALTA")[n % 2]) for n in range(40)]
+    stored, pending = (RuleSet(frame(spark, RULE, rules), NOW) for rules in (catalog[:1], catalog))
+    impact = stored.impact_of(pending, frame(spark, LANDED_ROW, rows))
+    assert tuples(impact, "newly_held", "affected_policies") == [(50, 50), (50, 50)]
+    assert matched == [[0], [1]]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_preview_counts_null_empty_and_repeated_rows(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    good = {"moneda": "MXN", "prima": Decimal(1), "fec_inicio": NOW.date(), "fec_fin": NOW.date()}
+    rows = [
+        *[landed(1, "P", None, **good)] * 2,
+        landed(2, "P", "", ramo="", subramo="", **good),
+        landed(3, None, "A", **good),
+        landed(4, "", "A", **good),
+        landed(5, "Q", GOOD_ID, **good),
+        landed(6, "Q", "A", ramo="VIDA", **good),
+        landed(7, "Q", "A", ramo="vida", **good),
+        landed(8, "R", GOOD_ID, None, subramo="S"),
+        landed(9, "S", GOOD_ID, None),
+    ]
+    stored = [rule("id", "fn_rfc_longitud")] * 2 + [rule("id", "fn_prima_positiva", None)]
+    pending = [
+        rule("id", "fn_rfc_longitud", ramo="VIDA", subramo=""),
+        rule(None, "fn_moneda_catalogo", subramo="S"),
+    ]
+
+    def impact(stored, pending, rows):
+        before, after = (RuleSet(frame(spark, RULE, rules), NOW) for rules in (stored, pending))
+        return tuples(before.impact_of(after, frame(spark, LANDED_ROW, rows)))
+
+    assert impact(stored, pending, rows) == [
+        (None, "", 2, 0, 1, 1, 0, 1),
+        ("202401", "", 6, 5, 0, 0, 5, 1),
+        ("202401", "VIDA", 1, 1, 1, 0, 0, 0),
+        ("202401", "vida", 1, 1, 0, 0, 1, 1),
+    ]
+    assert impact([], [], rows[:2]) == [("202401", "", 2, 0, 0, 0, 0, 0)]
+    assert impact(stored, pending, []) == []
