@@ -57,6 +57,20 @@ def as_if_large(configure):
     )
 
 
+@pytest.fixture
+def most_tasks(spark):
+    """The number of tasks in the widest stage of a job group."""
+    tracker = spark.sparkContext.statusTracker()
+
+    def widest(group):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+        return max(stage.numTasks for stage in stages if stage)
+
+    return widest
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")

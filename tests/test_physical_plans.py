@@ -11,6 +11,7 @@ from tallybook.schemas import LANDED_ROW
 from tallybook.scratch import materialize
 from tallybook.sources.dataset import Dataset
 from tallybook.sources.landing import StackedLanding
+from tallybook.sources.manifests import read_manifests
 from tests.frames import NOW
 
 
@@ -100,6 +101,11 @@ def test_purge_skips_first_loads_in_the_scan(data, explained):
     )
 
 
+def test_manifest_lines_are_never_the_broadcast_side(spark, tmp_path, explained):
+    (tmp_path / "control_202401.csv").write_text("Database,Tabla,Unloaded\nerp,a,1")
+    assert "BuildLeft" not in explained(read_manifests(spark, str(tmp_path)))
+
+
 def test_exact_search_conditions_reach_the_scan(data, explained):
     found = data.read("incidents").where(search.incident_filter("rfc", severidad="ALTA"))
     assert re.search(r"PushedFilters: .*EqualTo\(severidad,ALTA\)", explained(found))
