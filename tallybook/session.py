Let small manifests share tasks in the reconciliation stream

Symptom: reconcile_stream spent about half of its CPU on finding and reading manifests of a few dozen lines each.
Evidence: 2,602 files were listed three times with a task for each, then scanned in 651 tasks, whose scratch files were read twice in 163; together 13 of the run's 27 raw JVM CPU seconds.
Fix: Open the stream's file source in a copy of the session that has the small-file settings, so they hold for every micro-batch; the stream still runs in the caller's session, which is not changed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1529 -> 915 s, shuffle 0.26 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.21 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 4938 -> 3565 s, shuffle 1.86 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.29 GB, longest task 35 -> 23 s, peak JVM execution memory of a task 168 -> 177 MB; with hot keys, at 1 GB of input CPU 1667 -> 929 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -3,12 +3,13 @@
 import re
 import sys
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
 from threading import Lock
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Streams keep a row per key for good, which would outgrow the heap in the default store.
 STATE_ON_DISK = {
@@ -102,6 +103,25 @@ def _withdraw(spark: SparkSession, key: str, value: str) -> None:
         spark.conf.set(key, values[0])
 
 
+def stream_with_settings(
+    spark: SparkSession, settings: Mapping[str, str], read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """The stream that `read` opens, as a frame of `spark` whose source alone has the `settings`.
+
+    A file source consults its session for every micro-batch, long after a `session_settings` block
+    has ended. So it is opened in a copy of the session, and handed back through a shared view.
+    """
+    source_session, view = spark.newSession(), f"tallybook_{uuid4().hex}"
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if source_session.conf.get(key, None) != value:
+            source_session.conf.set(key, value)
+    read(source_session).createGlobalTempView(view)
+    try:
+        return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions into which the session splits a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,6 +11,7 @@ from tallybook.operators.ledger import LEDGER_KEY, clustered
 from tallybook.operators.manifests import PRECEDENCE
 from tallybook.operators.projection import greatest_per_key
 from tallybook.run import Run
+from tallybook.session import small_file_settings, stream_with_settings
 from tallybook.sources.landing import Landing
 from tallybook.sources.manifests import number_lines, stream_manifests
 from tallybook.sources.store import Store
@@ -52,5 +53,9 @@ def reconcile_on_arrival(
         standing.overwrite_partitions(clustered(winners))
         upsert_ledger(store, standing.read(periods).where(F.col("run_id") == batch))
 
-    lines = stream_manifests(store.spark, inbox, **source_options)
+    lines = stream_with_settings(
+        store.spark,
+        small_file_settings(store.spark),
+        lambda spark: stream_manifests(spark, inbox, **source_options),
+    )
     return start_stream(store, "manifest_stream", lines, write_batch, every)

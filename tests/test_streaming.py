@@ -92,6 +92,34 @@ def test_older_manifest_read_later_does_not_undo_a_newer_one(spark, store, tmp_p
     assert tuples(store.quarantined(closing.REJECTED_LINES), "line_text") == [("erp,a",)]
 
 
+def test_small_manifests_share_tasks_without_changing_the_callers_session(
+    spark, store, tmp_path, configure, most_tasks
+):
+    configure({"spark.sql.sources.parallelPartitionDiscovery.threshold": "32"})
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for no in range(400):
+        (inbox / f"control_202401_{no}.csv").write_text(f"Database\nerp,t{no},{no}")
+    # The empty, repeated and broken lines are made up for the test.
+    (inbox / "control_202401_empty.csv").touch()
+    (inbox / "control_202401_odd.csv").write_text("Database\n\nerp,a,1\nerp,a,1\nerp,a")
+    area = StackedLanding(frame(spark, LANDED_TABLE, []), frame(spark, LANDED_ROW, []))
+
+    settings = spark.conf.getAll
+    stream = manifests.reconcile_on_arrival(store, str(inbox), area, "1 second")
+    try:
+        assert spark.conf.getAll == settings
+        assert stream.id in [active.id for active in spark.streams.active]
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+
+    declared = [("a", 1), *[(f"t{no}", no) for no in range(400)]]
+    assert tuples(store.ledger.read(), "tabla", "unloaded") == sorted(declared)
+    assert tuples(store.quarantined(closing.REJECTED_LINES), "line_no") == [(5,)]
+    assert most_tasks(stream.runId) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_live_counts_equal_a_batch_count(store, data, deliver):
     rows = list(Rows(seed=5).landed_rows())
     for part in range(3):
